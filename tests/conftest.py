@@ -59,6 +59,26 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def raw(spark):
+    """A function that turns dicts of raw fields into records numbered from 0."""
+
+    def build(*records):
+        return made_up.frame(spark, "raw_tickets", made_up.numbered(records, "record_id"))
+
+    return build
+
+
+@pytest.fixture
+def lines(spark):
+    """A function that turns payloads into landed lines numbered from 0."""
+
+    def build(*payloads):
+        return made_up.frame(spark, "ticket_json", made_up.landed(payloads))
+
+    return build
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

@@ -3,11 +3,14 @@
 import datetime
 import json
 import random
+from collections.abc import Iterable
 from pathlib import Path
 from string import ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketloom.schema import SCALAR_FIELDS
 
@@ -54,7 +57,7 @@ _SPELLINGS = {
     "date": "2023-06-01|2023-6-30| 2023-06 |2023|2023-06-15T10:00|2023-06-16 x\ny|2023-07-01|"
     "2023-05-31|2023-02-30|2024-02-29|0001-01-01|1582-10-10|9999-12-31|06/01/2023| 20230601\n|"
     "31.12.2023|2023/02/29|13/01/2023|01/01/0000|2023-06 x|2023-06-01?||n/a",
-    "completed": "yes|YES|True|true\n|yes\r\n|yes |yes\n\n| yes|y|T|1|no|false||yeſ",
+    "completed": "yes|YES|True|true\n|yes\r\n|yes\u2028|yes\n\n| yes|y|T|1|no|false||yeſ",
     "num_slack_messages": "0|3|3.9|-4|12|12.0|1,200|many||99999999999|2147483647.9",
     "num_hours": "0|-0|0.25|1.5|-1.5|2d| 3F |1e2|.5|7.|480|2h|2,5||0x1p3|1e-60|-nan",
     "engineer": "ann lee|ANN LEE|ann  lee|ann\xa0lee| ann lee|ann le|an le|nan lee|élodie|ÉLODIE|"
@@ -116,6 +119,22 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     )
 
 
+def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """Rows in the schema of one of the input tables."""
+    return spark.createDataFrame(rows, from_arrow_schema(SCHEMAS[table], prefer_timestamp_ntz=True))
+
+
+def numbered(rows: Iterable[dict], column: str, start: int = 0) -> list[dict]:
+    """The rows with consecutive ids."""
+    return [{column: number, **row} for number, row in enumerate(rows, start)]
+
+
+def landed(payloads: Iterable[str], start: int = 0) -> list[dict]:
+    """The payloads as the lines of one file."""
+    rows = ({"file_name": "a.jsonl", "landed_at": at(0), "payload": text} for text in payloads)
+    return numbered(rows, "line_id", start)
+
+
 def at(hours: float) -> datetime.datetime:
     """A time that many hours into June 2023."""
     return datetime.datetime(2023, 6, 1) + datetime.timedelta(hours=hours)

@@ -54,10 +54,10 @@ class RepoCounts:
 
         def first_positive(result: str) -> str:
             branches = (
-                f"WHEN {count} > 0 THEN {result.format(repo=_literal(name), lines=count)}"
+                f"if({count} > 0, {result.format(repo=_literal(name), lines=count)}, NULL)"
                 for name, count in slots.items()
             )
-            return f"CASE {' '.join(branches)} END"
+            return f"coalesce({', '.join(branches)})"
 
         return cls(
             column,

@@ -2,7 +2,7 @@
 
 Null stays null and unreadable text becomes null, whether or not ANSI mode is on. Each cast sits
 behind a pattern, which both fixes the accepted spellings and spares the JVM an exception for
-every unreadable value.
+every unreadable value. Ordinary values are recognised by cheaper tests and skip the pattern.
 """
 
 import re
@@ -29,12 +29,17 @@ def matches_trimmed(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A[\x00-\x20]*+(?:{pattern})[\x00-\x20]*+\z")
 
 
+def _starts_plainly(text: Column) -> Column:
+    """Whether the text starts with a digit from 1 to 9 and has no DEL, which casts would trim."""
+    return (text >= "1") & (text < ":") & ~text.contains("\x7f")
+
+
 def to_int(text: Column) -> Column:
     """A 32-bit integer from signed digits; a fraction is cut off, an exponent is unreadable."""
-    whole_part = F.regexp_replace(text, r"(\d*+)\.\d*+", "0$1")
-    return F.when(matches_trimmed(text, r"[+-]?\d++"), text.try_cast("int")).when(
-        matches_trimmed(text, r"[+-]?(?:\d++\.\d*+|\.\d++)"), whole_part.try_cast("int")
-    )
+    readable = matches_trimmed(text, r"[+-]?(?:\d++\.?\d*+|\.\d++)")
+    whole_part = F.when(readable, F.regexp_replace(text, r"(\d*+)\.\d*+", "0$1"))
+    ordinary = _starts_plainly(text) & ~text.contains(".")
+    return F.when(ordinary, text).otherwise(whole_part).try_cast("int")
 
 
 def to_float(text: Column) -> Column:
@@ -52,7 +57,8 @@ def to_magnitude(text: Column) -> Column:
 def to_date(text: Column) -> Column:
     """A date from yyyy, yyyy-m or yyyy-m-d; a time or remark after the day is ignored."""
     readable = matches_trimmed(text, r"(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[ T](?s:.*+))?)?)?")
-    return F.when(readable, text.try_cast("date"))
+    ordinary = _starts_plainly(text) & (F.instr(text, "-") == 5)
+    return F.when(ordinary | readable, text).try_cast("date")
 
 
 def to_date_in_layout(text: Column, layout: str) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketloom.functions.lists import ELEMENT, RepoCounts, identifier
 
@@ -17,37 +18,49 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def flatten_structs(rows: DataFrame, structs: Column | str, *keep: Column | str) -> DataFrame:
+def flatten_structs(rows: DataFrame, structs: Column | str, *keep: str) -> DataFrame:
     """One row per list element: the `keep` columns, its `position` from 1, and its fields.
 
     Null and empty lists give no row; a null element gives a row of null fields.
     """
-    return _elements(rows, structs, keep).select("*", f"{ELEMENT}.*").drop(ELEMENT)
+    position = F.expr("position + 1 AS position")
+    return _elements(rows, structs, keep).select(*keep, position, f"{ELEMENT}.*")
 
 
-def repo_elements(rows: DataFrame, *keep: Column | str, column: str = "lines_per_repo") -> DataFrame:
-    """One row per element of a list of repo counts, ready for the SQL of `RepoCounts`."""
-    return _elements(rows, column, keep).drop("position")
+def repo_elements(
+    rows: DataFrame, *keep: str, column: str = "lines_per_repo", outer: bool = False
+) -> DataFrame:
+    """One row per element of a list of repo counts, ready for the SQL of `RepoCounts`.
+
+    With `outer`, a null or empty list counts as one null element.
+    """
+    element = rows.schema[column].dataType.elementType
+    if not isinstance(element, StructType):
+        return _elements(rows, column, keep, outer).drop("position")
+    # Reading each field once, into a column of its own, more than halves the generated code. With
+    # a few dozen repos that decides whether the JVM still compiles it. The struct is optimised away.
+    slots = [f"_slot{i}" for i in range(len(element))]
+    fields = ", ".join(f"{slot} AS {identifier(repo)}" for slot, repo in zip(slots, element.names))
+    unpacked = rows.select(*keep, (F.inline_outer if outer else F.inline)(column).alias(*slots))
+    return unpacked.select(*keep, F.expr(f"struct({fields})").alias(ELEMENT))
 
 
 def repo_entries(
-    rows: DataFrame, *keep: Column | str, column: str = "lines_per_repo", outer: bool = False
+    rows: DataFrame, *keep: str, column: str = "lines_per_repo", outer: bool = False
 ) -> DataFrame:
     """One row per entry, with the `keep` columns, `repo` and `lines`.
 
     With `outer`, lists and elements that give no entry stay as rows with a null repo.
     """
     counts = RepoCounts.of(rows, column)
-    entries = (
-        _elements(rows, column, keep, outer=True)
-        .withColumns({"repo": F.expr(counts.entry_repo), "lines": F.expr(counts.entry_lines)})
-        .drop("position", ELEMENT)
-    )
+    entry = F.expr(f"inline(array(struct({counts.entry_repo}, {counts.entry_lines})))")
+    elements = repo_elements(rows, *keep, column=column, outer=True)
+    entries = elements.select(*keep, entry.alias("repo", "lines"))
     return entries if outer else entries.where("repo IS NOT NULL")
 
 
 def entries_of_repo(
-    rows: DataFrame, repo: str, *keep: Column | str, column: str = "lines_per_repo"
+    rows: DataFrame, repo: str, *keep: str, column: str = "lines_per_repo"
 ) -> DataFrame:
     """Like `repo_entries` for a single repo, whose name is case-sensitive.
 
@@ -89,12 +102,9 @@ def collect_sorted(element: Column, *, ascending: bool = True) -> Column:
 
 
 def _elements(
-    rows: DataFrame, items: Column | str, keep: Sequence[Column | str], outer: bool = False
+    rows: DataFrame, items: Column | str, keep: Sequence[str], outer: bool = False
 ) -> DataFrame:
     # Before an inner explode Spark tests the list for emptiness, which evaluates a computed list
     # two more times. Exploding outer and dropping the placeholder rows evaluates it once.
-    kept = rows.select(*keep, items)
-    *parents, source = map(identifier, kept.columns)
-    elements = kept.select(*parents, F.posexplode_outer(source).alias("position", ELEMENT))
-    numbered = elements.selectExpr(*parents, "position + 1 AS position", ELEMENT)
-    return numbered if outer else numbered.where("position IS NOT NULL")
+    elements = rows.select(*keep, F.posexplode_outer(items).alias("position", ELEMENT))
+    return elements if outer else elements.where("position IS NOT NULL")

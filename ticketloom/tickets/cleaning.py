@@ -16,7 +16,14 @@ from ticketloom.functions.lists import RepoCounts
 from ticketloom.operators import filters
 from ticketloom.operators.joins import attach
 from ticketloom.operators.nested import repo_elements
-from ticketloom.schema import DECLARED_SCHEMA, FIELDS, describe_schema, verify_schema
+from ticketloom.schema import (
+    CLEAN_SCHEMA,
+    DECLARED_SCHEMA,
+    FIELDS,
+    LIST_FIELDS,
+    describe_schema,
+    verify_schema,
+)
 
 log = logging.getLogger(__name__)
 
@@ -84,8 +91,9 @@ def narrow(field: str) -> Column:
 
 
 def conform_to_declared_schema(clean: DataFrame) -> DataFrame:
-    """Narrow the nested numbers; raises `SchemaMismatch` unless the result is as declared."""
-    narrowed = clean.withColumns({name: narrow(name) for name in ("kpis", "lines_per_repo")})
+    """Narrow the nested numbers; raises `SchemaMismatch` unless input and result are as declared."""
+    verify_schema(clean, CLEAN_SCHEMA)
+    narrowed = clean.withColumns({name: narrow(name) for name in LIST_FIELDS})
     return verify_schema(narrowed, DECLARED_SCHEMA)
 
 

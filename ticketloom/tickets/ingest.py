@@ -34,7 +34,7 @@ def repo_lines(lines: DataFrame) -> DataFrame:
     """One row per entry of each line, numbered from 1 in list order."""
     parents = ("jira_ticket_id", "completed")
     clean = clean_records(parse_lines(lines, [*parents, "lines_per_repo"]))
-    pairs = entries_as_pairs(F.col("lines_per_repo")).alias("pairs")
+    pairs = entries_as_pairs(F.col("lines_per_repo"))
     return flatten_structs(clean, pairs, "line_id", *parents).select(
         "line_id", "position", *parents, F.col("key").alias("repo"), F.col("value").alias("lines")
     )

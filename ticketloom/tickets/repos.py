@@ -33,9 +33,9 @@ def monthly_growth(tickets: DataFrame) -> DataFrame:
     follows_directly = F.lag("first_day").over(history) == F.add_months("first_day", -1)
     month_before = F.when(follows_directly, F.lag("lines").over(history)).otherwise(0)
     ranking = Window.partitionBy("first_day").orderBy(F.desc("lines"))
-    dated = filters.not_null(tickets, "date")
+    dated = filters.not_null(tickets, "date").withColumn("first_day", F.trunc("date", "month"))
     return (
-        repo_entries(dated, F.trunc("date", "month").alias("first_day"), "completed")
+        repo_entries(dated, "first_day", "completed")
         .groupBy("repo", "first_day")
         .agg(F.sum("lines").alias("lines"), completed_lines().alias("completed_lines"))
         .select(

@@ -37,7 +37,7 @@ def revenue_cube(tickets: DataFrame) -> DataFrame:
     """
     dimensions = ("engineer", "initiative", "year")
     return (
-        flatten_structs(tickets, "kpis", "engineer", F.year("date").alias("year"))
+        flatten_structs(tickets.withColumn("year", F.year("date")), "kpis", "engineer", "year")
         .groupBy(*dimensions)
         .agg(F.count("*").alias("elements"), F.sum("new_revenue").alias("total_revenue"))
         .cube(*dimensions)
