@@ -6,22 +6,25 @@ from collections import defaultdict
 
 import pytest
 
-from tests.helpers import query, rows
+from tests.helpers import assert_same, query, rows
 from ticketloom.plans import ingestion
-from ticketloom.sources.json_lines import parse_lines, read_export
+from ticketloom.sources.json_lines import parse_lines, read_export, write_export
 from ticketloom.tickets import ingest
 from ticketloom.tickets.rule_suggestions import suggest_rules
 from ticketloom.tickets.structure import infer_schema
 
 
-def test_numbers_keep_their_spelling(lines):
+def test_numbers_keep_their_spelling(spark, lines, tmp_path):
     rng = random.Random(1)
     numbers = ["-0", "0.0", "-0.0", "1e2", "1E+2", "1.50", "0.0001", "12000000.0", "9" * 30]
+    endings = ["}", " }", ',"x":1}']
     for _ in range(2000):
         fraction = "".join(rng.choices("0123456789", k=rng.randint(1, 5)))
         numbers.append(f"{rng.choice(['', '-'])}{rng.randrange(10 ** rng.randrange(10))}.{fraction}")
-    parsed = parse_lines(lines(*(f'{{"num_hours" : {number}}}' for number in numbers)))
-    assert [text for _, text in rows(parsed.select("line_id", "num_hours"))] == numbers
+    table = lines(*(f'{{"num_hours" : {n}{rng.choice(endings)}' for n in numbers))
+    assert [text for _, text in rows(parse_lines(table).select("line_id", "num_hours"))] == numbers
+    write_export(table, str(tmp_path))
+    assert rows(read_export(spark, str(tmp_path)).select("num_hours")) == sorted(zip(numbers))
 
 
 def test_numbers_inside_strings_are_left_alone(lines):
@@ -40,6 +43,15 @@ def test_a_malformed_line_keeps_its_text_and_stops_nothing(spark, tmp_path):
     assert rows(table) == [(None, None, None), (None, None, cut), (None, [{"a.b": 2}, None], None)]
 
 
+def test_any_one_column_of_an_export_can_be_read_alone(spark, awkward_dir):
+    table = ingestion.json_scan(spark, awkward_dir)
+    whole = table.toArrow()
+    for column in table.columns:
+        assert_same(table.select(column), whole.select([column]))
+        assert table.where(f"{column} IS NULL").count() == whole[column].null_count
+    assert table.count() == len(whole)
+
+
 def test_screening_accounts_for_every_line(lines, tmp_path):
     payloads = ['{"num_hours": "-2"}', '{"date": "", "num_hours": "2h"}', " ", "{"]
     screening = ingest.screen_lines(lines(*payloads), str(tmp_path / "out"))

@@ -10,6 +10,7 @@ from ticketloom.operators.joins import attach
 from ticketloom.plans import inputs
 from ticketloom.plans.catalog import JOBS
 from ticketloom.tickets import answers
+from ticketloom.tickets.ingest import clean_lines
 from ticketloom.tickets.publishing import MonthlyTickets
 
 # The JVM interprets methods of more bytecode than this instead of compiling them.
@@ -29,7 +30,7 @@ def test_cleaning_needs_no_shuffle_and_no_python(spark, small_dir, name):
 
 
 def test_a_line_is_parsed_once_even_under_filters(spark, small_dir):
-    filtered = JOBS["load_and_clean"](spark, small_dir).where("completed AND num_hours > 1")
+    filtered = clean_lines(inputs.lines(spark, small_dir)).where("completed AND num_hours > 1")
     assert final_plan(filtered).count("from_json") == 1
 
 

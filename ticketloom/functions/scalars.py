@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 TRUE_WORDS = ("yes", "true")
 WIDE_TRUE_WORDS = ("yes", "true", "y", "t", "1")
 
+_YEAR = r"(?!0000)\d{4}"
+
 # Hand-typed date layouts that `to_date` rejects, with a pattern and its rewrite to yyyy-MM-dd.
 OTHER_DATE_LAYOUTS = {
-    "MM/dd/yyyy": (r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2"),
-    "yyyy/MM/dd": (r"(\d{4})/(\d\d)/(\d\d)", "$1-$2-$3"),
-    "dd.MM.yyyy": (r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1"),
-    "yyyyMMdd": (r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3"),
+    "MM/dd/yyyy": (rf"(\d\d)/(\d\d)/({_YEAR})", "$3-$1-$2"),
+    "yyyy/MM/dd": (rf"({_YEAR})/(\d\d)/(\d\d)", "$1-$2-$3"),
+    "dd.MM.yyyy": (rf"(\d\d)\.(\d\d)\.({_YEAR})", "$3-$2-$1"),
+    "yyyyMMdd": (rf"({_YEAR})(\d\d)(\d\d)", "$1-$2-$3"),
 }
 
 
@@ -56,7 +58,7 @@ def to_magnitude(text: Column) -> Column:
 
 def to_date(text: Column) -> Column:
     """A date from yyyy, yyyy-m or yyyy-m-d; a time or remark after the day is ignored."""
-    readable = matches_trimmed(text, r"(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[ T](?s:.*+))?)?)?")
+    readable = matches_trimmed(text, rf"{_YEAR}(?:-\d\d?(?:-\d\d?(?:[ T](?s:.*+))?)?)?")
     ordinary = _starts_plainly(text) & (F.instr(text, "-") == 5)
     return F.when(ordinary | readable, text).try_cast("date")
 
@@ -64,7 +66,8 @@ def to_date(text: Column) -> Column:
 def to_date_in_layout(text: Column, layout: str) -> Column:
     """The date if the text is a real day written in one of `OTHER_DATE_LAYOUTS`."""
     pattern, rewrite = OTHER_DATE_LAYOUTS[layout]
-    return F.when(matches_trimmed(text, pattern), to_date(F.regexp_replace(text, pattern, rewrite)))
+    standard = F.when(matches_trimmed(text, pattern), F.regexp_replace(text, pattern, rewrite))
+    return standard.try_cast("date")
 
 
 def to_flag(text: Column, words: Sequence[str] = TRUE_WORDS, *, trim: bool = False) -> Column:

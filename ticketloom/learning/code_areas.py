@@ -46,7 +46,8 @@ def cluster_engineers(
         .select("engineer", "entries", shares.alias("profile")),
         "profiles",
     )
-    if profiles.isEmpty():
+    # K-means fails unless it can place at least two different centres.
+    if not profiles.selectExpr("min(profile) <> max(profile)").first()[0]:
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))

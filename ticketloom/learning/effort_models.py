@@ -1,4 +1,10 @@
-"""Predicting a record's hours and its completion from the size of the work."""
+"""Predicting a record's hours and its completion from the size of the work.
+
+Both models have closed-form solutions, so training takes a fixed, small number of passes over a
+narrow table of examples and keeps nothing in memory.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -11,6 +17,7 @@ from ticketloom.learning.holdout import MISSING, TEST, TRAIN, Predictions, in_ro
 from ticketloom.workspace import materialize
 
 _PROBABILITY_STEPS = 10_000
+_LEAST_VARIANCE = 1e-6
 
 
 def impute_hours(tickets: DataFrame) -> Predictions:
@@ -19,7 +26,11 @@ def impute_hours(tickets: DataFrame) -> Predictions:
     The quality is the error of that logarithm, beside that of always guessing the training mean.
     """
     label = F.log1p(finite(F.col("num_hours")))
-    scored = _fit_and_score(_examples(tickets, label, "num_hours"), "gaussian")
+    fit = _LinearFit.of(tickets, label, "num_hours")
+    within_range = F.greatest(F.least("score", F.lit(fit.highest)), F.lit(fit.lowest))
+    scored = in_role(fit.examples, TEST, MISSING).withColumns(
+        {"prediction": within_range, "training_mean": F.lit(fit.mean)}
+    )
 
     def error(guess: str) -> Column:
         return F.sqrt(F.avg(F.pow(F.col(guess) - F.col("label"), 2)))
@@ -35,12 +46,12 @@ def impute_hours(tickets: DataFrame) -> Predictions:
 
 
 def predict_completion(tickets: DataFrame) -> Predictions:
-    """The `probability` of being completed, from a logistic model.
+    """The `probability` of being completed, by linear discriminant analysis.
 
     The quality is the area under the ROC curve, and the mean probability beside the true share.
     """
-    label = F.col("completed").cast("double")
-    scored = _fit_and_score(_examples(tickets, label, "completed"), "binomial")
+    fit = _LinearFit.of(tickets, F.col("completed").cast("double"), "completed")
+    scored = in_role(fit.examples, TEST, MISSING).withColumn("prediction", _probability(fit))
 
     # The curve is traced over a fixed number of probability steps instead of over all records.
     step = F.floor(F.col("prediction") * _PROBABILITY_STEPS).alias("step")
@@ -64,11 +75,45 @@ def predict_completion(tickets: DataFrame) -> Predictions:
     return Predictions(scored.selectExpr("record_id", "role", "prediction AS probability"), quality)
 
 
-def _examples(tickets: DataFrame, label: Column, target: str) -> DataFrame:
-    """Label, role and evidence of every record, stored once for the passes of the fit.
+@dataclass(frozen=True)
+class _LinearFit:
+    """All `examples` with their least-squares `score`, and the range of the training labels."""
+
+    examples: DataFrame
+    lowest: float
+    mean: float
+    highest: float
+
+    @classmethod
+    def of(cls, tickets: DataFrame, label: Column, target: str) -> "_LinearFit":
+        examples, terms = _examples(tickets, label, target)
+        training = in_role(examples, TRAIN)
+        summaries = training.selectExpr(
+            *(f"array(min({x}), avg({x}), max({x}))" for x in ("label", *terms))
+        ).first()
+        lowest, mean, highest = (value or 0.0 for value in summaries[0])
+        # An unknown value counts as the average one, and a term that never varies says nothing.
+        terms = [
+            f"coalesce({term}, {average!r}D)"
+            for term, (least, average, greatest) in zip(terms, summaries[1:])
+            if least != greatest
+        ]
+        score = F.lit(mean)
+        if terms and lowest < highest:
+            features = array_to_vector(F.expr(f"array({', '.join(terms)})"))
+            # A light ridge penalty keeps terms that repeat one another from breaking the solver.
+            solver = GeneralizedLinearRegression(regParam=1e-4)
+            model = solver.fit(training.withColumn("features", features))
+            weighted = (f"{term} * {float(w)!r}D" for term, w in zip(terms, model.coefficients))
+            score = F.expr(" + ".join(weighted)) + model.intercept
+        return cls(examples.withColumn("score", score), lowest, mean, highest)
+
+
+def _examples(tickets: DataFrame, label: Column, target: str) -> tuple[DataFrame, list[str]]:
+    """The stored label, role and evidence of every record, and the model's terms as SQL.
 
     Each measure but the `target` enters as its logarithm, the square of that, and a flag for
-    being unknown, so a record with no evidence at all still gets a prediction.
+    being known, so a record with no evidence at all still gets a prediction.
     """
     measures = {
         "num_hours": F.col("num_hours"),
@@ -81,28 +126,24 @@ def _examples(tickets: DataFrame, label: Column, target: str) -> DataFrame:
     }
     measures.pop(target, None)
     logs = [F.log1p(F.abs(value.cast("double"))).alias(name) for name, value in measures.items()]
-    stored = materialize(with_role(tickets, label).select("record_id", "role", "label", *logs), "fit")
-
+    examples = with_role(tickets, label).select("record_id", "role", "label", *logs)
     terms = []
     for name in measures:
         known = f"{name} < double('inf')"
-        terms += [f"if({known}, {name}, 0)", f"if({known}, {name} * {name}, 0)", f"if({known}, 0, 1)"]
-    return stored.withColumn("evidence", F.expr(f"array({', '.join(terms)})"))
-
-
-def _fit_and_score(examples: DataFrame, family: str) -> DataFrame:
-    """The missing and test examples with a `prediction` within the range of the training labels."""
-    training = in_role(examples, TRAIN)
-    lowest, mean, highest = training.agg(F.min("label"), F.avg("label"), F.max("label")).first()
-    prediction = training_mean = F.lit(mean or 0.0)
-    if lowest != highest:
-        # A light ridge penalty keeps constant and duplicate evidence from breaking the solver.
-        estimator = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-2)
-        model = estimator.fit(training.withColumn("features", array_to_vector("evidence")))
-        terms = (f"evidence[{i}] * {float(w)!r}D" for i, w in enumerate(model.coefficients))
-        score = F.expr(" + ".join(terms)) + model.intercept
-        expected = 1 / (1 + F.exp(-score)) if family == "binomial" else score
-        prediction = F.greatest(F.least(expected, F.lit(highest)), F.lit(lowest))
-    return in_role(examples, TEST, MISSING).withColumns(
-        {"prediction": prediction, "training_mean": training_mean}
+        value = f"if({known}, {name}, NULL)"
+        terms += [value, f"{value} * {name}", f"if({known}, 1D, 0D)"]
+    return materialize(examples, "examples"), terms
+
+
+def _probability(fit: _LinearFit) -> Column:
+    """The chance of label 1 if each class's scores are normal around its mean, equally wide."""
+    if fit.lowest == fit.highest:
+        return F.lit(fit.mean)
+    of_open, of_done, open_variance, done_variance = (
+        in_role(fit.examples, TRAIN)
+        .selectExpr(*(f"{f}(if(label = {n}, score, NULL))" for f in ("avg", "var_pop") for n in (0, 1)))
+        .first()
     )
+    variance = max(fit.mean * done_variance + (1 - fit.mean) * open_variance, _LEAST_VARIANCE)
+    evidence = (F.col("score") - (of_done + of_open) / 2) * ((of_done - of_open) / variance)
+    return 1 / (1 + (1 - fit.mean) / fit.mean * F.exp(-evidence))

@@ -34,12 +34,13 @@ def suggest_initiatives(tickets: DataFrame) -> Predictions:
         (F.col("examples") / total).alias("prior"),
         _points(F.col("examples") / most).alias("handicap"),
     )
+    keywords = materialize(_keywords(training, priors), "keywords")
     fallback = F.lit(commonest).cast("string")
 
     # Words that are no keywords, and records without words, vote 0 points for the fallback.
     record = ("record_id", "role", "label")
     scored = (
-        attach(_words(unseen), _keywords(training, priors), ["word"], "left")
+        attach(_words(unseen), keywords, ["word"], "left")
         .groupBy(*record, F.coalesce("candidate", fallback).alias("candidate"))
         .agg(F.coalesce(F.sum("points") + F.max("handicap"), F.lit(0)).alias("score"))
     )

@@ -5,7 +5,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.operators.joins import attach
@@ -35,7 +35,10 @@ def links_within_one_edit(names: DataFrame, column: str) -> DataFrame:
     and the text without that character. Two names share a key exactly if one edit at that place,
     or none, turns one into the other, so there are no candidates to verify.
     """
-    places = names.select(column, F.lower(column).alias("_text")).select(
+    # Keys outweigh names many times over, so the partitions must not be sized by the names.
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = names.select(column).repartition(partitions, column).withColumn("_text", F.lower(column))
+    places = texts.select(
         "*", F.explode(F.sequence(F.lit(0), 2 * F.length("_text"))).alias("_step")
     )
     # Even steps are the gaps between characters, odd steps the characters themselves.
@@ -45,7 +48,9 @@ def links_within_one_edit(names: DataFrame, column: str) -> DataFrame:
         F.expr("_step DIV 2").alias("_place"),
         F.when(F.length(rest) < _LONGEST_PLAIN_KEY, rest).otherwise(F.sha2(rest, 256)).alias("_rest"),
     )
-    return links_by_shared_key(keys, ["_place", "_rest"], column)
+    # The names under one key differ in a single character, so the alphabet bounds the window.
+    hub = F.min(column).over(Window.partitionBy("_rest", "_place"))
+    return keys.select(F.col(column).alias("a"), hub.alias("b")).where("a <> b")
 
 
 def with_component(nodes: DataFrame, column: str, links: DataFrame) -> DataFrame:

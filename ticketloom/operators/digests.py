@@ -1,20 +1,23 @@
 """Digests of tables that do not depend on row order or partitioning."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def fingerprint(rows: DataFrame) -> DataFrame:
-    """One row with the `row_count` and the `fingerprint` of all columns.
+def fingerprint(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `row_count` and the `fingerprint` of all columns, for the table or per group.
 
     Each value is written as its length, a colon and its text, or `~` for null. The fingerprint is
     the exact sum of the first 60 bits of each row's MD5, so repeated rows do not cancel out and
     the fingerprints of a table's parts add up to that of the whole.
     """
-    text = F.concat(*(_encode(F.col(field.name), field.dataType) for field in rows.schema))
+    fields = [field for field in rows.schema if field.name not in by]
+    text = F.concat(*(_encode(F.col(field.name), field.dataType) for field in fields))
     digest = F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint").cast("decimal(38,0)")
-    return rows.agg(
+    return rows.groupBy(*by).agg(
         F.count("*").alias("row_count"), F.coalesce(F.sum(digest), F.lit(0)).alias("fingerprint")
     )
 

@@ -14,6 +14,7 @@ from ticketloom.operators.joins import attach
 from ticketloom.workspace import materialize
 
 LARGEST_LINKED_GROUP = 32
+_STEPS_PER_PLAN = 5
 
 
 @dataclass(frozen=True)
@@ -52,22 +53,31 @@ class Network:
     def page_rank(self, iterations: int = 20, damping: float = 0.85) -> DataFrame:
         """Weighted PageRank from a uniform start: `member` and `score`; scores add up to 1."""
         uniform = 1 / max(self.members, 1)
-        scores = self._strengths().withColumn("score", F.lit(uniform))
-        # With crowds a step reads the scores three times, so its plan must not be nested.
-        steps_per_plan = 5 if self.crowds is None else 1
-        for step in range(1, iterations + 1):
-            offers = scores.select("member", (F.col("score") / F.col("strength")).alias("offer"))
-            scores = (
-                self._deliveries(offers)
-                .groupBy("member")
-                .agg(
-                    F.sum("weight").alias("strength"),
-                    ((1 - damping) * uniform + damping * F.sum("amount")).alias("score"),
+        hops = self._hops()
+
+        def pass_on(amounts: DataFrame) -> DataFrame:
+            """The weighted sums of the partners' amounts, and of 1, which gives the strength."""
+            for hop in hops:
+                amounts = (
+                    attach(hop, amounts, ["node"])
+                    .groupBy(F.col("target").alias("node"))
+                    .agg(
+                        F.expr("sum(weight * amount) AS amount"),
+                        F.expr("sum(weight * strength) AS strength"),
+                    )
                 )
-            )
-            if step % steps_per_plan == 0 and step < iterations:
-                scores = materialize(scores, "scores")
-        return scores.select("member", "score")
+            return amounts
+
+        everyone = hops[0].select("node").distinct()
+        received = pass_on(everyone.selectExpr("node", "0D AS amount", "1 AS strength"))
+        score = F.lit(uniform)
+        for step in range(iterations):
+            offers = received.withColumns({"amount": score / F.col("strength"), "strength": F.lit(1)})
+            if step and step % _STEPS_PER_PLAN == 0:
+                offers = materialize(offers, "scores")
+            received = pass_on(offers)
+            score = (1 - damping) * uniform + damping * F.col("amount")
+        return received.select(F.col("node").alias("member"), score.alias("score"))
 
     def partner_counts(self) -> DataFrame:
         """The exact number of different `partners` of every `member`."""
@@ -82,27 +92,25 @@ class Network:
             .agg(F.sum("partners").alias("partners"))
         )
 
-    def _strengths(self) -> DataFrame:
-        weights = self.links.select("member", "weight")
-        if self.crowds is not None:
-            weights = weights.union(self.crowds.select("member", F.col("size") - 1))
-        return weights.groupBy("member").agg(F.sum("weight").alias("strength"))
-
-    def _deliveries(self, offers: DataFrame) -> DataFrame:
-        """What each member receives. Weights are symmetric, so they add up to its strength."""
-        delivered = attach(self.links, offers, ["member"]).select(
-            F.col("partner").alias("member"),
-            "weight",
-            (F.col("weight") * F.col("offer")).alias("amount"),
-        )
+    def _hops(self) -> list[DataFrame]:
+        """The weights as (node, target, weight) tables that are to be followed one after another.
+
+        A crowd is a relay that gathers from all its members and hands the sum to each. What a
+        member thereby receives from itself is cancelled by a link to itself of weight -1.
+        """
+        columns = ("node", "target", "weight")
         if self.crowds is None:
-            return delivered
-        seats = attach(self.crowds, offers, ["member"])
-        pots = seats.groupBy("group").agg(F.sum("offer").alias("pot"))
-        from_others = attach(seats, pots, ["group"]).select(
-            "member", F.col("size") - 1, F.col("pot") - F.col("offer")
+            return [self.links.toDF(*columns)]
+        direct = self.links.union(self.crowds.selectExpr("member", "member", "-1"))
+        crowd_relay = "struct(true AS crowd, string(group) AS name)"
+        own_relay = "struct(false AS crowd, string(partner) AS name)"
+        gather = direct.selectExpr("member", own_relay, "weight").union(
+            self.crowds.selectExpr("member", crowd_relay, "1")
+        )
+        hand_out = self.crowds.selectExpr(crowd_relay, "member", "1").union(
+            direct.select("partner").distinct().selectExpr(own_relay, "partner", "1")
         )
-        return delivered.union(from_others)
+        return [materialize(hop.toDF(*columns), "hop") for hop in (gather, hand_out)]
 
 
 @dataclass(frozen=True)

@@ -23,42 +23,34 @@ _MEMBERS = {
     "kpis": ("KPIs", "array<struct<initiative:string,new_revenue:string>>"),
     "lines_per_repo": ("lines_per_repo", "array<map<string,string>>"),
 }
-
-
-def parse_lines(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """Add the `status` and the raw `fields` of each `payload`; only records have values.
-
-    Scalars are the text as written. Repo counts become maps without their unreadable values.
-    """
-    schema = ", ".join(" ".join(_MEMBERS[field]) for field in fields) + ", _unparsed string"
-    parsed = F.from_json(
-        keep_number_spelling(F.col("payload")),
-        schema,
-        {"columnNameOfCorruptRecord": "_unparsed", "allowSingleQuotes": "false"},
-    )
-    is_record = F.col("_parsed").isNotNull() & F.col("_parsed._unparsed").isNull()
-    status = F.when(is_record, RECORD).when(is_blank(F.col("payload")), BLANK).otherwise(MALFORMED)
-    raw = with_computed(lines, "_parsed", parsed).select(
-        *lines.columns,
-        status.alias("status"),
-        *(F.when(is_record, F.col(f"_parsed.{_MEMBERS[f][0]}")).alias(f) for f in fields),
-    )
-    if "kpis" in fields:
-        raw = raw.withColumn("kpis", F.col("kpis").try_cast(CLEAN_SCHEMA["kpis"].dataType))
-    if "lines_per_repo" in fields:
-        counts = f"transform(lines_per_repo, {ELEMENT} -> {RepoCounts.of(raw).count_map})"
-        raw = raw.withColumn("lines_per_repo", F.expr(counts))
-    return raw
+_UNPARSED = "_unparsed"
+_OPTIONS = {"columnNameOfCorruptRecord": _UNPARSED, "allowSingleQuotes": "false"}
 
 
 def read_export(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The raw nested table of the export files at `path`, one row per non-blank line.
 
+    Scalars are the text as written, and repo counts become maps without their unreadable values.
     A malformed line has nine null fields and its text in `corrupt_record`.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).toDF("payload")
-    corrupt = F.when(F.col("status") == MALFORMED, F.col("payload"))
-    return parse_lines(without_blanks(lines)).select(*FIELDS, corrupt.alias("corrupt_record"))
+    reader = spark.read.schema(_schema(FIELDS)).options(recursiveFileLookup=True, **_OPTIONS)
+    # Spark refuses to scan for the unparsed text alone. Mentioning a field, to no effect, keeps
+    # queries on `corrupt_record` possible.
+    corrupt = F.expr(f"coalesce({_UNPARSED}, nullif(completed, completed)) AS corrupt_record")
+    parsed = reader.json(path).alias("_parsed")
+    return _type_lists(parsed.select(*_raw_fields(FIELDS), corrupt))
+
+
+def parse_lines(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Add the `status` of each `payload` and its raw `fields`, as `read_export` gives them."""
+    parsed = F.from_json(keep_number_spelling(F.col("payload")), _schema(fields), _OPTIONS)
+    is_record = F.expr(f"_parsed IS NOT NULL AND _parsed.{_UNPARSED} IS NULL")
+    status = F.when(is_record, RECORD).when(is_blank(F.col("payload")), BLANK).otherwise(MALFORMED)
+    return _type_lists(
+        with_computed(lines, "_parsed", parsed).select(
+            *lines.columns, status.alias("status"), *_raw_fields(fields)
+        )
+    )
 
 
 def stream_export_lines(
@@ -90,6 +82,28 @@ def without_blanks(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col("payload")))
 
 
+def _schema(fields: Sequence[str]) -> str:
+    return ", ".join([*(" ".join(_MEMBERS[field]) for field in fields), f"{_UNPARSED} string"])
+
+
+def _raw_fields(fields: Sequence[str]) -> list[Column]:
+    """The members under their field names, without what the parser salvaged of a broken line."""
+    return [
+        F.expr(f"if(_parsed.{_UNPARSED} IS NULL, _parsed.{_MEMBERS[field][0]}, NULL) AS {field}")
+        for field in fields
+    ]
+
+
+def _type_lists(raw: DataFrame) -> DataFrame:
+    typed = {}
+    if "kpis" in raw.columns:
+        typed["kpis"] = F.col("kpis").try_cast(CLEAN_SCHEMA["kpis"].dataType)
+    if "lines_per_repo" in raw.columns:
+        counts = RepoCounts.of(raw).count_map
+        typed["lines_per_repo"] = F.expr(f"transform(lines_per_repo, {ELEMENT} -> {counts})")
+    return raw.withColumns(typed)
+
+
 def _export_name(uri: Column) -> Column:
     """The name of the enclosing `file_name=` folder if there is one, else the file's own."""
 

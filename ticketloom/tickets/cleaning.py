@@ -6,6 +6,7 @@ works on streams as on tables. Only `pool_entries` looks across rows.
 
 import logging
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +41,15 @@ RULES = {
 
 def clean_value(raw: DataFrame, field: str) -> Column:
     """The clean value of one scalar field, whether the source typed it or left it as text."""
+    return _rule_on(field, isinstance(raw.schema[field].dataType, T.NumericType))
+
+
+@cache
+def _rule_on(field: str, is_number: bool) -> Column:
     value, rule = F.col(field), RULES.get(field)
-    raw_type = raw.schema[field].dataType
-    if rule is scalars.to_int and isinstance(raw_type, T.NumericType):
+    if is_number and rule is scalars.to_int:
         return value.try_cast("int")
-    text = value if isinstance(raw_type, T.StringType) else value.cast("string")
+    text = value.cast("string")
     return rule(text) if rule else text
 
 

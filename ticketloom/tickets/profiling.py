@@ -13,7 +13,7 @@ from ticketloom.operators.nested import flatten_structs, repo_elements, repo_ent
 from ticketloom.operators.ranking import first_rows
 from ticketloom.operators.statistics import summarize
 from ticketloom.schema import CLEAN_SCHEMA, FIELDS, PARSED_FIELDS, SCALAR_FIELDS
-from ticketloom.tickets.cleaning import RULES, clean_tickets, clean_value
+from ticketloom.tickets.cleaning import RULES, clean_scalars, clean_tickets, clean_value
 
 UNKNOWN_MONTH = "unknown"
 
@@ -91,10 +91,15 @@ def slot_usage(raw: DataFrame) -> DataFrame:
 
 
 def preview(raw: DataFrame, limit: int = 20) -> DataFrame:
-    """The most recent clean records. Only the date is cleaned before the rows are chosen."""
-    dated = raw.withColumn("_day", clean_value(raw, "date"))
-    newest = first_rows(dated, [F.desc_nulls_last("_day"), "record_id"], limit)
-    return clean_tickets(newest, ["position", "record_id", *FIELDS])
+    """The `limit` most recent clean records.
+
+    They are chosen on date and id alone and then fetched by id, which lets the scan skip the
+    other records instead of decoding their texts and lists.
+    """
+    order = [F.desc_nulls_last("date"), "record_id"]
+    newest = clean_scalars(raw.select("record_id", "date")).orderBy(*order).take(limit)
+    chosen = raw.where(F.col("record_id").isin([row.record_id for row in newest]))
+    return first_rows(clean_tickets(chosen, ["record_id", *FIELDS]), order, limit)
 
 
 def measure_profile(tickets: DataFrame) -> DataFrame:

@@ -63,14 +63,13 @@ class Report:
 
     def table(self) -> DataFrame:
         """All answers in one table: question, subject, initiative, quantity and amount."""
-        return _by_question({question: self._rows(question) for question in self.answers})
+        return reduce(DataFrame.union, map(self._rows, self.answers))
 
     def digests(self) -> DataFrame:
         """Per question, the `row_count` and `fingerprint` of its answer; store them to verify."""
-        steady = without_float_noise(F.col("amount"))
-        return _by_question(
-            {q: fingerprint(self._rows(q).withColumn("amount", steady)) for q in self.answers}
-        )
+        steady = self.table().withColumn("amount", without_float_noise(F.col("amount")))
+        questions = steady.sparkSession.tvf.explode(F.lit(list(self.answers))).toDF("question")
+        return questions.join(fingerprint(steady, ["question"]), "question", "left").fillna(0)
 
     def verify(self, stored: DataFrame) -> DataFrame:
         """Compare with the `digests` of a trusted run; a question missing on one side fails."""
@@ -86,13 +85,9 @@ class Report:
         rows = self.answers[question].selectExpr(*_LAYOUTS[question])
         filled = rows.columns
         return rows.selectExpr(
+            f"'{question}' AS question",
             *(
                 f"CAST({name if name in filled else 'NULL'} AS {data_type}) AS {name}"
                 for name, data_type in _COLUMNS.items()
-            )
+            ),
         )
-
-
-def _by_question(parts: dict[str, DataFrame]) -> DataFrame:
-    named = (rows.select(F.lit(name).alias("question"), "*") for name, rows in parts.items())
-    return reduce(DataFrame.unionByName, named)

@@ -90,9 +90,13 @@ def _existing(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("is_deleted")).drop("is_deleted", *EDIT_ORDER)
 
 
+def _touched(records: DataFrame, updates: DataFrame) -> DataFrame:
+    return records.join(updates.select(KEY).distinct(), KEY, "left_semi")
+
+
 def differences(records: DataFrame, updates: DataFrame) -> DataFrame:
     """The records that the updates `added`, `removed` or `changed`, and the `changed_fields`."""
-    before = comparable(records).select(KEY, F.struct(*FIELDS).alias("old"))
+    before = comparable(_touched(records, updates)).select(KEY, F.struct(*FIELDS).alias("old"))
     after = comparable(deciding_updates(updates)).select(
         KEY, F.when(~F.col("is_deleted"), F.struct(*FIELDS)).alias("new")
     )
@@ -114,7 +118,7 @@ def differences(records: DataFrame, updates: DataFrame) -> DataFrame:
 def history(records: DataFrame, updates: DataFrame) -> DataFrame:
     """The dated versions of every updated record's engineer, completion and removal."""
     state = F.struct("is_deleted", "completed", "engineer").alias("state")
-    first_states = as_first_version(records.join(updates.select(KEY).distinct(), KEY, "left_semi"))
+    first_states = as_first_version(_touched(records, updates))
     states = first_states.select(KEY, *EDIT_ORDER, state).union(
         updates.select(KEY, *EDIT_ORDER, state).distinct()
     )
