@@ -21,7 +21,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def query(data_dir: str, text: str) -> list[tuple]:
     """The rows of a query that may use the shared relations, such as `tickets`."""
-    return [tuple(row.values()) for row in run_sql(data_dir, sql.with_shared_relations(text)).to_pylist()]
+    result = run_sql(data_dir, sql.with_shared_relations(text))
+    return [tuple(row.values()) for row in result.to_pylist()]
 
 
 def rows(table: DataFrame) -> list[tuple]:

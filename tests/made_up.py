@@ -62,7 +62,8 @@ _SPELLINGS = {
     "num_hours": "0|-0|0.25|1.5|-1.5|2d| 3F |1e2|.5|7.|480|2h|2,5||0x1p3|1e-60|-nan",
     "engineer": "ann lee|ANN LEE|ann  lee|ann\xa0lee| ann lee|ann le|an le|nan lee|élodie|ÉLODIE|"
     "jean-LUC|bob|bob\t||b| |😀 zed|￮ zed",
-    "ticket_description": '|fix login|fix login |say "x":1e2, then\nstop|' + "😀" * 30 + "|" + "e" * 30,
+    "ticket_description": '|fix login|fix login |say "x":1e2, then\nstop|'
+    f"{'😀' * 30}|{'e' * 30}",
 }
 _NOT_FINITE_HOURS = ["NaN", "nan", "inf", "-Infinity", "1e60"]
 _INITIATIVES = [None, "", "Growth", "growth", "Growth ", "Écran", "Zeal"]
@@ -92,7 +93,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write all four input tables; those not given are empty, and missing fields are null."""
     folder.mkdir(exist_ok=True)
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

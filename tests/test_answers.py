@@ -91,9 +91,8 @@ def test_columns_may_have_other_names(tickets):
         F.col("engineer").alias("who"),
         F.col("kpis").cast("array<struct<goal:string,gain:double>>").alias("goals"),
     )
-    result = answers.revenue_by_engineer_initiative(
-        renamed, engineer="who", kpis="goals", initiative="goal", revenue="gain", total="sum", output="o"
-    )
+    names = {"engineer": "who", "kpis": "goals", "initiative": "goal", "revenue": "gain"}
+    result = answers.revenue_by_engineer_initiative(renamed, total="sum", output="o", **names)
     assert result.dtypes == [("who", "string"), ("o", "array<struct<goal:string,sum:double>>")]
     assert answers.longest_description(tickets, output="text").columns == ["text"]
 

@@ -82,7 +82,7 @@ def test_every_list_layout_gives_the_same_entries(spark, layout):
         f"id int, lines_per_repo array<{layout}>",
     )
     expected = [entries for _, entries in ELEMENTS_AND_ENTRIES]
-    flat = sorted((i, *pair) for i, maps in enumerate(expected) for m in maps or () for pair in m.items())
+    flat = [(0, "A", 3), (0, "A", 4), (0, "B", 2), (1, "A", 4), (2, "B", 5), (4, "it's {a}.`b`", 1)]
     clean = cleaning.clean_records(table)
     assert [entries for _, entries in rows(clean)] == expected
     assert rows(repo_entries(table, "id")) == rows(repo_entries(clean, "id")) == flat

@@ -53,7 +53,8 @@ def test_quantiles_stand_near_their_position(spark, data_dir):
 def assert_frequent_values(found, values):
     counts = Counter(value for value in values if value is not None)
     total = counts.total()
-    assert {value for value, n in counts.items() if n >= total / 500} <= {r.raw_value for r in found}
+    frequent = {value for value, count in counts.items() if count >= total / 500}
+    assert frequent <= {row.raw_value for row in found}
     for row in found:
         assert row.column_values == total
         assert counts[row.raw_value] >= total / 1000
@@ -77,9 +78,8 @@ def test_frequent_values_among_more_distinct_values_than_the_sketch_holds(spark)
 
 
 def test_sample_takes_five_per_engineer_without_bias(spark, data_dir):
-    groups = dict(
-        query(data_dir, "SELECT engineer, list(record_id ORDER BY record_id) FROM tickets GROUP BY 1")
-    )
+    statement = "SELECT engineer, list(record_id ORDER BY record_id) FROM tickets GROUP BY 1"
+    groups = dict(query(data_dir, statement))
     sample = quality.review_sample(spark, data_dir).collect()
     assert len({row.record_id for row in sample}) == len(sample)
     assert Counter(row.engineer for row in sample) == {k: min(5, len(v)) for k, v in groups.items()}

@@ -22,6 +22,7 @@ SIZE_DEPENDENT = [
 ]
 
 
+@pytest.mark.parametrize("data_dir", ["small", "awkward", "empty"], indirect=True)
 @pytest.mark.parametrize("name", sql.names())
 def test_job_matches_its_statement(spark, data_dir, name):
     assert_same(JOBS[name](spark, data_dir), run_sql(data_dir, sql.statement(name)))

@@ -20,7 +20,8 @@ def test_numbers_keep_their_spelling(spark, lines, tmp_path):
     endings = ["}", " }", ',"x":1}']
     for _ in range(2000):
         fraction = "".join(rng.choices("0123456789", k=rng.randint(1, 5)))
-        numbers.append(f"{rng.choice(['', '-'])}{rng.randrange(10 ** rng.randrange(10))}.{fraction}")
+        whole = rng.randrange(10 ** rng.randrange(10))
+        numbers.append(f"{rng.choice(['', '-'])}{whole}.{fraction}")
     table = lines(*(f'{{"num_hours" : {n}{rng.choice(endings)}' for n in numbers))
     assert [text for _, text in rows(parse_lines(table).select("line_id", "num_hours"))] == numbers
     write_export(table, str(tmp_path))
@@ -38,7 +39,7 @@ def test_a_malformed_line_keeps_its_text_and_stops_nothing(spark, tmp_path):
     cut = '{"engineer": "bob", "KPIs": [{"initiative": "x"}, '
     (tmp_path / "later").mkdir()
     (tmp_path / "a.jsonl").write_text(f"{cut}\n \t\n\n{{}}\n")
-    (tmp_path / "later" / "b.jsonl").write_text('{"lines_per_repo": [{"a.b": "2", "C": 1.0}, null]}')
+    (tmp_path / "later/b.jsonl").write_text('{"lines_per_repo": [{"a.b": "2", "C": 1.0}, null]}')
     table = read_export(spark, str(tmp_path)).select("engineer", "lines_per_repo", "corrupt_record")
     assert rows(table) == [(None, None, None), (None, None, cut), (None, [{"a.b": 2}, None], None)]
 
@@ -97,8 +98,9 @@ def json_objects(payloads):
 
 
 def test_inferred_schema_equals_a_recursive_walk(spark, data_dir):
-    objects = list(json_objects(text for (text,) in query(data_dir, "SELECT payload FROM ticket_json")))
-    assert rows(ingestion.infer_json_schema(spark, data_dir)) == sorted(schema_by_recursion(objects))
+    payloads = [text for (text,) in query(data_dir, "SELECT payload FROM ticket_json")]
+    expected = sorted(schema_by_recursion(list(json_objects(payloads))))
+    assert rows(ingestion.infer_json_schema(spark, data_dir)) == expected
 
 
 def test_schema_inference_has_no_depth_limit(lines):
@@ -108,7 +110,9 @@ def test_schema_inference_has_no_depth_limit(lines):
 
 
 def test_suggested_rules_follow_from_values_not_names(lines):
-    usual = [{"p": i + 2, "q": "2023-06-01", "r": "yes", "s": i + 0.5, "t": "Ann"} for i in range(20)]
+    usual = [
+        {"p": i + 2, "q": "2023-06-01", "r": "yes", "s": i + 0.5, "t": "Ann"} for i in range(20)
+    ]
     odd = [
         {"p": "ID-7", "q": "31.12.2023", "r": "maybe", "s": "2h", "t": "ANN", "u": [1]},
         {"p": " 7 ", "q": "", "r": None, "s": -1.5, "t": "[draft]", "u": []},

@@ -24,7 +24,8 @@ def test_cut_groups_give_what_whole_windows_give(spark, as_if_large):
     def compute(part, ordering):
         part = ordering.with_previous(part, F.col("value"), "previous")
         part = part.where("step NOT BETWEEN 40 AND 150")
-        return ordering.with_totals(ordering.with_next(part, F.col("value"), "next"), F.col("weight"))
+        part = ordering.with_next(part, F.col("value"), "next")
+        return ordering.with_totals(part, F.col("weight"))
 
     assert_same(
         over_ordered_groups(table, ["key"], ["step"], compute),
@@ -49,7 +50,7 @@ def test_spread_survives_a_large_offset(spark):
 
 
 def test_rank_correlation_is_null_for_a_constant(spark):
-    table = spark.createDataFrame([(1, 900, 5), (2, 8, 5), (3, 1, 5), (None, 0, 0)], ["a", "b", "c"])
+    table = spark.createDataFrame([(1, 900, 5), (2, 8, 5), (3, 1, 5), (None, 0, 0)], list("abc"))
     assert rows(spearman(table)) == [("a", "b", 3, -1), ("a", "c", 3, None), ("b", "c", 3, None)]
 
 

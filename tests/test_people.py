@@ -60,7 +60,8 @@ def ranks_by_brute_force(seats, iterations):
 
 
 def seats_in(data_dir):
-    return query(data_dir, "SELECT jira_ticket_id, engineer FROM tickets WHERE engineer IS NOT NULL")
+    statement = "SELECT jira_ticket_id, engineer FROM tickets WHERE engineer IS NOT NULL"
+    return query(data_dir, statement)
 
 
 def test_alias_groups(spark, data_dir):

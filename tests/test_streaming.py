@@ -93,7 +93,8 @@ def test_new_repos_are_kept_and_malformed_lines_quarantined(spark, tmp_path):
     source = Feed(spark, tmp_path, exports.CleanLines, "ticket_json")
     source.deliver(made_up.landed(['{"lines_per_repo": [{"A": 1}]}', "{", ""]))
     table = source.deliver(made_up.landed(['{"lines_per_repo": [{"new.repo": 2}]}'], start=3))
-    assert rows(table.select("line_id", "lines_per_repo")) == [(0, [{"A": 1}]), (3, [{"new.repo": 2}])]
+    stored = rows(table.select("line_id", "lines_per_repo"))
+    assert stored == [(0, [{"A": 1}]), (3, [{"new.repo": 2}])]
     assert rows(source.job().quarantine()) == [(1, "{")]
 
 

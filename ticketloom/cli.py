@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--start", type=datetime.date.fromisoformat, default=answers.REPORT_START)
     report.add_argument("--end", type=datetime.date.fromisoformat, default=answers.REPORT_END)
     report.add_argument("--repo", default=answers.REPORT_REPO)
-    report.add_argument("--verify", metavar="REPORT", help="fail unless equal to this earlier output")
+    report.add_argument("--verify", metavar="REPORT", help="earlier --output that must match")
     report.set_defaults(command=_report)
 
     run = commands.add_parser("run", parents=[output], help="run one job on the input tables")
@@ -91,7 +91,8 @@ def _parameter(job: Callable, assignment: str) -> tuple[str, object]:
     optional = list(inspect.signature(job).parameters.values())[2:]
     defaults = {parameter.name: parameter.default for parameter in optional}
     if name not in defaults:
-        raise SystemExit(f"{job.__name__} takes {', '.join(defaults) or 'no parameters'}, not {name}")
+        accepted = ", ".join(defaults) or "no parameters"
+        raise SystemExit(f"{job.__name__} takes {accepted}, not {name}")
     readers = {
         datetime.date: datetime.date.fromisoformat,
         tuple: lambda items: tuple(filter(None, items.split(","))),

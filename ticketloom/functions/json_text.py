@@ -36,4 +36,5 @@ def json_kind(value: Column) -> Column:
         "map('OBJECT', 'object', 'ARRAY', 'array', 'STRING', 'string',"
         " 'BOOLEAN', 'boolean', 'VOID', 'null', 'BIGINT', 'integer')"
     )
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(kinds, sql_type), F.lit("fraction")))
+    kind = F.coalesce(F.try_element_at(kinds, sql_type), F.lit("fraction"))
+    return F.when(value.isNotNull(), kind)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators import filters
@@ -30,9 +30,10 @@ def cluster_engineers(
 ) -> CodeAreas:
     """K-means over the share of each engineer's entries that name each of the `repos`."""
     names = F.lit(list(repos))
-    shares = F.transform(
-        names, lambda repo: F.coalesce(F.try_element_at("counts", repo), F.lit(0)) / F.col("entries")
-    )
+
+    def share(repo: Column) -> Column:
+        return F.coalesce(F.try_element_at("counts", repo), F.lit(0)) / F.col("entries")
+
     profiles = materialize(
         repo_entries(filters.not_null(tickets, "engineer"), "engineer")
         .groupBy("engineer", "repo")
@@ -43,7 +44,7 @@ def cluster_engineers(
             F.map_from_entries(F.collect_list(F.struct("repo", "count"))).alias("counts"),
         )
         .where(F.col("entries") >= min_entries)
-        .select("engineer", "entries", shares.alias("profile")),
+        .select("engineer", "entries", F.transform(names, share).alias("profile")),
         "profiles",
     )
     # K-means fails unless it can place at least two different centres.

@@ -139,11 +139,9 @@ def _probability(fit: _LinearFit) -> Column:
     """The chance of label 1 if each class's scores are normal around its mean, equally wide."""
     if fit.lowest == fit.highest:
         return F.lit(fit.mean)
-    of_open, of_done, open_variance, done_variance = (
-        in_role(fit.examples, TRAIN)
-        .selectExpr(*(f"{f}(if(label = {n}, score, NULL))" for f in ("avg", "var_pop") for n in (0, 1)))
-        .first()
-    )
+    by_class = [F.when(F.col("label") == label, F.col("score")) for label in (0, 1)]
+    moments = in_role(fit.examples, TRAIN).agg(*map(F.avg, by_class), *map(F.var_pop, by_class))
+    of_open, of_done, open_variance, done_variance = moments.first()
     variance = max(fit.mean * done_variance + (1 - fit.mean) * open_variance, _LEAST_VARIANCE)
     evidence = (F.col("score") - (of_done + of_open) / 2) * ((of_done - of_open) / variance)
     return 1 / (1 + (1 - fit.mean) / fit.mean * F.exp(-evidence))

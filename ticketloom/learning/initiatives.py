@@ -27,7 +27,9 @@ def suggest_initiatives(tickets: DataFrame) -> Predictions:
 
     labels = materialize(training.groupBy("label").agg(F.count("*").alias("examples")), "labels")
     commonest, most, total = labels.agg(
-        F.min_by("label", F.struct(-F.col("examples"), "label")), F.max("examples"), F.sum("examples")
+        F.min_by("label", F.struct(-F.col("examples"), "label")),
+        F.max("examples"),
+        F.sum("examples"),
     ).first()
     priors = labels.select(
         "label",
@@ -57,8 +59,8 @@ def suggest_initiatives(tickets: DataFrame) -> Predictions:
 
 
 def _words(examples: DataFrame) -> DataFrame:
-    words = F.array_distinct(F.split(F.lower("ticket_description"), r"[^\p{L}\p{N}]+"))
-    return examples.withColumn("word", F.explode_outer(words)).drop("ticket_description")
+    words = F.regexp_extract_all(F.lower("ticket_description"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return examples.withColumn("word", F.explode_outer(F.array_distinct(words)))
 
 
 def _keywords(training: DataFrame, priors: DataFrame) -> DataFrame:

@@ -37,17 +37,15 @@ def links_within_one_edit(names: DataFrame, column: str) -> DataFrame:
     """
     # Keys outweigh names many times over, so the partitions must not be sized by the names.
     partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = names.select(column).repartition(partitions, column).withColumn("_text", F.lower(column))
-    places = texts.select(
-        "*", F.explode(F.sequence(F.lit(0), 2 * F.length("_text"))).alias("_step")
+    places = (
+        names.repartition(partitions, column)
+        .select(column, F.lower(column).alias("_text"))
+        .withColumn("_step", F.explode(F.sequence(F.lit(0), 2 * F.length("_text"))))
     )
     # Even steps are the gaps between characters, odd steps the characters themselves.
     rest = F.expr("concat(left(_text, int(_step DIV 2)), substr(_text, int((_step + 3) DIV 2)))")
-    keys = places.select(
-        column,
-        F.expr("_step DIV 2").alias("_place"),
-        F.when(F.length(rest) < _LONGEST_PLAIN_KEY, rest).otherwise(F.sha2(rest, 256)).alias("_rest"),
-    )
+    short = F.when(F.length(rest) < _LONGEST_PLAIN_KEY, rest).otherwise(F.sha2(rest, 256))
+    keys = places.select(column, F.expr("_step DIV 2 AS _place"), short.alias("_rest"))
     # The names under one key differ in a single character, so the alphabet bounds the window.
     hub = F.min(column).over(Window.partitionBy("_rest", "_place"))
     return keys.select(F.col(column).alias("a"), hub.alias("b")).where("a <> b")

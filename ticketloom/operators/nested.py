@@ -37,8 +37,9 @@ def repo_elements(
     element = rows.schema[column].dataType.elementType
     if not isinstance(element, StructType):
         return _elements(rows, column, keep, outer).drop("position")
-    # Reading each field once, into a column of its own, more than halves the generated code. With
-    # a few dozen repos that decides whether the JVM still compiles it. The struct is optimised away.
+    # Reading each field once, into a column of its own, more than halves the generated code, and
+    # with a few dozen repos that decides whether the JVM still compiles it. Spark optimises the
+    # rebuilt struct away.
     slots = [f"_slot{i}" for i in range(len(element))]
     fields = ", ".join(f"{slot} AS {identifier(repo)}" for slot, repo in zip(slots, element.names))
     unpacked = rows.select(*keep, (F.inline_outer if outer else F.inline)(column).alias(*slots))

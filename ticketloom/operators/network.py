@@ -72,7 +72,8 @@ class Network:
         received = pass_on(everyone.selectExpr("node", "0D AS amount", "1 AS strength"))
         score = F.lit(uniform)
         for step in range(iterations):
-            offers = received.withColumns({"amount": score / F.col("strength"), "strength": F.lit(1)})
+            per_weight = score / F.col("strength")
+            offers = received.withColumns({"amount": per_weight, "strength": F.lit(1)})
             if step and step % _STEPS_PER_PLAN == 0:
                 offers = materialize(offers, "scores")
             received = pass_on(offers)
@@ -141,7 +142,9 @@ class _Circles:
 
         present = seats.select(F.col("circle").alias("other"), "group", "count")
         outsiders = (
-            attach(seats.where("group <> home").drop("count"), present, ["group"])
+            seats.where("group <> home")
+            .drop("count")
+            .join(present, "group")
             .select("circle", "other", "count", F.col("home").alias("group"))
             .distinct()
             .join(present, ["other", "group"], "left_anti")
@@ -157,7 +160,7 @@ class _Circles:
 
     def without_crowd_mates(self, links: DataFrame) -> DataFrame:
         own = self.members.select("member", "circle", F.col("home").alias("group"))
-        other = self.members.select(F.col("member").alias("partner"), F.col("circle").alias("other"))
+        other = self.members.selectExpr("member AS partner", "circle AS other")
         return (
             attach(attach(links, own, ["member"], "left"), other, ["partner"], "left")
             .join(self.seats, ["other", "group"], "left_anti")

@@ -69,7 +69,8 @@ class _SlicedOrdering(Ordering):
             .drop("_weight")
         )
         before = F.col("_offset") + _sum_before(weight, self._window(_SLICE))
-        return attach(rows, offsets, [*self.by, _SLICE]).withColumn("before", before).drop("_offset")
+        placed = attach(rows, offsets, [*self.by, _SLICE])
+        return placed.withColumn("before", before).drop("_offset")
 
     def _with_neighbour(
         self, rows: DataFrame, value: Column, name: str, shift: Callable, facing_end: Callable
@@ -121,7 +122,8 @@ def number_rows(
     """
     sliced = _SlicedOrdering((), order)
     position = F.col("before") + 1 if ascending else F.col("total") - F.col("before")
-    return sliced.with_totals(sliced.cut(rows), F.lit(1)).select(position.alias(name), *rows.columns)
+    counted = sliced.with_totals(sliced.cut(rows), F.lit(1))
+    return counted.select(position.alias(name), *rows.columns)
 
 
 def _sum_before(weight: Column, window: WindowSpec) -> Column:

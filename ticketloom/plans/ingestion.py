@@ -36,10 +36,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str = "
 
 
 def incremental_file_load(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str = "",
-    backfill_until: datetime.date = datetime.date(2023, 10, 1),
+    spark: SparkSession, data_dir: str, backfill_until: datetime.date = datetime.date(2023, 10, 1)
 ) -> DataFrame:
     """Load each export file once: the backlog, then later files, then whatever is left.
 
@@ -52,7 +49,7 @@ def incremental_file_load(
     lines = attach(lines, files, ["file_name"])
 
     landing = scratch_folder(spark, "landing")
-    loader = ingest.IncrementalLoader(spark, landing, output_dir or new_folder(spark, "loaded"))
+    loader = ingest.IncrementalLoader(spark, landing, new_folder(spark, "loaded"))
     for wave in (F.col("backlog"), ~F.col("backlog")):
         write_export(lines.where(wave), landing, by_file_name=True)
         loader.run()

@@ -20,7 +20,7 @@ def impute_missing_hours(spark: SparkSession, data_dir: str, output_dir: str = "
 
 
 def predict_completion(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
-    """Estimate how likely a record is completed, to judge those whose flag is missing."""
+    """Estimate how likely a record is completed, for those whose flag is missing."""
     predictions = effort_models.predict_completion(inputs.tickets(spark, data_dir))
     _report(predictions.quality, output_dir or new_folder(spark, "completion-quality"))
     return predictions.rows

@@ -92,13 +92,14 @@ def filter_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records whose hours are readable and need no change of sign."""
-    signed = to_float(F.col("num_hours")).alias("num_hours")
-    return filters.not_negative(inputs.raw(spark, data_dir).select("record_id", signed), "num_hours")
+    signed = inputs.raw(spark, data_dir).withColumn("num_hours", to_float(F.col("num_hours")))
+    return filters.not_negative(signed, "num_hours").select("record_id", "num_hours")
 
 
 def filter_array_size(spark: SparkSession, data_dir: str, length: int = 1) -> DataFrame:
     """List the records with exactly one KPI, or another given number."""
-    return filters.of_length(inputs.raw(spark, data_dir), "kpis", length).select("record_id", "kpis")
+    lists = inputs.raw(spark, data_dir).select("record_id", "kpis")
+    return filters.of_length(lists, "kpis", length)
 
 
 def explode_map_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,4 +180,5 @@ def numbered_engineer_answers(
         tickets = filters.not_null(tickets, "engineer")
     figures = engineer_initiative_figures(tickets)
     both = engineer_answers(figures, initiatives_ascending=initiatives_ascending)
-    return number_rows(both, ["engineer"], "position", ascending=engineers_ascending)
+    numbered = number_rows(both, ["engineer"], "position", ascending=engineers_ascending)
+    return numbered.orderBy("position")

@@ -85,7 +85,8 @@ def mean_hours_sensitivity(
 ) -> DataFrame:
     """Mean hours per record and per ticket with negative hours flipped, dropped and kept."""
     signed = scalars.finite(scalars.to_float(F.col("num_hours").cast("string")))
-    rows = filters.in_date_range(clean_scalars(raw.withColumn("signed", signed)), "date", start, end)
+    tickets = clean_scalars(raw.withColumn("signed", signed))
+    rows = filters.in_date_range(tickets, "date", start, end)
     hours = F.col("signed")
     policies = {"flip": F.abs(hours), "drop": F.when(hours >= 0, hours), "keep": hours}
 

@@ -82,7 +82,8 @@ def clean_tickets(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def clean_tickets_strict(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Like `clean_tickets`, but drop unassigned rows and those with negative or missing hours."""
     signed = raw.withColumn("_hours", scalars.to_float(F.col("num_hours").cast("string")))
-    return clean_tickets(filters.not_negative(filters.not_null(signed, "engineer"), "_hours"), columns)
+    kept = filters.not_negative(filters.not_null(signed, "engineer"), "_hours")
+    return clean_tickets(kept, columns)
 
 
 def select_columns(tickets: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -96,7 +97,7 @@ def narrow(field: str) -> Column:
 
 
 def conform_to_declared_schema(clean: DataFrame) -> DataFrame:
-    """Narrow the nested numbers; raises `SchemaMismatch` unless input and result are as declared."""
+    """Narrow the nested numbers; raises `SchemaMismatch` if a column is not as declared."""
     verify_schema(clean, CLEAN_SCHEMA)
     narrowed = clean.withColumns({name: narrow(name) for name in LIST_FIELDS})
     return verify_schema(narrowed, DECLARED_SCHEMA)
@@ -118,10 +119,12 @@ def pool_entries(tickets: DataFrame, key: str = "jira_ticket_id") -> DataFrame:
         .count()
     )
     run = F.when(F.col("repo").isNotNull(), F.struct("repo", "lines", "count"))
-    pools = runs.groupBy(key).agg(F.sort_array(F.collect_list(run)).alias("_runs"))
-
-    rows = attach(tickets.drop("lines_per_repo"), filters.not_null(pools, key), [key], "left")
-    orphans = pools.where(F.col(key).isNull())
+    # Telling the pools apart by an aggregate lets both uses below share one scan and shuffle.
+    pools = runs.groupBy(key).agg(
+        F.sort_array(F.collect_list(run)).alias("_runs"), (F.count(key) > 0).alias("_has_id")
+    )
+    rows = attach(tickets.drop("lines_per_repo"), pools.where("_has_id"), [key], "left")
+    orphans = pools.where("NOT _has_id")
     entries = "flatten(transform(_runs, r -> array_repeat(map(r.repo, r.lines), int(r.count))))"
     return (
         rows.unionByName(orphans, allowMissingColumns=True)

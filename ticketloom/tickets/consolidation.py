@@ -55,4 +55,5 @@ def merge_by_ticket(tickets: DataFrame) -> DataFrame:
         .agg(collect_sorted(F.struct("repo", "lines")).alias("pairs"))
     )
     lines_by_repo = F.map_from_entries(F.coalesce("pairs", F.array()))
-    return summaries.join(lines, key, "left").withColumn("lines_by_repo", lines_by_repo).drop("pairs")
+    merged = summaries.join(lines, key, "left")
+    return merged.withColumn("lines_by_repo", lines_by_repo).drop("pairs")

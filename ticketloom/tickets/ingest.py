@@ -42,9 +42,11 @@ def repo_lines(lines: DataFrame) -> DataFrame:
 
 def unreadable_fields() -> Column:
     """The raw fields that hold a value which cleaning would lose, joined by commas."""
-    return names_where(
-        {name: F.col(name).isNotNull() & RULES[name](F.col(name)).isNull() for name in PARSED_FIELDS}
-    )
+
+    def is_lost(field: str) -> Column:
+        return F.col(field).isNotNull() & RULES[field](F.col(field)).isNull()
+
+    return names_where({field: is_lost(field) for field in PARSED_FIELDS})
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ def screen_lines(lines: DataFrame, path: str) -> Screening:
     origin = [name for name in lines.columns if name != "payload"]
     reasons = F.when(F.col("status") == MALFORMED, MALFORMED).otherwise(unreadable_fields())
     is_rejected = F.col("reasons") != ""
-    verdict = F.when(F.col("status") == BLANK, BLANK).when(is_rejected, REJECTED).otherwise(ACCEPTED)
+    is_blank = F.col("status") == BLANK
+    verdict = F.when(is_blank, BLANK).when(is_rejected, REJECTED).otherwise(ACCEPTED)
     judged = clean_records(with_computed(parse_lines(lines), "reasons", reasons)).select(
         *origin,
         *FIELDS,

@@ -10,8 +10,8 @@ from ticketloom.schema import CLEAN_SCHEMA
 from ticketloom.sources.commits import PartitionedTable
 from ticketloom.tickets.profiling import UNKNOWN_MONTH
 
-_SCHEMA = T.StructType(
-    [T.StructField("record_id", T.LongType()), *CLEAN_SCHEMA, T.StructField("month", T.StringType())]
+_SCHEMA = T.StructType([T.StructField("record_id", T.LongType()), *CLEAN_SCHEMA]).add(
+    "month", T.StringType()
 )
 
 

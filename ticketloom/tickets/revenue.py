@@ -1,6 +1,6 @@
 """New revenue: by initiative, engineer, year and repo, and per hour of work."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.scalars import is_finite
@@ -80,16 +80,21 @@ def revenue_by_repo(tickets: DataFrame) -> DataFrame:
 
 def revenue_per_hour(tickets: DataFrame) -> DataFrame:
     """Per initiative: revenue, and hours, which a record splits equally among its initiatives."""
-    hours = "transform(named, name -> (name AS initiative, share AS hours, double(NULL) AS revenue))"
-    revenue = (
-        "transform(kpis, k -> (k.initiative AS initiative, double(NULL) AS hours,"
-        " k.new_revenue AS revenue))"
+    nothing = F.lit(None).cast("double")
+
+    def posting(initiative: Column, hours: Column = nothing, revenue: Column = nothing) -> Column:
+        fields = {"initiative": initiative, "hours": hours, "revenue": revenue}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    postings = F.concat(
+        F.transform("named", lambda name: posting(name, hours=F.col("share"))),
+        F.transform("kpis", lambda kpi: posting(kpi.initiative, revenue=kpi.new_revenue)),
     )
     return (
         tickets.where((F.array_size("kpis") > 0) & is_finite("num_hours"))
         .withColumn("named", F.array_distinct("kpis.initiative"))
         .withColumn("share", F.col("num_hours").cast("double") / F.array_size("named"))
-        .selectExpr(f"inline(concat({hours}, {revenue}))")
+        .select(F.inline(postings))
         .groupBy("initiative")
         .agg(
             F.count("hours").alias("records"),

@@ -77,14 +77,8 @@ def _distinct_trails(lines: DataFrame) -> DataFrame:
     while True:
         path, steps = F.try_element_at("trail", F.lit(-1))["path"], []
         for level in range(_LEVELS_PER_PASS):
-            child_path = F.when(F.col("key").isNotNull(), F.concat_ws("/", path, "key")).when(
-                F.col("pos").isNotNull(), F.concat(path, F.lit("[]"))
-            )
-            step = {f"path{level}": child_path, f"kind{level}": json_kind(F.col("value"))}
-            nodes = _children(nodes).withColumns(step).drop("pos", "key")
-            path, kind = map(F.col, step)
-            is_empty = (kind == "string") & (F.col("value").try_cast("string") == "")
-            nodes = nodes.withColumn(f"kind{level}", F.when(is_empty, "null").otherwise(kind))
+            nodes = _descend(nodes, path, f"path{level}", f"kind{level}")
+            path, kind = F.col(f"path{level}"), F.col(f"kind{level}")
             steps.append(F.when(path.isNotNull(), F.struct(path.alias("path"), kind.alias("kind"))))
 
         trail = F.concat("trail", F.array_compact(F.array(*steps))).alias("trail")
@@ -96,6 +90,20 @@ def _distinct_trails(lines: DataFrame) -> DataFrame:
         nodes = materialize(nodes.where(goes_on).select(trail, "value"), "deeper")
 
 
+def _descend(nodes: DataFrame, parent_path: Column, path_name: str, kind_name: str) -> DataFrame:
+    """Go down one level and note each child's path and kind; a leaf goes on with nulls."""
+    path = F.when(F.col("key").isNotNull(), F.concat_ws("/", parent_path, "key")).when(
+        F.col("pos").isNotNull(), F.concat(parent_path, F.lit("[]"))
+    )
+    is_empty = (F.col(kind_name) == "string") & (F.col("value").try_cast("string") == "")
+    return (
+        _children(nodes)
+        .withColumns({path_name: path, kind_name: json_kind(F.col("value"))})
+        .withColumn(kind_name, F.when(is_empty, "null").otherwise(F.col(kind_name)))
+        .drop("pos", "key")
+    )
+
+
 def _common_type(kinds: Column) -> Column:
     telling = F.array_join(F.sort_array(F.array_remove(kinds, "null")), ",")
     return (
