@@ -99,9 +99,9 @@ def test_columns_may_have_other_names(tickets):
 
 def test_digests_ignore_partitioning_and_point_at_the_answer_that_changed(spark, small_dir):
     tickets = inputs.records(spark, small_dir)
-    stored = materialize(Report.of(tickets).digests(), "digests")
+    stored = materialize(Report(tickets).digests(), "digests")
     altered = tickets.repartition(5).withColumn("num_hours", F.col("num_hours") + 1)
-    checks = Report.of(altered).verify(stored.where("question <> 'top_repo'"))
+    checks = Report(altered).verify(stored.where("question <> 'top_repo'"))
     assert rows(checks.where("NOT matches").select("question")) == [("mean_hours",), ("top_repo",)]
 
 

@@ -96,6 +96,15 @@ def test_held_out_labels_do_not_leak(spark, small_dir, learn, column, forged):
     assert_same(learn(altered).rows, learn(tickets).rows)
 
 
+@pytest.mark.parametrize("learn", [impute_hours, predict_completion, suggest_initiatives])
+def test_a_flood_of_copies_does_not_bend_the_model(spark, small_dir, learn):
+    tickets = inputs.tickets(spark, small_dir)
+    labelled = tickets.where("completed AND num_hours < 9 AND get(kpis, 0).initiative > ''")
+    original = labelled.where("jira_ticket_id % 5 = 1").orderBy("record_id").limit(1)
+    copies = original.withColumn("record_id", F.expr("explode(sequence(-500L, -1L))"))
+    assert_same(learn(tickets.unionByName(copies)).rows, learn(tickets).rows)
+
+
 def test_one_label_or_none_is_enough(raw):
     known = {"num_hours": "3", "completed": "yes", "kpis": [{"initiative": "x"}]}
     tickets = clean_scalars(raw({}, known))

@@ -10,6 +10,7 @@ from tests import made_up
 from tests.helpers import assert_same, rows, run_sql
 from tests.made_up import at, update
 from ticketloom.plans import inputs, sql
+from ticketloom.sources.commits import KeyedTable
 from ticketloom.streaming import exports, feed, records
 from ticketloom.streaming.replay import replay_table
 
@@ -49,7 +50,10 @@ class Feed:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_restarts_replays_and_arrival_order_change_nothing(spark, awkward_dir, tmp_path, name):
+def test_restarts_replays_and_arrival_order_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(KeyedTable, "snapshot_every", 2)
     job_class, table = JOBS[name]
     source = Feed(spark, tmp_path, job_class, table)
     if job_class is feed.OpenWorkByEngineer:
@@ -63,6 +67,13 @@ def test_restarts_replays_and_arrival_order_change_nothing(spark, awkward_dir, t
     assert_same(source.deliver(arrivals[120:]), run_sql(awkward_dir, sql.statement(name)))
 
 
+def test_state_is_partitioned_apart_from_batch_shuffles(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "500", "spark.ticketloom.statePartitions": "2"})
+    Feed(spark, tmp_path, exports.RepoLines, "ticket_json").deliver(made_up.landed(["{}"]))
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_late_updates_add_correct_and_withdraw_reopenings(spark, tmp_path):
     source = Feed(spark, tmp_path, feed.Reopenings, "ticket_updates")
 

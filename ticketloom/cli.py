@@ -67,7 +67,7 @@ def _report(arguments: argparse.Namespace) -> int:
     report = Report.from_export(
         spark, arguments.export, start=arguments.start, end=arguments.end, repo=arguments.repo
     )
-    for name, result in {**report.answers, "digests": report.digests()}.items():
+    for name, result in {**report.results(), "digests": report.digests()}.items():
         print(name)
         _deliver(result, arguments.output and f"{arguments.output}/{name}")
     if not arguments.verify:

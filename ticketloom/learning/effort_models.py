@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.lists import RepoCounts, sum_of
 from ticketloom.functions.scalars import finite
-from ticketloom.learning.holdout import MISSING, TEST, TRAIN, Predictions, in_role, with_role
+from ticketloom.learning.holdout import (
+    MISSING,
+    TEST,
+    TRAIN,
+    Predictions,
+    fold_training_copies,
+    in_role,
+    with_role,
+)
 from ticketloom.workspace import materialize
 
 _PROBABILITY_STEPS = 10_000
@@ -28,19 +36,18 @@ def impute_hours(tickets: DataFrame) -> Predictions:
     label = F.log1p(finite(F.col("num_hours")))
     fit = _LinearFit.of(tickets, label, "num_hours")
     within_range = F.greatest(F.least("score", F.lit(fit.highest)), F.lit(fit.lowest))
-    scored = in_role(fit.examples, TEST, MISSING).withColumns(
-        {"prediction": within_range, "training_mean": F.lit(fit.mean)}
-    )
+    scored = in_role(fit.examples, TEST, MISSING).withColumn("prediction", within_range)
+    training_mean = in_role(fit.examples, TRAIN).selectExpr("sum(label * copies) / sum(copies)")
 
-    def error(guess: str) -> Column:
-        return F.sqrt(F.avg(F.pow(F.col(guess) - F.col("label"), 2)))
+    def error(guess: Column) -> Column:
+        return F.sqrt(F.avg(F.pow(guess - F.col("label"), 2)))
 
     return Predictions(
         scored.select("record_id", "role", F.expm1("prediction").alias("predicted_hours")),
         in_role(scored, TEST).agg(
             F.count("*").alias("test_records"),
-            error("prediction").alias("log_rmse"),
-            error("training_mean").alias("constant_log_rmse"),
+            error(F.col("prediction")).alias("log_rmse"),
+            error(training_mean.scalar()).alias("constant_log_rmse"),
         ),
     )
 
@@ -126,13 +133,14 @@ def _examples(tickets: DataFrame, label: Column, target: str) -> tuple[DataFrame
     }
     measures.pop(target, None)
     logs = [F.log1p(F.abs(value.cast("double"))).alias(name) for name, value in measures.items()]
-    examples = with_role(tickets, label).select("record_id", "role", "label", *logs)
+    labelled = with_role(tickets, label)
+    examples = labelled.select("record_id", "jira_ticket_id", "role", "label", *logs)
     terms = []
     for name in measures:
         known = f"{name} < double('inf')"
         value = f"if({known}, {name}, NULL)"
         terms += [value, f"{value} * {name}", f"if({known}, 1D, 0D)"]
-    return materialize(examples, "examples"), terms
+    return materialize(fold_training_copies(examples), "examples"), terms
 
 
 def _probability(fit: _LinearFit) -> Column:

@@ -26,6 +26,17 @@ def with_role(tickets: DataFrame, label: Column) -> DataFrame:
     return tickets.withColumn("label", label).withColumn("role", role)
 
 
+def fold_training_copies(examples: DataFrame) -> DataFrame:
+    """Collapse training examples that differ only in `record_id`, and count their `copies`.
+
+    A record that was exported a million times is still one observation; left as it is, it would
+    bend the whole model towards itself.
+    """
+    own_id = F.when(F.col("role") != TRAIN, F.col("record_id"))
+    anonymous = examples.withColumn("record_id", own_id)
+    return anonymous.groupBy(*examples.columns).agg(F.count("*").alias("copies"))
+
+
 def in_role(examples: DataFrame, *roles: str) -> DataFrame:
     """The examples that have one of the roles."""
     return examples.where(F.col("role").isin(*roles))

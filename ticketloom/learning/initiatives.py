@@ -7,7 +7,15 @@ that is joined to the descriptions, so neither vocabulary nor labels need to fit
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.learning.holdout import MISSING, TEST, TRAIN, Predictions, in_role, with_role
+from ticketloom.learning.holdout import (
+    MISSING,
+    TEST,
+    TRAIN,
+    Predictions,
+    fold_training_copies,
+    in_role,
+    with_role,
+)
 from ticketloom.operators.joins import attach
 from ticketloom.operators.ranking import first_per_group
 from ticketloom.workspace import materialize
@@ -15,6 +23,9 @@ from ticketloom.workspace import materialize
 # A word counts for a label if it is this many standard deviations more frequent than by chance.
 SIGNIFICANCE = 3.0
 
+# Every description is given this word, whose counts are therefore those of the labels.
+_EVERYWHERE = ""
+
 
 def suggest_initiatives(tickets: DataFrame) -> Predictions:
     """A `suggested_initiative`; the commonest one where the description gives no better hint.
@@ -22,27 +33,33 @@ def suggest_initiatives(tickets: DataFrame) -> Predictions:
     The quality is the accuracy beside that of always suggesting the commonest initiative.
     """
     label = F.get(F.array_compact("kpis.initiative"), 0)
-    examples = with_role(tickets, label).select("record_id", "role", "label", "ticket_description")
-    training, unseen = in_role(examples, TRAIN), in_role(examples, TEST, MISSING)
-
-    labels = materialize(training.groupBy("label").agg(F.count("*").alias("examples")), "labels")
-    commonest, most, total = labels.agg(
-        F.min_by("label", F.struct(-F.col("examples"), "label")),
-        F.max("examples"),
-        F.sum("examples"),
+    examples = with_role(tickets, label).select(
+        "record_id", "jira_ticket_id", "role", "label", "ticket_description"
+    )
+    counts = materialize(
+        _words(fold_training_copies(in_role(examples, TRAIN)))
+        .groupBy("word", "label")
+        .agg(F.count("*").alias("seen"), F.sum("copies").alias("records")),
+        "word-counts",
+    )
+    labels = counts.where(F.col("word") == _EVERYWHERE)
+    likeliest, commonest, most, total = labels.agg(
+        *(F.min_by("label", F.struct(-F.col(count), "label")) for count in ("seen", "records")),
+        F.max("seen"),
+        F.sum("seen"),
     ).first()
     priors = labels.select(
         "label",
-        (F.col("examples") / total).alias("prior"),
-        _points(F.col("examples") / most).alias("handicap"),
+        (F.col("seen") / total).alias("prior"),
+        _points(F.col("seen") / most).alias("handicap"),
     )
-    keywords = materialize(_keywords(training, priors), "keywords")
-    fallback = F.lit(commonest).cast("string")
+    keywords = materialize(_keywords(counts, priors), "keywords")
+    fallback = F.lit(likeliest).cast("string")
 
-    # Words that are no keywords, and records without words, vote 0 points for the fallback.
+    # Words that are no keywords vote 0 points for the fallback.
     record = ("record_id", "role", "label")
     scored = (
-        attach(_words(unseen), keywords, ["word"], "left")
+        attach(_words(in_role(examples, TEST, MISSING)), keywords, ["word"], "left")
         .groupBy(*record, F.coalesce("candidate", fallback).alias("candidate"))
         .agg(F.coalesce(F.sum("points") + F.max("handicap"), F.lit(0)).alias("score"))
     )
@@ -53,19 +70,19 @@ def suggest_initiatives(tickets: DataFrame) -> Predictions:
         in_role(best, TEST).agg(
             F.count("*").alias("test_records"),
             F.avg((F.col("label") == F.col("candidate")).cast("int")).alias("accuracy"),
-            F.avg((F.col("label") == fallback).cast("int")).alias("commonest_accuracy"),
+            F.avg((F.col("label") == commonest).cast("int")).alias("commonest_accuracy"),
         ),
     )
 
 
 def _words(examples: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("ticket_description"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return examples.withColumn("word", F.explode_outer(F.array_distinct(words)))
+    distinct = F.array_union(F.coalesce(words, F.array()), F.lit([_EVERYWHERE]))
+    return examples.withColumn("word", F.explode(distinct))
 
 
-def _keywords(training: DataFrame, priors: DataFrame) -> DataFrame:
+def _keywords(counts: DataFrame, priors: DataFrame) -> DataFrame:
     """Per telling `word`: the `candidate` label, the word's `points` and the label's `handicap`."""
-    counts = _words(training).groupBy("word", "label").agg(F.count("*").alias("seen"))
     by_chance = F.sum("seen").over(Window.partitionBy("word")) * F.col("prior")
     telling = (
         attach(counts, priors, ["label"])

@@ -92,6 +92,8 @@ def _local_roots(links: DataFrame, seed: int) -> DataFrame:
     node_type = links.schema["a"].dataType.simpleString()
     # Rebalancing keeps a node's links together, but splits those of a hub over several tasks.
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
+    # Sorting makes a retried task cut the same chunks, so its output fits that of the first try.
+    both_ways = both_ways.sortWithinPartitions("a", "b")
     # The node with the smallest lot becomes the root, so overlapping chunks tend to agree.
     lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
     solved = both_ways.withColumns(lots).mapInArrow(

@@ -1,7 +1,7 @@
 """Picking the best, newest, first or a few random rows of each group.
 
-Spark evaluates a filter on `row_number` in two steps: every input partition keeps its own first
-rows per group before the shuffle. A hot group therefore arrives as a handful of rows per
+Spark evaluates a filter on `row_number` or `rank` in two steps: every input partition keeps its
+own first rows per group before the shuffle. A hot group therefore arrives as a handful of rows per
 partition, not whole.
 """
 
@@ -27,22 +27,17 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 
 def tied_for_greatest(rows: DataFrame, score: Column) -> DataFrame:
-    """All rows whose score equals the greatest. They stay where they are, however many tie."""
+    """All rows whose score equals the greatest. They stay where they are, however many tie.
+
+    The score is computed twice, so it must be exact: not a sum of floating-point numbers.
+    """
     return rows.where(score == rows.agg(F.max(score)).scalar())
 
 
 def top_ranks(rows: DataFrame, by: Sequence[str], score: str, ranks: int, name: str) -> DataFrame:
-    """Rows ranked at most `ranks` by descending score within their group, with all ties.
-
-    Only the leading scores are gathered per group; tied rows are found by comparison with them.
-    """
-    leaders = (
-        first_per_group(rows.select(*by, score), by, [F.desc(score)], ranks)
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(score), asc=False).alias("_leading"))
-    )
-    rank = F.array_position("_leading", F.col(score)).cast("int")
-    return attach(rows, leaders, by).withColumn(name, rank).where(F.col(name) > 0).drop("_leading")
+    """Rows ranked at most `ranks` by descending score within their group, with all ties."""
+    rank = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(score)))
+    return rows.withColumn(name, rank).where(F.col(name) <= ranks)
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:

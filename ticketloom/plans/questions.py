@@ -85,5 +85,5 @@ def answer_digest_check(spark: SparkSession, data_dir: str, output_dir: str = ""
     trusted = BatchLog(spark, output_dir or new_folder(spark, "digests"))
     if trusted.commits.last() < 0:
         landed = materialize(clean_lines(inputs.lines(spark, data_dir)).select(*FIELDS), "clean")
-        trusted.write(Report.of(landed).digests(), 0)
+        trusted.write(Report(landed).digests(), 0)
     return Report.from_export(spark, inputs.export_files(spark, data_dir)).verify(trusted.latest())

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from ticketloom.operators.joins import attach
 from ticketloom.operators.ranking import newest_per_key
 from ticketloom.sources import files
+from ticketloom.workspace import materialize
 
 
 class Commits:
@@ -23,11 +24,12 @@ class Commits:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = f"{path}/_commits"
+        self._known: list[str] = []
 
     def names(self) -> dict[int, str]:
         """The name of every complete write, by ascending number."""
-        listed = files.list_names(self._spark, self._folder)
-        return {int(name.partition("-")[0]): name for name in listed}
+        self._known = files.list_names(self._spark, self._folder, self._known)
+        return {int(name.partition("-")[0]): name for name in self._known}
 
     def last(self) -> int:
         """The greatest committed number; -1 before the first commit."""
@@ -40,6 +42,7 @@ class Commits:
     def mark(self, name: str) -> None:
         """Declare an attempt complete."""
         files.create_marker(self._spark, f"{self._folder}/{name}")
+        self._known = sorted({*self._known, name})
 
 
 class BatchLog:
@@ -66,7 +69,7 @@ class BatchLog:
         names = self.commits.names()
         if not names:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        folders = [f"{self.path}/{names[number]}" for number in numbers or names]
+        folders = [f"{self.path}/{names[n]}" for n in (names if numbers is None else numbers)]
         self._schema = self._schema or self.spark.read.parquet(folders[0]).schema
         return self.spark.read.schema(self._schema).parquet(*folders)
 
@@ -99,6 +102,8 @@ class KeyedTable:
             raise ValueError(f"{self._log.path} lacks the versions before {version}")
         changes = rows.withColumn("_version", F.lit(version).cast("bigint"))
         if version > 0 and version % self.snapshot_every == 0:
+            # A batch of a stateful stream must not be computed twice.
+            changes = materialize(changes, "changes")
             changes = self._untouched(self._as_of(version - 1), changes).unionByName(changes)
         return self._log.write(changes, version)
 

@@ -1,5 +1,7 @@
 """Listing and marking folders on whichever file system Spark is configured for."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,12 +12,17 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str, known: Sequence[str] = ()) -> list[str]:
+    """The sorted names in a folder; none if the folder does not exist.
+
+    Fetching names from the JVM is slow. For a folder that only ever gains entries, pass those
+    already `known`: they are returned as they are if their number still holds.
+    """
     filesystem, location = locate(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    listing = filesystem.listStatus(location) if filesystem.exists(location) else []
+    if len(listing) == len(known):
+        return sorted(known)
+    return sorted(status.getPath().getName() for status in listing)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -1,5 +1,6 @@
 """How streaming jobs are started, resumed and published."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticketloom.sources.commits import BatchLog, KeyedTable
 
+STATE_PARTITIONS_SETTING = "spark.ticketloom.statePartitions"
+_STARTING = threading.Lock()
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many partitions a new job spreads its state; by default one per core.
+
+    Every state partition writes files in every batch and is never merged with its neighbours, so
+    the generous number that suits batch shuffles would be very slow. It is used only under dynamic
+    allocation, where the present cores say nothing about those to come.
+    """
+    default = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        default = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get(STATE_PARTITIONS_SETTING, str(default)))
+
 
 class StreamJob(ABC):
     """A query whose checkpoint and results lie below `path`.
@@ -68,6 +85,17 @@ class AggregateJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.aggregate(stream).writeStream.outputMode(self._mode).foreachBatch(self._publish)
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        # A query takes its number of state partitions from the session at the moment it starts.
+        settings, key = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+        with _STARTING:
+            for_batches = settings.get(key)
+            settings.set(key, state_partitions(stream.sparkSession))
+            try:
+                return super().start(stream, **trigger)
+            finally:
+                settings.set(key, for_batches)
+
     def read(self) -> DataFrame:
         return self._stored()
 

@@ -49,19 +49,32 @@ def top_repos(tickets: DataFrame, *, repos: str = "lines_per_repo") -> DataFrame
     return tied_for_greatest(lines_by_repo(tickets, repos=repos), F.col("lines"))
 
 
+def highest_messages(
+    tickets: DataFrame,
+    *,
+    engineer: str = "engineer",
+    messages: str = "num_slack_messages",
+    output: str = "max_messages",
+) -> DataFrame:
+    """The highest message count of every engineer, null included."""
+    return tickets.groupBy(engineer).agg(F.max(messages).alias(output))
+
+
 def max_messages_per_engineer(
     tickets: DataFrame,
     *,
     keep_null_engineers: bool = False,
     ascending: bool = True,
     engineer: str = "engineer",
-    messages: str = "num_slack_messages",
-    output: str = "max_messages",
+    **names: str,
 ) -> DataFrame:
-    """Each engineer's highest message count, sorted by engineer."""
+    """Each engineer's highest message count, sorted by engineer.
+
+    Further column `names` are those of `highest_messages`.
+    """
     if not keep_null_engineers:
         tickets = filters.not_null(tickets, engineer)
-    highest = tickets.groupBy(engineer).agg(F.max(messages).alias(output))
+    highest = highest_messages(tickets, engineer=engineer, **names)
     return highest.orderBy(engineer, ascending=ascending)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.lists import RepoCounts, entries_as_pairs, names_where
 from ticketloom.operators.nested import flatten_structs, with_computed
-from ticketloom.schema import FIELDS, PARSED_FIELDS
+from ticketloom.schema import CLEAN_SCHEMA, FIELDS, PARSED_FIELDS
 from ticketloom.sources import json_lines
 from ticketloom.sources.commits import Commits
 from ticketloom.sources.json_lines import BLANK, MALFORMED, parse_lines, without_blanks
@@ -108,8 +108,11 @@ class IncrementalLoader:
     def run(self, files_per_batch: int | None = None) -> int:
         """Load what is new, and return the number of this run, counted from 1."""
         number = max(self._runs.last(), 0) + 1
+        lines = json_lines.stream_export_lines(self.spark, self.landing_path, files_per_batch)
+        malformed = (F.col("status") == MALFORMED).alias("malformed")
         query = (
-            self._new_rows(number, files_per_batch)
+            clean_lines(lines)
+            .select("file_name", F.lit(number).alias("loaded_in_run"), malformed, *FIELDS)
             .writeStream.trigger(availableNow=True)
             .start(f"{self.path}/table", "parquet", checkpointLocation=f"{self.path}/checkpoint")
         )
@@ -119,7 +122,8 @@ class IncrementalLoader:
 
     def table(self) -> DataFrame:
         """The loaded rows: `file_name`, `loaded_in_run`, `malformed` and the nine fields."""
-        return self.spark.read.schema(self._new_rows(0).schema).parquet(f"{self.path}/table")
+        schema = f"file_name string, loaded_in_run int, malformed boolean, {CLEAN_SCHEMA.toDDL()}"
+        return self.spark.read.schema(schema).parquet(f"{self.path}/table")
 
     def loaded_files(self) -> DataFrame:
         """Per file, the run that loaded it and its stored records, malformed lines and lines."""
@@ -130,12 +134,3 @@ class IncrementalLoader:
             F.count_if("malformed").alias("malformed"),
             F.sum(RepoCounts.of(table).total_lines()).alias("lines"),
         )
-
-    def _new_rows(self, run: int, files_per_batch: int | None = None) -> DataFrame:
-        lines = json_lines.stream_export_lines(self.spark, self.landing_path, files_per_batch)
-        return clean_lines(lines).select(
-            "file_name",
-            F.lit(run).alias("loaded_in_run"),
-            (F.col("status") == MALFORMED).alias("malformed"),
-            *FIELDS,
-        )

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.operators import filters
 from ticketloom.operators.digests import fingerprint, without_float_noise
 from ticketloom.tickets import answers
 from ticketloom.tickets.ingest import load_clean
@@ -25,50 +26,46 @@ _LAYOUTS = {
     "max_messages": ["engineer AS subject", "max_messages AS quantity"],
     "mean_hours": ["mean_hours AS amount"],
     "completed_lines": ["total AS quantity"],
-    "revenue": ["engineer AS subject", "inline(kpis) AS (initiative, amount)"],
+    "revenue": ["engineer AS subject", "initiative", "total_revenue AS amount"],
 }
 
 
 @dataclass(frozen=True)
 class Report:
-    """Each answer as a result of its own, by the name of its question."""
+    """The standing questions about one clean table, for a period and a repo."""
 
-    answers: dict[str, DataFrame]
-
-    @classmethod
-    def of(
-        cls,
-        tickets: DataFrame,
-        start: datetime.date = answers.REPORT_START,
-        end: datetime.date = answers.REPORT_END,
-        repo: str = answers.REPORT_REPO,
-    ) -> "Report":
-        """Ask all questions of a clean table."""
-        return cls(
-            {
-                "distinct_tickets": answers.count_distinct_tickets(tickets),
-                "longest_description": answers.longest_description(tickets),
-                "top_repo": answers.top_repos(tickets),
-                "max_messages": answers.max_messages_per_engineer(tickets),
-                "mean_hours": answers.mean_hours_per_ticket(tickets, start, end),
-                "completed_lines": answers.completed_lines_for_repo(tickets, repo),
-                "revenue": answers.revenue_by_engineer_initiative(tickets),
-            }
-        )
+    tickets: DataFrame
+    start: datetime.date = answers.REPORT_START
+    end: datetime.date = answers.REPORT_END
+    repo: str = answers.REPORT_REPO
 
     @classmethod
     def from_export(cls, spark: SparkSession, path: str, **parameters) -> "Report":
         """Parse and clean the JSON files at `path` once; each answer then reads its own columns."""
-        return cls.of(materialize(load_clean(spark, path), "clean"), **parameters)
+        return cls(materialize(load_clean(spark, path), "clean"), **parameters)
+
+    def results(self) -> dict[str, DataFrame]:
+        """Each answer as a result of its own, by the name of its question."""
+        return {
+            **self._overall_answers(),
+            "max_messages": answers.max_messages_per_engineer(self.tickets),
+            "revenue": answers.revenue_by_engineer_initiative(self.tickets),
+        }
 
     def table(self) -> DataFrame:
-        """All answers in one table: question, subject, initiative, quantity and amount."""
-        return reduce(DataFrame.union, map(self._rows, self.answers))
+        """All answers in one unsorted table: question, subject, initiative, quantity, amount."""
+        assigned = filters.not_null(self.tickets, "engineer")
+        parts = {
+            **self._overall_answers(),
+            "max_messages": answers.highest_messages(assigned),
+            "revenue": answers.revenue_totals(assigned),
+        }
+        return reduce(DataFrame.union, (_as_report_rows(*part) for part in parts.items()))
 
     def digests(self) -> DataFrame:
         """Per question, the `row_count` and `fingerprint` of its answer; store them to verify."""
         steady = self.table().withColumn("amount", without_float_noise(F.col("amount")))
-        questions = steady.sparkSession.tvf.explode(F.lit(list(self.answers))).toDF("question")
+        questions = steady.sparkSession.tvf.explode(F.lit(list(_LAYOUTS))).toDF("question")
         return questions.join(fingerprint(steady, ["question"]), "question", "left").fillna(0)
 
     def verify(self, stored: DataFrame) -> DataFrame:
@@ -81,13 +78,23 @@ class Report:
         same = F.expr("row_count <=> stored_row_count AND fingerprint <=> stored_fingerprint")
         return self.digests().join(expected, "question", "full").withColumn("matches", same)
 
-    def _rows(self, question: str) -> DataFrame:
-        rows = self.answers[question].selectExpr(*_LAYOUTS[question])
-        filled = rows.columns
-        return rows.selectExpr(
-            f"'{question}' AS question",
-            *(
-                f"CAST({name if name in filled else 'NULL'} AS {data_type}) AS {name}"
-                for name, data_type in _COLUMNS.items()
-            ),
-        )
+    def _overall_answers(self) -> dict[str, DataFrame]:
+        return {
+            "distinct_tickets": answers.count_distinct_tickets(self.tickets),
+            "longest_description": answers.longest_description(self.tickets),
+            "top_repo": answers.top_repos(self.tickets),
+            "mean_hours": answers.mean_hours_per_ticket(self.tickets, self.start, self.end),
+            "completed_lines": answers.completed_lines_for_repo(self.tickets, self.repo),
+        }
+
+
+def _as_report_rows(question: str, answer: DataFrame) -> DataFrame:
+    rows = answer.selectExpr(*_LAYOUTS[question])
+    filled = rows.columns
+    return rows.selectExpr(
+        f"'{question}' AS question",
+        *(
+            f"CAST({name if name in filled else 'NULL'} AS {data_type}) AS {name}"
+            for name, data_type in _COLUMNS.items()
+        ),
+    )
