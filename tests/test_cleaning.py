@@ -30,6 +30,7 @@ SPELLINGS = {
         "O'neil": ["o'NEIL"],
         " Bob ": [" bob "],
         "Élodie\tdurand": ["élodie\tDURAND"],
+        "Οδος": ["ΟΔΟΣ"],
         "": [""],
     },
     "jira_ticket_id": {

@@ -25,6 +25,14 @@ def test_a_job_takes_typed_parameters(spark, small_dir, tmp_path):
         cli.main(["run", "mean_hours_per_ticket", small_dir, "begin=2024-01-01"])
 
 
+def test_loading_twice_stores_each_line_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.jsonl").write_text('{"engineer": "bob"}\n')
+    for _ in range(2):
+        assert cli.main(["load", str(tmp_path / "in"), str(tmp_path / "out")]) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "out/table")).select("engineer")) == [("Bob",)]
+
+
 def test_a_report_is_stored_and_verifies_a_later_run(spark, tmp_path, capsys):
     export, stored = tmp_path / "export.jsonl", str(tmp_path / "report")
     export.write_text('{"completed": "yes", "lines_per_repo": [{"B": 4}]}\n')

@@ -35,6 +35,13 @@ def test_numbers_inside_strings_are_left_alone(lines):
     assert rows(parsed) == [(i, text, "1e2") for i, text in enumerate(texts)]
 
 
+def test_both_readers_reject_what_is_nearly_json(spark, lines, tmp_path):
+    payloads = ['{"date": "x",}', '{"num_hours": 1.}', '{"num_hours": -}', "[INFO] up", '""', "\f"]
+    assert set(rows(parse_lines(lines(*payloads)).select("status"))) == {("malformed",)}
+    write_export(lines(*payloads), str(tmp_path))
+    assert rows(read_export(spark, str(tmp_path)).select("corrupt_record")) == sorted(zip(payloads))
+
+
 def test_a_malformed_line_keeps_its_text_and_stops_nothing(spark, tmp_path):
     cut = '{"engineer": "bob", "KPIs": [{"initiative": "x"}, '
     (tmp_path / "later").mkdir()

@@ -5,12 +5,13 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.helpers import assert_same, rows, run_sql
 from tests.made_up import at, update
-from ticketloom.plans import inputs, sql
-from ticketloom.sources.commits import KeyedTable
+from ticketloom.plans import inputs, sql, streams
+from ticketloom.sources.commits import Commits, KeyedTable
 from ticketloom.streaming import exports, feed, records
 from ticketloom.streaming.replay import replay_table
 
@@ -67,6 +68,19 @@ def test_restarts_replays_and_arrival_order_change_nothing(
     assert_same(source.deliver(arrivals[120:]), run_sql(awkward_dir, sql.statement(name)))
 
 
+def test_a_stopped_backfill_continues_from_its_folder(spark, awkward_dir, tmp_path, monkeypatch):
+    def stop_in_second_batch(commits, name, mark=Commits.mark):
+        if commits.last() == 0:
+            raise InterruptedError
+        mark(commits, name)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Commits, "mark", stop_in_second_batch)
+        streams.stream_daily_updates(spark, awkward_dir, str(tmp_path))
+    resumed = streams.stream_daily_updates(spark, awkward_dir, str(tmp_path))
+    assert_same(resumed, run_sql(awkward_dir, sql.statement("stream_daily_updates")))
+
+
 def test_state_is_partitioned_apart_from_batch_shuffles(spark, settings, tmp_path):
     settings({"spark.sql.shuffle.partitions": "500", "spark.ticketloom.statePartitions": "2"})
     Feed(spark, tmp_path, exports.RepoLines, "ticket_json").deliver(made_up.landed(["{}"]))
@@ -111,9 +125,10 @@ def test_new_repos_are_kept_and_malformed_lines_quarantined(spark, tmp_path):
 
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_brings_every_row_once_in_several_batches(spark, tmp_path, files):
-    spark.range(0, 600, numPartitions=files).write.parquet(str(tmp_path / "numbers.parquet"))
+    path = str(tmp_path / "numbers")
+    spark.range(0, 600, numPartitions=files).write.parquet(path)
     batches = []
-    writer = replay_table(spark, str(tmp_path), "numbers", ["id"]).writeStream
+    writer = replay_table(spark, path, ["id"], str(tmp_path / "copy")).writeStream
     writer = writer.foreachBatch(lambda batch, _: batches.append(rows(batch)))
     query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
     query.awaitTermination()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ticketloom.plans.catalog import JOBS
 from ticketloom.session import get_session
 from ticketloom.tickets import answers
-from ticketloom.tickets.ingest import load_clean
+from ticketloom.tickets.ingest import IncrementalLoader, load_clean
 from ticketloom.tickets.report import Report
 
 
@@ -35,6 +35,11 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("export", help="file, folder or glob of line-delimited JSON")
     clean.set_defaults(command=_clean)
 
+    load = commands.add_parser("load", help="append newly landed export files to a clean table")
+    load.add_argument("landing", help="folder in which the export files land")
+    load.add_argument("folder", help="folder for the table and the record of loaded files")
+    load.set_defaults(command=_load)
+
     report = commands.add_parser("report", parents=[output], help="answer all standing questions")
     report.add_argument("export", help="file, folder or glob of line-delimited JSON")
     report.add_argument("--start", type=datetime.date.fromisoformat, default=answers.REPORT_START)
@@ -62,6 +67,12 @@ def _clean(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _load(arguments: argparse.Namespace) -> int:
+    run = IncrementalLoader(get_session(), arguments.landing, arguments.folder).run()
+    print(f"run {run} is complete; the table lies in {arguments.folder}/table")
+    return 0
+
+
 def _report(arguments: argparse.Namespace) -> int:
     spark = get_session()
     report = Report.from_export(

@@ -54,6 +54,7 @@ def repo_entries(
     With `outer`, lists and elements that give no entry stay as rows with a null repo.
     """
     counts = RepoCounts.of(rows, column)
+    # As in `with_computed`, the generator keeps the filter from repeating the search.
     entry = F.expr(f"inline(array(struct({counts.entry_repo}, {counts.entry_lines})))")
     elements = repo_elements(rows, *keep, column=column, outer=True)
     entries = elements.select(*keep, entry.alias("repo", "lines"))

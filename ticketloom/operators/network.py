@@ -14,6 +14,8 @@ from ticketloom.operators.joins import attach
 from ticketloom.workspace import materialize
 
 LARGEST_LINKED_GROUP = 32
+
+# Iterations after which the scores are stored, which keeps plans and recomputation short.
 _STEPS_PER_PLAN = 5
 
 

@@ -8,6 +8,9 @@ with it. Statements read the input tables by name, and may use these shared rela
 - `json_lines`: the non-blank lines of ticket_json with their raw fields
 - `entries`, `kpi_elements`: `tickets` with one row per entry or KPI element
 - `current_tickets`: `tickets` after all `updates`
+
+DuckDB is looser than the jobs in two known ways: it accepts a trailing comma in JSON, and it
+changes case one character at a time, which gets letters such as the Greek final sigma wrong.
 """
 
 import re

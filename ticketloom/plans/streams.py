@@ -1,60 +1,67 @@
-"""Jobs that backfill each streaming job from a stored table and return its result."""
+"""Jobs that backfill each streaming job from a stored table and return its result.
+
+Run again with the same `output_dir`, a job that was stopped continues where it left off.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.plans import inputs
+from ticketloom.sources.tables import table_path
 from ticketloom.streaming import exports, feed, records
 from ticketloom.streaming.jobs import StreamJob
 from ticketloom.streaming.replay import replay_table
 from ticketloom.workspace import new_folder
 
 
-def stream_clean_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_json(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Clean JSON lines as they land, appending each to the clean table exactly once."""
-    return _backfill(exports.CleanLines(spark, new_folder(spark, "clean")), data_dir, "ticket_json")
+    job = exports.CleanLines(spark, output_dir or new_folder(spark, "clean"))
+    return _backfill(job, data_dir, "ticket_json")
 
 
-def stream_repo_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repo_totals(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Keep every repo's total and completed lines, and the leading repo, current."""
-    return _backfill(exports.RepoLines(spark, new_folder(spark, "repos")), data_dir, "ticket_json")
+    job = exports.RepoLines(spark, output_dir or new_folder(spark, "repos"))
+    return _backfill(job, data_dir, "ticket_json")
 
 
-def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Watch the landing export files and raise an alert for each with too many bad lines."""
-    job = exports.QualityMonitor(spark, new_folder(spark, "quality"))
+    job = exports.QualityMonitor(spark, output_dir or new_folder(spark, "quality"))
     return _backfill(job, data_dir, "ticket_json")
 
 
-def stream_engineer_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_engineer_answers(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Keep each engineer's highest message count and revenue per initiative current."""
-    job = records.EngineerAnswers(spark, new_folder(spark, "engineers"))
+    job = records.EngineerAnswers(spark, output_dir or new_folder(spark, "engineers"))
     return _backfill(job, data_dir, "raw_tickets")
 
 
-def stream_mean_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mean_hours(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Keep every month's mean hours per ticket current while records trickle in."""
-    job = records.MonthlyMeanHours(spark, new_folder(spark, "mean-hours"))
+    job = records.MonthlyMeanHours(spark, output_dir or new_folder(spark, "mean-hours"))
     return _backfill(job, data_dir, "raw_tickets")
 
 
-def stream_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_updates(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Count edits per day from a feed that resends and delays messages."""
-    job = feed.DailyUpdates(spark, new_folder(spark, "daily-updates"))
+    job = feed.DailyUpdates(spark, output_dir or new_folder(spark, "daily-updates"))
     return _backfill(job, data_dir, "ticket_updates")
 
 
-def stream_open_work(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_open_work(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Keep each engineer's open work current as records are completed, reassigned or removed."""
-    job = feed.OpenWorkByEngineer(spark, new_folder(spark, "open-work"))
+    job = feed.OpenWorkByEngineer(spark, output_dir or new_folder(spark, "open-work"))
     job.load(inputs.raw(spark, data_dir))
     return _backfill(job, data_dir, "ticket_updates")
 
 
-def stream_reopened_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reopened_records(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Report records reopened after being completed, from updates that arrive out of order."""
-    job = feed.Reopenings(spark, new_folder(spark, "reopenings"))
+    job = feed.Reopenings(spark, output_dir or new_folder(spark, "reopenings"))
     return _backfill(job, data_dir, "ticket_updates")
 
 
 def _backfill(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    return job.catch_up(replay_table(job.spark, data_dir, table, job.columns))
+    path = table_path(data_dir, table)
+    return job.catch_up(replay_table(job.spark, path, job.columns, f"{job.path}/input"))

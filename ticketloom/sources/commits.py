@@ -64,12 +64,16 @@ class BatchLog:
         self._schema = rows.schema
         return True
 
+    def folders(self) -> dict[int, str]:
+        """Where each stored batch lies, by its number."""
+        return {number: f"{self.path}/{name}" for number, name in self.commits.names().items()}
+
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        names = self.commits.names()
-        if not names:
+        stored = self.folders()
+        if not stored:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        folders = [f"{self.path}/{names[n]}" for n in (names if numbers is None else numbers)]
+        folders = [stored[number] for number in (stored if numbers is None else numbers)]
         self._schema = self._schema or self.spark.read.parquet(folders[0]).schema
         return self.spark.read.schema(self._schema).parquet(*folders)
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# By default a file stream skips a file that lands with a timestamp over a week old.
+ANY_FILE_AGE = "36500d"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` and `Path` for a path or URI."""

@@ -13,6 +13,7 @@ from ticketloom.functions.json_text import is_blank, keep_number_spelling
 from ticketloom.functions.lists import ELEMENT, RepoCounts
 from ticketloom.operators.nested import with_computed
 from ticketloom.schema import CLEAN_SCHEMA, FIELDS, SCALAR_FIELDS
+from ticketloom.sources.files import ANY_FILE_AGE
 
 # What a line can be: one complete JSON object, nothing but spaces and tabs, or anything else.
 RECORD, BLANK, MALFORMED = "record", "blank", "malformed"
@@ -57,8 +58,7 @@ def stream_export_lines(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The `file_name` and `payload` of all lines that land below `path`, as a stream."""
-    # By default the source would skip a file that lands with a timestamp over a week old.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(path).select(

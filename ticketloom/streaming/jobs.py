@@ -13,15 +13,15 @@ _STARTING = threading.Lock()
 
 
 def state_partitions(spark: SparkSession) -> int:
-    """Over how many partitions a new job spreads its state; by default one per core.
+    """Over how many partitions a new job spreads its state, for as long as it lives.
 
     Every state partition writes files in every batch and is never merged with its neighbours, so
-    the generous number that suits batch shuffles would be very slow. It is used only under dynamic
-    allocation, where the present cores say nothing about those to come.
+    one per core is best. A cluster may not have its cores yet when a job starts; there the number
+    of shuffle partitions stands in unless the setting says otherwise.
     """
-    default = spark.sparkContext.defaultParallelism
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        default = spark.conf.get("spark.sql.shuffle.partitions")
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    if spark.sparkContext.master.startswith("local"):
+        default = spark.sparkContext.defaultParallelism
     return int(spark.conf.get(STATE_PARTITIONS_SETTING, str(default)))
 
 

@@ -5,24 +5,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.sources.tables import read_table, table_path
-from ticketloom.workspace import scratch_folder
+from ticketloom.sources.commits import BatchLog
+from ticketloom.sources.files import ANY_FILE_AGE
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], batches: int = 3
+    spark: SparkSession, path: str, columns: Sequence[str], copy_dir: str, batches: int = 3
 ) -> DataFrame:
-    """All rows of a table as a stream of about `batches` batches, in no particular order.
+    """All rows of a Parquet table as a stream of about `batches` batches, in no particular order.
 
     A table of many files is streamed in place. A file source cannot split a file, so the needed
-    columns of a table with too few are first copied into enough files to keep every core busy.
+    columns of a table with too few are first copied to `copy_dir`, in enough files to keep every
+    core busy. Once made, that copy is what later calls replay, so that a stream can be resumed.
     """
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    files = len(table.inputFiles())
-    if files < batches:
-        table, path = table.select(*columns), scratch_folder(spark, "replay")
-        table.repartition(batches * spark.sparkContext.defaultParallelism).write.parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(table.schema)
-    stream = reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
-    return stream.select(*columns)
+    table, copy = spark.read.parquet(path), BatchLog(spark, copy_dir)
+    if len(table.inputFiles()) < batches or copy.commits.names():
+        files = batches * spark.sparkContext.defaultParallelism
+        copy.write(table.select(*columns).repartition(files), 0)
+        table, path = copy.latest(), copy.folders()[0]
+    per_batch = math.ceil(len(table.inputFiles()) / batches)
+    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(table.schema).parquet(path).select(*columns)
