@@ -5,7 +5,7 @@ small ones get ordinary windows, and the large ones are cut into consecutive sli
 processed side by side and stitched together from one summary row per slice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -126,6 +126,21 @@ def number_rows(
     return counted.select(position.alias(name), *rows.columns)
 
 
+def running_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
+) -> DataFrame:
+    """Range-sort the rows and add, slice by slice, sums over the earlier rows of their group.
+
+    `totals` maps the name of each new column to the non-null column that it adds up.
+    """
+    sliced = _SlicedOrdering(by, order)
+    rows = sliced.cut(rows)
+    for name, column in totals.items():
+        rows = sliced.with_totals(rows, F.col(column)).withColumnRenamed("before", name)
+        rows = rows.drop("total")
+    return rows.drop(_SLICE)
+
+
 def _sum_before(weight: Column, window: WindowSpec) -> Column:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum(weight).over(so_far) - weight
