@@ -7,10 +7,37 @@ embedding, label).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.llm import mixing, secret_scan, simhash
+from ticketloom.llm import (
+    language_id,
+    language_model,
+    mixing,
+    packing,
+    secret_scan,
+    simhash,
+    tokenizing,
+)
+from ticketloom.llm.corpus import in_fold
 from ticketloom.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_LENGTH = 2048
+END_ID = 0
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a recurrent language model learned from six sevenths of them."""
+    docs, held_out = _documents(spark, data_dir), in_fold(7, 2)
+    model = language_model.train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
 
 
 def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +63,32 @@ def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from centroids learned on three quarters of them."""
+    docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
+    found = language_id.fit_identifier(docs.where(~held_out)).identify(F.col("text"))
+    return docs.select("doc_id", found.alias("found")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        "found.rejected",
+    )
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenize all documents and give every piece its place in a sequence of 2048 tokens."""
+    return packing_plan(_documents(spark, data_dir))
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of `docs` with the checksum of its ids, its sequence and its offset there."""
+    path = tokenizing.tokenizer_file(TOKENIZER, tokenizer_dir)
+    pieces = tokenizing.token_pieces(docs, path, SEQUENCE_LENGTH, END_ID, word_by_word=True)
+    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(digested, SEQUENCE_LENGTH)
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the smallest id of its group of near copies."""
     groups = simhash.near_duplicates(_documents(spark, data_dir))
