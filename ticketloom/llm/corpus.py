@@ -35,6 +35,11 @@ def in_fold(folds: int, remainder: int) -> Column:
     return (checksum % folds).eqNullSafe(remainder)
 
 
+def is_finite_vector(vector: Column) -> Column:
+    """Whether a vector is not null and has no null, NaN or infinite component."""
+    return F.forall(vector, lambda x: F.abs(x) < float("inf")).eqNullSafe(True)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even where `body` uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

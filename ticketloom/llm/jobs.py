@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.llm import (
+    embedding_dedup,
     language_id,
     language_model,
     mixing,
     packing,
+    paragraph_dedup,
     secret_scan,
     simhash,
     tokenizing,
+    top_k,
 )
 from ticketloom.llm.corpus import in_fold
 from ticketloom.sources.tables import read_table
@@ -40,6 +43,25 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def remove_repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out of every text the paragraphs and passages that repeat, or nearly repeat, earlier ones."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    cleaned = paragraph_dedup.remove_spans(docs, paragraph_dedup.repeated_spans(docs))
+    removed = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select(
+        "doc_id",
+        (F.size("removed") > 0).alias("has_repeats"),
+        F.size("removed").cast("bigint").alias("n_removed_spans"),
+        removed.cast("bigint").alias("removed_bytes"),
+        "text",
+    )
+
+
+def group_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the embeddings of a label whose cosine is 0.98 or more, and keep one of each group."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's secrets as `kind:start:end`, and count the live and the copied ones."""
     docs = _documents(spark, data_dir)
@@ -100,6 +122,12 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the five highest inner products with every fiftieth one."""
+    vectors = top_k.quantize(read_table(spark, data_dir, "embeddings"), scale=256)
+    return top_k.build_index(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def mix_to_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words of each document a reweighted corpus of the same size takes."""
     weigh = mixing.cyclic_weights(SOURCE_WEIGHTS)
