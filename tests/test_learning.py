@@ -65,7 +65,7 @@ def test_completion_is_ranked_well_and_calibrated(spark, sample_dir):
     assert area >= 0.68
     assert abs(guess.mean() - truth.mean()) <= 0.05
     expected = (len(truth), area, guess.mean(), truth.mean())
-    assert tuple(predictions.quality.first()) == pytest.approx(expected, abs=1e-3)
+    assert tuple(predictions.quality.first()) == pytest.approx(expected, rel=1e-9)
 
 
 def test_suggested_initiatives_beat_the_commonest(spark, sample_dir):
@@ -97,12 +97,23 @@ def test_held_out_labels_do_not_leak(spark, small_dir, learn, column, forged):
 
 
 @pytest.mark.parametrize("learn", [impute_hours, predict_completion, suggest_initiatives])
-def test_a_flood_of_copies_does_not_bend_the_model(spark, small_dir, learn):
+def test_a_flood_of_copies_does_not_bend_a_model_that_folds_them(spark, small_dir, learn):
     tickets = inputs.tickets(spark, small_dir)
     labelled = tickets.where("completed AND num_hours < 9 AND get(kpis, 0).initiative > ''")
     original = labelled.where("jira_ticket_id % 5 = 1").orderBy("record_id").limit(1)
     copies = original.withColumn("record_id", F.expr("explode(sequence(-500L, -1L))"))
-    assert_same(learn(tickets.unionByName(copies)).rows, learn(tickets).rows)
+    flooded = learn(tickets.unionByName(copies), fold_copies=True)
+    assert_same(flooded.rows, learn(tickets, fold_copies=True).rows)
+
+
+def test_every_labelled_row_counts_by_default(raw):
+    once = {"num_hours": "0", "completed": "no", "kpis": [{"initiative": "a"}]}
+    thrice = {"num_hours": "15", "completed": "yes", "kpis": [{"initiative": "b"}]}
+    tickets = clean_scalars(raw({}, once, *[thrice] * 3))
+    assert impute_hours(tickets).rows.first()[2] == pytest.approx(7)
+    without_evidence = tickets.withColumn("num_hours", F.lit(1.0))
+    assert predict_completion(without_evidence).rows.first()[2] == pytest.approx(0.75)
+    assert suggest_initiatives(tickets).rows.first()[2] == "b"
 
 
 def test_one_label_or_none_is_enough(raw):

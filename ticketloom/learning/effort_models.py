@@ -1,14 +1,14 @@
 """Predicting a record's hours and its completion from the size of the work.
 
 Both models have closed-form solutions, so training takes a fixed, small number of passes over a
-narrow table of examples and keeps nothing in memory.
+narrow table of examples and keeps nothing in memory. For `fold_copies`, see `holdout`.
 """
 
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.lists import RepoCounts, sum_of
@@ -22,22 +22,22 @@ from ticketloom.learning.holdout import (
     in_role,
     with_role,
 )
+from ticketloom.operators.ordered import running_totals
 from ticketloom.workspace import materialize
 
-_PROBABILITY_STEPS = 10_000
 _LEAST_VARIANCE = 1e-6
 
 
-def impute_hours(tickets: DataFrame) -> Predictions:
+def impute_hours(tickets: DataFrame, *, fold_copies: bool = False) -> Predictions:
     """`predicted_hours` from a linear model of ln(1 + hours).
 
     The quality is the error of that logarithm, beside that of always guessing the training mean.
     """
     label = F.log1p(finite(F.col("num_hours")))
-    fit = _LinearFit.of(tickets, label, "num_hours")
+    fit = _LinearFit.of(tickets, label, "num_hours", fold_copies)
     within_range = F.greatest(F.least("score", F.lit(fit.highest)), F.lit(fit.lowest))
     scored = in_role(fit.examples, TEST, MISSING).withColumn("prediction", within_range)
-    training_mean = in_role(fit.examples, TRAIN).selectExpr("sum(label * copies) / sum(copies)")
+    training_mean = in_role(fit.examples, TRAIN).agg(F.avg("label"))
 
     def error(guess: Column) -> Column:
         return F.sqrt(F.avg(F.pow(guess - F.col("label"), 2)))
@@ -52,32 +52,25 @@ def impute_hours(tickets: DataFrame) -> Predictions:
     )
 
 
-def predict_completion(tickets: DataFrame) -> Predictions:
+def predict_completion(tickets: DataFrame, *, fold_copies: bool = False) -> Predictions:
     """The `probability` of being completed, by linear discriminant analysis.
 
     The quality is the area under the ROC curve, and the mean probability beside the true share.
     """
-    fit = _LinearFit.of(tickets, F.col("completed").cast("double"), "completed")
+    fit = _LinearFit.of(tickets, F.col("completed").cast("double"), "completed", fold_copies)
     scored = in_role(fit.examples, TEST, MISSING).withColumn("prediction", _probability(fit))
 
-    # The curve is traced over a fixed number of probability steps instead of over all records.
-    step = F.floor(F.col("prediction") * _PROBABILITY_STEPS).alias("step")
-    open_below = F.sum("open").over(Window.orderBy("step")) - F.col("open") / 2
-    quality = (
+    steps = (
         in_role(scored, TEST)
-        .groupBy(step)
-        .agg(
-            F.expr("count_if(label = 1) AS done"),
-            F.expr("count_if(label = 0) AS open"),
-            F.expr("sum(prediction) AS expected"),
-        )
-        .withColumn("open_below", open_below)
-        .selectExpr(
-            "coalesce(sum(done + open), 0) AS test_records",
-            "try_divide(sum(done * open_below), double(sum(done)) * sum(open)) AS area_under_roc",
-            "sum(expected) / sum(done + open) AS mean_probability",
-            "sum(done) / sum(done + open) AS completed_share",
-        )
+        .groupBy("prediction")
+        .agg(F.expr("count_if(label = 1) AS done"), F.expr("count_if(label = 0) AS open"))
+    )
+    quality = running_totals(steps, [], ["prediction"], {"open_below": "open"}).selectExpr(
+        "coalesce(sum(done + open), 0) AS test_records",
+        "try_divide(sum(done * (open_below + open / 2)), double(sum(done)) * sum(open))"
+        " AS area_under_roc",
+        "sum(prediction * (done + open)) / sum(done + open) AS mean_probability",
+        "sum(done) / sum(done + open) AS completed_share",
     )
     return Predictions(scored.selectExpr("record_id", "role", "prediction AS probability"), quality)
 
@@ -92,8 +85,10 @@ class _LinearFit:
     highest: float
 
     @classmethod
-    def of(cls, tickets: DataFrame, label: Column, target: str) -> "_LinearFit":
+    def of(cls, tickets: DataFrame, label: Column, target: str, fold_copies: bool) -> "_LinearFit":
         examples, terms = _examples(tickets, label, target)
+        examples = fold_training_copies(examples) if fold_copies else examples
+        examples = materialize(examples, "examples")
         training = in_role(examples, TRAIN)
         summaries = training.selectExpr(
             *(f"array(min({x}), avg({x}), max({x}))" for x in ("label", *terms))
@@ -117,7 +112,7 @@ class _LinearFit:
 
 
 def _examples(tickets: DataFrame, label: Column, target: str) -> tuple[DataFrame, list[str]]:
-    """The stored label, role and evidence of every record, and the model's terms as SQL.
+    """The label, role and evidence of every record, and the model's terms as SQL.
 
     Each measure but the `target` enters as its logarithm, the square of that, and a flag for
     being known, so a record with no evidence at all still gets a prediction.
@@ -140,7 +135,7 @@ def _examples(tickets: DataFrame, label: Column, target: str) -> tuple[DataFrame
         known = f"{name} < double('inf')"
         value = f"if({known}, {name}, NULL)"
         terms += [value, f"{value} * {name}", f"if({known}, 1D, 0D)"]
-    return materialize(fold_training_copies(examples), "examples"), terms
+    return examples, terms
 
 
 def _probability(fit: _LinearFit) -> Column:

@@ -27,14 +27,13 @@ def with_role(tickets: DataFrame, label: Column) -> DataFrame:
 
 
 def fold_training_copies(examples: DataFrame) -> DataFrame:
-    """Collapse training examples that differ only in `record_id`, and count their `copies`.
+    """Keep one of the training examples that differ only in `record_id`.
 
-    A record that was exported a million times is still one observation; left as it is, it would
-    bend the whole model towards itself.
+    The models learn from every labelled row unless they are asked to `fold_copies`. That is for an
+    export in which one record was repeated so often that it would bend the model towards itself.
     """
     own_id = F.when(F.col("role") != TRAIN, F.col("record_id"))
-    anonymous = examples.withColumn("record_id", own_id)
-    return anonymous.groupBy(*examples.columns).agg(F.count("*").alias("copies"))
+    return examples.withColumn("record_id", own_id).distinct()
 
 
 def in_role(examples: DataFrame, *roles: str) -> DataFrame:

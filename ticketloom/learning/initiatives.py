@@ -27,26 +27,23 @@ SIGNIFICANCE = 3.0
 _EVERYWHERE = ""
 
 
-def suggest_initiatives(tickets: DataFrame) -> Predictions:
+def suggest_initiatives(tickets: DataFrame, *, fold_copies: bool = False) -> Predictions:
     """A `suggested_initiative`; the commonest one where the description gives no better hint.
 
-    The quality is the accuracy beside that of always suggesting the commonest initiative.
+    The quality is the accuracy beside that of always suggesting the commonest initiative. For
+    `fold_copies`, see `holdout`.
     """
     label = F.get(F.array_compact("kpis.initiative"), 0)
     examples = with_role(tickets, label).select(
         "record_id", "jira_ticket_id", "role", "label", "ticket_description"
     )
-    counts = materialize(
-        _words(fold_training_copies(in_role(examples, TRAIN)))
-        .groupBy("word", "label")
-        .agg(F.count("*").alias("seen"), F.sum("copies").alias("records")),
-        "word-counts",
-    )
+    training = in_role(examples, TRAIN)
+    training = fold_training_copies(training) if fold_copies else training
+    counts = _words(training).groupBy("word", "label").agg(F.count("*").alias("seen"))
+    counts = materialize(counts, "word-counts")
     labels = counts.where(F.col("word") == _EVERYWHERE)
-    likeliest, commonest, most, total = labels.agg(
-        *(F.min_by("label", F.struct(-F.col(count), "label")) for count in ("seen", "records")),
-        F.max("seen"),
-        F.sum("seen"),
+    commonest, most, total = labels.agg(
+        F.min_by("label", F.struct(-F.col("seen"), "label")), F.max("seen"), F.sum("seen")
     ).first()
     priors = labels.select(
         "label",
@@ -54,7 +51,7 @@ def suggest_initiatives(tickets: DataFrame) -> Predictions:
         _points(F.col("seen") / most).alias("handicap"),
     )
     keywords = materialize(_keywords(counts, priors), "keywords")
-    fallback = F.lit(likeliest).cast("string")
+    fallback = F.lit(commonest).cast("string")
 
     # Words that are no keywords vote 0 points for the fallback.
     record = ("record_id", "role", "label")
