@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import query, rows
 from ticketloom.operators.components import with_component
-from ticketloom.operators.network import Network
+from ticketloom.operators.network import Circles, Network
 from ticketloom.plans import analytics
 from ticketloom.tickets import people
 
@@ -111,3 +111,13 @@ def test_crowded_tickets_give_the_same_network_without_pairs(spark, largest_link
     assert dict(network.partner_counts().collect()) == partners
     assert dict(network.page_rank(6).collect()) == pytest.approx(scores, rel=1e-9)
     assert network.links.count() <= len(seats) * (largest_linked - 1)
+
+
+@pytest.mark.parametrize("engineers", [500, 1000])
+def test_overlapping_crowds_take_a_row_per_engineer_not_per_pair(spark, engineers):
+    rng = random.Random(4)
+    seats = [(ticket, f"e{n}") for n in range(engineers) for ticket in rng.sample(range(40), 4)]
+    table = spark.createDataFrame(seats, "ticket int, engineer string")
+    circles = Circles.of(Network.of(table, "ticket", "engineer", 1).crowds)
+    assert circles.mates.count() <= engineers
+    assert dict(circles.crowd_mate_counts().collect()) == ranks_by_brute_force(seats, 0)[0]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.joins import attach
+from ticketloom.operators.ordered import number_rows
 from ticketloom.workspace import materialize
 
 LARGEST_LINKED_GROUP = 32
@@ -86,7 +87,7 @@ class Network:
         """The exact number of different `partners` of every `member`."""
         if self.crowds is None:
             return self.links.groupBy("member").agg(F.count("*").alias("partners"))
-        circles = _Circles.of(self.crowds)
+        circles = Circles.of(self.crowds)
         linked_only = circles.without_crowd_mates(self.links)
         return (
             linked_only.select("member", F.lit(1).alias("partners"))
@@ -117,54 +118,53 @@ class Network:
 
 
 @dataclass(frozen=True)
-class _Circles:
+class Circles:
     """Who shares a crowd with whom, without pairing members.
 
-    Members of exactly the same crowds form a *circle* and have the same crowd mates: everyone in
-    the circle's largest crowd, its *home*, and the `outsiders`, those circles of its other crowds
-    that are not in the home.
+    Members are numbered, and a crowd is a bitmap of those numbers, cut into buckets of 32,768.
+    Members of exactly the same crowds form a *circle*, whose `mates` are the union of its bitmaps.
     """
 
     members: DataFrame
-    seats: DataFrame
-    outsiders: DataFrame
+    mates: DataFrame
 
     @classmethod
-    def of(cls, crowds: DataFrame) -> "_Circles":
+    def of(cls, crowds: DataFrame) -> "Circles":
+        """Find the circles of a table of `group`, `member` and the group's `size`."""
         # A 128-bit digest stands for the set of crowds, which is long for an automated account.
         digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)))
         members = crowds.groupBy("member").agg(
-            digest.alias("circle"),
-            F.max_by("group", F.struct("size", "group")).alias("home"),
-            F.max("size").alias("home_size"),
+            digest.alias("circle"), F.max_by("group", F.struct("size", "group")).alias("home")
+        )
+        # Numbering by largest crowd keeps the members of a crowd within few buckets.
+        members = number_rows(members, ["home", "member"], "number").select(
+            "member",
+            "circle",
+            F.bitmap_bucket_number("number").alias("bucket"),
+            F.bitmap_bit_position("number").cast("int").alias("bit"),
         )
         members = materialize(members, "circles")
-        seats = attach(crowds, members, ["member"]).groupBy("circle", "home", "group").count()
-        seats = materialize(seats, "circle-seats")
-
-        present = seats.select(F.col("circle").alias("other"), "group", "count")
-        outsiders = (
-            seats.where("group <> home")
-            .drop("count")
-            .join(present, "group")
-            .select("circle", "other", "count", F.col("home").alias("group"))
-            .distinct()
-            .join(present, ["other", "group"], "left_anti")
+        seats = attach(crowds, members, ["member"])
+        bitmaps = seats.groupBy("group", "bucket").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+        mates = (
+            attach(seats.select("circle", "group").distinct(), bitmaps, ["group"])
+            .groupBy("circle", "bucket")
+            .agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
         )
-        return cls(members, present, materialize(outsiders.drop("group"), "outsiders"))
+        return cls(members, materialize(mates, "mates"))
 
     def crowd_mate_counts(self) -> DataFrame:
-        beyond_home = self.outsiders.groupBy("circle").agg(F.sum("count").alias("beyond"))
-        mates = F.col("home_size") - 1 + F.coalesce("beyond", F.lit(0))
-        return attach(self.members, beyond_home, ["circle"], "left").select(
-            "member", mates.alias("partners")
-        )
+        """With how many `partners` each `member` shares a crowd."""
+        others = F.sum(F.bitmap_count("bitmap")) - 1
+        counts = self.mates.groupBy("circle").agg(others.alias("partners"))
+        return attach(self.members, counts, ["circle"]).select("member", "partners")
 
     def without_crowd_mates(self, links: DataFrame) -> DataFrame:
-        own = self.members.select("member", "circle", F.col("home").alias("group"))
-        other = self.members.selectExpr("member AS partner", "circle AS other")
-        return (
-            attach(attach(links, own, ["member"], "left"), other, ["partner"], "left")
-            .join(self.seats, ["other", "group"], "left_anti")
-            .join(self.outsiders, ["circle", "other"], "left_anti")
+        """The links whose `member` and `partner` share no crowd."""
+        own = self.members.select("member", "circle")
+        other = self.members.selectExpr("member AS partner", "bucket", "bit")
+        located = attach(attach(links, own, ["member"], "left"), other, ["partner"], "left")
+        byte = "int(conv(hex(substr(bitmap, int(bit DIV 8) + 1, 1)), 16, 10))"
+        return attach(located, self.mates, ["circle", "bucket"], "left").where(
+            f"bitmap IS NULL OR getbit({byte}, bit % 8) = 0"
         )
