@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.lists import identifier
-
 # 2^14 registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
 # A quantile is off by at most one position in this many.
 _QUANTILE_ACCURACY = 2000
+# With a million scan tasks, either level of a merge then takes a thousand sketches per task.
+_MERGE_LANES = 1024
 
 
 def distinct_sketch(column: str) -> Column:
@@ -41,23 +41,29 @@ def approximate_quantiles(
 def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int = 500) -> DataFrame:
     """The values that fill at least one in `one_in` non-null cells of each text column.
 
-    No such value is missed, none that is less than half as frequent is reported, and `records`
-    is off by less than a quarter of the threshold.
+    A first pass sketches hashes of the values, so a sketch is small however long they are, and
+    merges the sketches in two levels. It names a bounded number of candidates, among them every
+    frequent value. A second pass counts just those, so `records` is exact.
     """
-
-    def sketch(column: str) -> Column:
-        # The sketch errs by at most 3.5 / tracked items of all values, nulls left aside.
-        top = F.expr(f"approx_top_k({identifier(column)}, {2 * one_in + 1}, {16 * one_in})")
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.count(column).alias("column_values"),
-            top.alias("top"),
+    cells = rows.select(*columns).unpivot([], None, "column_name", "raw_value").dropna()
+    cells = cells.withColumn("hash", F.xxhash64("raw_value"))
+    # A sketch errs by at most 3.5 / tracked items of all values.
+    tracked, most = 16 * one_in, 2 * one_in
+    candidates = (
+        cells.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("column_name", "lane")
+        .agg(F.expr(f"approx_top_k_accumulate(hash, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .groupBy("column_name")
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("n").alias("column_values"),
         )
-
+        .withColumn("hash", F.explode_outer(F.expr(f"approx_top_k_estimate(sketch, {most}).item")))
+        .drop("sketch")
+    )
     return (
-        rows.agg(F.array(*map(sketch, columns)).alias("sketches"))
-        .select(F.inline("sketches"))
-        .select("column_name", F.inline("top").alias("raw_value", "records"), "column_values")
-        .where(F.col("raw_value").isNotNull())
-        .where(F.col("records") >= F.col("column_values") * (0.75 / one_in))
+        cells.join(F.broadcast(candidates), ["column_name", "hash"])
+        .groupBy("column_name", "raw_value")
+        .agg(F.count("*").alias("records"), F.max("column_values").alias("column_values"))
+        .where(F.col("records") * one_in >= F.col("column_values"))
     )

@@ -23,7 +23,7 @@ def raw_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str, one_in: int = 500) -> DataFrame:
-    """Spot dominant raw values, such as placeholders and hot accounts, in one pass."""
+    """Spot dominant raw values, such as placeholders and hot accounts, without listing all."""
     return frequent_values(inputs.raw(spark, data_dir), SCALAR_FIELDS, one_in)
 
 
