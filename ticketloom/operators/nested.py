@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketloom.functions.lists import ELEMENT, RepoCounts, identifier
+from ticketloom.functions.lists import ELEMENT, RepoCounts, entries_as_pairs, identifier
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -27,6 +27,25 @@ def flatten_structs(rows: DataFrame, structs: Column | str, *keep: str) -> DataF
     return _elements(rows, structs, keep).select(*keep, position, f"{ELEMENT}.*")
 
 
+def explode_maps(rows: DataFrame, maps: str, *keep: str) -> DataFrame:
+    """One row per pair of every map in a list: the `keep` columns, `key` and `value`.
+
+    Every pair counts, whatever its value. Null and empty lists and maps give no row.
+    """
+    pairs = entries_as_pairs(F.array_compact(maps))
+    return flatten_structs(rows, pairs, *keep).drop("position")
+
+
+def lookup_in_maps(rows: DataFrame, maps: str, key: object, *keep: str) -> DataFrame:
+    """One row per map in a list: the `keep` columns, its `position` from 1, and the key's `value`.
+
+    The value is null where the map is null or lacks the key. Null and empty lists give no row.
+    """
+    position = F.expr("position + 1 AS position")
+    value = F.try_element_at(ELEMENT, F.lit(key)).alias("value")
+    return _elements(rows, maps, keep).select(*keep, position, value)
+
+
 def repo_elements(
     rows: DataFrame, *keep: str, column: str = "lines_per_repo", outer: bool = False
 ) -> DataFrame:

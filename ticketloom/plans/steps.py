@@ -104,12 +104,15 @@ def filter_array_size(spark: SparkSession, data_dir: str, length: int = 1) -> Da
 
 def explode_map_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every entry with its record, repo and lines."""
-    return nested.repo_entries(inputs.raw(spark, data_dir), "record_id")
+    pairs = nested.explode_maps(inputs.records(spark, data_dir), "lines_per_repo", "record_id")
+    return pairs.toDF("record_id", "repo", "lines")
 
 
 def lookup_map_key(spark: SparkSession, data_dir: str, repo: str = REPORT_REPO) -> DataFrame:
-    """List the entries of one repo, each with its record."""
-    return nested.entries_of_repo(inputs.raw(spark, data_dir), repo, "record_id")
+    """Show for every entry of every record its lines in one repo; null if it names another."""
+    records = inputs.records(spark, data_dir)
+    found = nested.lookup_in_maps(records, "lines_per_repo", repo, "record_id")
+    return found.withColumnRenamed("value", "lines")
 
 
 def sum_by_map_key(spark: SparkSession, data_dir: str) -> DataFrame:
