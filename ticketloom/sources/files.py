@@ -1,4 +1,4 @@
-"""Listing and marking folders on whichever file system Spark is configured for."""
+"""Listing, marking and moving folders on whichever file system Spark is configured for."""
 
 from collections.abc import Sequence
 
@@ -44,3 +44,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which either exists whole or not at all, on object stores too."""
     filesystem, location = locate(spark, path)
     filesystem.create(location, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path that does not exist yet."""
+    filesystem, old = locate(spark, source)
+    _, new = locate(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")

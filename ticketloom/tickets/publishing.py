@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from ticketloom.functions.lists import RepoCounts
 from ticketloom.functions.scalars import month_of
 from ticketloom.schema import CLEAN_SCHEMA
-from ticketloom.sources.commits import PartitionedTable
+from ticketloom.sources.partitioned import PartitionedTable
 from ticketloom.tickets.profiling import UNKNOWN_MONTH
 
 _SCHEMA = T.StructType([T.StructField("record_id", T.LongType()), *CLEAN_SCHEMA]).add(
@@ -22,9 +22,15 @@ class MonthlyTickets:
         self._table = PartitionedTable(spark, path, "month", _SCHEMA)
 
     def publish(self, clean: DataFrame, month: str | None = None) -> None:
-        """Replace the months that `clean` has rows for, or only the given `month` (yyyy-MM)."""
+        """Replace the months that `clean` has rows for, or only the given `month` (yyyy-MM).
+
+        A given month for which `clean` has no rows leaves the table.
+        """
         rows = clean.withColumn("month", month_of(F.col("date"), UNKNOWN_MONTH))
-        self._table.replace_partitions(rows.where(F.col("month") == month) if month else rows)
+        if month:
+            self._table.replace_partitions(rows.where(F.col("month") == month), also=[month])
+        else:
+            self._table.replace_partitions(rows)
 
     def read(self) -> DataFrame:
         """The published records, which every analysis accepts in place of a cleaned export."""
