@@ -42,6 +42,14 @@ def test_both_readers_reject_what_is_nearly_json(spark, lines, tmp_path):
     assert rows(read_export(spark, str(tmp_path)).select("corrupt_record")) == sorted(zip(payloads))
 
 
+def test_all_readers_ignore_a_byte_order_mark(spark, lines, tmp_path):
+    table = lines('{"date": "x"}', '\ufeff{"engineer": "bob"}').coalesce(1)
+    write_export(table, str(tmp_path))
+    for parsed in (parse_lines(table), read_export(spark, str(tmp_path))):
+        assert rows(parsed.select("engineer")) == [(None,), ("bob",)]
+    assert rows(infer_schema(table)) == [("date", "string"), ("engineer", "string")]
+
+
 def test_a_malformed_line_keeps_its_text_and_stops_nothing(spark, tmp_path):
     cut = '{"engineer": "bob", "KPIs": [{"initiative": "x"}, '
     (tmp_path / "later").mkdir()
@@ -153,3 +161,35 @@ def test_suggested_types_rediscover_the_ticket_schema(spark, sample_dir, empty_d
     }
     assert expected.items() <= types.items()
     assert ingestion.suggest_cleaning_rules(spark, empty_dir).isEmpty()
+
+
+def test_further_members_become_typed_columns(spark, tmp_path, caplog):
+    (tmp_path / "a.jsonl").write_text(
+        '{"engineer": "bob", "rank": 1.50, "size": "", "a.b": {"n": [[1], null]}, "Date": true}\n'
+        '{"rank": 2, "a.b": "", "size": 3, "mixed": 1e2, "lines_per_repo": [{"AA": 4}]}\n'
+        '{"mixed": "x", "a.b": {"m": 0.5, "n": []}, "size": null}\n\n{"size": 9, "cut'
+    )
+    with caplog.at_level("INFO", "ticketloom"):
+        loaded = ingest.load_with_members(spark, str(tmp_path), {"rank": "string", "never": "int"})
+    assert loaded.dtypes[9:] == [
+        ("never", "int"),
+        ("rank", "string"),
+        ("Date_", "boolean"),
+        ("a.b", "struct<m:double,n:array<array<bigint>>>"),
+        ("mixed", "string"),
+        ("size", "bigint"),
+    ]
+    assert caplog.messages == [f"loaded schema: {dict(loaded.dtypes)}"]
+    assert [row[9:] for row in loaded.collect()] == [
+        (None, "1.50", True, (None, [[1], None]), None, None),
+        (None, "2", None, None, "1e2", 3),
+        (None, None, None, (0.5, []), "x", None),
+        (None,) * 6,
+    ]
+    assert_same(loaded.select(loaded.columns[:9]), ingest.load_clean(spark, str(tmp_path)))
+
+
+def test_an_export_without_further_members_loads_as_the_nine(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text('{"engineer": "bob"}')
+    path = str(tmp_path)
+    assert_same(ingest.load_with_members(spark, path), ingest.load_clean(spark, path))

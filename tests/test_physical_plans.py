@@ -9,6 +9,7 @@ from tests.helpers import final_plan
 from ticketloom.operators.joins import attach
 from ticketloom.plans import inputs
 from ticketloom.plans.catalog import JOBS
+from ticketloom.streaming.records import MonthlyMeanHours
 from ticketloom.tickets import answers
 from ticketloom.tickets.ingest import clean_lines
 from ticketloom.tickets.publishing import MonthlyTickets
@@ -58,6 +59,18 @@ def test_groups_are_cut_to_their_first_rows_before_the_shuffle(spark, small_dir,
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(JOBS[name](spark, small_dir)))
 
 
+def test_a_batch_of_hours_is_summed_per_ticket_before_the_shuffle(spark, small_dir):
+    plan = final_plan(MonthlyMeanHours.ticket_hours(inputs.raw(spark, small_dir)))
+    assert re.search(r"Exchange hashpartitioning\(jira_ticket_id.*\n.*partial_sum", plan)
+    assert plan.count("FileScan") == 1
+
+
+def test_sketches_of_hashes_are_merged_in_two_levels(spark, small_dir):
+    plan = final_plan(JOBS["approx_frequent_values"](spark, small_dir))
+    assert re.search(r"Exchange .*lane.*\n.*partial_approx_top_k_accumulate\(hash", plan)
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_approx_top_k_combine", plan)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings, how):
     settings(

@@ -4,6 +4,7 @@ import os
 from contextlib import contextmanager
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,9 +14,11 @@ from tests.helpers import assert_same, rows, run_sql
 from ticketloom import workspace
 from ticketloom.plans import cleaning, inputs, sql
 from ticketloom.schema import CLEAN_SCHEMA, verify_schema
-from ticketloom.sources.commits import Commits, KeyedTable
+from ticketloom.sources import files
+from ticketloom.sources.commits import Commits
+from ticketloom.sources.keyed import KeyedTable
 from ticketloom.tickets import ingest
-from ticketloom.tickets.cleaning import clean_records
+from ticketloom.tickets.cleaning import CleaningRules, clean_records
 from ticketloom.tickets.publishing import MonthlyTickets
 from ticketloom.tickets.totals import OpenWork, RepoTotals
 from ticketloom.tickets.updates import RecordStore
@@ -29,9 +32,10 @@ def stopped_before_commit():
             yield
 
 
-def test_keyed_table_across_snapshots(spark, tmp_path):
+@pytest.mark.parametrize("range_width", [2, 1000])
+def test_keyed_table_across_snapshots(spark, tmp_path, range_width):
     table, expected, states = KeyedTable(spark, str(tmp_path), ["key"]), {}, []
-    table.snapshot_every = 3
+    table.snapshot_every, table.range_width = 3, range_width
     for version in range(8):
         change = {None if version % 2 else 100: version, version % 5: -version}
         assert table.upsert(spark.createDataFrame(change.items(), "key int, n int"), version)
@@ -45,6 +49,26 @@ def test_keyed_table_across_snapshots(spark, tmp_path):
         table.upsert(table.read(), 10)
 
 
+def test_a_delivery_reads_and_writes_only_its_id_range(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "range_width", 10)
+    store = RecordStore(spark, str(tmp_path))
+    store.load(raw(*[{"engineer": "first"}] * 40).select("record_id", "engineer"))
+    loaded = set(tmp_path.glob("*/part=*"))
+    feed = [made_up.update(hour, 25, hour, engineer=f"edit {hour}") for hour in range(21)]
+    updates = workspace.materialize(made_up.frame(spark, "ticket_updates", feed).coalesce(1), "feed")
+
+    with mock.patch.object(KeyedTable, "_scan", autospec=True, side_effect=KeyedTable._scan) as scan:
+        for hour in range(21):
+            store.merge(updates.where(F.col("update_id") == hour))
+        changes = rows(store.changes(20, 21))
+    read = {os.path.basename(folder) for call in scan.call_args_list for folder in call.args[1]}
+    written = [folder.name for folder in set(tmp_path.glob("*/part=*")) - loaded]
+    assert read == set(written) == {"part=2-snapshot", "part=2-changes"}
+    assert max(len(call.args[1]) for call in scan.call_args_list) < KeyedTable.snapshot_every
+    assert changes == [(25, "edit 19", -1), (25, "edit 20", 1)]
+    assert rows(store.current().groupBy("engineer").count()) == [("edit 20", 1), ("first", 39)]
+
+
 def test_merging_in_any_order_twice_and_after_a_stop(spark, awkward_dir, tmp_path):
     def reopened():
         store = RecordStore(spark, str(tmp_path / "records"))
@@ -89,7 +113,10 @@ def test_publishing_a_month_again_replaces_only_that_month(spark, raw, tmp_path)
         return clean_records(raw(*({"date": day, "engineer": engineer} for day in days)))
 
     def stored():
-        return rows(MonthlyTickets(spark, str(tmp_path)).read().select("month", "engineer"))
+        plain = rows(spark.read.parquet(str(tmp_path)).select("month", "engineer"))
+        assert plain == rows(MonthlyTickets(spark, str(tmp_path)).read().select("month", "engineer"))
+        assert len(plain) == len(pq.read_table(tmp_path))
+        return plain
 
     table = MonthlyTickets(spark, str(tmp_path))
     table.publish(records("old", "2023-05-31", "2023-06-01", "2023-06-02", "never"))
@@ -101,6 +128,15 @@ def test_publishing_a_month_again_replaces_only_that_month(spark, raw, tmp_path)
     assert stored() == [("2023-05", "Old"), ("2023-06", "New"), ("unknown", "Old")]
     assert (tmp_path / "month=2023-06").is_dir()
 
+    may = set(tmp_path.glob("month=2023-05/*"))
+    with mock.patch.object(files, "move", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            table.publish(records("late", "never"))
+    table.publish(records("unused", "2023-05-01"), "2023-06")
+    assert stored() == [("2023-05", "Old"), ("unknown", "Late")]
+    assert set(tmp_path.glob("month=2023-05/*")) == may
+    assert len(list(tmp_path.glob("_editions/*/replaced/month=2023-06"))) == 2
+
 
 def test_survivors_are_stored_with_all_clean_columns(spark, awkward_dir, tmp_path):
     path = str(tmp_path / "unique")
@@ -109,6 +145,32 @@ def test_survivors_are_stored_with_all_clean_columns(spark, awkward_dir, tmp_pat
     assert summary.agg(F.sum("copies")).first()[0] == inputs.raw(spark, awkward_dir).count()
 
 
+def test_replays_release_each_repaired_line_once(spark, lines, tmp_path):
+    def state():
+        stored = ingest.Quarantine(spark, str(tmp_path))
+        clean = stored.table().select("line_id", "stored_in", "num_hours", "engineer")
+        return rows(clean), rows(stored.held().drop("payload"))
+
+    # The faulty lines are made up for the test.
+    export = lines(
+        "{}",
+        '{"num_hours": "2h", "engineer": "ann"}',
+        '{"num_hours": "3h", "jira_ticket_id": "T-1"}',
+        "{",
+    )
+    quarantine = ingest.Quarantine(spark, str(tmp_path))
+    quarantine.admit(export)
+    with stopped_before_commit():
+        quarantine.replay(CleaningRules(hour_units=["h"]))
+    quarantine.admit(export)
+    clean = [(0, 0, None, None), (1, 1, 2.0, "Ann")]
+    for _ in range(2):
+        quarantine.replay(CleaningRules(hour_units=["h"]))
+        assert state() == (clean, [(2, "jira_ticket_id"), (3, "malformed")])
+    quarantine.replay(CleaningRules(hour_units=["h"], id_prefixes=["T-"]))
+    assert state() == ([*clean, (2, 3, 3.0, None)], [(3, "malformed")])
+
+
 def test_loader_resumes_after_a_stop_and_takes_late_files(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -144,6 +206,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_step_of_a_long_job_leaves_no_scratch_table(spark):
+    with workspace.materialized(spark.range(3).coalesce(1), "numbers") as stored:
+        (path,) = stored.inputFiles()
+        assert files.list_names(spark, os.path.dirname(path))
+    assert not files.list_names(spark, os.path.dirname(path))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

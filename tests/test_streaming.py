@@ -1,6 +1,7 @@
 """Streaming jobs under restarts, replayed batches and late arrivals."""
 
 import random
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,9 @@ from tests import made_up
 from tests.helpers import assert_same, rows, run_sql
 from tests.made_up import at, update
 from ticketloom.plans import inputs, sql, streams
-from ticketloom.sources.commits import Commits, KeyedTable
+from ticketloom.sources.commits import Commits
+from ticketloom.sources.json_lines import stream_export_lines
+from ticketloom.sources.keyed import KeyedTable
 from ticketloom.streaming import exports, feed, records
 from ticketloom.streaming.replay import replay_table
 
@@ -68,6 +71,51 @@ def test_restarts_replays_and_arrival_order_change_nothing(
     assert_same(source.deliver(arrivals[120:]), run_sql(awkward_dir, sql.statement(name)))
 
 
+@pytest.mark.parametrize("first_files", [1, 2, 3])
+@pytest.mark.parametrize("name", JOBS)
+def test_a_second_backfill_takes_in_new_files(spark, awkward_dir, tmp_path, name, first_files):
+    table = f"{JOBS[name][1]}.parquet"
+    tables = shutil.copytree(awkward_dir, tmp_path / "tables", ignore=shutil.ignore_patterns(table))
+    (tables / table).mkdir()
+    everything = pq.read_table(f"{awkward_dir}/{table}")
+
+    def run_after_landing(*numbers):
+        for number in numbers:
+            part = everything.take(list(range(number, len(everything), first_files + 1)))
+            pq.write_table(part, tables / table / f"{number}.parquet")
+        return getattr(streams, name)(spark, str(tables), str(tmp_path / "job"))
+
+    run_after_landing(*range(first_files))
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]*"))) > 1
+    assert_same(run_after_landing(first_files), run_sql(awkward_dir, sql.statement(name)))
+
+
+def test_json_files_are_cleaned_as_they_land_across_a_restart(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+
+    def after_landing(name, text):
+        (tmp_path / "landing" / name).write_text(text, encoding="utf-8")
+        job = exports.CleanLines(spark, str(tmp_path / "job"))
+        job.catch_up(stream_export_lines(spark, str(tmp_path / "landing")))
+        return job
+
+    # The broken lines are made up for the test.
+    after_landing("a.jsonl", '{"engineer": "ann"}\n{"cut\n\n')
+    job = after_landing("b.jsonl", 'oops\n\ufeff{"engineer": "BOB"}\n')
+    assert rows(job.read().select("file_name", "engineer")) == [("a.jsonl", "Ann"), ("b.jsonl", "Bob")]
+    assert rows(job.quarantine()) == [(None, "a.jsonl", '{"cut'), (None, "b.jsonl", "oops")]
+
+
+def test_a_batch_of_reopenings_needs_no_other_id_range(spark, tmp_path):
+    source = Feed(spark, tmp_path, feed.Reopenings, "ticket_updates")
+    far = KeyedTable.range_width
+    source.deliver([update(1, 1, 1, completed="yes"), update(2, far, 1, completed="yes")])
+    # Spoiling the stored history of the other range, for the test, shows that it is never opened.
+    (other,) = tmp_path.glob("job/updates/*/part=1-*/*.parquet")
+    other.write_bytes(b"spoiled")
+    assert rows(source.deliver([update(3, 1, 2, completed="no")]).select("update_id")) == [(3,)]
+
+
 def test_a_stopped_backfill_continues_from_its_folder(spark, awkward_dir, tmp_path, monkeypatch):
     def stop_in_second_batch(commits, name, mark=Commits.mark):
         if commits.last() == 0:
@@ -120,7 +168,7 @@ def test_new_repos_are_kept_and_malformed_lines_quarantined(spark, tmp_path):
     table = source.deliver(made_up.landed(['{"lines_per_repo": [{"new.repo": 2}]}'], start=3))
     stored = rows(table.select("line_id", "lines_per_repo"))
     assert stored == [(0, [{"A": 1}]), (3, [{"new.repo": 2}])]
-    assert rows(source.job().quarantine()) == [(1, "{")]
+    assert rows(source.job().quarantine()) == [(1, "a.jsonl", "{")]
 
 
 @pytest.mark.parametrize("files", [1, 6])

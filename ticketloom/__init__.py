@@ -3,8 +3,17 @@
 from ticketloom.session import get_session
 from ticketloom.sources.json_lines import read_export
 from ticketloom.tickets import answers
-from ticketloom.tickets.cleaning import clean_tickets
-from ticketloom.tickets.ingest import load_clean
+from ticketloom.tickets.cleaning import CleaningRules, clean_tickets
+from ticketloom.tickets.ingest import load_clean, load_with_members
 from ticketloom.tickets.report import Report
 
-__all__ = ["Report", "answers", "clean_tickets", "get_session", "load_clean", "read_export"]
+__all__ = [
+    "CleaningRules",
+    "Report",
+    "answers",
+    "clean_tickets",
+    "get_session",
+    "load_clean",
+    "load_with_members",
+    "read_export",
+]

@@ -14,6 +14,11 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t")) == ""
 
 
+def without_byte_order_mark(line: Column) -> Column:
+    """A line without the mark that some writers put at the start of a file."""
+    return F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
+
+
 def keep_number_spelling(line: Column) -> Column:
     """Quote a line's numbers if parsing would respell one of them.
 

@@ -17,13 +17,10 @@ WIDE_TRUE_WORDS = ("yes", "true", "y", "t", "1")
 
 _YEAR = r"(?!0000)\d{4}"
 
-# Hand-typed date layouts that `to_date` rejects, with a pattern and its rewrite to yyyy-MM-dd.
-OTHER_DATE_LAYOUTS = {
-    "MM/dd/yyyy": (rf"(\d\d)/(\d\d)/({_YEAR})", "$3-$1-$2"),
-    "yyyy/MM/dd": (rf"({_YEAR})/(\d\d)/(\d\d)", "$1-$2-$3"),
-    "dd.MM.yyyy": (rf"(\d\d)\.(\d\d)\.({_YEAR})", "$3-$2-$1"),
-    "yyyyMMdd": (rf"({_YEAR})(\d\d)(\d\d)", "$1-$2-$3"),
-}
+# Hand-typed date layouts that `to_date` rejects.
+OTHER_DATE_LAYOUTS = ("MM/dd/yyyy", "yyyy/MM/dd", "dd.MM.yyyy", "yyyyMMdd")
+
+_DATE_PARTS = {"yyyy": f"({_YEAR})", "MM": r"(\d\d)", "dd": r"(\d\d)"}
 
 
 def matches_trimmed(text: Column, pattern: str) -> Column:
@@ -63,9 +60,29 @@ def to_date(text: Column) -> Column:
     return F.when(ordinary | readable, text).try_cast("date")
 
 
+def date_pattern(layout: str) -> tuple[str, str]:
+    """The pattern of a layout of `yyyy`, `MM`, `dd` and separators, and its rewrite to ISO order."""
+    pieces = re.split(f"({'|'.join(_DATE_PARTS)})", layout)
+    parts = pieces[1::2]
+    if sorted(parts) != sorted(_DATE_PARTS):
+        raise ValueError(f"the layout {layout!r} must have each of yyyy, MM and dd once")
+    pattern = "".join(_DATE_PARTS.get(piece) or re.escape(piece) for piece in pieces)
+    return pattern, "-".join(f"${parts.index(part) + 1}" for part in _DATE_PARTS)
+
+
+def without_prefix(text: Column, prefixes: Sequence[str]) -> Column:
+    """The text less one of `prefixes`, and the padding before it, if it starts with one."""
+    return F.regexp_replace(text, rf"\A[\x00-\x20]*+(?:{'|'.join(map(re.escape, prefixes))})", "")
+
+
+def without_suffix(text: Column, suffixes: Sequence[str]) -> Column:
+    """The text less one of `suffixes`, and the padding after it, if it ends with one."""
+    return F.regexp_replace(text, rf"(?:{'|'.join(map(re.escape, suffixes))})[\x00-\x20]*+\z", "")
+
+
 def to_date_in_layout(text: Column, layout: str) -> Column:
-    """The date if the text is a real day written in one of `OTHER_DATE_LAYOUTS`."""
-    pattern, rewrite = OTHER_DATE_LAYOUTS[layout]
+    """The date if the text is a real day written in the layout, one digit per letter."""
+    pattern, rewrite = date_pattern(layout)
     standard = F.when(matches_trimmed(text, pattern), F.regexp_replace(text, pattern, rewrite))
     return standard.try_cast("date")
 

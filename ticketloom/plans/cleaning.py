@@ -23,6 +23,11 @@ def clean_tickets_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.select_columns(cleaning.pool_entries(inputs.tickets(spark, data_dir)))
 
 
+def pooled_entry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool each ticket's repo entries into a flat table that holds them once per ticket."""
+    return cleaning.pooled_entry_counts(inputs.tickets(spark, data_dir))
+
+
 def clean_tickets_strict(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = TIMESHEET_COLUMNS
 ) -> DataFrame:

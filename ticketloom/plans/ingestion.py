@@ -1,17 +1,29 @@
 """Jobs that load, validate and examine the JSON exports."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.functions.scalars import OTHER_DATE_LAYOUTS
 from ticketloom.operators.joins import attach
 from ticketloom.plans import inputs
+from ticketloom.schema import FIELDS, PARSED_FIELDS
 from ticketloom.sources.json_lines import read_export, write_export
 from ticketloom.sources.tables import read_table, store_table
 from ticketloom.tickets import ingest, rule_suggestions, structure
+from ticketloom.tickets.cleaning import CleaningRules
 from ticketloom.workspace import new_folder, scratch_folder
 
+# The members that later exports added, in the types on which reports rely.
+LATER_MEMBERS = {
+    "priority": "string",
+    "reviewer": "string",
+    "sprint": "struct<carried: boolean, number: bigint, points: double>",
+    "tags": "array<string>",
+}
+
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export files into one raw nested table, keeping malformed lines visible."""
@@ -23,6 +35,12 @@ def load_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_clean(spark, inputs.export_files(spark, data_dir))
 
 
+def load_all_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and clean the export files with the members that were added later as typed columns."""
+    loaded = ingest.load_with_members(spark, inputs.export_files(spark, data_dir), LATER_MEMBERS)
+    return loaded.select(*FIELDS, *LATER_MEMBERS)
+
+
 def flatten_repo_lines(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Store the lines per repo as a flat child table, whichever repos the exports name."""
     flat = ingest.repo_lines(inputs.lines(spark, data_dir))
@@ -35,6 +53,29 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str = "
     return ingest.screen_lines(lines, output_dir or new_folder(spark, "screened")).rejected
 
 
+def replay_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str = "",
+    id_prefixes: Sequence[str] = ("TKT-",),
+    hour_units: Sequence[str] = ("h", "hours"),
+    date_layouts: Sequence[str] = OTHER_DATE_LAYOUTS,
+) -> DataFrame:
+    """Repair quarantined lines, release them into the clean table, and give each line's status.
+
+    A second replay confirms that nothing repairable remains.
+    """
+    stored = ingest.Quarantine(spark, output_dir or new_folder(spark, "quarantine"))
+    stored.admit(inputs.lines(spark, data_dir))
+    repairs = CleaningRules(id_prefixes=id_prefixes, hour_units=hour_units, date_layouts=date_layouts)
+    for _ in range(2):
+        stored.replay(repairs)
+    clean = stored.table().withColumn("status", F.expr("if(stored_in = 0, 'accepted', 'released')"))
+    held = stored.held().withColumn("status", F.lit("held"))
+    every_line = clean.unionByName(held, allowMissingColumns=True)
+    return every_line.select("line_id", "status", "reasons", *PARSED_FIELDS)
+
+
 def incremental_file_load(
     spark: SparkSession, data_dir: str, backfill_until: datetime.date = datetime.date(2023, 10, 1)
 ) -> DataFrame:

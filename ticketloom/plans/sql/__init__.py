@@ -6,6 +6,7 @@ with it. Statements read the input tables by name, and may use these shared rela
 - `tickets`, `updates`, `json_tickets`: raw_tickets, ticket_updates and the parsed JSON lines with
   clean values, their `entries` as (repo, lines) structs, and the dirty scalars in `raw`
 - `json_lines`: the non-blank lines of ticket_json with their raw fields
+- `repaired_lines`, `repaired_tickets`: those lines with ids, dates and hours mended, and cleaned
 - `entries`, `kpi_elements`: `tickets` with one row per entry or KPI element
 - `current_tickets`: `tickets` after all `updates`
 
@@ -26,6 +27,8 @@ _MAP_SLOTS = "list_transform(map_entries(e), lambda p: {repo: p.key, lines: p.va
 _SHARED = {
     "json_lines": ("parsed_lines", {}),
     "json_tickets": ("clean_values", {"source": "json_lines", "slots": _MAP_SLOTS}),
+    "repaired_lines": ("repaired_lines", {}),
+    "repaired_tickets": ("clean_values", {"source": "repaired_lines", "slots": _MAP_SLOTS}),
     "tickets": ("clean_values", {"source": "raw_tickets", "slots": _STRUCT_SLOTS}),
     "updates": ("clean_values", {"source": "ticket_updates", "slots": _STRUCT_SLOTS}),
     "entries": ("entries", {}),

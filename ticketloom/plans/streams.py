@@ -1,6 +1,7 @@
 """Jobs that backfill each streaming job from a stored table and return its result.
 
-Run again with the same `output_dir`, a job that was stopped continues where it left off.
+Run again with the same `output_dir`, a job continues where it left off, and takes in the files
+that have joined its table since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from ticketloom.workspace import new_folder
 def stream_clean_json(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Clean JSON lines as they land, appending each to the clean table exactly once."""
     job = exports.CleanLines(spark, output_dir or new_folder(spark, "clean"))
-    return _backfill(job, data_dir, "ticket_json")
+    return _backfill(job, data_dir, "ticket_json").drop("file_name")
 
 
 def stream_repo_totals(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:

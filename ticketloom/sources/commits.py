@@ -9,13 +9,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketloom.operators.joins import attach
-from ticketloom.operators.ranking import newest_per_key
 from ticketloom.sources import files
-from ticketloom.workspace import materialize
 
 
 class Commits:
@@ -80,96 +76,3 @@ class BatchLog:
     def latest(self) -> DataFrame:
         """The last batch, for logs in which each batch supersedes the one before."""
         return self.read([self.commits.last()])
-
-
-class KeyedTable:
-    """One row per key, changed by upserts that are numbered from 0 without gaps.
-
-    An upsert writes only its own rows. Every `snapshot_every`-th also folds in the rest of the
-    table, so a read combines one snapshot with a bounded number of small change sets.
-    """
-
-    snapshot_every = 16
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.keys = list(keys)
-        self._log = BatchLog(spark, path)
-
-    @property
-    def version(self) -> int:
-        """The number of the last upsert; -1 before the first."""
-        return self._log.commits.last()
-
-    def upsert(self, rows: DataFrame, version: int) -> bool:
-        """Replace or add `rows`, one per key; a version that is already stored is skipped."""
-        if version > self.version + 1:
-            raise ValueError(f"{self._log.path} lacks the versions before {version}")
-        changes = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        if version > 0 and version % self.snapshot_every == 0:
-            # A batch of a stateful stream must not be computed twice.
-            changes = materialize(changes, "changes")
-            changes = self._untouched(self._as_of(version - 1), changes).unionByName(changes)
-        return self._log.write(changes, version)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is, or as it was after an earlier upsert."""
-        return self._as_of(self.version if version is None else version).drop("_version")
-
-    def changed_between(self, old: int, new: int) -> DataFrame:
-        """The rows of version `new` that were upserted after version `old`."""
-        return self._newest(self._written(old, new), new - old).drop("_version")
-
-    def _as_of(self, version: int) -> DataFrame:
-        base = version - version % self.snapshot_every
-        snapshot = self._log.read([base])
-        if version == base:
-            return snapshot
-        written = self._written(base, version)
-        return self._untouched(snapshot, written).unionByName(self._newest(written, version - base))
-
-    def _written(self, old: int, new: int) -> DataFrame:
-        return self._log.read(range(old + 1, new + 1)).where(F.col("_version") > old)
-
-    def _newest(self, written: DataFrame, upserts: int) -> DataFrame:
-        return written if upserts == 1 else newest_per_key(written, self.keys, ["_version"])
-
-    def _untouched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return attach(rows, changes.select(self.keys), self.keys, "left_anti")
-
-
-class PartitionedTable:
-    """One folder per value of a text column; a write replaces the values it brings, no others.
-
-    Each write adds an `edition=` subfolder to its partitions, and the last committed edition of
-    a partition is the one that counts.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, column: str, schema: StructType):
-        self.spark = spark
-        self.path = path
-        self.column = column
-        self.schema = schema
-        self._commits = Commits(spark, path)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Publish `rows`; all their partitions switch to the new edition together."""
-        edition = self._commits.attempt(self._commits.last() + 1)
-        # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-        balanced = rows.select(self.schema.names).hint("rebalance", self.column)
-        writer = balanced.withColumn("edition", F.lit(edition)).write.mode("append")
-        writer.partitionBy(self.column, "edition").parquet(self.path)
-        self._commits.mark(edition)
-
-    def read(self) -> DataFrame:
-        """The current rows. A filter on the partition column skips the other folders."""
-        committed = {f"edition={name}" for name in self._commits.names().values()}
-        folders = []
-        for partition in files.list_names(self.spark, self.path):
-            if partition.startswith(f"{self.column}="):
-                found = files.list_names(self.spark, f"{self.path}/{partition}")
-                if editions := committed.intersection(found):
-                    folders.append(f"{self.path}/{partition}/{max(editions)}")
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)

@@ -1,15 +1,17 @@
 """Line-delimited JSON exports: writing, reading and parsing them.
 
 Lines are parsed against a fixed schema in which repos are map keys. No pass is spent on schema
-inference, and a repo or member that first appears tomorrow needs no change.
+inference, and a repo or member that first appears tomorrow needs no change. A byte-order mark at
+the start of a line is ignored.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from ticketloom.functions.json_text import is_blank, keep_number_spelling
+from ticketloom.functions.json_text import is_blank, keep_number_spelling, without_byte_order_mark
 from ticketloom.functions.lists import ELEMENT, RepoCounts
 from ticketloom.operators.nested import with_computed
 from ticketloom.schema import CLEAN_SCHEMA, FIELDS, SCALAR_FIELDS
@@ -24,6 +26,7 @@ _MEMBERS = {
     "kpis": ("KPIs", "array<struct<initiative:string,new_revenue:string>>"),
     "lines_per_repo": ("lines_per_repo", "array<map<string,string>>"),
 }
+MEMBER_NAMES = tuple(name for name, _ in _MEMBERS.values())
 _UNPARSED = "_unparsed"
 _OPTIONS = {"columnNameOfCorruptRecord": _UNPARSED, "allowSingleQuotes": "false"}
 
@@ -44,7 +47,7 @@ def read_export(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Add the `status` of each `payload` and its raw `fields`, as `read_export` gives them."""
-    parsed = F.from_json(keep_number_spelling(F.col("payload")), _schema(fields), _OPTIONS)
+    parsed = parse_payload(_schema(fields))
     is_record = F.expr(f"_parsed IS NOT NULL AND _parsed.{_UNPARSED} IS NULL")
     status = F.when(is_record, RECORD).when(is_blank(F.col("payload")), BLANK).otherwise(MALFORMED)
     return _type_lists(
@@ -54,6 +57,23 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     )
 
 
+def parse_payload(schema: StructType | str) -> Column:
+    """`payload` as a struct whose text fields hold numbers as they were written."""
+    line = without_byte_order_mark(F.col("payload"))
+    return F.from_json(keep_number_spelling(line), schema, _OPTIONS)
+
+
+def parse_typed(schema: StructType) -> Column:
+    """Members of `payload` in the given types; null if they do not fit, or `status` is no record."""
+    as_text = _with_text_leaves(schema)
+    return F.when(F.col("status") == RECORD, parse_payload(as_text)).try_cast(schema)
+
+
+def read_export_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The `payload` of every line of the export files at `path`."""
+    return spark.read.option("recursiveFileLookup", True).text(path).toDF("payload")
+
+
 def stream_export_lines(
     spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -86,6 +106,14 @@ def _schema(fields: Sequence[str]) -> str:
     return ", ".join([*(" ".join(_MEMBERS[field]) for field in fields), f"{_UNPARSED} string"])
 
 
+def _with_text_leaves(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return StructType([StructField(f.name, _with_text_leaves(f.dataType)) for f in data_type])
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_text_leaves(data_type.elementType))
+    return StringType()
+
+
 def _raw_fields(fields: Sequence[str]) -> list[Column]:
     """The members under their field names, without what the parser salvaged of a broken line."""
     return [

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticketloom.operators.nested import repo_entries
 from ticketloom.schema import CLEAN_SCHEMA, FIELDS, PARSED_FIELDS
@@ -15,26 +15,33 @@ from ticketloom.tickets.ingest import clean_lines, unreadable_fields
 class CleanLines(StreamJob):
     """Appends records, cleaned, to `status=record` and quarantines in `status=malformed`.
 
-    Both folders belong to one file sink, so a line is parsed once and both commit together.
+    Both folders belong to one file sink, so a line is parsed once and both commit together. Rows
+    carry their origin as far as the stream tells it: lines read from files have no `line_id`.
     """
 
-    columns = ("line_id", "payload")
+    _origin = {"line_id": "bigint", "file_name": "string"}
+    columns = (*_origin, "payload")
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        unknown = {c: F.lit(None).cast(t) for c, t in self._origin.items() if c not in stream.columns}
+        return super().start(stream.withColumns(unknown), **trigger)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         kept_text = F.when(F.col("status") == MALFORMED, F.col("payload")).alias("payload")
-        rows = clean_lines(stream).select("line_id", *FIELDS, kept_text, "status")
+        rows = clean_lines(stream).select(*self._origin, *FIELDS, kept_text, "status")
         sink = rows.writeStream.format("parquet").option("path", f"{self.path}/table")
         return sink.partitionBy("status")
 
     def read(self) -> DataFrame:
-        return self._with_status(RECORD).select("line_id", *FIELDS)
+        return self._with_status(RECORD).select(*self._origin, *FIELDS)
 
     def quarantine(self) -> DataFrame:
         """The malformed lines so far."""
-        return self._with_status(MALFORMED).select("line_id", "payload")
+        return self._with_status(MALFORMED).select(*self.columns)
 
     def _with_status(self, status: str) -> DataFrame:
-        schema = f"line_id bigint, {CLEAN_SCHEMA.toDDL()}, payload string, status string"
+        origin = ", ".join(map(" ".join, self._origin.items()))
+        schema = f"{origin}, {CLEAN_SCHEMA.toDDL()}, payload string, status string"
         stored = self.spark.read.schema(schema).parquet(f"{self.path}/table")
         return stored.where(F.col("status") == status)
 
@@ -69,13 +76,13 @@ class QualityMonitor(AggregateJob):
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         bad = F.col("malformed") + F.col("unreadable")
+        raw = parse_lines(without_blanks(stream), PARSED_FIELDS)
         return (
-            parse_lines(without_blanks(stream), PARSED_FIELDS)
-            .groupBy("file_name")
+            raw.groupBy("file_name")
             .agg(
                 F.count("*").alias("records"),
                 F.count_if(F.col("status") == MALFORMED).alias("malformed"),
-                F.count_if(unreadable_fields() != "").alias("unreadable"),
+                F.count_if(unreadable_fields(raw) != "").alias("unreadable"),
             )
             .withColumn("alert", bad > F.col("records") * self.alert_share)
         )

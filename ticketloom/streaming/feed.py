@@ -6,11 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ticketloom.operators import filters
 from ticketloom.operators.joins import attach
-from ticketloom.sources.commits import BatchLog, KeyedTable
+from ticketloom.sources.keyed import KeyedTable
 from ticketloom.streaming.jobs import AggregateJob, StreamJob
 from ticketloom.tickets.cleaning import clean_scalars
 from ticketloom.tickets.totals import OpenWork
 from ticketloom.tickets.updates import EDIT_ORDER, KEY, RecordStore, is_late, judge_reopenings
+from ticketloom.workspace import materialized
 
 
 class DailyUpdates(AggregateJob):
@@ -63,15 +64,16 @@ class Reopenings(StreamJob):
     """Updates that set a completed record back to not completed.
 
     A late update can land between two others, so each batch judges the records it touches anew
-    from their stored updates. The new verdicts add, correct or withdraw reopenings.
+    from their stored updates, reading only their id ranges. The new verdicts add, correct or
+    withdraw reopenings.
     """
 
     columns = (KEY, *EDIT_ORDER, "is_deleted", "completed", "engineer")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._updates = BatchLog(spark, f"{path}/updates")
-        self._verdicts = KeyedTable(spark, f"{path}/results", ["update_id"])
+        self._updates = KeyedTable(spark, f"{path}/updates", [KEY, "update_id"])
+        self._verdicts = KeyedTable(spark, f"{path}/results", [KEY, "update_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         telling = filters.not_null(stream, "completed").where(~F.col("is_deleted"))
@@ -81,7 +83,8 @@ class Reopenings(StreamJob):
         return filters.flagged(self._verdicts.read(), "reopens").drop("reopens")
 
     def _judge(self, batch: DataFrame, number: int) -> None:
-        self._updates.write(batch, number)
-        touched = self._updates.read([number]).select(KEY).distinct()
-        affected = attach(self._updates.read(), touched, [KEY], "left_semi").distinct()
-        self._verdicts.upsert(judge_reopenings(affected), number)
+        self._updates.upsert(batch.distinct(), number)
+        touched = self._updates.changed_between(number - 1, number).select(KEY)
+        nearby = self._updates.read(number, around=touched)
+        with materialized(attach(nearby, touched.distinct(), [KEY], "left_semi"), "edits") as edits:
+            self._verdicts.upsert(judge_reopenings(edits), number)

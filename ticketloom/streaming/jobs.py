@@ -6,7 +6,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ticketloom.sources.commits import BatchLog, KeyedTable
+from ticketloom.sources.commits import BatchLog
+from ticketloom.sources.keyed import KeyedTable
 
 STATE_PARTITIONS_SETTING = "spark.ticketloom.statePartitions"
 _STARTING = threading.Lock()

@@ -1,13 +1,18 @@
 """Jobs on the stream of raw ticket records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from ticketloom.functions.scalars import is_finite, month_of
 from ticketloom.operators import filters
-from ticketloom.streaming.jobs import AggregateJob
+from ticketloom.operators.joins import attach
+from ticketloom.sources.commits import BatchLog
+from ticketloom.sources.keyed import KeyedTable
+from ticketloom.streaming.jobs import AggregateJob, StreamJob
 from ticketloom.tickets.answers import engineer_answers, engineer_initiative_figures
 from ticketloom.tickets.cleaning import clean_scalars
+from ticketloom.workspace import materialized
 
 
 class EngineerAnswers(AggregateJob):
@@ -23,28 +28,45 @@ class EngineerAnswers(AggregateJob):
         return engineer_answers(super().read())
 
 
-class MonthlyMeanHours(AggregateJob):
+class MonthlyMeanHours(StreamJob):
     """Each month's tickets and mean hours per ticket.
 
-    The mean of per-ticket sums is all hours divided by all tickets. The state is thus only the
-    set of tickets seen in each month and two running sums; no ticket's sum is ever revised.
+    The mean of per-ticket sums is all hours divided by all tickets, so no ticket's sum is ever
+    revised: a batch adds its hours, and those of its tickets that the month has not seen before.
     """
 
     columns = ("jira_ticket_id", "date", "num_hours")
+    _key = ("jira_ticket_id", "month")
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        work = (
-            filters.not_null(clean_scalars(stream), "date")
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._seen = KeyedTable(spark, f"{path}/tickets", self._key)
+        self._totals = BatchLog(spark, f"{path}/results")
+
+    @classmethod
+    def ticket_hours(cls, raw: DataFrame) -> DataFrame:
+        """A batch's `hours` per ticket and month; a hot ticket is summed before it is shuffled."""
+        return (
+            filters.not_null(clean_scalars(raw), "date")
             .where(is_finite("num_hours"))
             .withColumn("month", month_of(F.col("date")))
+            .groupBy(*cls._key)
+            .agg(F.sum("num_hours").alias("hours"))
         )
-        first_seen = work.select("month", "jira_ticket_id").dropDuplicates()
-        return (
-            work.selectExpr("month", "0 AS tickets", "double(num_hours) AS hours")
-            .union(first_seen.selectExpr("month", "1 AS tickets", "0D AS hours"))
-            .groupBy("month")
-            .agg(
-                F.sum("tickets").alias("tickets"),
-                (F.sum("hours") / F.sum("tickets")).alias("mean_hours"),
-            )
-        )
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._add)
+
+    def read(self) -> DataFrame:
+        return self._totals.latest().selectExpr("month", "tickets", "hours / tickets AS mean_hours")
+
+    def _add(self, batch: DataFrame, number: int) -> None:
+        with materialized(self.ticket_hours(batch), "ticket-hours") as sums:
+            new, terms = sums.drop("hours"), sums.selectExpr("month", "0L AS tickets", "hours")
+            if number > 0:
+                new = attach(new, self._seen.read(number - 1, around=sums), self._key, "left_anti")
+                terms = terms.union(self._totals.read([number - 1]))
+            self._seen.upsert(new, number)
+            added = self._seen.changed_between(number - 1, number).selectExpr("month", "1L", "0D")
+            totals = terms.union(added).groupBy("month").sum("tickets", "hours")
+            self._totals.write(totals.toDF(*terms.columns), number)

@@ -4,25 +4,41 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from ticketloom.sources.commits import BatchLog
-from ticketloom.sources.files import ANY_FILE_AGE
+from ticketloom.sources.files import ANY_FILE_AGE, locate
 
 
 def replay_table(
-    spark: SparkSession, path: str, columns: Sequence[str], copy_dir: str, batches: int = 3
+    spark: SparkSession, path: str, columns: Sequence[str], staging_dir: str, batches: int = 3
 ) -> DataFrame:
     """All rows of a Parquet table as a stream of about `batches` batches, in no particular order.
 
-    A table of many files is streamed in place. A file source cannot split a file, so the needed
-    columns of a table with too few are first copied to `copy_dir`, in enough files to keep every
-    core busy. Once made, that copy is what later calls replay, so that a stream can be resumed.
+    A file source cannot split a file, so the needed columns are first staged in `staging_dir`, cut
+    into enough files to keep every core busy in every batch. Staging is itself a checkpointed
+    stream: each call adds exactly the files that have joined the table since the last one.
     """
-    table, copy = spark.read.parquet(path), BatchLog(spark, copy_dir)
-    if len(table.inputFiles()) < batches or copy.commits.names():
-        files = batches * spark.sparkContext.defaultParallelism
-        copy.write(table.select(*columns).repartition(files), 0)
-        table, path = copy.latest(), copy.folders()[0]
-    per_batch = math.ceil(len(table.inputFiles()) / batches)
-    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
-    return reader.schema(table.schema).parquet(path).select(*columns)
+    table, staged = spark.read.parquet(path), f"{staging_dir}/rows"
+    rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+    staging = (
+        _reader(table)
+        .parquet(_streamable(spark, path))
+        .select(*columns)
+        .writeStream.trigger(availableNow=True)
+        .options(checkpointLocation=f"{staging_dir}/checkpoint", maxRecordsPerFile=rows_per_file)
+    )
+    staging.start(staged, "parquet").awaitTermination()
+
+    copy = spark.read.schema(table.select(*columns).schema).parquet(staged)
+    files_per_batch = max(1, math.ceil(len(copy.inputFiles()) / batches))
+    return _reader(copy).option("maxFilesPerTrigger", files_per_batch).parquet(staged)
+
+
+def _reader(like: DataFrame) -> DataStreamReader:
+    return like.sparkSession.readStream.schema(like.schema).option("maxFileAge", ANY_FILE_AGE)
+
+
+def _streamable(spark: SparkSession, path: str) -> str:
+    """A file source takes a folder or a pattern, so a lone file is named by a pattern."""
+    filesystem, location = locate(spark, path)
+    return path if filesystem.isDirectory(location) else f"{path[:-1]}[{path[-1]}]"

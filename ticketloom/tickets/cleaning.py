@@ -1,11 +1,12 @@
 """From raw ticket records to the clean table.
 
 Every clean value comes from its own row, so cleaning is one projection with no shuffle, and
-works on streams as on tables. Only `pool_entries` looks across rows.
+works on streams as on tables. Only pooling looks across rows.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticketloom.functions import scalars
-from ticketloom.functions.lists import RepoCounts
+from ticketloom.functions.lists import RepoCounts, identifier
 from ticketloom.operators import filters
 from ticketloom.operators.joins import attach
-from ticketloom.operators.nested import repo_elements
+from ticketloom.operators.nested import repo_elements, repo_entries
 from ticketloom.schema import (
     CLEAN_SCHEMA,
     DECLARED_SCHEMA,
@@ -28,6 +29,8 @@ from ticketloom.schema import (
 
 log = logging.getLogger(__name__)
 
+FLIP, DROP = "flip", "drop"
+
 # The rule for each dirty scalar. The description and the KPIs are passed through unchanged.
 RULES = {
     "jira_ticket_id": scalars.to_int,
@@ -39,14 +42,15 @@ RULES = {
 }
 
 
-def clean_value(raw: DataFrame, field: str) -> Column:
+def clean_value(raw: DataFrame, field: str, column: str | None = None) -> Column:
     """The clean value of one scalar field, whether the source typed it or left it as text."""
-    return _rule_on(field, isinstance(raw.schema[field].dataType, T.NumericType))
+    column = column or field
+    return _rule_on(field, column, isinstance(raw.schema[column].dataType, T.NumericType))
 
 
 @cache
-def _rule_on(field: str, is_number: bool) -> Column:
-    value, rule = F.col(field), RULES.get(field)
+def _rule_on(field: str, column: str, is_number: bool) -> Column:
+    value, rule = F.col(identifier(column)), RULES.get(field)
     if is_number and rule is scalars.to_int:
         return value.try_cast("int")
     text = value.cast("string")
@@ -68,12 +72,84 @@ def clean_records(raw: DataFrame) -> DataFrame:
     return clean_scalars(raw).withColumn("lines_per_repo", entries)
 
 
-def clean_tickets(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The clean table: one row per raw row with `columns`, by default the nine fields.
+@dataclass(frozen=True)
+class CleaningRules:
+    """Choices for an export that departs from the usual one; with none, the standard rules apply.
+
+    `names` gives the column of each field that the export calls otherwise; columns keep their
+    names. `true_words` mean done, also when padded if `trim_flags` is set. A value that the standard
+    rule cannot read is read again: an id without one of `id_prefixes`, hours without one of
+    `hour_units`, a date in the first of `date_layouts` that fits. `negative_hours` are either
+    flipped, or dropped together with all rows that have no readable hours.
+    """
 
-    Raises `TypeError` if `lines_per_repo` is not a list of per-repo counts.
+    names: Mapping[str, str] | None = None
+    true_words: Sequence[str] = scalars.TRUE_WORDS
+    trim_flags: bool = False
+    date_layouts: Sequence[str] = ()
+    id_prefixes: Sequence[str] = ()
+    hour_units: Sequence[str] = ()
+    negative_hours: str = FLIP
+    keep_null_engineers: bool = True
+
+    def __post_init__(self):
+        if self.negative_hours not in (FLIP, DROP):
+            raise ValueError(f"negative hours can be treated by {FLIP!r} or {DROP!r}")
+        if unknown := set(self.names or ()) - set(FIELDS):
+            raise ValueError(f"there are no fields {sorted(unknown)}")
+
+    def name(self, field: str) -> str:
+        """The export's column for one of the nine fields."""
+        return (self.names or {}).get(field, field)
+
+    def value(self, raw: DataFrame, field: str) -> Column:
+        """The clean value of one of the fields in `RULES`."""
+        text = self._text(field)
+        if field == "completed":
+            return scalars.to_flag(text, self.true_words, trim=self.trim_flags)
+        if field == "num_hours":
+            return F.abs(self._signed_hours())
+        readings = [clean_value(raw, field, self.name(field))]
+        if field == "jira_ticket_id" and self.id_prefixes:
+            readings.append(scalars.to_int(scalars.without_prefix(text, self.id_prefixes)))
+        if field == "date":
+            readings += [scalars.to_date_in_layout(text, layout) for layout in self.date_layouts]
+        return F.coalesce(*readings)
+
+    def apply(self, raw: DataFrame) -> DataFrame:
+        """Like `clean_records` under these rules, without the rows that they drop."""
+        if self.negative_hours == DROP:
+            raw = raw.where(self._signed_hours() >= 0)
+        if not self.keep_null_engineers:
+            raw = filters.not_null(raw, identifier(self.name("engineer")))
+        repos = self.name("lines_per_repo")
+        values = {self.name(f): self.value(raw, f) for f in RULES if self.name(f) in raw.columns}
+        return raw.withColumns(values | {repos: RepoCounts.of(raw, repos).entries()})
+
+    def _text(self, field: str) -> Column:
+        return F.col(identifier(self.name(field))).cast("string")
+
+    def _signed_hours(self) -> Column:
+        texts = [self._text("num_hours")]
+        if self.hour_units:
+            texts.append(scalars.without_suffix(texts[0], self.hour_units))
+        return F.coalesce(*map(scalars.to_float, texts))
+
+
+STANDARD = CleaningRules()
+STRICT = CleaningRules(negative_hours=DROP, keep_null_engineers=False)
+
+
+def clean_tickets(
+    raw: DataFrame, columns: Sequence[str] | None = None, rules: CleaningRules = STANDARD
+) -> DataFrame:
+    """The clean table with `columns`, by default the nine fields; its schema is logged.
+
+    Under the standard rules there is one row per raw row. Raises `TypeError` if `lines_per_repo`
+    is not a list of per-repo counts.
     """
-    clean = select_columns(clean_records(raw), columns)
+    fields = [identifier(rules.name(field)) for field in FIELDS]
+    clean = select_columns(rules.apply(raw), columns or fields)
     if log.isEnabledFor(logging.INFO):
         log.info("clean schema: %s", describe_schema(clean))
     return clean
@@ -81,9 +157,7 @@ def clean_tickets(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 def clean_tickets_strict(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Like `clean_tickets`, but drop unassigned rows and those with negative or missing hours."""
-    signed = raw.withColumn("_hours", scalars.to_float(F.col("num_hours").cast("string")))
-    kept = filters.not_negative(filters.not_null(signed, "engineer"), "_hours")
-    return clean_tickets(kept, columns)
+    return clean_tickets(raw, columns, STRICT)
 
 
 def select_columns(tickets: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -108,7 +182,7 @@ def pool_entries(tickets: DataFrame, key: str = "jira_ticket_id") -> DataFrame:
 
     Rows without a ticket id get null, and their entries go to one extra, otherwise null row.
     Pooling multiplies line totals (see `audits.pooling_inflation`), and each pooled list has to
-    fit in one row; `consolidation.merge_by_ticket` has neither drawback. Equal entries travel as
+    fit in one row; `pooled_entry_counts` has neither drawback. Equal entries travel as
     one counted run and are written out only after the join.
     """
     counts = RepoCounts.of(tickets)
@@ -123,7 +197,10 @@ def pool_entries(tickets: DataFrame, key: str = "jira_ticket_id") -> DataFrame:
     pools = runs.groupBy(key).agg(
         F.sort_array(F.collect_list(run)).alias("_runs"), (F.count(key) > 0).alias("_has_id")
     )
-    rows = attach(tickets.drop("lines_per_repo"), pools.where("_has_id"), [key], "left")
+    own = tickets.drop("lines_per_repo")
+    rows = attach(filters.not_null(own, key), pools.where("_has_id"), [key], "left")
+    # Rows without an id would all be sent to one task of the join, only to match nothing.
+    rows = rows.unionByName(own.where(F.col(key).isNull()), allowMissingColumns=True)
     orphans = pools.where("NOT _has_id")
     entries = "flatten(transform(_runs, r -> array_repeat(map(r.repo, r.lines), int(r.count))))"
     return (
@@ -131,3 +208,14 @@ def pool_entries(tickets: DataFrame, key: str = "jira_ticket_id") -> DataFrame:
         .withColumn("lines_per_repo", F.expr(entries))
         .select(tickets.columns)
     )
+
+
+def pooled_entry_counts(tickets: DataFrame, key: str = "jira_ticket_id") -> DataFrame:
+    """What `pool_entries` holds, once per ticket: each `repo` and count of `lines` with `repeats`.
+
+    `ticket_records` counts all the ticket's rows. All null ids form one ticket. The result is never
+    larger than the entries themselves, however many records share a ticket.
+    """
+    entries = repo_entries(tickets, key).groupBy(key, "repo", "lines")
+    sizes = tickets.groupBy(key).agg(F.count("*").alias("ticket_records"))
+    return attach(entries.agg(F.count("*").alias("repeats")), sizes, [key])

@@ -1,17 +1,24 @@
 """Bringing JSON exports into clean tables: at once, with a quarantine, or file by file."""
 
+import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from ticketloom.functions.lists import RepoCounts, entries_as_pairs, names_where
 from ticketloom.operators.nested import flatten_structs, with_computed
-from ticketloom.schema import CLEAN_SCHEMA, FIELDS, PARSED_FIELDS
+from ticketloom.schema import CLEAN_SCHEMA, FIELDS, PARSED_FIELDS, describe_schema
 from ticketloom.sources import json_lines
 from ticketloom.sources.commits import Commits
 from ticketloom.sources.json_lines import BLANK, MALFORMED, parse_lines, without_blanks
-from ticketloom.tickets.cleaning import RULES, clean_records, clean_tickets
+from ticketloom.tickets.cleaning import STANDARD, CleaningRules, clean_records, clean_tickets
+from ticketloom.tickets.structure import member_types
+
+log = logging.getLogger(__name__)
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 
@@ -20,9 +27,37 @@ class LinesUnaccountedFor(RuntimeError):
     """The stored lines do not add up to the lines that came in."""
 
 
-def load_clean(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def load_clean(
+    spark: SparkSession, path: str | list[str], rules: CleaningRules = STANDARD
+) -> DataFrame:
     """The clean nine-column table of the JSON files at `path`; a malformed line is all null."""
-    return clean_tickets(json_lines.read_export(spark, path))
+    return clean_tickets(json_lines.read_export(spark, path), rules=rules)
+
+
+def load_with_members(
+    spark: SparkSession, path: str | list[str], declared: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like `load_clean`, with an uncleaned, typed column for every further member of any line.
+
+    Types are inferred from all lines, and the schema is logged. A `declared` member has the given
+    SQL type instead, and a column even if no line has it. A name that differs from an earlier one
+    only in case gets a trailing underscore.
+    """
+    lines = without_blanks(json_lines.read_export_lines(spark, path))
+    types = member_types(lines, skip=json_lines.MEMBER_NAMES)
+    types |= {name: DataType.fromDDL(sql_type) for name, sql_type in (declared or {}).items()}
+    members = sorted(types, key=lambda name: (name not in (declared or ()), name))
+    further = json_lines.parse_typed(StructType([StructField(m, types[m]) for m in members]))
+    loaded = with_computed(clean_lines(lines), "_further", further).select(*FIELDS, "_further.*")
+
+    names: dict[str, str] = {}
+    for name in loaded.columns:
+        while name.lower() in names:
+            name += "_"
+        names[name.lower()] = name
+    loaded = loaded.toDF(*names.values())
+    log.info("loaded schema: %s", describe_schema(loaded))
+    return loaded
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -40,11 +75,11 @@ def repo_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_fields() -> Column:
+def unreadable_fields(raw: DataFrame, rules: CleaningRules = STANDARD) -> Column:
     """The raw fields that hold a value which cleaning would lose, joined by commas."""
 
     def is_lost(field: str) -> Column:
-        return F.col(field).isNotNull() & RULES[field](F.col(field)).isNull()
+        return F.col(field).isNotNull() & rules.value(raw, field).isNull()
 
     return names_where({field: is_lost(field) for field in PARSED_FIELDS})
 
@@ -58,19 +93,20 @@ class Screening:
     counts: dict[str, int]
 
 
-def screen_lines(lines: DataFrame, path: str) -> Screening:
+def screen_lines(lines: DataFrame, path: str, rules: CleaningRules = STANDARD) -> Screening:
     """Store sound lines cleaned, and set aside those that would lose values, with `reasons`.
 
     A single write fills the folders `verdict=accepted`, `verdict=rejected` and `verdict=blank`
     below the new folder `path`, so every line is parsed once. The stored rows are then counted
-    against the input.
+    against the input, so `rules` must not drop any.
     """
     origin = [name for name in lines.columns if name != "payload"]
-    reasons = F.when(F.col("status") == MALFORMED, MALFORMED).otherwise(unreadable_fields())
+    raw, is_malformed = parse_lines(lines), F.col("status") == MALFORMED
+    reasons = F.when(is_malformed, MALFORMED).otherwise(unreadable_fields(raw, rules))
     is_rejected = F.col("reasons") != ""
     is_blank = F.col("status") == BLANK
     verdict = F.when(is_blank, BLANK).when(is_rejected, REJECTED).otherwise(ACCEPTED)
-    judged = clean_records(with_computed(parse_lines(lines), "reasons", reasons)).select(
+    judged = rules.apply(with_computed(raw, "reasons", reasons)).select(
         *origin,
         *FIELDS,
         "reasons",
@@ -91,6 +127,48 @@ def screen_lines(lines: DataFrame, path: str) -> Screening:
     )
 
 
+class Quarantine:
+    """A stored clean table, and the lines that are held back from it until rules can repair them.
+
+    Pass 0 screens the export; each later pass screens what the one before still held. A pass stores
+    its accepted and its held lines under one commit, so a stop or a repeat loses and doubles nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._passes = Commits(spark, path)
+
+    def admit(self, lines: DataFrame) -> None:
+        """Screen `line_id` and `payload` under the standard rules; does nothing the second time."""
+        if self._passes.last() < 0:
+            self._screen(lines, STANDARD)
+
+    def replay(self, rules: CleaningRules) -> None:
+        """Release into the clean table the held lines that lose no value under `rules`."""
+        self._screen(self.held(), rules)
+
+    def table(self) -> DataFrame:
+        """The clean lines: `line_id`, the nine fields, and the pass that they were `stored_in`."""
+        passes = (self._lines(number, ACCEPTED) for number in self._passes.names())
+        return reduce(DataFrame.union, passes).select("line_id", *FIELDS, "stored_in")
+
+    def held(self) -> DataFrame:
+        """The lines still in quarantine, with their `reasons`."""
+        return self._lines(self._passes.last(), REJECTED).select("line_id", "reasons", "payload")
+
+    def _screen(self, lines: DataFrame, rules: CleaningRules) -> None:
+        name = self._passes.attempt(self._passes.last() + 1)
+        screen_lines(lines.select("line_id", "payload"), f"{self.path}/{name}", rules)
+        self._passes.mark(name)
+
+    def _lines(self, number: int, verdict: str) -> DataFrame:
+        texts = "reasons string, payload string, verdict string"
+        reader = self.spark.read.schema(f"line_id bigint, {CLEAN_SCHEMA.toDDL()}, {texts}")
+        stored = reader.parquet(f"{self.path}/{self._passes.names()[number]}")
+        return stored.where(F.col("verdict") == verdict).withColumn("stored_in", F.lit(number))
+
+
 class IncrementalLoader:
     """Appends the cleaned lines of newly landed files to a table, run after run.
 

@@ -75,7 +75,8 @@ def _type_tests(value: Column) -> dict[str, Column]:
 
 def _suggest_types(values: DataFrame) -> DataFrame:
     value, records = F.col("raw_value"), F.col("records")
-    other_date = matches_trimmed(value, "|".join(p for p, _ in scalars.OTHER_DATE_LAYOUTS.values()))
+    patterns = (scalars.date_pattern(layout)[0] for layout in scalars.OTHER_DATE_LAYOUTS)
+    other_date = matches_trimmed(value, "|".join(patterns))
     votes = {name: F.array_contains("readable_as", name) for name in _type_tests(value)}
     votes["date"] |= other_date
     quorum = TYPE_SHARE * F.sum(F.when(F.trim(value) != "", records))

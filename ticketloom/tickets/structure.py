@@ -1,14 +1,18 @@
 """The structure of JSON exports: which members they carry, in which types, since when.
 
-Results are tables, not schema objects, so they stay distributed however many paths there are.
+Results are tables that stay distributed however many paths there are; only `member_types` gathers
+a bounded number of them into schema objects.
 """
 
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ticketloom.functions.json_text import json_kind
+from ticketloom.functions.json_text import json_kind, without_byte_order_mark
 from ticketloom.functions.scalars import month_of
 from ticketloom.operators.joins import attach
 from ticketloom.operators.nested import with_computed
@@ -23,17 +27,32 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     Paths join member names with `/` and mark list elements with `[]`. Nulls and empty strings say
     nothing about a type. Values that disagree make a path a string and hide what lies below it.
     """
-    steps = _distinct_trails(lines).select("trail", F.posexplode("trail").alias("depth", "step"))
-    steps = steps.select("trail", "depth", "step.*")
-    types = steps.groupBy("path").agg(_common_type(F.collect_set("kind")).alias("data_type"))
-    first_string = F.min(F.when(F.col("data_type") == "string", F.col("depth")))
-    return (
-        attach(steps, types, ["path"])
-        .withColumn("last", first_string.over(Window.partitionBy("trail")))
-        .where("last IS NULL OR depth <= last")
-        .select("path", "data_type")
-        .distinct()
-    )
+    return _typed_paths(lines).select("path", "data_type").distinct()
+
+
+def member_types(
+    lines: DataFrame, skip: Sequence[str] = (), max_paths: int = 10_000
+) -> dict[str, T.DataType]:
+    """The Spark type, as `infer_schema` finds it, of every top-level member not in `skip`.
+
+    Raises `ValueError` if there are more than `max_paths` paths, which no table could hold.
+    """
+    paths = _typed_paths(lines, skip).distinct().limit(max_paths + 1).toArrow().to_pylist()
+    if len(paths) > max_paths:
+        raise ValueError(f"the lines have more than {max_paths} different paths")
+    below = defaultdict(dict)
+    for row in paths:
+        below[row["parent"]][row["path"]] = row["data_type"]
+
+    def built(path: str, data_type: str) -> T.DataType:
+        inner = {p[len(path) + 1 :]: built(p, kind) for p, kind in sorted(below[path].items())}
+        if data_type == "struct":
+            return T.StructType([T.StructField(*field) for field in inner.items()])
+        if data_type == "array":
+            return T.ArrayType(next(iter(inner.values()), T.StringType()))
+        return T.DataType.fromDDL(data_type)
+
+    return {name: built(name, data_type) for name, data_type in below[None].items()}
 
 
 def member_drift(lines: DataFrame) -> DataFrame:
@@ -57,8 +76,24 @@ def member_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def _typed_paths(lines: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
+    """Every `path`, at least once, with its `parent` and `data_type`."""
+    trails = _distinct_trails(lines, skip)
+    steps = trails.select("trail", F.posexplode("trail").alias("depth", "step"))
+    steps = steps.selectExpr("trail", "depth", "get(trail, depth - 1).path AS parent", "step.*")
+    types = steps.groupBy("path").agg(_common_type(F.collect_set("kind")).alias("data_type"))
+    first_string = F.min(F.when(F.col("data_type") == "string", F.col("depth")))
+    return (
+        attach(steps, types, ["path"])
+        .withColumn("last", first_string.over(Window.partitionBy("trail")))
+        .where("last IS NULL OR depth <= last")
+        .select("path", "parent", "data_type")
+    )
+
+
 def _objects(lines: DataFrame, keep: Column) -> DataFrame:
     """The lines that are one complete JSON object, as a variant `value`."""
+    lines = lines.withColumn("payload", without_byte_order_mark(F.col("payload")))
     candidates = lines.where(F.col("payload").rlike(r"\A\s*+\{")).select(keep, "payload")
     parsed = with_computed(candidates, "value", F.try_parse_json("payload"))
     return parsed.where(F.col("value").isNotNull()).drop("payload")
@@ -70,7 +105,7 @@ def _children(nodes: DataFrame) -> DataFrame:
     return nodes.withColumnRenamed("value", "parent").lateralJoin(children).drop("parent")
 
 
-def _distinct_trails(lines: DataFrame) -> DataFrame:
+def _distinct_trails(lines: DataFrame, skip: Sequence[str]) -> DataFrame:
     """The distinct ways from the root to a leaf, each a `trail` of (path, kind) steps."""
     no_steps = F.array().cast("array<struct<path:string,kind:string>>")
     nodes, found = _objects(lines, no_steps.alias("trail")), []
@@ -79,6 +114,8 @@ def _distinct_trails(lines: DataFrame) -> DataFrame:
         for level in range(_LEVELS_PER_PASS):
             nodes = _descend(nodes, path, f"path{level}", f"kind{level}")
             path, kind = F.col(f"path{level}"), F.col(f"kind{level}")
+            if skip and not found and level == 0:
+                nodes = nodes.where(~path.isin(list(skip)))
             steps.append(F.when(path.isNotNull(), F.struct(path.alias("path"), kind.alias("kind"))))
 
         trail = F.concat("trail", F.array_compact(F.array(*steps))).alias("trail")

@@ -11,7 +11,7 @@ from ticketloom.functions.lists import names_where
 from ticketloom.operators.ordered import Ordering, over_ordered_groups
 from ticketloom.operators.ranking import newest_per_key
 from ticketloom.schema import FIELDS
-from ticketloom.sources.commits import KeyedTable
+from ticketloom.sources.keyed import KeyedTable
 from ticketloom.tickets.consolidation import comparable
 from ticketloom.workspace import materialize
 
@@ -61,9 +61,12 @@ class RecordStore:
         self._table.upsert(as_first_version(records), 0)
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply one delivery, all at once or not at all. Only changed records are written."""
+        """Apply one delivery, all at once or not at all.
+
+        Only the id ranges that it touches are read, and only the records that change are written.
+        """
         version = self.version
-        stored = self._table.read(version)
+        stored = self._table.read(version, around=updates)
         edit = F.struct(*EDIT_ORDER)
         applied = stored.where(F.col("update_id").isNotNull()).select(KEY, edit.alias("_applied"))
         newer = (
@@ -80,7 +83,7 @@ class RecordStore:
     def changes(self, old: int, new: int) -> DataFrame:
         """The touched records only: as they were, with `sign` -1, and as they became, with +1."""
         after = self._table.changed_between(old, new)
-        before = self.current(old).join(after, KEY, "left_semi")
+        before = _existing(self._table.read(old, around=after)).join(after, KEY, "left_semi")
         return before.withColumn("sign", F.lit(-1)).unionByName(
             _existing(after).withColumn("sign", F.lit(1))
         )

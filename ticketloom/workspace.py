@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store_table(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize` for one step of a long-running job: the table goes when the step ends."""
+    own_folder = new_folder(rows.sparkSession, f"scratch-{label}")
+    filesystem, location = files.locate(rows.sparkSession, own_folder)
+    try:
+        yield store_table(rows, own_folder)
+    finally:
+        filesystem.delete(location, True)
+
+
 def _discard_at_exit(spark: SparkSession, own_folder: str) -> None:
     filesystem, location = files.locate(spark, own_folder)
     filesystem.deleteOnExit(location)
