@@ -1,6 +1,7 @@
 """The options of the standing questions, their row order, and the verified report."""
 
 from datetime import date
+from functools import partial
 from itertools import product
 
 import pytest
@@ -105,12 +106,40 @@ def test_digests_ignore_partitioning_and_point_at_the_answer_that_changed(spark,
     assert rows(checks.where("NOT matches").select("question")) == [("mean_hours",), ("top_repo",)]
 
 
-def test_a_run_from_files_matches_the_digests_of_the_landed_lines(spark, data_dir):
-    checks = questions.answer_digest_check(spark, data_dir).collect()
-    assert [check.matches for check in checks] == [True] * 7
+def differing(report, stored):
+    return [name for (name,) in rows(report.verify(stored).where("NOT matches").select("question"))]
+
+
+def test_one_cent_on_a_large_total_fails_verification(raw):
+    def report(revenue):
+        kpis = [{"initiative": "x", "new_revenue": amount} for amount in (1e15, revenue)]
+        return Report(clean_tickets(raw({"engineer": "ann", "kpis": kpis})))
+
+    assert differing(report(0.02), materialize(report(0.01).digests(), "digests")) == ["revenue"]
+
+
+@pytest.mark.parametrize(
+    ("answer", "flag", "question"),
+    [
+        ("max_messages_per_engineer", "ascending", "max_messages"),
+        ("revenue_by_engineer_initiative", "engineers_ascending", "revenue"),
+        ("revenue_by_engineer_initiative", "initiatives_ascending", "revenue"),
+    ],
+)
+def test_a_reversed_order_fails_verification(tickets, monkeypatch, answer, flag, question):
+    report = Report(materialize(tickets.coalesce(1), "tickets"))
+    stored = materialize(report.digests(), "digests")
+    monkeypatch.setattr(answers, answer, partial(getattr(answers, answer), **{flag: False}))
+    assert differing(report, stored) == [question]
+
+
+def test_a_first_run_records_its_digests_and_a_second_verifies(spark, data_dir, tmp_path):
+    for status in ("recorded", "verified"):
+        checks = questions.answer_digest_check(spark, data_dir, str(tmp_path)).collect()
+        assert [check.status for check in checks] == [status] * 7
 
 
 def test_stored_digests_expose_a_different_export(spark, small_dir, awkward_dir, tmp_path):
     questions.answer_digest_check(spark, small_dir, str(tmp_path))
     checks = questions.answer_digest_check(spark, awkward_dir, str(tmp_path)).collect()
-    assert [check.matches for check in checks] == [False] * 7
+    assert [check.status for check in checks] == ["differs"] * 7

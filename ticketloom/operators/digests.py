@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ticketloom.operators.ordered import number_rows
+from ticketloom.workspace import materialize
+
 
 def fingerprint(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `row_count` and the `fingerprint` of all columns, for the table or per group.
@@ -22,9 +25,10 @@ def fingerprint(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def without_float_noise(number: Column) -> Column:
-    """A sum of doubles at a precision that the order of its additions does not reach."""
-    return F.round(number, 4).cast("float")
+def with_row_order(rows: DataFrame, name: str = "position") -> DataFrame:
+    """Number the rows in the order in which they are delivered, so that a digest covers it."""
+    delivered = materialize(rows.withColumn("_order", F.monotonically_increasing_id()), "delivered")
+    return number_rows(delivered, ["_order"], name).drop("_order")
 
 
 def _encode(value: Column, data_type: T.DataType) -> Column:

@@ -3,15 +3,15 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketloom.plans import inputs
-from ticketloom.schema import FIELDS
 from ticketloom.sources.commits import BatchLog
 from ticketloom.tickets import answers
 from ticketloom.tickets.answers import REPORT_END, REPORT_REPO, REPORT_START
-from ticketloom.tickets.ingest import clean_lines
 from ticketloom.tickets.report import Report
-from ticketloom.workspace import materialize, new_folder
+from ticketloom.tickets.restatement import restated_answers
+from ticketloom.workspace import new_folder
 
 
 def count_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +79,20 @@ def ticket_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_digest_check(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Verify a run from the export files by comparing each answer's digest with a stored one.
 
-    The trusted digests are kept in `output_dir`. If there are none yet, they are taken from the
-    landed lines directly, which share no files or partitioning with the run under test.
+    The trusted digests are kept in `output_dir`. A run that finds none there only records its own:
+    its `status` is `recorded`, and it has verified nothing. Later runs say `verified` or `differs`.
     """
     trusted = BatchLog(spark, output_dir or new_folder(spark, "digests"))
+    report = Report.from_export(spark, inputs.export_files(spark, data_dir))
     if trusted.commits.last() < 0:
-        landed = materialize(clean_lines(inputs.lines(spark, data_dir)).select(*FIELDS), "clean")
-        trusted.write(Report(landed).digests(), 0)
-    return Report.from_export(spark, inputs.export_files(spark, data_dir)).verify(trusted.latest())
+        trusted.write(report.digests(), 0)
+        checks, status = trusted.latest(), F.lit("recorded")
+    else:
+        checks = report.verify(trusted.latest())
+        status = F.when(F.col("matches"), "verified").otherwise("differs")
+    return checks.select("question", "row_count", "fingerprint", status.alias("status"))
+
+
+def answers_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate the headline answers as they stood at the end of each month that brought updates."""
+    return restated_answers(inputs.records(spark, data_dir), inputs.updates(spark, data_dir))

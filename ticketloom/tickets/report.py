@@ -1,20 +1,23 @@
 """All seven answers from one clean table, and their verification against stored digests."""
 
 import datetime
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators import filters
-from ticketloom.operators.digests import fingerprint, without_float_noise
+from ticketloom.operators.digests import fingerprint, with_row_order
 from ticketloom.tickets import answers
 from ticketloom.tickets.ingest import load_clean
 from ticketloom.workspace import materialize
 
 _COLUMNS = {"subject": "string", "initiative": "string", "quantity": "bigint", "amount": "double"}
 
+_EXACT_KPIS = "array<struct<initiative: string, new_revenue: decimal(28, 4)>>"
+_SORTED_ANSWERS = ("max_messages", "revenue")
+
 # How each answer fills the columns of the combined table.
 _LAYOUTS = {
     "distinct_tickets": ["tickets AS quantity"],
@@ -63,10 +66,21 @@ class Report:
         return reduce(DataFrame.union, (_as_report_rows(*part) for part in parts.items()))
 
     def digests(self) -> DataFrame:
-        """Per question, the `row_count` and `fingerprint` of its answer; store them to verify."""
-        steady = self.table().withColumn("amount", without_float_noise(F.col("amount")))
-        questions = steady.sparkSession.tvf.explode(F.lit(list(_LAYOUTS))).toDF("question")
-        return questions.join(fingerprint(steady, ["question"]), "question", "left").fillna(0)
+        """Per question, the `row_count` and `fingerprint` of its answer; store them to verify.
+
+        The order of sorted answers and of their lists counts. So that partitioning cannot matter,
+        revenue is summed exactly, as decimals of four places (without values beyond 24 digits), and
+        the mean is taken to six places.
+        """
+        exact = self.tickets.withColumn("kpis", F.col("kpis").try_cast(_EXACT_KPIS))
+        results = replace(self, tickets=exact).results()
+        results |= {name: with_row_order(results[name]) for name in _SORTED_ANSWERS}
+        results["mean_hours"] = results["mean_hours"].selectExpr("round(mean_hours, 6) AS mean")
+        digests = (
+            fingerprint(answer).select(F.lit(question).alias("question"), "*")
+            for question, answer in results.items()
+        )
+        return reduce(DataFrame.union, digests)
 
     def verify(self, stored: DataFrame) -> DataFrame:
         """Compare with the `digests` of a trusted run; a question missing on one side fails."""
