@@ -8,10 +8,17 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, rows
-from ticketloom.operators.nested import entries_of_repo, repo_counts, repo_entries
+from ticketloom.operators.nested import (
+    entries_of_repo,
+    explode_maps,
+    lookup_in_maps,
+    repo_counts,
+    repo_entries,
+)
 from ticketloom.plans import inputs
 from ticketloom.schema import CLEAN_SCHEMA, FIELDS, SchemaMismatch, describe_schema, verify_schema
-from ticketloom.tickets import answers, audits, cleaning, profiling
+from ticketloom.tickets import answers, audits, cleaning, consolidation, profiling
+from ticketloom.tickets.cleaning import CleaningRules
 
 JUNE_FIRST = date(2023, 6, 1)
 SPELLINGS = {
@@ -166,3 +173,64 @@ def test_inflation_audit_predicts_the_totals_of_the_pooled_table(spark, awkward_
         audits.pooling_inflation(tickets).select("repo", "pooled_lines"),
         answers.lines_by_repo(cleaning.pool_entries(tickets), output="pooled_lines"),
     )
+
+
+def test_maps_give_all_their_pairs_and_null_for_an_absent_key(spark):
+    maps = [[{"A": 1, "B": -2}, {"C": 3}, {"B": None}, None, {}], [], None]
+    table = spark.createDataFrame(enumerate(maps), "id int, maps array<map<string,int>>")
+    pairs = [(0, "A", 1), (0, "B", None), (0, "B", -2), (0, "C", 3)]
+    assert rows(explode_maps(table, "maps", "id")) == pairs
+    absent = [(0, position, None) for position in (2, 3, 4, 5)]
+    assert rows(lookup_in_maps(table, "maps", "B", "id")) == [(0, 1, -2), *absent]
+
+
+def test_a_survivor_keeps_its_own_kpis(raw):
+    copies = cleaning.clean_records(raw({"kpis": [None]}, {"kpis": [{}]}))
+    assert rows(consolidation.drop_repeats(copies).select("kpis", "copies")) == [([None], 2)]
+
+
+def test_the_clean_schema_is_reported(raw, caplog):
+    with caplog.at_level("INFO", "ticketloom"):
+        clean = cleaning.clean_tickets(raw({}))
+    assert caplog.messages == [f"clean schema: {dict(clean.dtypes)}"]
+
+
+def test_chosen_rules_read_what_the_standard_ones_lose(raw):
+    rules = CleaningRules(
+        names={"date": "work.day", "num_hours": "hours", "lines_per_repo": "repos"},
+        true_words=("done", "a+"),
+        trim_flags=True,
+        date_layouts=("dd/MM/yyyy", "MM/dd/yyyy"),
+        id_prefixes=("#",),
+        hour_units=("h",),
+        negative_hours=cleaning.DROP,
+        keep_null_engineers=False,
+    )
+    usual = {"engineer": "ann", "num_hours": "-0"}
+    export = raw(
+        {**usual, "jira_ticket_id": " #7", "date": "02/03/2023", "completed": " DONE\t"},
+        {**usual, "jira_ticket_id": "##7", "date": "12/31/2023", "completed": "yes"},
+        {**usual, "date": "2023-06", "completed": "A+", "num_hours": "2.5 h "},
+        *({**usual, "num_hours": hours} for hours in ("-1", "-1h", "2H", None)),
+        {**usual, "engineer": None},
+    ).withColumnsRenamed(rules.names)
+    clean = cleaning.clean_tickets(export, rules=rules)
+    assert clean.columns == export.columns[1:]
+    assert rows(clean.select("jira_ticket_id", "`work.day`", "completed", "hours")) == [
+        (None, JUNE_FIRST, True, 2.5),
+        (None, date(2023, 12, 31), False, 0.0),
+        (7, date(2023, 3, 2), True, 0.0),
+    ]
+
+
+def test_with_nothing_chosen_the_rules_are_the_standard_ones(spark, awkward_dir):
+    export = inputs.raw(spark, awkward_dir)
+    assert_same(CleaningRules().apply(export), cleaning.clean_records(export))
+
+
+@pytest.mark.parametrize(
+    "choice", [{"negative_hours": "keep"}, {"names": {"day": "x"}}, {"date_layouts": ["yy-MM-dd"]}]
+)
+def test_senseless_choices_are_refused(raw, choice):
+    with pytest.raises(ValueError):
+        CleaningRules(**choice).apply(raw({}))

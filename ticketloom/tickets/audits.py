@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions import scalars
 from ticketloom.operators import filters
+from ticketloom.operators.joins import attach
 from ticketloom.operators.nested import repo_counts, repo_entries
 from ticketloom.tickets.answers import REPORT_END, REPORT_START
 from ticketloom.tickets.cleaning import clean_scalars, clean_value
@@ -17,8 +18,11 @@ from ticketloom.tickets.repos import completed_lines
 def repeated_tickets(raw: DataFrame) -> DataFrame:
     """Ticket ids that stand on several records, and in how many ways those records differ."""
     tickets = clean_scalars(raw.withColumn("raw_id", F.col("jira_ticket_id")))
+    # Most tickets have one record, so the others are found first. Texts travel as digests.
+    sizes = filters.not_null(tickets, "jira_ticket_id").groupBy("jira_ticket_id").count()
+    narrow = tickets.withColumn("ticket_description", F.unhex(F.sha2("ticket_description", 256)))
     return (
-        filters.not_null(tickets, "jira_ticket_id")
+        attach(narrow, sizes.where("count > 1"), ["jira_ticket_id"])
         .groupBy("jira_ticket_id")
         .agg(
             F.count("*").alias("records"),
@@ -27,7 +31,6 @@ def repeated_tickets(raw: DataFrame) -> DataFrame:
             F.count_distinct("ticket_description").alias("descriptions"),
             F.expr("min(completed) IS DISTINCT FROM max(completed)").alias("mixed_completion"),
         )
-        .where(F.col("records") > 1)
     )
 
 

@@ -26,11 +26,16 @@ def drop_repeats(clean: DataFrame) -> DataFrame:
     Grouping by the values themselves is exact, needs no join to get them back, and collapses a
     record with very many copies before the shuffle.
     """
+    survivor = {"kpis": F.col("own_kpis"), "lines_per_repo": pairs_as_entries(F.col("lines_per_repo"))}
     return (
-        comparable(clean)
+        comparable(clean.withColumn("own_kpis", F.col("kpis")))
         .groupBy(*FIELDS)
-        .agg(F.min("record_id").alias("record_id"), F.count("*").alias("copies"))
-        .withColumn("lines_per_repo", pairs_as_entries(F.col("lines_per_repo")))
+        .agg(
+            F.min("record_id").alias("record_id"),
+            F.min_by("own_kpis", "record_id").alias("own_kpis"),
+            F.count("*").alias("copies"),
+        )
+        .withColumns(survivor)
         .select("record_id", *FIELDS, "copies")
     )
 

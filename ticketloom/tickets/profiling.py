@@ -93,12 +93,11 @@ def slot_usage(raw: DataFrame) -> DataFrame:
 def preview(raw: DataFrame, limit: int = 20) -> DataFrame:
     """The `limit` most recent clean records.
 
-    They are chosen on date and id alone and then fetched by id, which lets the scan skip the
-    other records instead of decoding their texts and lists.
+    They are chosen on date and id alone, so only those few records are cleaned.
     """
     order = [F.desc_nulls_last("date"), "record_id"]
-    newest = clean_scalars(raw.select("record_id", "date")).orderBy(*order).take(limit)
-    chosen = raw.where(F.col("record_id").isin([row.record_id for row in newest]))
+    newest = clean_scalars(raw.select("record_id", "date")).orderBy(*order).limit(limit)
+    chosen = raw.join(F.broadcast(newest), "record_id", "left_semi")
     return first_rows(clean_tickets(chosen, ["record_id", *FIELDS]), order, limit)
 
 
