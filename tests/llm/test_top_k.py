@@ -39,7 +39,7 @@ def test_shards_blocks_ties_and_odd_vectors(spark, many_tasks):
     given = [*usable.items(), (0, usable[0]), (None, [1.0]), *unusable]
     table = spark.createDataFrame(given, "vec_id bigint, embedding array<float>")
     vectors = top_k.quantize(with_clashes(table), 256)
-    found = top_k.build_index(vectors, shard_rows=110, page_size=4).search(vectors, 5, block_rows=120)
+    found = top_k.build_index(vectors, shard_values=450, page_size=4).search(vectors, 5, 500)
     assert rows(found) == every_pair({i: quantized(v) for i, v in usable.items()}, usable, 5)
 
 

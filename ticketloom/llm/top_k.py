@@ -12,13 +12,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ticketloom.llm.batches import lists, matrix
+from ticketloom.llm.batches import lists, matrix, runs_within
 from ticketloom.llm.buckets import block_of
 from ticketloom.llm.corpus import is_finite_vector, store
 from ticketloom.llm.mtree import MTree, Search
 
 _LONGEST_SQUARE = 2.0**62
+# Either side of a task takes about 32 MB. Larger sides would mean fewer copies of the other.
+_TILE_VALUES = 1 << 22
+_QUEUED_PAGES = 1 << 21
+_FOUND = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 
 
 def quantize(vectors: DataFrame, scale: int) -> DataFrame:
@@ -42,50 +47,54 @@ class Index:
     entries: DataFrame
     shards: int
 
-    def search(self, queries: DataFrame, k: int, block_rows: int = 2048) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, block_values: int = _TILE_VALUES) -> DataFrame:
         """The `k` highest scores, or all if fewer, per query: `query_id`, `rank`, `vec_id`, `score`.
 
-        `queries` has `vec_id` and `vector`. Rows with the query's own id are no candidates, and
-        ties go to the smaller id. A shorter vector counts as filled with zeros. Queries that share
-        an id share one ranking, in which repeated ones count once.
+        `queries` has `vec_id` and `vector`, and is cut into blocks of about `block_values` numbers.
+        Rows with the query's own id are no candidates, and ties go to the smaller id. A shorter
+        vector counts as filled with zeros. Queries that share an id share one ranking, in which
+        repeated ones count once.
         """
 
         def search_tile(entries: pa.Table, asked: pa.Table) -> pa.Table:
             if not len(entries) or not len(asked):
-                return pa.table(dict.fromkeys(("query_id", "vec_id", "score"), np.zeros(0, np.int64)))
-            wanted = matrix(asked["vector"], len(entries["vector"][0]))
+                return _FOUND.empty_table()
+            ids, wanted = asked["vec_id"].to_numpy(), matrix(asked["vector"], _width(entries))
             tree = _read_tree(entries, wanted.shape[1])
-            return pa.table(Search(tree, asked["vec_id"].to_numpy(), wanted, k).run())
+            turns = runs_within(np.full(len(ids), tree.page[-1] + 1), _QUEUED_PAGES)
+            return pa.concat_tables(pa.table(Search(tree, ids[t], wanted[t], k).run()) for t in turns)
 
         queries = store(queries.select("vec_id", "vector").distinct(), "queries")
-        blocks = _parts(queries, block_rows)
+        blocks = math.ceil(_values(queries) / block_values)
         trees = self.entries.withColumn("block", _each_of(blocks))
         asked = queries.withColumn("shard", _each_of(self.shards))
         asked = asked.withColumn("block", block_of("vec_id", F.lit(blocks)))
         tiles = trees.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-        found = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        found = tiles.applyInArrow(search_tile, from_arrow_schema(_FOUND))
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 4096, page_size: int = 128) -> Index:
+def build_index(vectors: DataFrame, shard_values: int = _TILE_VALUES, page_size: int = 128) -> Index:
     """Index every row of `vec_id` and integer `vector`; repeated rows count once.
 
-    An entry has its `shard` and `page`, its `parent_distance`, and for routing entries the `child`
-    page and covering `radius`.
+    A shard holds about `shard_values` numbers, or fewer if cores would otherwise stay idle. An entry
+    has its `shard`, `page` and `parent_distance`, and if it routes, its `child` page and `radius`.
     """
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
         tree = MTree.load(shard["vec_id"].to_numpy(), matrix(shard["vector"]), page_size)
         count, width = tree.vector.shape
-        vector = lists(tree.vector.ravel(), np.full(count, width))
-        return pa.table({"shard": pa.repeat(shard["shard"][0], count), **vars(tree), "vector": vector})
+        entries = vars(tree) | {"vector": lists(tree.vector.ravel(), np.full(count, width))}
+        return pa.table({"shard": pa.repeat(shard["shard"][0], count), **entries})
 
-    shards = _parts(vectors, shard_rows)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil(_values(vectors) / shard_values))
     dealt = vectors.select("vec_id", "vector", block_of("vec_id", F.lit(shards)).alias("shard"))
-    entries = dealt.distinct().groupBy("shard").applyInArrow(
+    by_shard = dealt.distinct().groupBy("shard")
+    entries = by_shard.applyInArrow(
         build,
         "shard bigint, page bigint, child bigint, radius double, parent_distance double, "
         "vec_id bigint, vector array<bigint>",
@@ -99,8 +108,13 @@ def _read_tree(entries: pa.Table, width: int) -> MTree:
     return MTree(**plain, vector=matrix(entries["vector"], width))
 
 
-def _parts(rows: DataFrame, rows_per_part: int) -> int:
-    return max(1, math.ceil(rows.count() / rows_per_part))
+def _width(entries: pa.Table) -> int:
+    return len(entries["vector"][0])
+
+
+def _values(vectors: DataFrame) -> int:
+    """How many numbers the rows hold, ids included; at least one."""
+    return vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
 
 
 def _each_of(count: int) -> Column:
