@@ -18,7 +18,8 @@ ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "one", "Two\x0bWORDS", "É é\xa0x 
 # Names that the operators use for columns of their own.
 _CLASHING = (
     "doc row row_id size spans start end component fingerprint bucket block digest piece length "
-    "offset sequence_id position lot found count word score owner weight target node kind rank vector"
+    "offset sequence_id position lot found count word score owner weight target node kind rank "
+    "vector"
 ).split()
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -41,7 +42,9 @@ def edited(text: str, *places: int, mark: str = "changed") -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A corpus from (doc_id, text, lang, source); what a row leaves out is null."""
-    return with_clashes(spark.createDataFrame([(*row, None, None, None)[:5] for row in rows], DOCUMENTS))
+    return with_clashes(
+        spark.createDataFrame([(*row, None, None, None)[:5] for row in rows], DOCUMENTS)
+    )
 
 
 def with_clashes(table: DataFrame) -> DataFrame:

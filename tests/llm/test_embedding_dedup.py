@@ -13,7 +13,8 @@ from ticketloom.llm.embedding_dedup import near_duplicate_vectors
 def all_pairs(vectors, labels):
     units = np.array(vectors, np.float32).astype(float)
     units /= np.linalg.norm(units, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & np.equal.outer(labels, labels) & ~np.eye(len(units), dtype=bool)
+    linked = (units @ units.T >= 0.98) & np.equal.outer(labels, labels)
+    np.fill_diagonal(linked, False)
     first = smallest_connected(range(len(units)), np.argwhere(linked).tolist())
     return [(i, linked[i].sum(), first[i], first[i] == i) for i in first]
 
@@ -48,7 +49,12 @@ def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     given = [(i, vector, 1) for i, vector in enumerate(unusable * 2)]
     given += [(12, [1.0, 2.0], None), (13, [1.0, 2.0], None), (14, [1.0, 2.0, 0.0], 1)]
-    given += [(15, [1e38, 2e38], 1), (16, [1e-38, 2e-38], 1), (16, [1e-38, 2e-38], 1), (None, [1.0, 2.0], 1)]
+    given += [
+        (15, [1e38, 2e38], 1),
+        (16, [1e-38, 2e-38], 1),
+        (16, [1e-38, 2e-38], 1),
+        (None, [1.0, 2.0], 1),
+    ]
     given += [(17, [0.0, 1.0], 2), (18, [-0.0, 1.0], 2)]
     assert rows(near_duplicate_vectors(spark.createDataFrame(given, EMBEDDINGS))) == [
         (None, 3, 15, False),

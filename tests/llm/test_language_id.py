@@ -33,8 +33,12 @@ def test_held_out_documents_are_identified_and_kept(spark, sample_dir):
 
 def test_scripts_wrong_labels_and_foreign_texts(spark):
     rng = random.Random(1)
-    labelled = [(LATIN, "ab")] * 70 + [(GREEK, "ab")] * 50 + [(OTHER, "cd")] * 99 + [(OTHER, "ab")] * 9
-    given = [(i, prose(rng, rng.randint(3, 80), letters), lang) for i, (letters, lang) in enumerate(labelled)]
+    labelled = [(LATIN, "ab")] * 70 + [(GREEK, "ab")] * 50 + [(OTHER, "cd")] * 99
+    labelled += [(OTHER, "ab")] * 9
+    given = [
+        (i, prose(rng, rng.randint(3, 80), letters), lang)
+        for i, (letters, lang) in enumerate(labelled)
+    ]
     given += [(None, None, "ab"), (1, "123", "digits"), (2, prose(rng, 50, UNKNOWN), None)]
     given += [(7, "zzz yyy xxx www", "copies")] * 400
     model = language_id.fit_identifier(documents(spark, given), sample_per_language=200)

@@ -42,7 +42,8 @@ def step_by_step(w, document):
         state = update * state + (1 - update) * np.tanh(read[2] + reset * recalled[2])
         group, member = divmod(symbol, SMALL.members)
         of_class = log_softmax(w.to_class @ state + w.class_bias[:, 0])[group]
-        yield of_class + log_softmax(w.to_member[group] @ state + w.member_bias[group, :, 0])[member]
+        of_member = log_softmax(w.to_member[group] @ state + w.member_bias[group, :, 0])[member]
+        yield of_class + of_member
 
 
 def test_the_job_counts_exactly_and_beats_the_counts_on_held_out_texts(spark, sample_dir):
@@ -61,7 +62,9 @@ def test_the_job_counts_exactly_and_beats_the_counts_on_held_out_texts(spark, sa
 def test_odd_rows_and_words_beyond_the_head(spark, many_tasks):
     rng = random.Random(2)
     training = [*ODD_TEXTS, *(prose(rng, 50, "ab") for _ in range(40)), "x" * 500, "one"]
-    model = train_language_model(documents(spark, [(None, t) for t in training]), SMALL, head_words=9)
+    model = train_language_model(
+        documents(spark, [(None, t) for t in training]), SMALL, head_words=9
+    )
     assert len(model.vocabulary.words) <= 10
     assert model.vocabulary.masses.sum() == model.tokens + model.distinct + SMALL.symbols // 2
 
@@ -82,7 +85,9 @@ def test_word_order_is_learned(spark):
 
 def test_state_runs_through_windows_but_not_into_the_next_document():
     network, rng = random_network(), np.random.default_rng(3)
-    texts = [[*rng.integers(1, SMALL.symbols, size), END] for size in (0, 5000, 3, 0, 700, 41, 4000)]
+    texts = [
+        [*rng.integers(1, SMALL.symbols, size), END] for size in (0, 5000, 3, 0, 700, 41, 4000)
+    ]
     found = network.log_probabilities(np.concatenate(texts), np.array([len(t) for t in texts]))
     expected = [value for text in texts for value in step_by_step(network.w, text)]
     assert found == pytest.approx(expected, abs=1e-4)
@@ -94,7 +99,12 @@ def test_the_gradient_equals_finite_differences():
     gradient = network.loss_and_gradient(*window)[1]
     nudges = 1e-6 * np.eye(len(gradient))
     up, down = (
-        np.array([Network(SMALL, w).loss_and_gradient(*window)[0] for w in network.w.flat + sign * nudges])
+        np.array(
+            [
+                Network(SMALL, w).loss_and_gradient(*window)[0]
+                for w in network.w.flat + sign * nudges
+            ]
+        )
         for sign in (1, -1)
     )
     assert gradient == pytest.approx((up - down) / 2e-6, abs=1e-7)

@@ -30,9 +30,14 @@ def assert_meets_targets(report, given):
         longest[source] = max(longest[source], len(words(text)))
     order = sorted(sizes, key=lambda source: (source is None, source))
     targets = plain_targets(sizes, dict(zip(order, cycle([5, 2, 1]))), sizes.total())
-    assert Counter((r.size, r.source) for r in report) == Counter((len(words(t)), s) for t, s in given)
+    assert Counter((r.size, r.source) for r in report) == Counter(
+        (len(words(t)), s) for t, s in given
+    )
     for row in report:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source],
+            pytest.approx(targets[row.source]),
+        )
         assert row.taken in {times * row.size for times in range(4)}
         taken[row.source] += row.taken
     assert 0 <= sizes.total() - taken.total() < max(longest.values())
@@ -58,7 +63,9 @@ def test_hot_scarce_empty_and_null_sources(spark, many_tasks):
     stream = mix.documents().orderBy("position").select("row.*")
     assert stream.dtypes == docs.dtypes
     stream = stream.collect()
-    assert Counter(r.doc_id for r in stream) == Counter(r.doc_id for r in report for _ in range(r.times))
+    assert Counter(r.doc_id for r in stream) == Counter(
+        r.doc_id for r in report for _ in range(r.times)
+    )
     # Fairness holds for every prefix of the stream, not only for the whole.
     targets, so_far = {row.source: row.target for row in report}, Counter()
     for row in stream:

@@ -48,13 +48,17 @@ def test_the_job_packs_every_token_once(spark, sample_dir):
     assert_tight(placed, 2048)
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(jobs.TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(jobs.TOKENIZER, True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_texts_get_the_ids_of_the_whole_text(spark, monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 5)
     texts = [*ODD_TEXTS, "it 's e ́é ΟΔΟΣ a<|endoftext|> <|ENDOFTEXT|>", "a " * 63, "x" * 5000]
     given = [(0, "long " * 220_000), *enumerate(texts), (3, "one"), (None, "no id")]
     path = tokenizing.tokenizer_file(name)
-    pieces = tokenizing.token_pieces(documents(spark, given).coalesce(1), path, 64, 0, word_by_word=by_word)
+    pieces = tokenizing.token_pieces(
+        documents(spark, given).coalesce(1), path, 64, 0, word_by_word=by_word
+    )
     assert Counter(map(tuple, pieces.collect())) == Counter(plain_pieces(given, name, 64))
 
 

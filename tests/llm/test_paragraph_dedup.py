@@ -7,7 +7,15 @@ from itertools import combinations
 import pytest
 
 from tests.helpers import rows
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, read_rows, smallest_connected, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    prose,
+    read_rows,
+    smallest_connected,
+    words,
+)
 from ticketloom.llm import jobs
 from ticketloom.llm.paragraph_dedup import remove_spans, repeated_spans
 from ticketloom.llm.shingles import Banding, Shingled
@@ -36,7 +44,9 @@ def test_clusters_in_crowded_buckets_equal_all_pairs(spark, many_tasks):
 
     docs = documents(spark, enumerate(texts))
     spans = repeated_spans(docs, min_words=60, recall=0.99999, block_rows=8)
-    assert rows(spans.select("doc.id", "original.doc.id")) == [p for p in first.items() if p[0] != p[1]]
+    assert rows(spans.select("doc.id", "original.doc.id")) == [
+        p for p in first.items() if p[0] != p[1]
+    ]
 
 
 def test_planted_repeats_go_and_all_else_stays(spark):
@@ -90,15 +100,24 @@ def test_a_shared_run_always_gives_a_shared_passage():
     rng = random.Random(3)
     for _ in range(200):
         run = prose(rng, 51, "ab")
-        texts = [f"{prose(rng, rng.randrange(40))} {run} {prose(rng, rng.randrange(40))}" for _ in "ab"]
+        texts = [
+            f"{prose(rng, rng.randrange(40))} {run} {prose(rng, rng.randrange(40))}" for _ in "ab"
+        ]
         passages = Shingled([text.encode() for text in texts], 5).passages(26)
-        assert set.intersection(*(set(passages["digest"][passages["row"] == row]) for row in (0, 1)))
+        assert set.intersection(
+            *(set(passages["digest"][passages["row"] == row]) for row in (0, 1))
+        )
 
 
 def test_tuned_bands_reach_their_recall_at_the_threshold():
     banding, rng = Banding.tuned(0.8, 0.99, 40), random.Random(4)
     # One changed word among 49 leaves 40 of 50 shingles in common.
-    texts = [text.encode() for _ in range(2000) for base in [prose(rng, 49)] for text in (base, edited(base, 24))]
+    texts = [
+        text.encode()
+        for _ in range(2000)
+        for base in [prose(rng, 49)]
+        for text in (base, edited(base, 24))
+    ]
     keys = Shingled(texts, 5).paragraphs(26, banding)["buckets"].to_pylist()
     assert sum(bool(set(a) & set(b)) for a, b in zip(keys[::2], keys[1::2])) >= 0.985 * 2000
     with pytest.raises(ValueError, match="cannot reach"):

@@ -1,4 +1,4 @@
-"""Secret scans against plain regular expressions. Every key and password is made up for the tests."""
+"""Secret scans against plain patterns. Every key and password is made up for the tests."""
 
 import hashlib
 import random
@@ -11,11 +11,29 @@ from tests.llm.corpora import ODD_TEXTS, documents, read_rows
 from ticketloom.llm import jobs, secret_scan
 
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        12,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
-PARTS = ["token", "API_KEY", "paſſwd", "=", ": ", '"', " ", "😀", "é\n", "AKIA", "Z7Q2X9", "0f3a9c1d", "secret"]
+PARTS = [
+    "token",
+    "API_KEY",
+    "paſſwd",
+    "=",
+    ": ",
+    '"',
+    " ",
+    "😀",
+    "é\n",
+    "AKIA",
+    "Z7Q2X9",
+    "0f3a9c1d",
+    "secret",
+]
 
 
 def plain_row(doc_id, text):

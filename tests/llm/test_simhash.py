@@ -7,7 +7,15 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.helpers import rows
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, read_rows, smallest_connected, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    prose,
+    read_rows,
+    smallest_connected,
+    words,
+)
 from ticketloom.llm import jobs, simhash
 
 
@@ -20,13 +28,17 @@ def plain_fingerprint(text):
 
 def plain_components(prints, distance=3):
     near = (
-        (a, b) for a, b in combinations(prints, 2) if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= distance
+        (a, b) for a, b in combinations(prints, 2) if (
+            (prints[a] ^ prints[b]) % 2**64
+        ).bit_count() <= distance
     )
     return smallest_connected(prints, near)
 
 
 def test_the_job_equals_all_pairs(spark, sample_dir):
-    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in read_rows(sample_dir, "documents")}
+    prints = {
+        row["doc_id"]: plain_fingerprint(row["text"]) for row in read_rows(sample_dir, "documents")
+    }
     groups = plain_components(prints)
     expected = [(i, f"{prints[i]:016x}", groups[i], groups[i] == i) for i in sorted(prints)]
     assert rows(jobs.group_near_duplicates(spark, sample_dir)) == expected

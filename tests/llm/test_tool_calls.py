@@ -11,8 +11,8 @@ from ticketloom.llm.json_schema import violations
 from ticketloom.llm.tool_calls import link_tool_calls, transcripts
 
 LOG = (
-    "conv_id bigint, turn bigint, role string, text string, "
-    "tool_calls array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>, "
+    "conv_id bigint, turn bigint, role string, text string, tool_calls "
+    "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>, "
     "tool_call_id string"
 )
 SCHEMA = {
@@ -74,7 +74,13 @@ def test_every_fault_is_named_and_no_event_dropped(spark):
         answers(2, 1, None),
         asks(3, 0, call("a", "b"), call("b", "a"), call("c", "c"), call("d", "gone", None)),
         *(answers(3, 1, call_id) for call_id in "abcd"),
-        asks(None, None, call("a", name=None), call("b", arguments='{"x":'), call("c", name="weather")),
+        asks(
+            None,
+            None,
+            call("a", name=None),
+            call("b", arguments='{"x":'),
+            call("c", name="weather"),
+        ),
     ]
     found = linked(spark, log).orderBy("conv_id", "position").collect()
     assert len(found) == 18
@@ -97,7 +103,10 @@ def test_every_fault_is_named_and_no_event_dropped(spark):
 def test_a_shuffled_hot_conversation_comes_out_in_dependency_order(spark, many_tasks, settings):
     settings({"spark.ticketloom.rowsPerTask": "20"})
     rng = random.Random(1)
-    needs = {f"c{i}": [f"c{j}" for j in rng.sample(range(i // 15 * 15), min(2, i // 15))] for i in range(60)}
+    needs = {
+        f"c{i}": [f"c{j}" for j in rng.sample(range(i // 15 * 15), min(2, i // 15))]
+        for i in range(60)
+    }
     log = [asks(1, rng.randrange(9), call(name, *before)) for name, before in needs.items()]
     log += [answers(1, rng.randrange(9), name) for name in needs]
     parts = transcripts(linked(spark, log), events_per_part=50).orderBy("part").collect()
@@ -118,9 +127,18 @@ def test_arguments_are_checked_against_each_keyword(spark):
         '{"city": "Oslo", "days": 7.0, "unit": null, "a.b": [null, {"x": 1}], "tags": {"t": true}}': [],
         "[]": ["$:type"],
         '{"city": null, "days": "3", "unit": "1"}': ["$.city:type", "$.days:type", "$.unit:enum"],
-        '{"city": "o", "days": 0.5}': ["$.city:minLength", "$.city:pattern", "$.days:minimum", "$.days:type"],
+        '{"city": "o", "days": 0.5}': [
+            "$.city:minLength",
+            "$.city:pattern",
+            "$.days:minimum",
+            "$.days:type",
+        ],
         '{"city": "Far too long", "days": 8}': ["$.city:maxLength", "$.days:maximum"],
-        '{"City": "Oslo", "tags": {"t": 1}}': ["$.city:required", "$.tags.*:type", "$:additionalProperties"],
+        '{"City": "Oslo", "tags": {"t": 1}}': [
+            "$.city:required",
+            "$.tags.*:type",
+            "$:additionalProperties",
+        ],
         '{"city": "Oslo", "a.b": [{}, {}, 3]}': ["$.a.b[].x:required", "$.a.b[]:type"],
     }
     table = spark.createDataFrame(zip(expected), "text string")

@@ -14,7 +14,11 @@ from ticketloom.llm.mtree import MTree, Search
 def every_pair(vectors, query_ids, k):
     found = []
     for query in sorted(query_ids):
-        scores = {i: sum(a * b for a, b in zip(vectors[query], v)) for i, v in vectors.items() if i != query}
+        scores = {
+            i: sum(a * b for a, b in zip(vectors[query], v))
+            for i, v in vectors.items()
+            if i != query
+        }
         best = sorted(scores, key=lambda i: (-scores[i], i))[:k]
         found += [(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
     return found
@@ -25,7 +29,9 @@ def quantized(vector):
 
 
 def test_the_job_equals_every_pair(spark, sample_dir):
-    vectors = {row["vec_id"]: quantized(row["embedding"]) for row in read_rows(sample_dir, "embeddings")}
+    vectors = {
+        row["vec_id"]: quantized(row["embedding"]) for row in read_rows(sample_dir, "embeddings")
+    }
     expected = every_pair(vectors, [i for i in vectors if i % 50 == 0], 5)
     assert rows(jobs.search_top_scores(spark, sample_dir)) == expected
 
@@ -33,7 +39,14 @@ def test_the_job_equals_every_pair(spark, sample_dir):
 def test_shards_blocks_ties_and_odd_vectors(spark, many_tasks):
     rng = np.random.default_rng(1)
     usable = [*(rng.integers(-2, 3, (200, 3)) / 256).tolist(), *[[0.5, -0.001, 1.0]] * 100]
-    usable += [[], [0.0], [9.0] * 5, [4e6, -4e6, 1 / 256], [4e6, -4e6, 2 / 256], [4e6, -4e6, 3 / 256]]
+    usable += [
+        [],
+        [0.0],
+        [9.0] * 5,
+        [4e6, -4e6, 1 / 256],
+        [4e6, -4e6, 2 / 256],
+        [4e6, -4e6, 3 / 256],
+    ]
     usable = dict(enumerate(usable, -20))
     unusable = enumerate([None, [1.0, None], [math.nan], [-math.inf], [1e30]], 1000)
     given = [*usable.items(), (0, usable[0]), (None, [1.0]), *unusable]
@@ -60,5 +73,7 @@ def test_bounds_spare_most_products_on_clustered_vectors(page_size):
 
     search = Search(tree, ids[:60], vectors[:60], 5)
     expected = every_pair(dict(enumerate(vectors.tolist())), range(60), 5)
-    assert list(zip(*search.run().values())) == [(query, i, score) for query, _, i, score in expected]
+    assert list(zip(*search.run().values())) == [
+        (query, i, score) for query, _, i, score in expected
+    ]
     assert search.computed < 0.15 * 60 * len(vectors)

@@ -1,13 +1,13 @@
 """Near-duplicate vectors by counting collisions in sorted one-dimensional projections.
 
-Close unit vectors lie close on most random lines, distant ones on few. Each line is sorted; a vector
-collides with whatever lies in a window centred on it; and only pairs that collide often enough get
-their exact cosine computed. The count is calibrated to the wanted recall. See Huang et al.,
-"Query-Aware Locality-Sensitive Hashing for Approximate Nearest Neighbor Search" (2015).
+Close unit vectors lie close on most random lines, distant ones on few. Each line is sorted; a
+vector collides with whatever lies in a window centred on it; and only pairs that collide often
+enough get their exact cosine computed. The count is calibrated to the wanted recall. See Huang et
+al., "Query-Aware Locality-Sensitive Hashing for Approximate Nearest Neighbor Search" (2015).
 
 A window holds a fixed share of its line, so one line through a whole group would mean quadratic
-work. Vectors are therefore first dealt into cells by the signs of further projections, several times
-over so that a close pair shares some cell, and the lines are sorted cell by cell.
+work. Vectors are therefore first dealt into cells by the signs of further projections, several
+times over so that a close pair shares some cell, and the lines are sorted cell by cell.
 """
 
 import math
@@ -47,7 +47,9 @@ class Projections:
         miss = (1 - recall) / 2
         # The window reaches as far as the pair is apart: one standard deviation on a Gaussian line.
         window, hit = max(math.sqrt(2 - 2 * cosine), 1e-6), math.erf(math.sqrt(0.5))
-        exactly = [math.comb(lines, k) * hit**k * (1 - hit) ** (lines - k) for k in range(lines + 1)]
+        exactly = [
+            math.comb(lines, k) * hit**k * (1 - hit) ** (lines - k) for k in range(lines + 1)
+        ]
         least = int(np.searchsorted(np.cumsum(exactly), miss, "right"))
         parted = 1 - (1 - math.acos(cosine) / math.pi) ** sign_bits
         dealings = math.ceil(math.log(miss) / math.log(parted)) if parted else 1
@@ -111,7 +113,8 @@ def near_duplicate_vectors(
     )
     found = store(found, "links")
 
-    partners = found.selectExpr("a AS node", "partners").union(nodes.selectExpr("node", "copies - 1"))
+    own_copies = nodes.selectExpr("node", "copies - 1 AS partners")
+    partners = own_copies.union(found.select("a", "partners"))
     degrees = partners.groupBy("node").agg(F.sum("partners").alias("n_links"))
     linkable = rows.where("node IS NOT NULL").select("vec_id", "node")
     links = found.select("a", "b").where("a <> b").distinct()
@@ -167,7 +170,9 @@ def _links(left: pa.Table, right: pa.Table, projections: Projections) -> pa.Tabl
     return pa.table(named | {"partners": partners[forest["a"]]})
 
 
-def _cosines(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
+def _cosines(
+    left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray
+) -> Iterator[np.ndarray]:
     for start in range(0, len(a), _PAIRS_AT_ONCE):
         pairs = slice(start, start + _PAIRS_AT_ONCE)
         yield np.einsum("ij,ij->i", left[a[pairs]], right[b[pairs]])

@@ -189,7 +189,8 @@ class Network:
         for t in reversed(range(len(inputs))):
             d_states[t] += carried
             d_parts[t] *= d_states[t]
-            carried = (d_states[t] * update[t] + self.w.from_state.T @ d_gates[t]) * trace.goes_on[t]
+            carried = d_states[t] * update[t] + self.w.from_state.T @ d_gates[t]
+            carried *= trace.goes_on[t]
         g.from_state[:] = (d_gates @ trace.previous.transpose(0, 2, 1)).sum(axis=0)
         d_parts[:, 2] = by_proposal * d_states
         g.from_input[:] = (d_gates @ trace.embedded).sum(axis=0)

@@ -44,10 +44,12 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut out of every text the paragraphs and passages that repeat, or nearly repeat, earlier ones."""
+    """Cut out of every text the paragraphs and passages that copy, or nearly copy, earlier ones."""
     docs = _documents(spark, data_dir).select("doc_id", "text")
     cleaned = paragraph_dedup.remove_spans(docs, paragraph_dedup.repeated_spans(docs))
-    removed = F.aggregate("removed", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    removed = F.aggregate(
+        "removed", F.lit(0), lambda total, span: total + span["end"] - span["start"]
+    )
     return cleaned.select(
         "doc_id",
         (F.size("removed") > 0).alias("has_repeats"),
@@ -112,7 +114,7 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its SimHash fingerprint and the smallest id of its group of near copies."""
+    """Give each document its SimHash fingerprint and the smallest id among its near copies."""
     groups = simhash.near_duplicates(_documents(spark, data_dir))
     return groups.withColumns(
         {

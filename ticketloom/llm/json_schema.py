@@ -56,10 +56,13 @@ def _constraints(value: Column, schema: Mapping) -> dict[str, Column]:
     text = F.when(_has_type(value, "string"), F.try_variant_get(value, "$", "string"))
 
     def has_a_type(names: str | list[str]) -> Column:
-        return reduce(or_, (_has_type(value, n) for n in ([names] if isinstance(names, str) else names)))
+        names = [names] if isinstance(names, str) else names
+        return reduce(or_, (_has_type(value, name) for name in names))
 
     def is_among(options: list) -> Column:
-        return F.to_json(value).isin([F.to_json(F.parse_json(F.lit(json.dumps(o)))) for o in options])
+        return F.to_json(value).isin(
+            [F.to_json(F.parse_json(F.lit(json.dumps(o)))) for o in options]
+        )
 
     tests = {
         "type": has_a_type,
@@ -81,7 +84,9 @@ def _has_type(value: Column, name: str) -> Column:
 
 def _member_violations(members: Column, schema: Mapping, path: str) -> Column:
     properties = schema.get("properties", {})
-    missing = (F.when(members[n].isNull(), f"{path}.{n}:required") for n in schema.get("required", ()))
+    missing = (
+        F.when(members[n].isNull(), f"{path}.{n}:required") for n in schema.get("required", ())
+    )
     found = [F.array(*missing).cast("array<string>")]
     found += [violations(members[n], inner, f"{path}.{n}") for n, inner in properties.items()]
     others = F.map_values(F.map_filter(members, lambda name, _: ~name.isin(list(properties))))

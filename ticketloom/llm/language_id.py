@@ -39,7 +39,7 @@ class LanguageIdentifier:
     least_cosine: np.ndarray
 
     def identify(self, text: Column) -> Column:
-        """A struct of `lang`, its cosine `score`, `rejected` and the `length_band`, for whole texts.
+        """A struct of `lang`, its cosine `score`, `rejected` and `length_band`, from the whole text.
 
         A null text, a text without letters, and any text if nothing was learned, is `und` with
         score 0 and rejected. Other rejected texts keep their nearest language. Ties go to the first
@@ -78,9 +78,9 @@ def fit_identifier(
     """Learn from the rows whose `lang` is not null and whose `text` has a letter.
 
     Document frequencies and rejection limits cover all those rows. The centroids are clustered on
-    about `sample_per_language` distinct texts of each language, chosen by a hash of the text. A text
-    is rejected when its cosine is at most `rejection_ratio` times the mean for its language and
-    length. The model is sent to every task, so over `MAX_LANGUAGES` languages raise an error.
+    about `sample_per_language` distinct texts of each language, chosen by a hash of the text. A
+    text is rejected when its cosine is at most `rejection_ratio` times the mean for its language
+    and length. The model is sent to every task, so over `MAX_LANGUAGES` languages raise an error.
     """
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
     labelled = labelled.select("lang", "text", lot.alias("lot")).where(
@@ -159,7 +159,7 @@ def _spherical_k_means(vectors: SparseRows, most: int) -> np.ndarray:
 
 
 def _rightly_labelled(sums: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Wrong labels gather in small clusters that are nearer to another language's mean; mask those."""
+    """Mask the small clusters in which wrong labels gather: they are nearer another language."""
     members = owners == np.unique(owners)[:, None]
     nearest = np.unique(owners)[(_unit(members @ sums) @ sums.T).argmax(axis=0)]
     largest = (members * np.linalg.norm(sums, axis=1)).argmax(axis=1)
@@ -167,7 +167,7 @@ def _rightly_labelled(sums: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 
 def _usual_cosines(model: LanguageIdentifier, labelled: DataFrame) -> np.ndarray:
-    """The mean cosine of rightly identified texts by language and length, interpolated over gaps."""
+    """The mean cosine of rightly identified texts by language and length, with gaps filled."""
     means = (
         labelled.select("lang", model.identify(F.col("text")).alias("found"))
         .where("lang = found.lang")

@@ -134,9 +134,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count and learn from every whole `text`; null is empty, and repeated rows count each time.
 
-    The shares of the `rounds` divide the documents among them by a hash. At most `head_words` counts
-    of at most 64 bytes each are held in memory; that bound affects speed only. With no documents,
-    no token is known and the network stays as it began.
+    The shares of the `rounds` divide the documents among them by a hash. At most `head_words`
+    counts of at most 64 bytes each are held in memory; that bound affects speed only. With no
+    documents, no token is known and the network stays as it began.
     """
     counts = store(_count_tokens(docs, shape), "token-counts")
     vocabulary, tokens, distinct = _vocabulary(counts, shape, head_words)
@@ -158,20 +158,21 @@ def _count_tokens(docs: DataFrame, shape: Shape) -> DataFrame:
             ).flatten()
             words = pa.concat_arrays([words.cast(pa.string()), pa.array([_END_WORD])])
             groups = _spelling_group(words, shape.symbols)
-            yield pa.record_batch({"word": words, "group": groups, "n": np.append(counts, len(chunk))})
+            counts = np.append(counts, len(chunk))
+            yield pa.record_batch({"word": words, "group": groups, "n": counts})
 
     partial = docs.select("text").mapInArrow(count, "word string, group smallint, n bigint")
     return partial.groupBy("word", "group").agg(F.sum("n").alias("count"))
 
 
 def _spelling_group(words: pa.Array, symbols: int) -> np.ndarray:
-    """A symbol in the upper half for each word, by its first two bytes and any final punctuation."""
+    """A symbol in the upper half for each word, by its first two bytes and final punctuation."""
     data = words.cast(pa.large_binary())
     edges = np.frombuffer(data.buffers()[1], np.int64)[data.offset : data.offset + len(data) + 1]
     text = np.frombuffer(data.buffers()[2], np.uint8)
     first, last = edges[:-1], edges[1:] - 1
-    key = text[first].astype(np.uint32) << 16 | text[np.minimum(first + 1, last)].astype(np.uint32) << 8
-    key |= np.where(text[last] < ord("0"), text[last], 0)
+    one, two, final = text[np.stack([first, np.minimum(first + 1, last), last])].astype(np.uint32)
+    key = one << 16 | two << 8 | np.where(final < ord("0"), final, 0)
     groups = symbols // 2
     return (symbols - groups + (key * np.uint32(0x9E3779B1) >> 16) % groups).astype(np.int16)
 

@@ -90,7 +90,8 @@ def mix_sources(
         F.monotonically_increasing_id().alias("row_id"),
     )
     sizes = store(sizes, "sizes")
-    sources = store(weigh(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), "sources")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = store(weigh(sources), "sources")
     budget = share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     targets = store(_with_targets(sources, budget, max_epochs), "targets")
 

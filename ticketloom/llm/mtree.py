@@ -33,7 +33,7 @@ class MTree:
 
     @classmethod
     def load(cls, ids: np.ndarray, vectors: np.ndarray, page_size: int) -> "MTree":
-        """Build the tree from the top: a set too large for a page is dealt to its nearest pivots."""
+        """Build the tree top down: a set too large for a page is dealt to its nearest pivots."""
         squares = _squares(vectors)
         points = np.column_stack([vectors, np.sqrt(squares.max() - squares)])
         pages, waiting = [], deque([(np.arange(len(ids)), np.zeros(len(ids)))])

@@ -62,7 +62,8 @@ def pack(pieces: DataFrame, capacity: int, slack: float = 0.0005) -> DataFrame:
 def assemble_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     """Pack pieces of packed `ids`: per `sequence_id`, its `ids`, and its pieces' ids and offsets.
 
-    Only a digest of the ids goes through the rounds; the ids themselves move once they have a place.
+    Only a digest of the ids goes through the rounds; the ids themselves move once they have a
+    place.
     """
     keyed = pieces.select("doc_id", "piece", "length", "ids", F.xxhash64("ids").alias("digest"))
     keyed = store(keyed, "pieces")

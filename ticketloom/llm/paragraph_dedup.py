@@ -90,7 +90,7 @@ def _units(docs: DataFrame, shingle_words: int, min_words: int, banding: Banding
             for units in (words.paragraphs(min_words, banding), words.passages(min_words)):
                 yield pa.record_batch({"doc": chunk["doc"].take(units.pop("row")), **units})
 
-    texts = docs.where(F.col("text").isNotNull()).select(document_key(), F.col("text").cast("binary"))
+    texts = docs.where("text IS NOT NULL").select(document_key(), F.col("text").cast("binary"))
     return texts.mapInArrow(
         cut,
         "doc struct<id: bigint, content: bigint>, start int, end int, digest bigint, "
@@ -163,7 +163,7 @@ def _verified_links(
 def _links_of_unsettled(
     others: DataFrame, sets: DataFrame, similarity: float, block_rows: int
 ) -> DataFrame:
-    """Compare the members that are not `settled` with all; two settled ones are connected already."""
+    """Compare the members that are not `settled` with all; settled ones are connected already."""
     sizes = (
         others.groupBy("bucket")
         .agg(F.count("*").alias("rows"), F.count("settled").alias("done"))

@@ -72,7 +72,9 @@ class Shingled:
             least = np.minimum.reduceat(hashes * factor, bounds)[::2]
             keys[number % banding.bands] = _scramble(keys[number % banding.bands] + least)
         buckets = lists(keys.T.ravel().view(np.int64), np.full(len(long), banding.bands))
-        return self._units(first, stop, self._line_starts[long], self._line_starts[long + 1], buckets)
+        return self._units(
+            first, stop, self._line_starts[long], self._line_starts[long + 1], buckets
+        )
 
     def passages(self, words: int) -> dict:
         """Runs of `words` words, chosen by content alone: of any `words` runs in a row, the least.

@@ -102,7 +102,8 @@ def hamming_links(
     def is_near(other: Column) -> Column:
         return F.bit_count(other.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
 
-    matches = probes.join(pages, "probe").select("fingerprint", F.filter("page", is_near).alias("near"))
+    near = F.filter("page", is_near).alias("near")
+    matches = probes.join(pages, "probe").select("fingerprint", near)
     links = matches.where(F.size("near") > 0).mapInArrow(_forest, "a bigint, b bigint")
     return store(links.where("a <> b").distinct(), "links")
 

@@ -76,7 +76,7 @@ class _Encoder:
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         for first in range(0, len(texts), _ENCODED_AT_ONCE):
-            part = [text.decode(errors="replace") for text in texts[first : first + _ENCODED_AT_ONCE]]
+            part = [t.decode(errors="replace") for t in texts[first : first + _ENCODED_AT_ONCE]]
             ids = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
             edges = (ID_BYTES * offsets(np.fromiter(map(len, ids), np.int64))).tolist()

@@ -2,9 +2,9 @@
 
 A log has a row per message: `conv_id`, `turn`, `role`, `text`, the `tool_calls` that it makes (a
 list of `id`, `name`, `arguments` as JSON text, and `depends_on`, the ids of calls whose results it
-needs), and for a tool's result the `tool_call_id` that it answers. Results may be logged late, early
-or twice. Everything runs in built-in Spark functions on one row per event, so even a conversation
-that holds much of the log is never gathered in one task.
+needs), and for a tool's result the `tool_call_id` that it answers. Results may be logged late,
+early or twice. Everything runs in built-in Spark functions on one row per event, so even a
+conversation that holds much of the log is never gathered in one task.
 """
 
 from collections.abc import Mapping
@@ -29,9 +29,9 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     call moves behind those it depends on and its result directly follows it. `json` is canonical:
     sorted keys and no white space, also in the arguments. `tools` maps names to JSON Schemas.
 
-    Nothing is dropped; `problems` lists what is wrong: `duplicate_id` (the first call or result with
-    an id is the linked one), `unanswered`, `orphan`, `unknown_dependency`, `cycle` (on the call at
-    which it is broken), `unknown_tool`, `malformed_arguments` (kept as a string) and schema
+    Nothing is dropped; `problems` lists what is wrong: `duplicate_id` (the first call or result
+    with an id is the linked one), `unanswered`, `orphan`, `unknown_dependency`, `cycle` (on the
+    call at which it is broken), `unknown_tool`, `malformed_arguments` (kept as a string) and schema
     violations. A null call id links with nothing. A null `conv_id` is one conversation, null turns
     come first, and equal turns go by a hash of their content. Null roles and texts are written as
     null, though a message that only makes calls has no event of its own. Repeated rows all count.
@@ -156,11 +156,16 @@ def _dependency_places(events: DataFrame, links: DataFrame) -> DataFrame:
     )
     cyclic = F.col("cyclic") | F.array_contains("offer.path", F.col("call_id")).eqNullSafe(True)
     moved = ~cyclic & F.col("offer").isNotNull() & (offered > F.col("place"))
-    step = {"place": F.when(moved, offered).otherwise(F.col("place")), "cyclic": cyclic, "moved": moved}
+    step = {
+        "place": F.when(moved, offered).otherwise(F.col("place")),
+        "cyclic": cyclic,
+        "moved": moved,
+    }
     offers = edges
     while True:
         latest = offers.groupBy(_CALL_KEY).agg(F.max("offer").alias("offer"))
-        places = store(places.join(latest, _CALL_KEY, "left").withColumns(step).drop("offer"), "places")
+        stepped = places.join(latest, _CALL_KEY, "left").withColumns(step)
+        places = store(stepped.drop("offer"), "places")
         news = places.where("moved").selectExpr("conv_id", "call_id AS needs", "place AS offer")
         if news.isEmpty():
             return places.drop("moved")

@@ -1,8 +1,8 @@
 """Exact top-k search by integer inner product, over a forest of M-trees.
 
-Vectors are dealt into shards by a hash of their id, which no group of copies can unbalance, and each
-shard becomes one tree (see `mtree`). The index is a plain table with a row per entry. Blocks of
-queries search every tree, and the best results of all trees are merged.
+Vectors are dealt into shards by a hash of their id, which no group of copies can unbalance, and
+each shard becomes one tree (see `mtree`). The index is a plain table with a row per entry. Blocks
+of queries search every tree, and the best results of all trees are merged.
 """
 
 import math
@@ -62,7 +62,9 @@ class Index:
             ids, wanted = asked["vec_id"].to_numpy(), matrix(asked["vector"], _width(entries))
             tree = _read_tree(entries, wanted.shape[1])
             turns = runs_within(np.full(len(ids), tree.page[-1] + 1), _QUEUED_PAGES)
-            return pa.concat_tables(pa.table(Search(tree, ids[t], wanted[t], k).run()) for t in turns)
+            return pa.concat_tables(
+                pa.table(Search(tree, ids[t], wanted[t], k).run()) for t in turns
+            )
 
         queries = store(queries.select("vec_id", "vector").distinct(), "queries")
         blocks = math.ceil(_values(queries) / block_values)
@@ -76,11 +78,14 @@ class Index:
         return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-def build_index(vectors: DataFrame, shard_values: int = _TILE_VALUES, page_size: int = 128) -> Index:
+def build_index(
+    vectors: DataFrame, shard_values: int = _TILE_VALUES, page_size: int = 128
+) -> Index:
     """Index every row of `vec_id` and integer `vector`; repeated rows count once.
 
-    A shard holds about `shard_values` numbers, or fewer if cores would otherwise stay idle. An entry
-    has its `shard`, `page` and `parent_distance`, and if it routes, its `child` page and `radius`.
+    A shard holds about `shard_values` numbers, or fewer if cores would otherwise stay idle. An
+    entry has its `shard`, `page` and `parent_distance`, and if it routes, its `child` page and
+    `radius`.
     """
 
     def build(shard: pa.Table) -> pa.Table:
