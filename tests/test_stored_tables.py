@@ -55,9 +55,13 @@ def test_a_delivery_reads_and_writes_only_its_id_range(spark, raw, tmp_path, mon
     store.load(raw(*[{"engineer": "first"}] * 40).select("record_id", "engineer"))
     loaded = set(tmp_path.glob("*/part=*"))
     feed = [made_up.update(hour, 25, hour, engineer=f"edit {hour}") for hour in range(21)]
-    updates = workspace.materialize(made_up.frame(spark, "ticket_updates", feed).coalesce(1), "feed")
+    updates = workspace.materialize(
+        made_up.frame(spark, "ticket_updates", feed).coalesce(1), "feed"
+    )
 
-    with mock.patch.object(KeyedTable, "_scan", autospec=True, side_effect=KeyedTable._scan) as scan:
+    with mock.patch.object(
+        KeyedTable, "_scan", autospec=True, side_effect=KeyedTable._scan
+    ) as scan:
         for hour in range(21):
             store.merge(updates.where(F.col("update_id") == hour))
         changes = rows(store.changes(20, 21))
@@ -114,7 +118,7 @@ def test_publishing_a_month_again_replaces_only_that_month(spark, raw, tmp_path)
 
     def stored():
         plain = rows(spark.read.parquet(str(tmp_path)).select("month", "engineer"))
-        assert plain == rows(MonthlyTickets(spark, str(tmp_path)).read().select("month", "engineer"))
+        assert plain == rows(table.read().select("month", "engineer"))
         assert len(plain) == len(pq.read_table(tmp_path))
         return plain
 

@@ -61,7 +61,7 @@ def to_date(text: Column) -> Column:
 
 
 def date_pattern(layout: str) -> tuple[str, str]:
-    """The pattern of a layout of `yyyy`, `MM`, `dd` and separators, and its rewrite to ISO order."""
+    """The pattern of a layout of `yyyy`, `MM`, `dd` and separators, and its rewrite to ISO."""
     pieces = re.split(f"({'|'.join(_DATE_PARTS)})", layout)
     parts = pieces[1::2]
     if sorted(parts) != sorted(_DATE_PARTS):

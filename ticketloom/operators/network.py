@@ -145,7 +145,9 @@ class Circles:
         )
         members = materialize(members, "circles")
         seats = attach(crowds, members, ["member"])
-        bitmaps = seats.groupBy("group", "bucket").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+        bitmaps = seats.groupBy("group", "bucket").agg(
+            F.bitmap_construct_agg("bit").alias("bitmap")
+        )
         mates = (
             attach(seats.select("circle", "group").distinct(), bitmaps, ["group"])
             .groupBy("circle", "bucket")

@@ -67,7 +67,9 @@ def replay_quarantine(
     """
     stored = ingest.Quarantine(spark, output_dir or new_folder(spark, "quarantine"))
     stored.admit(inputs.lines(spark, data_dir))
-    repairs = CleaningRules(id_prefixes=id_prefixes, hour_units=hour_units, date_layouts=date_layouts)
+    repairs = CleaningRules(
+        id_prefixes=id_prefixes, hour_units=hour_units, date_layouts=date_layouts
+    )
     for _ in range(2):
         stored.replay(repairs)
     clean = stored.table().withColumn("status", F.expr("if(stored_in = 0, 'accepted', 'released')"))

@@ -64,7 +64,7 @@ def parse_payload(schema: StructType | str) -> Column:
 
 
 def parse_typed(schema: StructType) -> Column:
-    """Members of `payload` in the given types; null if they do not fit, or `status` is no record."""
+    """Members of `payload` in the given types; null if they misfit or `status` is no record."""
     as_text = _with_text_leaves(schema)
     return F.when(F.col("status") == RECORD, parse_payload(as_text)).try_cast(schema)
 

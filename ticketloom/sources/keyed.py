@@ -21,11 +21,11 @@ class KeyedTable:
 
     Rows are filed and sorted by ranges of the first key, if that is an integer. An upsert writes a
     folder of changes for each range that it touches; every `snapshot_every`-th folder of a range
-    holds that whole range instead. A read thus combines one snapshot per range with a bounded number
-    of small change sets, and no upsert rewrites a range that it does not touch.
+    holds that whole range instead. A read thus combines one snapshot per range with a bounded
+    number of small change sets, and no upsert rewrites a range that it does not touch.
 
-    After `ranges` ranges the numbering starts over, which bounds the folders however sparse the keys
-    are. `range_width` and `ranges` must stay the same for the life of a table.
+    After `ranges` ranges the numbering starts over, which bounds the folders however sparse the
+    keys are. `range_width` and `ranges` must stay the same for the life of a table.
     """
 
     snapshot_every = 16
@@ -87,7 +87,9 @@ class KeyedTable:
     def _extent(self, rows: DataFrame) -> tuple[list[int], Column]:
         """The ranges that `rows` touch, and a condition by which a scan can skip other keys."""
         key = F.col(self.keys[0])
-        touched, low, high = rows.agg(F.collect_set(self._range(rows)), F.min(key), F.max(key)).first()
+        touched, low, high = rows.agg(
+            F.collect_set(self._range(rows)), F.min(key), F.max(key)
+        ).first()
         return touched, key.isNull() | key.between(low, high)
 
     def _write(self, rows: DataFrame, version: int, is_snapshot: Column) -> None:
@@ -123,7 +125,9 @@ class KeyedTable:
         return chains
 
     def _as_of(self, version: int, ranges: Collection[int] | None) -> DataFrame:
-        chains = [c for number, c in self._chains(version).items() if ranges is None or number in ranges]
+        chains = [
+            c for number, c in self._chains(version).items() if ranges is None or number in ranges
+        ]
         snapshots = self._scan([chain[0] for chain in chains])
         depth = max(map(len, chains), default=1) - 1
         if not depth:

@@ -48,7 +48,8 @@ class PartitionedTable:
         """Make the moves that the last complete edition still lacks; safe to repeat."""
         if not (editions := self._commits.names()):
             return
-        edition, live = f"{self.path}/_editions/{editions[max(editions)]}", self._partitions(self.path)
+        edition = f"{self.path}/_editions/{editions[max(editions)]}"
+        live = self._partitions(self.path)
         for name in self._partitions(f"{edition}/new"):
             if name in live:
                 files.move(self.spark, f"{self.path}/{name}", f"{edition}/replaced/{name}")

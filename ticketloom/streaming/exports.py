@@ -23,7 +23,9 @@ class CleanLines(StreamJob):
     columns = (*_origin, "payload")
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        unknown = {c: F.lit(None).cast(t) for c, t in self._origin.items() if c not in stream.columns}
+        unknown = {
+            c: F.lit(None).cast(t) for c, t in self._origin.items() if c not in stream.columns
+        }
         return super().start(stream.withColumns(unknown), **trigger)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -77,9 +77,9 @@ class CleaningRules:
     """Choices for an export that departs from the usual one; with none, the standard rules apply.
 
     `names` gives the column of each field that the export calls otherwise; columns keep their
-    names. `true_words` mean done, also when padded if `trim_flags` is set. A value that the standard
-    rule cannot read is read again: an id without one of `id_prefixes`, hours without one of
-    `hour_units`, a date in the first of `date_layouts` that fits. `negative_hours` are either
+    names. `true_words` mean done, also when padded if `trim_flags` is set. A value that the
+    standard rule cannot read is read again: an id without one of `id_prefixes`, hours without one
+    of `hour_units`, a date in the first of `date_layouts` that fits. `negative_hours` are either
     flipped, or dropped together with all rows that have no readable hours.
     """
 

@@ -26,7 +26,10 @@ def drop_repeats(clean: DataFrame) -> DataFrame:
     Grouping by the values themselves is exact, needs no join to get them back, and collapses a
     record with very many copies before the shuffle.
     """
-    survivor = {"kpis": F.col("own_kpis"), "lines_per_repo": pairs_as_entries(F.col("lines_per_repo"))}
+    survivor = {
+        "kpis": F.col("own_kpis"),
+        "lines_per_repo": pairs_as_entries(F.col("lines_per_repo")),
+    }
     return (
         comparable(clean.withColumn("own_kpis", F.col("kpis")))
         .groupBy(*FIELDS)

@@ -131,7 +131,8 @@ class Quarantine:
     """A stored clean table, and the lines that are held back from it until rules can repair them.
 
     Pass 0 screens the export; each later pass screens what the one before still held. A pass stores
-    its accepted and its held lines under one commit, so a stop or a repeat loses and doubles nothing.
+    its accepted and its held lines under one commit, so a stop or a repeat loses and doubles
+    nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -27,8 +27,8 @@ def restated_answers(
 ) -> DataFrame:
     """A row for each `month` in which updates were received, with all received until then applied.
 
-    Columns: `records`, distinct `tickets`, the `top_repos`, the `completed_lines` of `repo`, and the
-    `mean_hours` per ticket from `start` to `end`. Later updates never change a month's row.
+    Columns: `records`, distinct `tickets`, the `top_repos`, the `completed_lines` of `repo`, and
+    the `mean_hours` per ticket from `start` to `end`. Later updates never change a month's row.
     """
     updates = updates.withColumn("month", month_of(F.col("received_at")))
     # The calendar bounds this list.
