@@ -23,6 +23,7 @@ MAX_LANGUAGES = 256
 _LENGTH_BANDS = 32
 _TEXTS_PER_CENTROID = 25
 _CLUSTERING_ROUNDS = 8
+_LEAST_DEVIATIONS = 3
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class LanguageIdentifier:
     least_cosine: np.ndarray
 
     def identify(self, text: Column) -> Column:
-        """A struct of `lang`, its cosine `score`, `rejected` and `length_band`, from the whole text.
+        """A struct of `lang`, its cosine `score`, `rejected` and `length_band` for a whole text.
 
         A null text, a text without letters, and any text if nothing was learned, is `und` with
         score 0 and rejected. Other rejected texts keep their nearest language. Ties go to the first
@@ -80,7 +81,8 @@ def fit_identifier(
     Document frequencies and rejection limits cover all those rows. The centroids are clustered on
     about `sample_per_language` distinct texts of each language, chosen by a hash of the text. A
     text is rejected when its cosine is at most `rejection_ratio` times the mean for its language
-    and length. The model is sent to every task, so over `MAX_LANGUAGES` languages raise an error.
+    and length, and also three standard deviations below it, which spares texts too short to judge.
+    The model is sent to every task, so over `MAX_LANGUAGES` languages raise an error.
     """
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
     labelled = labelled.select("lang", "text", lot.alias("lot")).where(
@@ -102,7 +104,7 @@ def fit_identifier(
     model = LanguageIdentifier(
         languages, idf, centroids, owners, np.zeros((len(languages), _LENGTH_BANDS))
     )
-    return replace(model, least_cosine=rejection_ratio * _usual_cosines(model, labelled))
+    return replace(model, least_cosine=_least_cosines(model, labelled, rejection_ratio))
 
 
 def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
@@ -166,20 +168,21 @@ def _rightly_labelled(sums: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return (nearest == owners) | np.isin(np.arange(len(owners)), largest)
 
 
-def _usual_cosines(model: LanguageIdentifier, labelled: DataFrame) -> np.ndarray:
-    """The mean cosine of rightly identified texts by language and length, with gaps filled."""
-    means = (
+def _least_cosines(model: LanguageIdentifier, labelled: DataFrame, ratio: float) -> np.ndarray:
+    """The limits by language and length, from the rightly identified texts, with gaps filled."""
+    mean, spread = F.avg("found.score"), F.stddev_pop("found.score")
+    limits = (
         labelled.select("lang", model.identify(F.col("text")).alias("found"))
         .where("lang = found.lang")
         .groupBy("lang", "found.length_band")
-        .agg(F.avg("found.score"))
+        .agg(F.greatest(F.least(ratio * mean, mean - _LEAST_DEVIATIONS * spread), F.lit(0.0)))
         .collect()
     )
-    usual = np.zeros_like(model.least_cosine)
+    least = np.zeros_like(model.least_cosine)
     for row, language in enumerate(model.languages):
-        known = [(-1, 0.0), *sorted((band, mean) for lang, band, mean in means if lang == language)]
-        usual[row] = np.interp(np.arange(_LENGTH_BANDS), *zip(*known))
-    return usual
+        known = sorted((band, limit) for lang, band, limit in limits if lang == language)
+        least[row] = np.interp(np.arange(_LENGTH_BANDS), *zip((-1, 0.0), *known))
+    return least
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
