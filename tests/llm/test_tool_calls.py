@@ -124,7 +124,8 @@ def test_an_empty_log_has_no_transcripts(spark):
 
 def test_arguments_are_checked_against_each_keyword(spark):
     expected = {
-        '{"city": "Oslo", "days": 7.0, "unit": null, "a.b": [null, {"x": 1}], "tags": {"t": true}}': [],
+        '{"city": "Oslo", "days": 7.0, "unit": null}': [],
+        '{"city": "Oslo", "a.b": [null, {"x": 1}], "tags": {"t": true}}': [],
         "[]": ["$:type"],
         '{"city": null, "days": "3", "unit": "1"}': ["$.city:type", "$.days:type", "$.unit:enum"],
         '{"city": "o", "days": 0.5}': [

@@ -96,9 +96,14 @@ class Shingled:
         return self._units(first, first + words, self._word_starts[first], ends, no_buckets)
 
     def _units(
-        self, first: np.ndarray, stop: np.ndarray, start: np.ndarray, end: np.ndarray, buckets: pa.Array
+        self,
+        first: np.ndarray,
+        stop: np.ndarray,
+        start: np.ndarray,
+        end: np.ndarray,
+        buckets: pa.Array,
     ) -> dict:
-        """Columns for spans: the `row` of their text, bytes within it, and a sum of their shingles."""
+        """Columns for spans: the `row` of their text, bytes within it, and their summed hashes."""
         row = np.searchsorted(self._text_starts, start, "right") - 1
         sums = np.append(np.uint64(0), np.cumsum(self.hashes))
         end = np.minimum(end, self._text_starts[row + 1] - 1)

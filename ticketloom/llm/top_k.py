@@ -48,7 +48,7 @@ class Index:
     shards: int
 
     def search(self, queries: DataFrame, k: int, block_values: int = _TILE_VALUES) -> DataFrame:
-        """The `k` highest scores, or all if fewer, per query: `query_id`, `rank`, `vec_id`, `score`.
+        """Each query's `k` highest scores, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
         `queries` has `vec_id` and `vector`, and is cut into blocks of about `block_values` numbers.
         Rows with the query's own id are no candidates, and ties go to the smaller id. A shorter
