@@ -25,6 +25,14 @@ def test_a_job_takes_typed_parameters(spark, small_dir, tmp_path):
         cli.main(["run", "mean_hours_per_ticket", small_dir, "begin=2024-01-01"])
 
 
+def test_cleaning_takes_rules_and_keeps_further_members(spark, tmp_path):
+    export, output = tmp_path / "export.jsonl", str(tmp_path / "out")
+    export.write_text('{"completed": "ja", "num_hours": 1, "team": 4}\n{"num_hours": -1}\n')
+    options = ["--true-words", "ja", "--negative-hours", "drop", "--all-members"]
+    assert cli.main(["clean", str(export), *options, "--output", output]) == 0
+    assert rows(spark.read.parquet(output).select("completed", "team")) == [(True, 4)]
+
+
 def test_loading_twice_stores_each_line_once(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.jsonl").write_text('{"engineer": "bob"}\n')

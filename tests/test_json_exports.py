@@ -2,7 +2,7 @@
 
 import json
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -193,3 +193,22 @@ def test_an_export_without_further_members_loads_as_the_nine(spark, tmp_path):
     (tmp_path / "a.jsonl").write_text('{"engineer": "bob"}')
     path = str(tmp_path)
     assert_same(ingest.load_with_members(spark, path), ingest.load_clean(spark, path))
+
+
+def test_later_members_equal_a_plain_parse(spark, data_dir):
+    def written(value):
+        return value if value is None or isinstance(value, str) else json.dumps(value)
+
+    def later_members(line):
+        sprint = line.get("sprint")
+        sprint = None if sprint is None else tuple(map(sprint.get, ("carried", "number", "points")))
+        texts = (written(line.get(name)) for name in ("priority", "reviewer"))
+        return *texts, sprint, line.get("tags")
+
+    def counted(members):
+        return Counter((*row[:3], repr(row[3])) for row in members if row != (None,) * 4)
+
+    payloads = [text for (text,) in query(data_dir, "SELECT payload FROM json_lines")]
+    found = [row[9:] for row in ingestion.load_all_members(spark, data_dir).collect()]
+    assert len(found) == len(payloads)
+    assert counted(found) == counted(map(later_members, json_objects(payloads)))

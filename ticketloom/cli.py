@@ -8,10 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from ticketloom.functions.scalars import TRUE_WORDS
 from ticketloom.plans.catalog import JOBS
 from ticketloom.session import get_session
 from ticketloom.tickets import answers
-from ticketloom.tickets.ingest import IncrementalLoader, load_clean
+from ticketloom.tickets.cleaning import DROP, FLIP, CleaningRules
+from ticketloom.tickets.ingest import IncrementalLoader, load_clean, load_with_members
 from ticketloom.tickets.report import Report
 
 
@@ -33,6 +35,10 @@ def _parser() -> argparse.ArgumentParser:
 
     clean = commands.add_parser("clean", parents=[output], help="clean a JSON export")
     clean.add_argument("export", help="file, folder or glob of line-delimited JSON")
+    clean.add_argument("--true-words", nargs="+", default=TRUE_WORDS, help="words that mean done")
+    clean.add_argument("--date-layouts", nargs="+", default=(), help="such as dd.MM.yyyy")
+    clean.add_argument("--negative-hours", choices=(FLIP, DROP), default=FLIP)
+    clean.add_argument("--all-members", action="store_true", help="keep members beyond the nine")
     clean.set_defaults(command=_clean)
 
     load = commands.add_parser("load", help="append newly landed export files to a clean table")
@@ -63,7 +69,13 @@ def _list(_arguments: argparse.Namespace) -> int:
 
 
 def _clean(arguments: argparse.Namespace) -> int:
-    _deliver(load_clean(get_session(), arguments.export), arguments.output)
+    rules = CleaningRules(
+        true_words=arguments.true_words,
+        date_layouts=arguments.date_layouts,
+        negative_hours=arguments.negative_hours,
+    )
+    load = load_with_members if arguments.all_members else load_clean
+    _deliver(load(get_session(), arguments.export, rules=rules), arguments.output)
     return 0
 
 

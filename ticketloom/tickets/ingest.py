@@ -35,7 +35,10 @@ def load_clean(
 
 
 def load_with_members(
-    spark: SparkSession, path: str | list[str], declared: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str | list[str],
+    declared: Mapping[str, str] | None = None,
+    rules: CleaningRules = STANDARD,
 ) -> DataFrame:
     """Like `load_clean`, with an uncleaned, typed column for every further member of any line.
 
@@ -48,7 +51,8 @@ def load_with_members(
     types |= {name: DataType.fromDDL(sql_type) for name, sql_type in (declared or {}).items()}
     members = sorted(types, key=lambda name: (name not in (declared or ()), name))
     further = json_lines.parse_typed(StructType([StructField(m, types[m]) for m in members]))
-    loaded = with_computed(clean_lines(lines), "_further", further).select(*FIELDS, "_further.*")
+    clean = rules.apply(parse_lines(lines))
+    loaded = with_computed(clean, "_further", further).select(*FIELDS, "_further.*")
 
     names: dict[str, str] = {}
     for name in loaded.columns:
