@@ -102,7 +102,7 @@ def test_json_files_are_cleaned_as_they_land_across_a_restart(spark, tmp_path):
     # The broken lines are made up for the test.
     after_landing("a.jsonl", '{"engineer": "ann"}\n{"cut\n\n')
     job = after_landing("b.jsonl", 'oops\n\ufeff{"engineer": "BOB"}\n')
-    assert rows(job.read().select("file_name", "engineer")) == [
+    assert rows(job.with_file_names().select("file_name", "engineer")) == [
         ("a.jsonl", "Ann"),
         ("b.jsonl", "Bob"),
     ]

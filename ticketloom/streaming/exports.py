@@ -35,6 +35,10 @@ class CleanLines(StreamJob):
         return sink.partitionBy("status")
 
     def read(self) -> DataFrame:
+        return self.with_file_names().drop("file_name")
+
+    def with_file_names(self) -> DataFrame:
+        """The clean rows so far, each with the file that brought it."""
         return self._with_status(RECORD).select(*self._origin, *FIELDS)
 
     def quarantine(self) -> DataFrame:
