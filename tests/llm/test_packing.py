@@ -54,6 +54,8 @@ def test_the_job_packs_every_token_once(spark, sample_dir):
 def test_odd_texts_get_the_ids_of_the_whole_text(spark, monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 5)
     texts = [*ODD_TEXTS, "it 's e ́é ΟΔΟΣ a<|endoftext|> <|ENDOFTEXT|>", "a " * 63, "x" * 5000]
+    rng, characters = random.Random(3), [*map(chr, range(256)), *"aeé .,'" * 20, "\u0301"]
+    texts += ["".join(rng.choices(characters, k=30_000))]
     given = [(0, "long " * 220_000), *enumerate(texts), (3, "one"), (None, "no id")]
     path = tokenizing.tokenizer_file(name)
     pieces = tokenizing.token_pieces(
@@ -62,6 +64,12 @@ def test_odd_texts_get_the_ids_of_the_whole_text(spark, monkeypatch, name, by_wo
     assert Counter(map(tuple, pieces.collect())) == Counter(plain_pieces(given, name, 64))
 
 
+def test_a_tokenizer_that_keeps_spaces_is_refused_word_by_word(spark):
+    path = tokenizing.tokenizer_file("byte_bpe_50k.json")
+    with pytest.raises(ValueError, match="word by word"):
+        tokenizing.token_pieces(documents(spark, []), path, 64, 0, word_by_word=True)
+
+
 @pytest.mark.parametrize(
     "lengths",
     [[1] * 1000, [51] * 30 + [100] * 5 + [49] * 30, random.Random(1).choices(range(1, 70), k=600)],

@@ -1,8 +1,10 @@
 """Cutting documents into pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain, islice
+import re
+import struct
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticketloom.llm.batches import MEGABYTE, offsets, ranges, text_chunks
+from ticketloom.llm.batches import MEGABYTE, ranges, text_chunks
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_300_000
 _LONGEST_REMEMBERED_WORD = 40
-_ENCODED_AT_ONCE = 4096
+
+# A plain word: letters of Latin-1, and any closing punctuation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = '!"#$%&()*+,-./:;?'
+_PLAIN_WORD = re.compile(f"(?P<letters>[{_LETTERS}]+)(?P<marks>[{re.escape(_MARKS)}]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,16 +40,21 @@ def token_pieces(
     document longer than `capacity` is cut, into full pieces and a rest. Repeated rows each give
     their pieces. The tokenizer file is read once, where the job starts, and sent to the tasks.
 
-    Set `word_by_word` for a tokenizer that drops white space and never merges across it. The ids
-    are the same, and several times cheaper, since a task encodes a word once and remembers it.
+    Set `word_by_word` for a tokenizer that ignores case, drops white space and never merges across
+    it, or from letters into punctuation. The ids are the same, and several times cheaper, since a
+    worker encodes a word once and remembers it. A tokenizer that fails a probe of this raises an
+    error.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    if word_by_word:
+        _check_word_by_word(Tokenizer.from_str(definition))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if word_by_word else _Encoder)(Tokenizer.from_str(definition))
+        encode = _encoder(shared.value, word_by_word)
         for chunk in text_chunks(batches, MEGABYTE):
-            encoded = [ids + end for ids in encoder.encode(chunk["text"].to_pylist())]
+            encoded = [encode(text) + end for text in chunk["text"].to_pylist()]
             sizes = np.array([len(ids) // ID_BYTES for ids in encoded])
             counts = -(-sizes // capacity)
             rows = np.repeat(np.arange(len(sizes)), counts)
@@ -66,37 +77,63 @@ def token_pieces(
     )
 
 
-class _Encoder:
-    """Turns UTF-8 texts into packed ids."""
+def _encoder(shared: dict, word_by_word: bool) -> Callable[[bytes], bytes]:
+    """Kept in the worker's copy of the broadcast, so that it lasts from one task to the next."""
+    if "encode" not in shared:
+        tokenizer = Tokenizer.from_str(shared["definition"])
+        by_text = partial(_encode, tokenizer)
+        shared["encode"] = _WordMemory(tokenizer).encode if word_by_word else by_text
+    return shared["encode"]
 
-    def __init__(self, tokenizer: Tokenizer):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = tokenizer
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(texts), _ENCODED_AT_ONCE):
-            part = [t.decode(errors="replace") for t in texts[first : first + _ENCODED_AT_ONCE]]
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-            edges = (ID_BYTES * offsets(np.fromiter(map(len, ids), np.int64))).tolist()
-            yield from (packed[start:stop] for start, stop in zip(edges, edges[1:]))
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-class _WordEncoder(_Encoder):
-    """Encodes word by word, with a bounded memory of the words that it met first."""
+
+class _WordMemory(dict):
+    """The packed ids of a bounded number of words, each encoded when it is first looked up.
+
+    Most of the cost of encoding one word lies in the steps before the merges. For plain letters
+    those steps only swap characters, so they are asked once per letter and then bypassed.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__(tokenizer)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        split = [text.split() for text in texts]
-        room = _REMEMBERED_WORDS - len(self._known)
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        self._known.update(zip(new, super().encode(new)))
-        for words in split:
-            yield b"".join(map(self._known.__getitem__, words))
-        too_long = (word for word in new if len(word) > _LONGEST_REMEMBERED_WORD)
-        for word in chain(islice(new, room, None), too_long):
-            self._known.pop(word, None)
+        super().__init__()
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        normalize = tokenizer.normalizer.normalize_str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in _LETTERS}
+
+    def encode(self, text: bytes) -> bytes:
+        """The packed ids of a whole text."""
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            ids = _encode(self._tokenizer, word)
+        elif plain["marks"]:
+            ids = self[plain["letters"].encode()] + self[plain["marks"].encode()]
+        elif word != word.lower():
+            ids = self[word.lower()]
+        else:
+            ids = _packed([token.id for token in self._merge(plain[0].translate(self._spelling))])
+        if len(self) >= _REMEMBERED_WORDS:
+            # The words met last are the rarest; forgetting them leaves room for a change of topic.
+            for _ in range(_REMEMBERED_WORDS // 4):
+                self.popitem()
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            self[word] = ids
+        return ids
+
+
+def _check_word_by_word(tokenizer: Tokenizer) -> None:
+    added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = f" {_LETTERS}{_MARKS}  It's the\nend, the End. {added}".encode()
+    prepares = tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None
+    if not prepares or _WordMemory(tokenizer).encode(probe) != _encode(tokenizer, probe):
+        raise ValueError("this tokenizer does not give the same ids word by word")
