@@ -105,7 +105,8 @@ def hamming_links(
     near = F.filter("page", is_near).alias("near")
     matches = probes.join(pages, "probe").select("fingerprint", near)
     links = matches.where(F.size("near") > 0).mapInArrow(_forest, "a bigint, b bigint")
-    return store(links.where("a <> b").distinct(), "links")
+    # A retried task may choose another forest, so each task's links are stored whole, unshuffled.
+    return store(links.where("a <> b"), "links")
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
