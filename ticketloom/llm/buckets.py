@@ -16,14 +16,16 @@ from ticketloom.operators.components import with_component
 from ticketloom.operators.joins import attach
 
 
-def with_blocks(rows: DataFrame, member: str, block_rows: int, least: int = 1) -> DataFrame:
+def with_blocks(rows: DataFrame, member: str, block_rows: int) -> DataFrame:
     """Add `block`, one of the `blocks` of about `block_rows` rows into which a `bucket` is cut.
 
-    `member` is unique within a bucket. Buckets of fewer than `least` rows are left out.
+    `member` is unique within a bucket. The crowded buckets are stored first; while they are few,
+    Spark sees that from their size and joins them without moving `rows`.
     """
-    sizes = rows.groupBy("bucket").count().where(F.col("count") >= least)
-    blocks = sizes.select("bucket", F.ceil(F.col("count") / block_rows).alias("blocks"))
-    return attach(rows, blocks, ["bucket"]).withColumn("block", block_of(member, F.col("blocks")))
+    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    crowded = store(sizes.where("blocks > 1"), "crowded")
+    marked = attach(rows, crowded, ["bucket"], "left").fillna(1, ["blocks"])
+    return marked.withColumn("block", block_of(member, F.col("blocks")))
 
 
 def block_of(member: str, blocks: Column) -> Column:

@@ -29,37 +29,31 @@ _PAIRS_AT_ONCE = 2048
 
 @dataclass(frozen=True)
 class Projections:
-    """Random lines for counting collisions, and `dealings` of `sign_bits` each into cells."""
+    """Random lines, calibrated so that dealing and counting each `miss` few pairs at `cosine`."""
 
     cosine: float
+    miss: float
     lines: int
-    window: float
-    least_collisions: int
-    sign_bits: int
-    dealings: int
     seed: int
 
-    @classmethod
-    def calibrated(
-        cls, cosine: float, recall: float, lines: int, sign_bits: int, seed: int
-    ) -> "Projections":
-        """Let each of the two steps miss a pair at `cosine` half as often as `recall` allows."""
-        miss = (1 - recall) / 2
-        # The window reaches as far as the pair is apart: one standard deviation on a Gaussian line.
-        window, hit = max(math.sqrt(2 - 2 * cosine), 1e-6), math.erf(math.sqrt(0.5))
-        exactly = [
-            math.comb(lines, k) * hit**k * (1 - hit) ** (lines - k) for k in range(lines + 1)
-        ]
-        least = int(np.searchsorted(np.cumsum(exactly), miss, "right"))
-        parted = 1 - (1 - math.acos(cosine) / math.pi) ** sign_bits
-        dealings = math.ceil(math.log(miss) / math.log(parted)) if parted else 1
-        return cls(cosine, lines, window, least, sign_bits, dealings, seed)
-
-    def cells(self, units: np.ndarray) -> np.ndarray:
-        """Each vector's cell in every dealing."""
-        signs = self._project(units, 0, self.dealings * self.sign_bits).T > 0
-        bits = signs.reshape(len(units), self.dealings, self.sign_bits)
-        return bits @ (1 << np.arange(self.sign_bits))
+    @property
+    def window(self) -> float:
+        """The distance of a pair at `cosine`: its standard deviation on a Gaussian line."""
+        return max(math.sqrt(2 - 2 * self.cosine), 1e-6)
+
+    @property
+    def least_collisions(self) -> int:
+        """The greatest count that such a pair falls short of with at most the chance `miss`."""
+        n, hit = self.lines, math.erf(math.sqrt(0.5))
+        exactly = [math.comb(n, k) * hit**k * (1 - hit) ** (n - k) for k in range(n + 1)]
+        return int(np.searchsorted(np.cumsum(exactly), self.miss, "right"))
+
+    def cells(self, units: np.ndarray, sign_bits: int) -> np.ndarray:
+        """Each vector's cell in as many dealings by `sign_bits` as such a pair needs to meet."""
+        parted = 1 - (1 - math.acos(self.cosine) / math.pi) ** sign_bits
+        dealings = math.ceil(math.log(self.miss) / math.log(parted)) if parted else 1
+        signs = self._project(units, 0, dealings * sign_bits).T > 0
+        return signs.reshape(len(units), dealings, sign_bits) @ (1 << np.arange(sign_bits))
 
     def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
         """On how many lines each of `others` lies in the window around each query."""
@@ -101,10 +95,8 @@ def near_duplicate_vectors(
     nodes = rows.where("node IS NOT NULL").groupBy("node", "label", "embedding").agg(copies)
     nodes = store(nodes, "distinct-vectors")
 
-    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    sign_bits = max(0, math.ceil(math.log2(largest / cell_rows)))
-    projections = Projections.calibrated(cosine, recall, lines, sign_bits, seed)
-    tiles = with_blocks(_dealt(nodes, projections), "node", cell_rows, least=2)
+    projections = Projections(cosine, (1 - recall) / 2, lines, seed)
+    tiles = with_blocks(_dealt(nodes, projections, cell_rows), "node", cell_rows)
     found = compare_tiles(
         tiles,
         F.col("blocks"),
@@ -127,21 +119,28 @@ def near_duplicate_vectors(
     )
 
 
-def _dealt(nodes: DataFrame, projections: Projections) -> DataFrame:
-    """Each vector once per dealing, with its `bucket` there and its `cells` in all dealings."""
+def _dealt(nodes: DataFrame, projections: Projections, cell_rows: int) -> DataFrame:
+    """Each vector once per dealing, with its `bucket` there and its `cells` in all dealings.
 
-    @F.arrow_udf("array<bigint>")
-    def cells(embeddings: pa.Array) -> pa.Array:
-        lengths = embeddings.value_lengths().to_numpy()
-        found = np.empty((len(embeddings), projections.dealings), np.int64)
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            found[alike] = projections.cells(_units(embeddings.take(alike)))
-        return lists(found.ravel(), np.full(len(found), projections.dealings))
+    A label gets the sign bits that bring its cells down to `cell_rows`; a small one stays whole.
+    """
 
+    @F.arrow_udf("array<bigint>")
+    def cells(embeddings: pa.Array, sign_bits: pa.Array) -> pa.Array:
+        kinds = np.column_stack([embeddings.value_lengths(), sign_bits])
+        places, parts = [], []
+        for kind in np.unique(kinds, axis=0):
+            places.append(np.flatnonzero((kinds == kind).all(axis=1)))
+            found = projections.cells(_units(embeddings.take(places[-1])), kind[1])
+            parts.append(lists(found.ravel(), np.full(*found.shape)))
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate(places)))
+
+    bits = F.greatest(F.ceil(F.log2(F.col("count") / cell_rows)), F.lit(0)).alias("sign_bits")
+    labels = nodes.groupBy("label").count().where("count > 1").select("label", bits)
     bucket = F.struct("label", F.size("embedding").alias("length"), "dealing", "cell")
     return (
-        nodes.withColumn("cells", cells("embedding"))
+        attach(nodes, store(labels, "labels"), ["label"])
+        .withColumn("cells", cells("embedding", "sign_bits"))
         .select("*", F.posexplode_outer("cells").alias("dealing", "cell"))
         .select("node", "embedding", "copies", "cells", "dealing", bucket.alias("bucket"))
     )
