@@ -17,7 +17,7 @@ from ticketloom.llm.batches import MEGABYTE, ranges, text_chunks
 
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 1_300_000
+_REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED_WORD = 40
 
 # A plain word: letters of Latin-1, and any closing punctuation.
