@@ -10,6 +10,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tests.made_up import SCHEMAS
 from ticketloom.plans import sql
 
+# Thousands of tiny jobs spend their time on tasks, files and compilation, not on rows.
+QUICK_ON_TINY_TABLES = {
+    "spark.default.parallelism": "2",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a complete DuckDB statement over the input tables."""
