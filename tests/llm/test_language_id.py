@@ -5,10 +5,11 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, read_rows
-from ticketloom.llm import jobs, language_id
+from ticketloom.llm import jobs, language_id, ngrams
 from ticketloom.llm.ngrams import count_ngrams
 
 # Alphabets of made-up languages; "ab" is written in two scripts.
@@ -68,3 +69,15 @@ def test_ngrams_stay_within_words_and_texts():
     assert (letters.tolist(), counts.lengths.tolist()) == ([4, 0, 2], [6, 0, 6])
     assert counts.weights.tolist() == [2] * 6 + [1] * 6
     assert counts.features[:6].tolist() == counts.features[6:].tolist()
+
+
+@pytest.mark.parametrize("block", [1, 2, 7])
+@pytest.mark.parametrize("texts", [[None], ["12 34"], ["Abab abc, é", "", "x" * 30, "b a"]])
+def test_counting_in_blocks_changes_nothing(monkeypatch, block, texts):
+    def counted():
+        counts, letters = count_ngrams(pa.array(texts, pa.string()))
+        return [array.tolist() for array in (*vars(counts).values(), letters)]
+
+    whole = counted()
+    monkeypatch.setattr(ngrams, "_CHARACTERS_AT_ONCE", block)
+    assert counted() == whole

@@ -14,6 +14,7 @@ FEATURES = 1 << _FEATURE_BITS
 
 _LONGEST_NGRAM = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_CHARACTERS_AT_ONCE = 1 << 21
 _TEXTS_AT_ONCE = 1 << (32 - _FEATURE_BITS)
 
 
@@ -65,23 +66,40 @@ def count_ngrams(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
     """
     padded = [f" {text or ''} " for text in texts.to_pylist()]
     sizes = np.fromiter(map(len, padded), np.int64)
-    codes, is_letter = _folded(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32))
-
-    # Around each character of a word stand three n-grams: itself, with the next, with both sides.
-    inside = codes[1:-1] > 0
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     key_type = np.uint32 if len(texts) <= _TEXTS_AT_ONCE else np.uint64
     firsts = np.arange(len(texts), dtype=key_type) << _FEATURE_BITS
-    rows = np.repeat(firsts, sizes)[1:-1][inside]
-    keys = np.empty((_LONGEST_NGRAM, len(rows)), key_type)
+    rows = np.repeat(firsts, sizes)
+
+    # Counting takes many times the memory of its text, so a very long one goes block by block.
+    starts = range(0, len(codes) - 1, _CHARACTERS_AT_ONCE)
+    blocks = (slice(start, start + _CHARACTERS_AT_ONCE + 2) for start in starts)
+    found, counts, is_letter = map(
+        np.concatenate, zip(*(_count(codes[b], rows[b]) for b in blocks))
+    )
+    if len(starts) > 1:
+        found, places = np.unique(found, return_inverse=True)
+        counts = np.bincount(places, counts)
+    lengths = np.diff(np.searchsorted(found, firsts), append=len(found))
+    features = (found & (FEATURES - 1)).astype(np.int32)
+    letters = segment_sums(np.pad(is_letter, 1), sizes, np.int32)
+    return SparseRows(lengths, features, counts.astype(np.float32)), letters
+
+
+def _count(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For all characters but the outer two: keys of row and feature, their counts, and the letters.
+
+    Around each character of a word stand three n-grams: itself, with the next, and with both sides.
+    """
+    codes, is_letter = _folded(codes)
+    inside = codes[1:-1] > 0
+    rows = rows[1:-1][inside]
+    keys = np.empty((_LONGEST_NGRAM, len(rows)), rows.dtype)
     hashes = np.uint32(1)
     for n, added in enumerate((codes[1:-1], codes[2:], codes[:-2])):
         hashes = ((hashes ^ (hashes >> 15)) + added[inside]) * _MULTIPLIER
         keys[n] = rows | (hashes >> (32 - _FEATURE_BITS))
-    found, counts = np.unique(keys, return_counts=True)
-    lengths = np.diff(np.searchsorted(found, firsts), append=len(found))
-    features = (found & (FEATURES - 1)).astype(np.int32)
-    letters = segment_sums(is_letter, sizes, np.int64)
-    return SparseRows(lengths, features, counts.astype(np.float32)), letters
+    return *np.unique(keys, return_counts=True), is_letter[1:-1]
 
 
 def _folded(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
