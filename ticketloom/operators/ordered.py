@@ -98,12 +98,15 @@ def over_ordered_groups(
     by: Sequence[str],
     order: Sequence[str],
     compute: Callable[[DataFrame, Ordering], DataFrame],
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Apply `compute(rows, ordering)` without giving any task a whole large group.
 
-    `rows` is read more than once, first to count the groups; materialize it if it is costly.
+    `rows` is read more than once, first to count the groups. If it is costly, materialize it, or
+    give as `counted` a cheaper table whose groups have the same sizes.
     """
-    large = rows.groupBy(*by).count().where(F.col("count") > rows_per_task(rows.sparkSession))
+    sizes = (rows if counted is None else counted).groupBy(*by).count()
+    large = sizes.where(F.col("count") > rows_per_task(rows.sparkSession))
     if large.isEmpty():
         return compute(rows, Ordering(by, order))
     large = materialize(large.select(*by), "large-groups")
