@@ -118,6 +118,21 @@ def test_a_shuffled_hot_conversation_comes_out_in_dependency_order(spark, many_t
         assert all(order.index(("tool_result", other)) < place for other in before)
 
 
+def test_a_late_call_takes_its_dependants_along_and_nothing_else(spark):
+    log = [
+        asks(1, 0, call("b", "a", "gone"), call("c", "b"), call("x"), call("y", "x")),
+        (1, 1, "user", "go on", None, None),
+        asks(1, 2, call("a")),
+        *(answers(1, 3, call_id) for call_id in "abcxy"),
+        (1, 4, "user", "thanks", None, None),
+    ]
+    found = linked(spark, log).orderBy("position").collect()
+    assert "".join(row.call_id or "-" for row in found) == "xxyy-aabbcc-"
+    assert [(row.call_id, *row.problems) for row in found if row.problems] == [
+        ("b", "unknown_dependency")
+    ]
+
+
 def test_an_empty_log_has_no_transcripts(spark):
     assert transcripts(linked(spark, [])).isEmpty()
 

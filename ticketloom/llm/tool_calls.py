@@ -38,10 +38,12 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """
     events = store(_events(log), "events")
     links = store(_links(events), "links")
-    places = _dependency_places(events, links)
-    # The hashed sides have a row per id, so the table that a task builds cannot be skewed.
-    linked = attach(events, links.hint("shuffle_hash"), _CALL_KEY, "left")
-    linked = attach(linked, places.hint("shuffle_hash"), _CALL_KEY, "left")
+    placed = links.join(_dependency_places(events, links), _CALL_KEY, "left")
+    # The hashed side has a row per id, so the table that a task builds cannot be skewed. Events
+    # without an id stay out of the join, where those of one conversation would share a key.
+    has_id = F.col("call_id").isNotNull()
+    linked = attach(events.where(has_id), placed.hint("shuffle_hash"), _CALL_KEY)
+    linked = linked.unionByName(events.where(~has_id), allowMissingColumns=True)
 
     is_call, logged = F.col("kind") == CALL, F.col("logged")
     is_first = logged == F.when(is_call, F.col("called")).otherwise(F.col("answered"))
@@ -55,6 +57,7 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         F.when(is_call & is_first & F.col("dangling"), "unknown_dependency"),
         F.when(is_call & is_first & F.col("cyclic"), "cycle"),
     )
+    moved = paired & (F.col("place.depth") > 0)
     call_problems = F.when(is_call, _argument_problems(arguments, tools)).otherwise(F.array())
     ordered = linked.select(
         *_CALL_KEY,
@@ -62,17 +65,15 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         _canonical_json(arguments).alias("json"),
         F.concat(F.array_compact(link_problems), call_problems).alias("problems"),
         F.struct(
-            F.coalesce(F.when(paired, F.col("place.after")), own).alias("after"),
-            F.coalesce(F.when(paired, F.col("place.depth")), F.lit(0)).alias("depth"),
-            own.alias("own"),
-            "kind",
+            F.when(moved, F.col("place.after")).otherwise(own).alias("after"),
+            F.when(moved, F.struct("place.depth", "called")).alias("behind"),
         ).alias("order"),
     )
 
     def number(rows: DataFrame, ordering: Ordering) -> DataFrame:
         return ordering.with_totals(rows, F.lit(1))
 
-    numbered = over_ordered_groups(store(ordered, "ordered"), ["conv_id"], ["order"], number)
+    numbered = over_ordered_groups(ordered, ["conv_id"], ["order", "kind"], number, counted=events)
     position = F.col("before").alias("position")
     return numbered.select("conv_id", position, "kind", "call_id", "json", "problems")
 
@@ -126,11 +127,11 @@ def _links(events: DataFrame) -> DataFrame:
 
 
 def _dependency_places(events: DataFrame, links: DataFrame) -> DataFrame:
-    """A topological `place` for each call with dependencies, and if it is `dangling` or `cyclic`.
+    """A topological `place` for each call that has to move, or is `dangling` or `cyclic`.
 
     A call comes `after` the last logged call that it depends on, directly or not, at the `depth` of
     the longest `path` from there. Each round passes on only the places that have just moved, so a
-    log that is already in order takes one round, however long its chains are.
+    sound log that is already in order takes one round and gives no row, however long its chains.
     """
 
     def start(logged: str, call_id: str) -> Column:
@@ -143,29 +144,31 @@ def _dependency_places(events: DataFrame, links: DataFrame) -> DataFrame:
         "conv_id", F.col("call_id").alias("needs"), start("called", "call_id").alias("offer")
     )
     edges = store(attach(needing, known, ["conv_id", "needs"], "left"), "dependencies")
-    places = edges.groupBy(_CALL_KEY).agg(
-        F.min(start("logged", "call_id")).alias("place"),
-        F.bool_or(F.col("offer").isNull()).alias("dangling"),
-        F.lit(False).alias("cyclic"),
-    )
 
+    place = F.coalesce("place", start("logged", "call_id"))
     offered = F.struct(
         F.col("offer.after").alias("after"),
         (F.col("offer.depth") + 1).alias("depth"),
         F.array_append("offer.path", F.col("call_id")).alias("path"),
     )
-    cyclic = F.col("cyclic") | F.array_contains("offer.path", F.col("call_id")).eqNullSafe(True)
-    moved = ~cyclic & F.col("offer").isNotNull() & (offered > F.col("place"))
+    cyclic = (F.col("cyclic") | F.array_contains("offer.path", F.col("call_id"))).eqNullSafe(True)
+    moved = ~cyclic & F.col("offer").isNotNull() & (offered > place)
     step = {
-        "place": F.when(moved, offered).otherwise(F.col("place")),
+        "place": F.when(moved, offered).otherwise(place),
+        "dangling": F.coalesce("dangling", "unknown"),
         "cyclic": cyclic,
         "moved": moved,
     }
-    offers = edges
+    places = edges.limit(0).selectExpr(
+        *_CALL_KEY, "offer AS place", "false AS dangling", "false AS cyclic"
+    )
+    offers = edges.where("offer IS NULL OR offer.after >= logged")
     while True:
-        latest = offers.groupBy(_CALL_KEY).agg(F.max("offer").alias("offer"))
-        stepped = places.join(latest, _CALL_KEY, "left").withColumns(step)
-        places = store(stepped.drop("offer"), "places")
+        latest = offers.groupBy(*_CALL_KEY, "logged").agg(
+            F.max("offer").alias("offer"), F.bool_or(F.col("offer").isNull()).alias("unknown")
+        )
+        stepped = places.join(latest, _CALL_KEY, "full").withColumns(step)
+        places = store(stepped.select(*_CALL_KEY, *step), "places")
         news = places.where("moved").selectExpr("conv_id", "call_id AS needs", "place AS offer")
         if news.isEmpty():
             return places.drop("moved")
