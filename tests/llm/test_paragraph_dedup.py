@@ -65,17 +65,35 @@ def test_planted_repeats_go_and_all_else_stays(spark):
         f"{own[4]}\n{own[4].upper()}": f"{own[4]}\n",
         f"{long}\n{paragraph}": f"{long}\n",
         paragraph: "",
+        f"{own[5]} {passage.replace(' ', chr(10), 30)} {own[6]}": f"{own[5]} {own[6]}",
     }
-    pasted = f"{own[5]} {passage.replace(' ', chr(10), 30)} {own[6]}"
-    texts = [*untouched, *changed, pasted]
+    texts = [*untouched, *changed]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, own[7])])
     cleaned = remove_spans(docs, repeated_spans(docs))
     assert cleaned.dtypes[:-1] == docs.dtypes
 
-    *found, rest = [text for _, text in rows(cleaned.select("doc_id", "text"))]
+    found = [text for _, text in rows(cleaned.select("doc_id", "text"))]
     assert found == [own[7], texts[0], *untouched, *changed.values()]
-    assert rest.startswith(own[5]) and rest.endswith(own[6])
-    assert len(words(pasted)) - len(words(rest)) >= 26
+
+
+def test_a_pasted_passage_goes_from_its_first_word_to_its_last(spark, many_tasks):
+    rng = random.Random(5)
+    texts, expected = [], []
+    for number in range(100):
+        passage = prose(rng, rng.randint(51, 140), "abcdé😀")
+        for copy, spelled in enumerate((passage, passage.replace("a", "A"), passage)):
+            before, after = (
+                "".join(f"{side}{number}.{copy}.{i} " for i in range(count))
+                for side, count in zip("xy", rng.sample([rng.choice([0, 1, 24, 25]), 60], 2))
+            )
+            texts.append(f"{before}{spelled.replace(' ', '  ' if copy == 2 else ' ')} {after}")
+            expected.append(before + after if copy else texts[-1])
+    short_lines, chant = "\n".join(prose(rng, 9) for _ in range(8)), prose(rng, 60)
+    texts += [short_lines, short_lines, f"{chant} {chant} {chant}", "la " * 500]
+    expected += [short_lines, "", f"{chant} ", "la " * 26]
+    docs = documents(spark, enumerate(texts))
+    cleaned = remove_spans(docs, repeated_spans(docs))
+    assert rows(cleaned.select("doc_id", "text")) == list(enumerate(expected))
 
 
 def test_the_job_leaves_no_long_repeat_and_spares_clean_documents(spark, small_dir):

@@ -73,6 +73,33 @@ def fetch_rows(chosen: DataFrame, docs: DataFrame, key: Column, all_keys: DataFr
     return attach(chosen, rows, ["doc"])
 
 
+def place(doc: Column | str, start: Column | str, end: Column | str) -> Column:
+    """A struct that names the UTF-8 bytes from `start` up to `end` in the text of a `doc`."""
+    return F.named_struct(F.lit("doc"), doc, F.lit("start"), start, F.lit("end"), end)
+
+
+def fetch_excerpts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each distinct row of `wanted`, with the bytes at its `place` as `text`.
+
+    The places are listed per document first, so a text is joined once, however many it has.
+    """
+
+    def excerpts(data: Column) -> Column:
+        def excerpt(request: Column) -> Column:
+            start, end = request["place"]["start"], request["place"]["end"]
+            return request.withField("text", F.substring(data, start + 1, end - start))
+
+        return F.transform("requests", excerpt)
+
+    requests = F.collect_list(F.struct(*wanted.columns)).alias("requests")
+    listed = store(wanted.distinct().groupBy("place.doc").agg(requests), "wanted")
+    return (
+        attach(docs.select(document_key(), "text"), listed, ["doc"])
+        .select(F.inline_outer(bind(F.col("text").cast("binary"), excerpts)))
+        .dropDuplicates(wanted.columns)
+    )
+
+
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Per `doc`, its `spans` in order, with those that touch or overlap made one.
 

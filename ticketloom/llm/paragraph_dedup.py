@@ -7,8 +7,8 @@ the others, tile by tile, so no colliding pair that could join two clusters goes
 connected cluster, the first occurrence stays.
 
 Text that is pasted into the middle of a paragraph hardly changes that paragraph's signature. So
-each text is also cut into passages at places chosen by their content, which are clustered with
-their exact copies.
+each text is also cut into passages at places chosen by their content, which are matched with
+their exact copies and widened to the whole repeat (see `passages`).
 """
 
 from collections.abc import Iterator
@@ -16,12 +16,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.llm.batches import MEGABYTE, spanning_links, text_chunks
 from ticketloom.llm.buckets import block_of, compare_tiles
-from ticketloom.llm.corpus import bind, boxed, document_key, merge_spans, replace_spans, store
+from ticketloom.llm.corpus import (
+    boxed,
+    document_key,
+    fetch_excerpts,
+    merge_spans,
+    place,
+    replace_spans,
+    store,
+)
+from ticketloom.llm.passages import margins, repeated_margins, repeated_passages
 from ticketloom.llm.shingles import Banding, Shingled
 from ticketloom.operators.components import with_component
 from ticketloom.operators.joins import attach
@@ -44,30 +53,30 @@ def repeated_spans(
     repeat if a chain of paragraphs, each with `similarity` to the next, leads to an earlier one, by
     `doc_id` (null first) and place. Pairs right at the threshold are found with probability
     `recall`, closer ones almost surely. A verbatim repeat of `2 * min_words - 1` words or more is
-    always hit, wherever it stands. Null and blank texts have no repeats. Rows equal in id and text
-    are one document. Shingles and paragraphs are told apart by 64-bit hashes.
+    always hit, wherever it stands, and followed to both ends of what it shares with the original.
+    Spans may overlap. Null and blank texts have no repeats. Rows equal in id and text are one
+    document. Shingles, paragraphs and passages are told apart by 64-bit hashes.
     """
     if min_words < shingle_words:
         raise ValueError("a paragraph must hold at least one shingle")
     banding = Banding.tuned(similarity, recall, max_hashes)
     units = store(_units(docs, shingle_words, min_words, banding), "units")
-    paragraphs = units.where(F.col("buckets").isNotNull())
+    paragraphs = units.where("buckets IS NOT NULL").drop("lead", "trail")
     members = store(_colliding(paragraphs), "collisions")
-    sets = store(_shingle_sets(docs, paragraphs, members, shingle_words), "shingles")
-    links = _verified_links(members, sets, similarity, block_rows)
+    pasted = store(repeated_passages(units.where("buckets IS NULL").drop("buckets")), "pasted")
+    edges = store(margins(pasted), "margins")
 
-    # Only units with a copy or a link go on; that is a small part of the corpus.
-    linked = links.selectExpr("stack(2, a, b) AS digest")
-    repeated = units.select("digest").union(linked).groupBy("digest").count().where("count > 1")
-    shared = attach(units.drop("buckets"), repeated, ["digest"], "left_semi")
-    clustered = store(with_component(shared, "digest", links), "clusters")
-    originals = clustered.groupBy("component").agg(
-        F.min(F.struct("doc", "start", "end")).alias("original")
+    # One pass over the texts serves both exact checks; a margin is an excerpt without a digest.
+    wanted = _first_occurrences(paragraphs, members).unionByName(
+        edges.selectExpr("stack(2, own, twin) AS place"), allowMissingColumns=True
     )
+    excerpts = store(fetch_excerpts(wanted, docs), "excerpts")
+    sets = store(_shingle_sets(excerpts.where("digest IS NOT NULL"), shingle_words), "shingles")
+    links = _verified_links(members, sets, similarity, block_rows)
     return (
-        attach(clustered, originals, ["component"])
-        .where("doc <> original.doc OR start >= original.end")
-        .select("doc", "start", "end", "original")
+        _later_in_cluster(paragraphs, links)
+        .union(pasted.select("doc", "start", "end", F.col("original").dropFields("lead", "trail")))
+        .union(repeated_margins(edges, excerpts.where("digest IS NULL")))
     )
 
 
@@ -93,8 +102,8 @@ def _units(docs: DataFrame, shingle_words: int, min_words: int, banding: Banding
     texts = docs.where("text IS NOT NULL").select(document_key(), F.col("text").cast("binary"))
     return texts.mapInArrow(
         cut,
-        "doc struct<id: bigint, content: bigint>, start int, end int, digest bigint, "
-        "buckets array<bigint>",
+        "doc struct<id: bigint, content: bigint>, start int, end int, lead int, trail int, "
+        "digest bigint, buckets array<bigint>",
     )
 
 
@@ -106,39 +115,43 @@ def _colliding(paragraphs: DataFrame) -> DataFrame:
     return colliding.groupBy("bucket", "digest").agg(F.count("*").alias("copies"))
 
 
-def _shingle_sets(
-    docs: DataFrame, paragraphs: DataFrame, members: DataFrame, shingle_words: int
-) -> DataFrame:
-    """The `shingles` of each colliding `digest`, read from one of its occurrences."""
+def _first_occurrences(paragraphs: DataFrame, members: DataFrame) -> DataFrame:
+    """The `place` from which to read each colliding `digest`."""
+    colliding = attach(paragraphs, members.select("digest").distinct(), ["digest"], "left_semi")
+    return colliding.groupBy("digest").agg(F.min(place("doc", "start", "end")).alias("place"))
+
+
+def _shingle_sets(excerpts: DataFrame, shingle_words: int) -> DataFrame:
+    """The distinct `shingles` in the `text` of each `digest`."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, MEGABYTE):
             sets = Shingled(chunk["text"].to_pylist(), shingle_words).sets()
             yield pa.record_batch({"digest": chunk["digest"], "shingles": sets})
 
-    def excerpts(data: Column) -> Column:
-        def excerpt(place: Column) -> Column:
-            text = F.substring(data, place["start"] + 1, place["end"] - place["start"])
-            return F.struct(place["digest"].alias("digest"), text.alias("text"))
-
-        return F.transform("places", excerpt)
-
-    wanted = (
-        attach(paragraphs, members.select("digest").distinct(), ["digest"], "left_semi")
-        .groupBy("digest")
-        .agg(F.min(F.struct("doc", "start", "end")).alias("place"))
-        .groupBy("place.doc")
-        .agg(F.collect_list(F.struct("digest", "place.start", "place.end")).alias("places"))
-    )
     return (
-        attach(docs.select(document_key(), "text"), store(wanted, "wanted"), ["doc"])
-        .select(F.inline_outer(bind(F.col("text").cast("binary"), excerpts)))
-        .dropDuplicates(["digest"])
+        excerpts.select("digest", "text")
         .mapInArrow(shingle, "digest bigint, shingles array<bigint>")
         .withColumn("shingles", F.array_distinct("shingles"))
     )
 
 
+def _later_in_cluster(paragraphs: DataFrame, links: DataFrame) -> DataFrame:
+    """Every paragraph but the first of those that are equal or linked, with that `original`."""
+    # Only paragraphs with a copy or a link go on; that is a small part of the corpus.
+    linked = links.selectExpr("stack(2, a, b) AS digest")
+    counts = paragraphs.select("digest").union(linked).groupBy("digest").count()
+    shared = attach(paragraphs.drop("buckets"), counts.where("count > 1"), ["digest"], "left_semi")
+    clustered = store(with_component(shared, "digest", links), "clusters")
+    own = place("doc", "start", "end")
+    originals = clustered.groupBy("component").agg(F.min(own).alias("original"))
+    return (
+        attach(clustered, originals, ["component"])
+        .where(own != F.col("original"))
+        .select("doc", "start", "end", "original")
+    )
+
+
 def _verified_links(
     members: DataFrame, sets: DataFrame, similarity: float, block_rows: int
 ) -> DataFrame:

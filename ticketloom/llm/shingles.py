@@ -72,14 +72,14 @@ class Shingled:
             least = np.minimum.reduceat(hashes * factor, bounds)[::2]
             keys[number % banding.bands] = _scramble(keys[number % banding.bands] + least)
         buckets = lists(keys.T.ravel().view(np.int64), np.full(len(long), banding.bands))
-        return self._units(
-            first, stop, self._line_starts[long], self._line_starts[long + 1], buckets
-        )
+        start, end = self._line_starts[long], self._line_starts[long + 1]
+        return self._units(first, stop, buckets, start=start, end=end, lead=start, trail=end)
 
     def passages(self, words: int) -> dict:
         """Runs of `words` words, chosen by content alone: of any `words` runs in a row, the least.
 
         So two texts that share `2 * words - 1` words share a passage, wherever their lines break.
+        What they share ends within `words - 1` words of such a passage: its `lead` and `trail`.
         """
         count = len(self.hashes)
         least = self.hashes >> 32 << 32 | np.arange(count, dtype=np.uint64)
@@ -91,26 +91,27 @@ class Shingled:
         chosen = least[ranges(edges[:-1], (np.diff(edges) - 2 * words + 2).clip(0))]
         first = (chosen & 0xFFFFFFFF).astype(np.int64)
         first = first[np.diff(first, prepend=-1) > 0]
-        ends = self._word_ends[first + words - 1] + 1
-        no_buckets = pa.nulls(len(first), pa.list_(pa.int64()))
-        return self._units(first, first + words, self._word_starts[first], ends, no_buckets)
+        last = first + words - 1
+        return self._units(
+            first,
+            last + 1,
+            pa.nulls(len(first), pa.list_(pa.int64())),
+            start=self._word_starts[first],
+            end=self._word_ends[last] + 1,
+            lead=self._word_starts.take(first - (words - 1), mode="clip"),
+            trail=self._word_ends.take(last + (words - 1), mode="clip") + 1,
+        )
 
     def _units(
-        self,
-        first: np.ndarray,
-        stop: np.ndarray,
-        start: np.ndarray,
-        end: np.ndarray,
-        buckets: pa.Array,
+        self, first: np.ndarray, stop: np.ndarray, buckets: pa.Array, **bounds: np.ndarray
     ) -> dict:
         """Columns for spans: the `row` of their text, bytes within it, and their summed hashes."""
-        row = np.searchsorted(self._text_starts, start, "right") - 1
+        row = np.searchsorted(self._text_starts, bounds["start"], "right") - 1
         sums = np.append(np.uint64(0), np.cumsum(self.hashes))
-        end = np.minimum(end, self._text_starts[row + 1] - 1)
+        low, high = self._text_starts[row], self._text_starts[row + 1] - 1
         return {
             "row": row,
-            "start": (start - self._text_starts[row]).astype(np.int32),
-            "end": (end - self._text_starts[row]).astype(np.int32),
+            **{name: (at.clip(low, high) - low).astype(np.int32) for name, at in bounds.items()},
             "digest": (sums[stop - self._overhang] - sums[first]).view(np.int64),
             "buckets": buckets,
         }
