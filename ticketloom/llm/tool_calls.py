@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.llm.call_order import CALL_KEY, dependency_places
 from ticketloom.llm.corpus import store
 from ticketloom.llm.json_schema import violations
 from ticketloom.operators.joins import attach
@@ -19,8 +20,6 @@ from ticketloom.operators.ordered import Ordering, over_ordered_groups
 
 MESSAGE, CALL, RESULT = "message", "tool_call", "tool_result"
 
-_CALL_KEY = ["conv_id", "call_id"]
-
 
 def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """One row per event: `conv_id`, `position`, `kind`, `call_id`, `json` and `problems`.
@@ -38,11 +37,11 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """
     events = store(_events(log), "events")
     links = store(_links(events), "links")
-    placed = links.join(_dependency_places(events, links), _CALL_KEY, "left")
+    placed = links.join(_places(events, links), CALL_KEY, "left")
     # The hashed side has a row per id, so the table that a task builds cannot be skewed. Events
     # without an id stay out of the join, where those of one conversation would share a key.
     has_id = F.col("call_id").isNotNull()
-    linked = attach(events.where(has_id), placed.hint("shuffle_hash"), _CALL_KEY)
+    linked = attach(events.where(has_id), placed.hint("shuffle_hash"), CALL_KEY)
     linked = linked.unionByName(events.where(~has_id), allowMissingColumns=True)
 
     is_call, logged = F.col("kind") == CALL, F.col("logged")
@@ -57,10 +56,10 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         F.when(is_call & is_first & F.col("dangling"), "unknown_dependency"),
         F.when(is_call & is_first & F.col("cyclic"), "cycle"),
     )
-    moved = paired & (F.col("place.depth") > 0)
+    moved = paired & (F.col("place.depth") > 1)
     call_problems = F.when(is_call, _argument_problems(arguments, tools)).otherwise(F.array())
     ordered = linked.select(
-        *_CALL_KEY,
+        *CALL_KEY,
         "kind",
         _canonical_json(arguments).alias("json"),
         F.concat(F.array_compact(link_problems), call_problems).alias("problems"),
@@ -120,59 +119,18 @@ def _events(log: DataFrame) -> DataFrame:
 def _links(events: DataFrame) -> DataFrame:
     """Per identifier: when it was first `called`, with which `tool`, and when first `answered`."""
     named = events.where(F.col("call_id").isNotNull())
-    calls, results = (named.where(F.col("kind") == k).groupBy(_CALL_KEY) for k in (CALL, RESULT))
+    calls, results = (named.where(F.col("kind") == k).groupBy(CALL_KEY) for k in (CALL, RESULT))
     calls = calls.agg(F.min("logged").alias("called"), F.min_by("name", "logged").alias("tool"))
     results = results.agg(F.min("logged").alias("answered"))
-    return calls.join(results.hint("shuffle_hash"), _CALL_KEY, "full")
-
-
-def _dependency_places(events: DataFrame, links: DataFrame) -> DataFrame:
-    """A topological `place` for each call that has to move, or is `dangling` or `cyclic`.
-
-    A call comes `after` the last logged call that it depends on, directly or not, at the `depth` of
-    the longest `path` from there. Each round passes on only the places that have just moved, so a
-    sound log that is already in order takes one round and gives no row, however long its chains.
-    """
+    return calls.join(results.hint("shuffle_hash"), CALL_KEY, "full")
 
-    def start(logged: str, call_id: str) -> Column:
-        path = F.array(call_id).alias("path")
-        return F.struct(F.col(logged).alias("after"), F.lit(0).alias("depth"), path)
 
-    needing = events.select(*_CALL_KEY, "logged", F.explode("depends_on").alias("needs"))
-    needing = attach(needing, links, _CALL_KEY).where("logged = called").select(needing.columns)
-    known = links.where("called IS NOT NULL").select(
-        "conv_id", F.col("call_id").alias("needs"), start("called", "call_id").alias("offer")
-    )
-    edges = store(attach(needing, known, ["conv_id", "needs"], "left"), "dependencies")
-
-    place = F.coalesce("place", start("logged", "call_id"))
-    offered = F.struct(
-        F.col("offer.after").alias("after"),
-        (F.col("offer.depth") + 1).alias("depth"),
-        F.array_append("offer.path", F.col("call_id")).alias("path"),
-    )
-    cyclic = (F.col("cyclic") | F.array_contains("offer.path", F.col("call_id"))).eqNullSafe(True)
-    moved = ~cyclic & F.col("offer").isNotNull() & (offered > place)
-    step = {
-        "place": F.when(moved, offered).otherwise(place),
-        "dangling": F.coalesce("dangling", "unknown"),
-        "cyclic": cyclic,
-        "moved": moved,
-    }
-    places = edges.limit(0).selectExpr(
-        *_CALL_KEY, "offer AS place", "false AS dangling", "false AS cyclic"
-    )
-    offers = edges.where("offer IS NULL OR offer.after >= logged")
-    while True:
-        latest = offers.groupBy(*_CALL_KEY, "logged").agg(
-            F.max("offer").alias("offer"), F.bool_or(F.col("offer").isNull()).alias("unknown")
-        )
-        stepped = places.join(latest, _CALL_KEY, "full").withColumns(step)
-        places = store(stepped.select(*_CALL_KEY, *step), "places")
-        news = places.where("moved").selectExpr("conv_id", "call_id AS needs", "place AS offer")
-        if news.isEmpty():
-            return places.drop("moved")
-        offers = attach(edges.drop("offer"), news, ["conv_id", "needs"])
+def _places(events: DataFrame, links: DataFrame) -> DataFrame:
+    """Where calls have to move; of those that share an id, only the first has dependencies."""
+    needing = events.select(*CALL_KEY, "logged", F.explode("depends_on").alias("needs"))
+    needing = attach(needing, links, CALL_KEY).where("logged = called").select(needing.columns)
+    calls = links.where("called IS NOT NULL").selectExpr(*CALL_KEY, "called AS logged")
+    return dependency_places(calls, needing)
 
 
 def _argument_problems(arguments: Column, tools: Mapping[str, Mapping]) -> Column:
