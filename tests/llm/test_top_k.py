@@ -61,6 +61,31 @@ def test_fewer_candidates_than_places(spark):
     assert rows(top_k.build_index(vectors).search(vectors, 5)) == [(1, 1, 2, -6), (2, 1, 1, -6)]
 
 
+def test_bounds_from_earlier_trees_keep_candidates_few(spark, monkeypatch):
+    counts, candidates = [], top_k.Index.candidates
+
+    def counted_candidates(*arguments):
+        found = candidates(*arguments)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(top_k.Index, "candidates", counted_candidates)
+    given = dict(enumerate(np.random.default_rng(3).integers(-999, 999, (4000, 4)).tolist()))
+    vectors = spark.createDataFrame(list(given.items()), "vec_id bigint, vector array<bigint>")
+    index = top_k.build_index(vectors, shard_values=160, page_size=8)
+    assert rows(index.search(vectors.where("vec_id < 20"), 5)) == every_pair(given, range(20), 5)
+    assert sum(counts) < 0.2 * index.shards * 20 * 5
+
+
+def test_a_tree_returns_only_scores_above_the_bound():
+    ids = np.arange(1, 101)
+    tree = MTree.load(ids, ids[:, None], page_size=4)
+    queries, to_beat = np.ones((3, 1), np.int64), np.array([0, 98, 500])
+    found = Search(tree, np.array([-1, -2, -3]), queries, 3, to_beat).run()
+    assert found["query_id"].tolist() == [-1, -1, -1, -2, -2]
+    assert found["score"].tolist() == [100, 99, 98, 100, 99]
+
+
 @pytest.mark.parametrize("page_size", [8, 64])
 def test_bounds_spare_most_products_on_clustered_vectors(page_size):
     rng = np.random.default_rng(2)

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 
 NO_CHILD = -1
+NO_SCORE = np.iinfo(np.int64).min + 1
 
-_NO_SCORE = np.iinfo(np.int64).min + 1
 _EXACT_IN_DOUBLES = 2.0**52
 
 
@@ -61,9 +61,18 @@ class Search:
     Every query has its own queue of pages, ordered by the least distance that anything in them can
     have. Queries advance together so that those which want the same page share a matrix product,
     and each takes more pages per turn as its bound settles. `computed` counts the inner products.
+
+    Only scores above a query's `to_beat` are wanted, which prunes from the first page on.
     """
 
-    def __init__(self, tree: MTree, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    def __init__(
+        self,
+        tree: MTree,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        to_beat: np.ndarray | int = NO_SCORE,
+    ):
         self._tree, self._query_ids = tree, query_ids
         self._edges = np.searchsorted(tree.page, np.arange(tree.page[-1] + 2))
         self._base = _squares(queries) + _squares(tree.vector).max()
@@ -72,20 +81,22 @@ class Search:
         number = np.float64 if self._base.max() < _EXACT_IN_DOUBLES else np.int64
         self._queries, self._vectors = queries.astype(number), tree.vector.astype(number)
 
-        self.scores = np.full((len(queries), k), _NO_SCORE)
+        self._to_beat = np.full(len(queries), to_beat)[:, None]
+        self.scores = self._to_beat.repeat(k, axis=1)
         self.ids = np.zeros((len(queries), k), np.int64)
         self.computed = 0
         self._reach = np.full(len(queries), np.finfo(np.float64).max)
         self._queue = np.full((len(queries), len(self._edges) - 1), np.inf)
         self._to_router = np.zeros_like(self._queue)
         self._queue[:, 0] = 0
+        self._tighten(np.arange(len(queries)))
 
     def run(self) -> dict[str, np.ndarray]:
         """Search until no queue holds a page within reach; return what was found as columns."""
         turns = 0
         while self._take_turn(pages=1 << max(0, 2 * turns - 6)):
             turns += 1
-        query, place = np.nonzero(self.scores > _NO_SCORE)
+        query, place = np.nonzero(self.scores > self._to_beat)
         return {
             "query_id": self._query_ids[query],
             "vec_id": self.ids[query, place],
@@ -122,7 +133,7 @@ class Search:
             self._queue[children] = self._to_router[children] - tree.radius[entries]
 
     def _offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        scores[self._query_ids[queries, None] == ids] = _NO_SCORE
+        scores[self._query_ids[queries, None] == ids] = NO_SCORE
         improving = scores.max(axis=1) >= self.scores[queries, -1]
         queries, scores = queries[improving], scores[improving]
         ids = np.hstack([self.ids[queries], np.broadcast_to(ids, scores.shape)])
@@ -130,7 +141,10 @@ class Search:
         best = np.lexsort((ids, -scores))[:, : self.scores.shape[1]]
         self.scores[queries] = np.take_along_axis(scores, best, axis=1)
         self.ids[queries] = np.take_along_axis(ids, best, axis=1)
-        full = queries[self.scores[queries, -1] > _NO_SCORE]
+        self._tighten(queries)
+
+    def _tighten(self, queries: np.ndarray) -> None:
+        full = queries[self.scores[queries, -1] > NO_SCORE]
         self._reach[full] = _distance(self._base[full], self.scores[full, -1]) + self._margin[full]
 
 

@@ -3,6 +3,10 @@
 Vectors are dealt into shards by a hash of their id, which no group of copies can unbalance, and
 each shard becomes one tree (see `mtree`). The index is a plain table with a row per entry. Blocks
 of queries search every tree, and the best results of all trees are merged.
+
+The trees are searched in waves, and a query takes its k-th best score so far into the next wave as
+a bound. As shards are random samples, a wave that multiplies the searched part by g yields about
+(g - 1) * k candidates a query, however many trees it has, instead of k from every tree.
 """
 
 import math
@@ -17,12 +21,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ticketloom.llm.batches import lists, matrix, runs_within
 from ticketloom.llm.buckets import block_of
 from ticketloom.llm.corpus import is_finite_vector, store
-from ticketloom.llm.mtree import MTree, Search
+from ticketloom.llm.mtree import NO_SCORE, MTree, Search
+from ticketloom.operators.joins import attach
 
 _LONGEST_SQUARE = 2.0**62
 # Either side of a task takes about 32 MB. Larger sides would mean fewer copies of the other.
 _TILE_VALUES = 1 << 22
 _QUEUED_PAGES = 1 << 21
+_WAVE_GROWTH = 8
 _FOUND = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 
 
@@ -55,27 +61,44 @@ class Index:
         vector counts as filled with zeros. Queries that share an id share one ranking, in which
         repeated ones count once.
         """
+        queries = store(queries.select("vec_id", "vector").distinct(), "queries")
+        blocks = math.ceil(_values(queries) / block_values)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        first, *later = _waves(self.shards, math.ceil(cores / blocks))
+        unbounded = queries.withColumn("to_beat", F.lit(NO_SCORE))
+        best = _ranked(self.candidates(unbounded, first, blocks, k), k)
+        for wave in later:
+            best = store(best, "best")
+            # A score that equals the last one may still win by its id.
+            bounds = best.where(F.col("rank") == k).selectExpr(
+                "query_id AS vec_id", "score - 1 AS to_beat"
+            )
+            to_beat = F.coalesce("to_beat", F.lit(NO_SCORE))
+            bounded = attach(queries, bounds, ["vec_id"], "left").withColumn("to_beat", to_beat)
+            found = self.candidates(bounded, wave, blocks, k)
+            best = _ranked(best.drop("rank").unionByName(found), k)
+        return best
+
+    def candidates(self, queries: DataFrame, shards: range, blocks: int, k: int) -> DataFrame:
+        """From each of these trees, every query's `k` best scores above its `to_beat`."""
 
         def search_tile(entries: pa.Table, asked: pa.Table) -> pa.Table:
             if not len(entries) or not len(asked):
                 return _FOUND.empty_table()
-            ids, wanted = asked["vec_id"].to_numpy(), matrix(asked["vector"], _width(entries))
+            ids, to_beat = asked["vec_id"].to_numpy(), asked["to_beat"].to_numpy()
+            wanted = matrix(asked["vector"], _width(entries))
             tree = _read_tree(entries, wanted.shape[1])
             turns = runs_within(np.full(len(ids), tree.page[-1] + 1), _QUEUED_PAGES)
             return pa.concat_tables(
-                pa.table(Search(tree, ids[t], wanted[t], k).run()) for t in turns
+                pa.table(Search(tree, ids[t], wanted[t], k, to_beat[t]).run()) for t in turns
             )
 
-        queries = store(queries.select("vec_id", "vector").distinct(), "queries")
-        blocks = math.ceil(_values(queries) / block_values)
-        trees = self.entries.withColumn("block", _each_of(blocks))
-        asked = queries.withColumn("shard", _each_of(self.shards))
+        trees = self.entries.where(F.col("shard").between(shards[0], shards[-1]))
+        trees = trees.withColumn("block", _each_of(range(blocks)))
+        asked = queries.withColumn("shard", _each_of(shards))
         asked = asked.withColumn("block", block_of("vec_id", F.lit(blocks)))
         tiles = trees.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-        found = tiles.applyInArrow(search_tile, from_arrow_schema(_FOUND))
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(best_first).alias("rank")
-        return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+        return tiles.applyInArrow(search_tile, from_arrow_schema(_FOUND))
 
 
 def build_index(
@@ -107,6 +130,20 @@ def build_index(
     return Index(store(entries, "trees"), shards)
 
 
+def _waves(shards: int, first: int) -> list[range]:
+    """All shards in growing ranges, starting with the `first` that it takes to occupy the cores."""
+    waves = [range(min(first, shards))]
+    while (done := waves[-1].stop) < shards:
+        waves.append(range(done, min(done * _WAVE_GROWTH, shards)))
+    return waves
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(best_first).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
 def _read_tree(entries: pa.Table, width: int) -> MTree:
     entries = entries.sort_by("page")
     plain = {f.name: entries[f.name].to_numpy() for f in fields(MTree) if f.name != "vector"}
@@ -122,5 +159,5 @@ def _values(vectors: DataFrame) -> int:
     return vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("bigint"), F.lit(numbers[-1])))
