@@ -46,6 +46,11 @@ def linked(spark, log):
     return link_tool_calls(with_clashes(spark.createDataFrame(log, LOG)), TOOLS)
 
 
+def found_violations(spark, texts, schema):
+    found = F.sort_array(violations(F.parse_json("text"), schema))
+    return dict(spark.createDataFrame(zip(texts), "text string").select("text", found).collect())
+
+
 def test_a_conversation_is_written_as_canonical_json(spark):
     long = 'é "quoted"\n😀\\' * 100_000
     arguments = ' { "days" : 2, "city" : "\\u004fslo", "a.b": [ {"z": 1.50, "x": null} ] } '
@@ -157,8 +162,49 @@ def test_arguments_are_checked_against_each_keyword(spark):
         ],
         '{"city": "Oslo", "a.b": [{}, {}, 3]}': ["$.a.b[].x:required", "$.a.b[]:type"],
     }
-    table = spark.createDataFrame(zip(expected), "text string")
-    found = table.select("text", F.sort_array(violations(F.parse_json("text"), SCHEMA)))
-    assert dict(found.collect()) == expected
-    with pytest.raises(ValueError, match="oneOf"):
-        violations(F.col("text"), {"oneOf": []})
+    assert found_violations(spark, expected, SCHEMA) == expected
+
+
+def test_references_alternatives_and_list_limits(spark):
+    schema = {
+        "$defs": {"share": {"type": "number", "exclusiveMinimum": 0, "exclusiveMaximum": 1}},
+        "properties": {
+            "share": {"$ref": "#/$defs/share", "description": "A part of the whole"},
+            "small": {"$ref": "#/$defs/share", "maximum": 0.1},
+            "maybe": {"anyOf": [{"$ref": "#/$defs/share"}, {"type": "null"}]},
+            "either": {"oneOf": [{"type": "integer"}, {"minimum": 5}]},
+            "kind": {"allOf": [{"type": "string"}, {"not": {"const": "none"}}]},
+            "list": {"minItems": 1, "maxItems": 2, "uniqueItems": True, "items": True},
+            "never": False,
+        },
+        "additionalProperties": True,
+    }
+    expected = {
+        '{"share": 0.5, "small": 0.1, "maybe": null, "either": 1, "kind": "a", "more": 1}': [],
+        '{"maybe": 0.5, "either": 5.5, "list": [1, "1"]}': [],
+        '{"list": "no list, so no limits"}': [],
+        '{"share": 0, "small": -1}': ["$.share:exclusiveMinimum", "$.small:allOf"],
+        '{"share": 1, "small": 0.5}': ["$.share:exclusiveMaximum", "$.small:maximum"],
+        '{"maybe": 2, "either": 7}': ["$.either:oneOf", "$.maybe:anyOf"],
+        '{"either": 0.5, "kind": "none"}': ["$.either:oneOf", "$.kind:allOf"],
+        '{"list": [], "never": null}': ["$.list:minItems", "$.never:not"],
+        '{"list": [{"a": 1, "b": 2}, {"b": 2.0, "a": 1}, 3]}': [
+            "$.list:maxItems",
+            "$.list:uniqueItems",
+        ],
+    }
+    assert found_violations(spark, expected, schema) == expected
+
+
+@pytest.mark.parametrize(
+    ("schema", "named"),
+    [
+        ({"oneOf": []}, "oneOf"),
+        ({"anyOf": [{"items": {"multipleOf": 2}}]}, "multipleOf"),
+        ({"$ref": "other.json"}, "other.json"),
+        ({"$ref": "#/$defs/tree", "$defs": {"tree": {"items": {"$ref": "#/$defs/tree"}}}}, "tree"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(spark, schema, named):
+    with pytest.raises(ValueError, match=named):
+        violations(F.col("text"), schema)

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Mapping
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,26 +20,62 @@ _TYPES = {
     "object": "^OBJECT",
 }
 _CHECKED = {
-    *("type", "enum", "minimum", "maximum", "minLength", "maxLength", "pattern"),
-    *("items", "properties", "required", "additionalProperties"),
+    *("type", "enum", "const", "allOf", "anyOf", "oneOf", "not"),
+    *("minimum", "maximum", "exclusiveMinimum", "exclusiveMaximum"),
+    *("minLength", "maxLength", "pattern"),
+    *("items", "minItems", "maxItems", "uniqueItems"),
+    *("properties", "required", "additionalProperties"),
+}
+_DESCRIPTIVE = {
+    *("$schema", "$comment", "$defs", "definitions"),
+    *("title", "description", "default", "examples", "format", "deprecated"),
 }
-_DESCRIPTIVE = {"$schema", "title", "description", "default", "examples", "format"}
 
 
-def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
+def violations(value: Column, schema: Mapping) -> Column:
     """What a variant breaks, as an array of `path:keyword`; an absent value breaks nothing.
 
     A keyword that is not checked here raises an error, so that no constraint is silently skipped.
+    So does a `$ref` that leads out of the schema or back to itself.
     """
-    if unknown := set(schema) - _CHECKED - _DESCRIPTIVE:
-        raise ValueError(f"unsupported keywords at {path}: {sorted(unknown)}")
-
+    return _violations(value, _resolved(schema, schema), "$")
+
+
+def _resolved(schema: Mapping | bool, root: Mapping, followed: tuple[str, ...] = ()) -> dict:
+    """The checked keywords of a schema, at any depth, with each `$ref` replaced by its target."""
+    if isinstance(schema, bool):
+        return {} if schema else {"not": {}}
+    if unknown := set(schema) - _CHECKED - _DESCRIPTIVE - {"$ref"}:
+        raise ValueError(f"unsupported keywords: {sorted(unknown)}")
+
+    own = {keyword: setting for keyword, setting in schema.items() if keyword in _CHECKED}
+    for keyword, setting in own.items():
+        if keyword == "properties":
+            own[keyword] = {name: _resolved(s, root, followed) for name, s in setting.items()}
+        elif keyword in ("allOf", "anyOf", "oneOf"):
+            if not setting:
+                raise ValueError(f"{keyword} needs at least one schema")
+            own[keyword] = [_resolved(s, root, followed) for s in setting]
+        elif keyword in ("items", "not") or (keyword == "additionalProperties" and setting):
+            own[keyword] = _resolved(setting, root, followed)
+    if (reference := schema.get("$ref")) is None:
+        return own
+    if reference in followed or not reference.startswith("#/"):
+        raise ValueError(f"recursive or outside reference: {reference}")
+    target = root
+    for name in reference.split("/")[1:]:
+        target = target[name.replace("~1", "/").replace("~0", "~")]
+    target = _resolved(target, root, (*followed, reference))
+    return own | {"allOf": [*own.get("allOf", ()), target]} if own else target
+
+
+def _violations(value: Column, schema: Mapping, path: str) -> Column:
     def check(value: Column) -> Column:
         failed = [F.when(~met, f"{path}:{key}") for key, met in _constraints(value, schema).items()]
         found = [F.array(*failed).cast("array<string>")]
         if "items" in schema:
             items = F.try_variant_get(value, "$", "array<variant>")
-            each = F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
+            each = F.transform(items, lambda item: _violations(item, schema["items"], f"{path}[]"))
             found.append(F.array_distinct(F.flatten(each)))
         if {"properties", "required", "additionalProperties"} & set(schema):
             members = F.try_variant_get(value, "$", "map<string, variant>")
@@ -54,6 +90,15 @@ def _constraints(value: Column, schema: Mapping) -> dict[str, Column]:
     """Whether the value itself meets each keyword; null where a keyword does not apply to it."""
     number = F.when(_has_type(value, "number"), F.try_variant_get(value, "$", "double"))
     text = F.when(_has_type(value, "string"), F.try_variant_get(value, "$", "string"))
+    items = F.try_variant_get(value, "$", "array<variant>")
+    count = F.array_size(items)
+
+    def meets(inner: Mapping) -> Column:
+        return F.size(_violations(value, inner, "$")) == 0
+
+    def is_unique(wanted: bool) -> Column:
+        distinct = F.array_distinct(F.transform(items, lambda item: F.to_json(item)))
+        return (F.array_size(distinct) == count) | F.lit(not wanted)
 
     def has_a_type(names: str | list[str]) -> Column:
         names = [names] if isinstance(names, str) else names
@@ -67,11 +112,21 @@ def _constraints(value: Column, schema: Mapping) -> dict[str, Column]:
     tests = {
         "type": has_a_type,
         "enum": is_among,
+        "const": lambda only: is_among([only]),
+        "allOf": lambda schemas: reduce(and_, map(meets, schemas)),
+        "anyOf": lambda schemas: reduce(or_, map(meets, schemas)),
+        "oneOf": lambda schemas: sum(meets(inner).cast("int") for inner in schemas) == 1,
+        "not": lambda inner: ~meets(inner),
         "minimum": lambda least: number >= least,
         "maximum": lambda most: number <= most,
+        "exclusiveMinimum": lambda below: number > below,
+        "exclusiveMaximum": lambda above: number < above,
         "minLength": lambda least: F.length(text) >= least,
         "maxLength": lambda most: F.length(text) <= most,
         "pattern": text.rlike,
+        "minItems": lambda least: count >= least,
+        "maxItems": lambda most: count <= most,
+        "uniqueItems": is_unique,
     }
     return {keyword: test(schema[keyword]) for keyword, test in tests.items() if keyword in schema}
 
@@ -88,12 +143,12 @@ def _member_violations(members: Column, schema: Mapping, path: str) -> Column:
         F.when(members[n].isNull(), f"{path}.{n}:required") for n in schema.get("required", ())
     )
     found = [F.array(*missing).cast("array<string>")]
-    found += [violations(members[n], inner, f"{path}.{n}") for n, inner in properties.items()]
+    found += [_violations(members[n], inner, f"{path}.{n}") for n, inner in properties.items()]
     others = F.map_values(F.map_filter(members, lambda name, _: ~name.isin(list(properties))))
     allowed = schema.get("additionalProperties", True)
     if allowed is False:
         found.append(F.array(F.when(F.size(others) > 0, f"{path}:additionalProperties")))
     elif allowed is not True:
-        each = F.transform(others, lambda other: violations(other, allowed, f"{path}.*"))
+        each = F.transform(others, lambda other: _violations(other, allowed, f"{path}.*"))
         found.append(F.array_distinct(F.flatten(each)))
     return F.when(members.isNotNull(), F.concat(*found))
