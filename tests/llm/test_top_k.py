@@ -2,10 +2,12 @@
 
 import math
 
+import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.helpers import rows
+from tests.helpers import assert_same, rows
 from tests.llm.corpora import read_rows, with_clashes
 from ticketloom.llm import jobs, top_k
 from ticketloom.llm.mtree import MTree, Search
@@ -36,6 +38,15 @@ def test_the_job_equals_every_pair(spark, sample_dir):
     assert rows(jobs.search_top_scores(spark, sample_dir)) == expected
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_the_job_equals_its_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
+        expected = pa.table(connection.sql(jobs.TOP_SCORES_SQL))
+    assert_same(jobs.search_top_scores(spark, data_dir), expected)
+
+
 def test_shards_blocks_ties_and_odd_vectors(spark, many_tasks):
     rng = np.random.default_rng(1)
     usable = [*(rng.integers(-2, 3, (200, 3)) / 256).tolist(), *[[0.5, -0.001, 1.0]] * 100]

@@ -27,6 +27,25 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 2048
 END_ID = 0
 
+# What `search_top_scores` returns for vectors of one length, stated plainly for DuckDB.
+TOP_SCORES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT asked.vec_id AS query_id, other.vec_id,
+        list_dot_product(asked.vector, other.vector)::BIGINT AS score
+    FROM vectors AS asked JOIN vectors AS other ON asked.vec_id <> other.vec_id
+    WHERE asked.vec_id % 50 = 0
+)
+SELECT query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+    vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a recurrent language model learned from six sevenths of them."""
