@@ -41,6 +41,14 @@ def test_loading_twice_stores_each_line_once(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "out/table")).select("engineer")) == [("Bob",)]
 
 
+def test_loading_takes_the_same_rules_as_cleaning(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.jsonl").write_text('{"completed": "ja", "num_hours": 1}\n{"num_hours": -1}\n')
+    options = ["--true-words", "ja", "--negative-hours", "drop"]
+    assert cli.main(["load", str(tmp_path / "in"), str(tmp_path / "out"), *options]) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "out/table")).select("completed")) == [(True,)]
+
+
 def test_a_report_is_stored_and_verifies_a_later_run(spark, tmp_path, capsys):
     export, stored = tmp_path / "export.jsonl", str(tmp_path / "report")
     export.write_text('{"completed": "yes", "lines_per_repo": [{"B": 4}]}\n')

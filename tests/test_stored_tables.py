@@ -186,8 +186,8 @@ def test_loader_resumes_after_a_stop_and_takes_late_files(spark, tmp_path):
     def loader():
         return ingest.IncrementalLoader(spark, str(landing), str(tmp_path / "loaded"))
 
-    def stop_at_ticket_four(lines, clean=ingest.clean_lines):
-        return clean(lines).where(F.assert_true(F.col("jira_ticket_id") != 4).isNull())
+    def stop_at_ticket_four(lines, rules, clean=ingest.clean_lines):
+        return clean(lines, rules).where(F.assert_true(F.col("jira_ticket_id") != 4).isNull())
 
     land("a +1.jsonl", 1.7e9, 1, 1, 2)
     land("b.jsonl", 1.7e9 + 1, 3, 4)

@@ -17,6 +17,7 @@ from ticketloom.sources.json_lines import stream_export_lines
 from ticketloom.sources.keyed import KeyedTable
 from ticketloom.streaming import exports, feed, records
 from ticketloom.streaming.replay import replay_table
+from ticketloom.tickets.cleaning import STRICT
 
 JOBS = {
     "stream_clean_json": (exports.CleanLines, "ticket_json"),
@@ -109,6 +110,19 @@ def test_json_files_are_cleaned_as_they_land_across_a_restart(spark, tmp_path):
     assert rows(job.quarantine()) == [(None, "a.jsonl", '{"cut'), (None, "b.jsonl", "oops")]
 
 
+def test_rules_that_drop_records_leave_the_quarantine_whole(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    # The broken line is made up for the test.
+    (tmp_path / "landing/a.jsonl").write_text(
+        '{"engineer": "ann", "num_hours": 2}\n{"engineer": "bob", "num_hours": -2}\n'
+        '{"num_hours": 3}\n{"cut\n'
+    )
+    job = exports.CleanLines(spark, str(tmp_path / "job"), STRICT)
+    clean = job.catch_up(stream_export_lines(spark, str(tmp_path / "landing")))
+    assert rows(clean.select("engineer", "num_hours")) == [("Ann", 2.0)]
+    assert rows(job.quarantine()) == [(None, "a.jsonl", '{"cut')]
+
+
 def test_a_batch_of_reopenings_needs_no_other_id_range(spark, tmp_path):
     source = Feed(spark, tmp_path, feed.Reopenings, "ticket_updates")
     far = KeyedTable.range_width

@@ -30,18 +30,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the result as Parquet (default: print)")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--true-words", nargs="+", default=TRUE_WORDS, help="words that mean done")
+    rules.add_argument("--date-layouts", nargs="+", default=(), help="such as dd.MM.yyyy")
+    rules.add_argument("--negative-hours", choices=(FLIP, DROP), default=FLIP)
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
-    clean = commands.add_parser("clean", parents=[output], help="clean a JSON export")
+    clean = commands.add_parser("clean", parents=[output, rules], help="clean a JSON export")
     clean.add_argument("export", help="file, folder or glob of line-delimited JSON")
-    clean.add_argument("--true-words", nargs="+", default=TRUE_WORDS, help="words that mean done")
-    clean.add_argument("--date-layouts", nargs="+", default=(), help="such as dd.MM.yyyy")
-    clean.add_argument("--negative-hours", choices=(FLIP, DROP), default=FLIP)
     clean.add_argument("--all-members", action="store_true", help="keep members beyond the nine")
     clean.set_defaults(command=_clean)
 
-    load = commands.add_parser("load", help="append newly landed export files to a clean table")
+    load = commands.add_parser("load", parents=[rules], help="append new files to a clean table")
     load.add_argument("landing", help="folder in which the export files land")
     load.add_argument("folder", help="folder for the table and the record of loaded files")
     load.set_defaults(command=_load)
@@ -68,19 +69,25 @@ def _list(_arguments: argparse.Namespace) -> int:
     return 0
 
 
-def _clean(arguments: argparse.Namespace) -> int:
-    rules = CleaningRules(
+def _rules(arguments: argparse.Namespace) -> CleaningRules:
+    return CleaningRules(
         true_words=arguments.true_words,
         date_layouts=arguments.date_layouts,
         negative_hours=arguments.negative_hours,
     )
+
+
+def _clean(arguments: argparse.Namespace) -> int:
     load = load_with_members if arguments.all_members else load_clean
-    _deliver(load(get_session(), arguments.export, rules=rules), arguments.output)
+    _deliver(load(get_session(), arguments.export, rules=_rules(arguments)), arguments.output)
     return 0
 
 
 def _load(arguments: argparse.Namespace) -> int:
-    run = IncrementalLoader(get_session(), arguments.landing, arguments.folder).run()
+    loader = IncrementalLoader(
+        get_session(), arguments.landing, arguments.folder, _rules(arguments)
+    )
+    run = loader.run()
     print(f"run {run} is complete; the table lies in {arguments.folder}/table")
     return 0
 

@@ -1,6 +1,6 @@
 """Jobs on the stream of JSON export lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -8,7 +8,7 @@ from ticketloom.operators.nested import repo_entries
 from ticketloom.schema import CLEAN_SCHEMA, FIELDS, PARSED_FIELDS
 from ticketloom.sources.json_lines import MALFORMED, RECORD, parse_lines, without_blanks
 from ticketloom.streaming.jobs import AggregateJob, StreamJob
-from ticketloom.tickets.cleaning import clean_scalars
+from ticketloom.tickets.cleaning import STANDARD, CleaningRules, clean_scalars
 from ticketloom.tickets.ingest import clean_lines, unreadable_fields
 
 
@@ -22,6 +22,10 @@ class CleanLines(StreamJob):
     _origin = {"line_id": "bigint", "file_name": "string"}
     columns = (*_origin, "payload")
 
+    def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = STANDARD):
+        super().__init__(spark, path)
+        self.rules = rules
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         unknown = {
             c: F.lit(None).cast(t) for c, t in self._origin.items() if c not in stream.columns
@@ -30,7 +34,7 @@ class CleanLines(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         kept_text = F.when(F.col("status") == MALFORMED, F.col("payload")).alias("payload")
-        rows = clean_lines(stream).select(*self._origin, *FIELDS, kept_text, "status")
+        rows = clean_lines(stream, self.rules).select(*self._origin, *FIELDS, kept_text, "status")
         sink = rows.writeStream.format("parquet").option("path", f"{self.path}/table")
         return sink.partitionBy("status")
 

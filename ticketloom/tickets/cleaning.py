@@ -116,12 +116,12 @@ class CleaningRules:
             readings += [scalars.to_date_in_layout(text, layout) for layout in self.date_layouts]
         return F.coalesce(*readings)
 
-    def apply(self, raw: DataFrame) -> DataFrame:
-        """Like `clean_records` under these rules, without the rows that they drop."""
+    def apply(self, raw: DataFrame, exempt: Column | bool = False) -> DataFrame:
+        """Like `clean_records` under these rules, less the rows they drop, unless `exempt`."""
         if self.negative_hours == DROP:
-            raw = raw.where(self._signed_hours() >= 0)
+            raw = raw.where((self._signed_hours() >= 0) | exempt)
         if not self.keep_null_engineers:
-            raw = filters.not_null(raw, identifier(self.name("engineer")))
+            raw = raw.where(self._text("engineer").isNotNull() | exempt)
         repos = self.name("lines_per_repo")
         values = {self.name(f): self.value(raw, f) for f in RULES if self.name(f) in raw.columns}
         return raw.withColumns(values | {repos: RepoCounts.of(raw, repos).entries()})

@@ -64,9 +64,12 @@ def load_with_members(
     return loaded
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """The non-blank lines with their `status` and nine clean values."""
-    return clean_records(parse_lines(without_blanks(lines)))
+def clean_lines(lines: DataFrame, rules: CleaningRules = STANDARD) -> DataFrame:
+    """The non-blank lines with their `status` and nine clean values.
+
+    Rules that drop records never drop a malformed line, so it can still be counted or set aside.
+    """
+    return rules.apply(parse_lines(without_blanks(lines)), exempt=F.col("status") == MALFORMED)
 
 
 def repo_lines(lines: DataFrame) -> DataFrame:
@@ -179,13 +182,17 @@ class IncrementalLoader:
 
     A run is a streaming query that ends when it has caught up. Its checkpoint is the lasting
     record of loaded files and the table's own log lists the complete batches, so a run that was
-    stopped continues, under the same number, without losing or doubling a row.
+    stopped continues, under the same number, without losing or doubling a row. The `rules` apply
+    to the files that a run loads; rows that are already stored stay as they are.
     """
 
-    def __init__(self, spark: SparkSession, landing_path: str, path: str):
+    def __init__(
+        self, spark: SparkSession, landing_path: str, path: str, rules: CleaningRules = STANDARD
+    ):
         self.spark = spark
         self.landing_path = landing_path
         self.path = path
+        self.rules = rules
         self._runs = Commits(spark, path)
 
     def run(self, files_per_batch: int | None = None) -> int:
@@ -194,7 +201,7 @@ class IncrementalLoader:
         lines = json_lines.stream_export_lines(self.spark, self.landing_path, files_per_batch)
         malformed = (F.col("status") == MALFORMED).alias("malformed")
         query = (
-            clean_lines(lines)
+            clean_lines(lines, self.rules)
             .select("file_name", F.lit(number).alias("loaded_in_run"), malformed, *FIELDS)
             .writeStream.trigger(availableNow=True)
             .start(f"{self.path}/table", "parquet", checkpointLocation=f"{self.path}/checkpoint")
