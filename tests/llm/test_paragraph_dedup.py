@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, islice
 
 import pytest
 
@@ -76,6 +76,54 @@ def test_planted_repeats_go_and_all_else_stays(spark):
     assert found == [own[7], texts[0], *untouched, *changed.values()]
 
 
+def in_lines(text, *lengths):
+    found = iter(text.split(" "))
+    return "\n".join(" ".join(islice(found, length)) for length in lengths)
+
+
+def assert_cleaned(spark, cases):
+    texts, expected = zip(*cases)
+    docs = documents(spark, enumerate(texts))
+    cleaned = remove_spans(docs, repeated_spans(docs))
+    assert rows(cleaned.select("doc_id", "text")) == list(enumerate(expected))
+
+
+def test_copies_of_short_texts_go_whole_and_their_originals_stay(spark):
+    # The texts and their altered copies are made up for the test.
+    rng, cases = random.Random(6), []
+    for lengths in ([1], [2, 2], [5], [12], [21, 16], [3, 44], [44, 3], [10] * 5):
+        line = prose(rng, sum(lengths))
+        text = in_lines(line, *lengths)
+        cases += [(text, text), (text, ""), (f"{line.upper()}\n\n", "")]
+    base, twice = prose(rng, 49), prose(rng, 24)
+    cases += [(in_lines(base, 12, 25, 12),) * 2, (in_lines(edited(base, 48), 20, 20, 9), "")]
+    cases += [(f"title\n{twice}\n{twice}", f"title\n{twice}\n")]
+    cases += [(text, text) for text in ("a b", "b a", "a b c", "ab", " \n", " \n", "", "")]
+    assert_cleaned(spark, cases)
+
+
+def test_short_lines_form_paragraphs_and_chance_phrases_stay(spark):
+    # The texts and their altered copies are made up for the test.
+    rng = random.Random(7)
+    verse, line, phrase = prose(rng, 32), prose(rng, 13), prose(rng, 3)
+    own, long = [prose(rng, 40) for _ in range(7)], prose(rng, 90)
+    stanza, near = (in_lines(text, 8, 8, 8, 8) for text in (verse, edited(verse, 0)))
+    other, spaced = in_lines(prose(rng, 24), 8, 8, 8), stanza.replace("\n", "\n\n")
+    cases = [
+        (f"{own[0]}\n{stanza}\n{line}\n{phrase}",) * 2,
+        (f"{own[1]}\n{near}\n{own[2]}", f"{own[1]}\n{own[2]}"),
+        (f"{other}\n\n{stanza}", f"{other}\n\n"),
+        (f"{own[3]}\n{spaced}", f"{own[3]}\n"),
+        (f"{own[4]}\n{line}\n{own[5]}", f"{own[4]}\n{own[5]}"),
+        (phrase, phrase),
+        (f"{phrase}\n{own[6]}",) * 2,
+        (long, long),
+        (f"title\n{long}", "title\n"),
+        (f"title\n{long}", ""),
+    ]
+    assert_cleaned(spark, cases)
+
+
 def test_a_pasted_passage_goes_from_its_first_word_to_its_last(spark, many_tasks):
     rng = random.Random(5)
     texts, expected = [], []
@@ -100,13 +148,16 @@ def test_the_job_leaves_no_long_repeat_and_spares_clean_documents(spark, small_d
     texts = {row["doc_id"]: row["text"] for row in read_rows(small_dir, "documents")}
     found = jobs.remove_repeated_paragraphs(spark, small_dir).orderBy("doc_id").collect()
     assert [row.doc_id for row in found] == sorted(texts)
-    seen, holders = set(), defaultdict(set)
+    earlier, seen, holders = set(), set(), defaultdict(set)
     for row in found:
         text = texts[row.doc_id]
         runs = runs_of(text, 12)
-        if not runs & seen and len(runs) >= len(words(text)) - 11:
+        if text in earlier:
+            assert row.has_repeats and row.text == ""
+        elif not runs & seen and len(runs) >= len(words(text)) - 11:
             assert row.text == text
         assert row.removed_bytes == len(text.encode()) - len(row.text.encode())
+        earlier.add(text)
         seen |= runs
         for run in runs_of(row.text, 51) & runs_of(text, 51):
             holders[run].add(row.doc_id)

@@ -8,7 +8,8 @@ connected cluster, the first occurrence stays.
 
 Text that is pasted into the middle of a paragraph hardly changes that paragraph's signature. So
 each text is also cut into passages at places chosen by their content, which are matched with
-their exact copies and widened to the whole repeat (see `passages`).
+their exact copies and widened to the whole repeat (see `passages`). A text too short for a passage
+is banded as a whole instead, and every text is matched with its exact copies.
 """
 
 from collections.abc import Iterator
@@ -46,21 +47,28 @@ def repeated_spans(
     recall: float = 0.99,
     max_hashes: int = 40,
     block_rows: int = 512,
+    paragraph_words: int = 13,
 ) -> DataFrame:
     """The repeats: `doc`, `start` and `end` in UTF-8 bytes, and the `original` that stays.
 
-    A paragraph is a line of at least `min_words` words; shorter repeats are left alone. It is a
-    repeat if a chain of paragraphs, each with `similarity` to the next, leads to an earlier one, by
-    `doc_id` (null first) and place. Pairs right at the threshold are found with probability
-    `recall`, closer ones almost surely. A verbatim repeat of `2 * min_words - 1` words or more is
+    A paragraph is a line, or a run of shorter lines, of at least `paragraph_words` words. A text
+    that lacks paragraphs or passages counts as one too, however short it is. Fewer words beside
+    other text may recur by chance, and go only as part of a longer repeat. A later copy of a whole
+    text always goes whole.
+
+    A paragraph is a repeat if a chain of paragraphs, each with `similarity` to the next, leads to
+    an earlier one, by `doc_id` (null first) and place. Pairs right at the threshold are found with
+    probability `recall`, closer ones almost surely.
+
+    A passage has `min_words` words. A verbatim repeat of `2 * min_words - 1` words or more is
     always hit, wherever it stands, and followed to both ends of what it shares with the original.
     Spans may overlap. Null and blank texts have no repeats. Rows equal in id and text are one
     document. Shingles, paragraphs and passages are told apart by 64-bit hashes.
     """
-    if min_words < shingle_words:
-        raise ValueError("a paragraph must hold at least one shingle")
+    if min(paragraph_words, min_words) < shingle_words:
+        raise ValueError("a paragraph or passage must hold at least one shingle")
     banding = Banding.tuned(similarity, recall, max_hashes)
-    units = store(_units(docs, shingle_words, min_words, banding), "units")
+    units = store(_units(docs, shingle_words, paragraph_words, min_words, banding), "units")
     paragraphs = units.where("buckets IS NOT NULL").drop("lead", "trail")
     members = store(_colliding(paragraphs), "collisions")
     pasted = store(repeated_passages(units.where("buckets IS NULL").drop("buckets")), "pasted")
@@ -92,11 +100,14 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return joined.select(row.alias("row")).select("row.*")
 
 
-def _units(docs: DataFrame, shingle_words: int, min_words: int, banding: Banding) -> DataFrame:
+def _units(
+    docs: DataFrame, shingle_words: int, paragraph_words: int, passage_words: int, banding: Banding
+) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, MEGABYTE):
             words = Shingled(chunk["text"].to_pylist(), shingle_words)
-            for units in (words.paragraphs(min_words, banding), words.passages(min_words)):
+            paragraphs = words.paragraphs(paragraph_words, banding, 2 * passage_words - 1)
+            for units in (paragraphs, words.passages(passage_words)):
                 yield pa.record_batch({"doc": chunk["doc"].take(units.pop("row")), **units})
 
     texts = docs.where("text IS NOT NULL").select(document_key(), F.col("text").cast("binary"))
@@ -143,11 +154,12 @@ def _later_in_cluster(paragraphs: DataFrame, links: DataFrame) -> DataFrame:
     counts = paragraphs.select("digest").union(linked).groupBy("digest").count()
     shared = attach(paragraphs.drop("buckets"), counts.where("count > 1"), ["digest"], "left_semi")
     clustered = store(with_component(shared, "digest", links), "clusters")
-    own = place("doc", "start", "end")
-    originals = clustered.groupBy("component").agg(F.min(own).alias("original"))
+    # A whole text may resemble one of its own lines, which makes neither a repeat of the other.
+    first = F.min_by(place("doc", "start", "end"), F.struct("doc", "end", "start"))
+    originals = clustered.groupBy("component").agg(first.alias("original"))
     return (
         attach(clustered, originals, ["component"])
-        .where(own != F.col("original"))
+        .where("doc <> original.doc OR start >= original.end")
         .select("doc", "start", "end", "original")
     )
 

@@ -34,7 +34,8 @@ class Banding:
 class Shingled:
     """A batch of UTF-8 texts as one run of words, with the hash of the shingle starting at each.
 
-    A span of words is a pair of arrays `first` and `stop`. A to Z count as lower case.
+    A span of words is a pair of arrays `first` and `stop`. A to Z count as lower case. A text with
+    too few words for a shingle has a single one, made of those that it has.
     """
 
     def __init__(self, texts: list[bytes], shingle_words: int):
@@ -45,6 +46,7 @@ class Shingled:
         self._word_starts, self._word_ends = edges[0::2].copy(), edges[1::2]
         self._line_starts = np.flatnonzero(data == 0x0A) + 1
         self._text_starts = 1 + offsets([len(text) + 1 for text in texts])
+        self._text_edges = np.searchsorted(self._word_starts, self._text_starts)
         self._overhang = shingle_words - 1
 
         words = np.fromiter(map(xxh3_64_intdigest, joined.lower().split()), np.uint64)
@@ -52,27 +54,34 @@ class Shingled:
         for shift in range(1, shingle_words):
             self.hashes[:-shift] = _scramble(self.hashes[:-shift]) + words[shift:]
         self.hashes = _scramble(self.hashes)
+        counts = np.diff(self._text_edges)
+        for row in np.flatnonzero((counts > 0) & (counts < shingle_words)):
+            shingle = b" ".join(texts[row].lower().split())
+            self.hashes[self._text_edges[row]] = xxh3_64_intdigest(shingle)
 
     def sets(self) -> pa.ListArray:
         """The shingles of each whole text, repeats included."""
-        edges = np.searchsorted(self._word_starts, self._text_starts)
-        counts = (np.diff(edges) - self._overhang).clip(0)
+        edges = self._text_edges
+        counts = self._shingle_counts(np.diff(edges))
         return lists(self.hashes[ranges(edges[:-1], counts)].view(np.int64), counts)
 
-    def paragraphs(self, min_words: int, banding: Banding) -> dict:
-        """The lines of at least `min_words` words, line break included, with their band keys."""
-        edges = np.searchsorted(self._word_starts, self._line_starts)
-        long = np.flatnonzero(np.diff(edges) >= min_words)
-        first, stop = edges[long], edges[long + 1]
-        bounds = np.column_stack([first, stop - self._overhang]).ravel()
+    def paragraphs(self, min_words: int, banding: Banding, whole_below: int = 0) -> dict:
+        """Lines, and runs of shorter lines, of at least `min_words` words, with their band keys.
+
+        Every text with words is also a unit as a whole, which has band keys if it is the only one
+        or has fewer than `whole_below` words. A paragraph includes its last line break.
+        """
+        start, end, banded = self._paragraph_bytes(min_words, whole_below)
+        first, stop = np.searchsorted(self._word_starts, [start, end])
+        shingles = self._shingle_counts(stop - first)
+        bounds = np.column_stack([first, first + shingles])[banded].ravel()
         hashes = np.append(self.hashes, np.uint64(0))
         factors = _scramble(np.arange(1, banding.bands * banding.rows + 1, dtype=np.uint64)) | 1
-        keys = np.zeros((banding.bands, len(long)), np.uint64)
+        keys = np.zeros((banding.bands, banded.sum()), np.uint64)
         for number, factor in enumerate(factors):
             least = np.minimum.reduceat(hashes * factor, bounds)[::2]
             keys[number % banding.bands] = _scramble(keys[number % banding.bands] + least)
-        buckets = lists(keys.T.ravel().view(np.int64), np.full(len(long), banding.bands))
-        start, end = self._line_starts[long], self._line_starts[long + 1]
+        buckets = lists(keys.T.ravel().view(np.int64), banded * banding.bands)
         return self._units(first, stop, buckets, start=start, end=end, lead=start, trail=end)
 
     def passages(self, words: int) -> dict:
@@ -87,7 +96,7 @@ class Shingled:
         while covered < words:
             step = min(covered, words - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        edges = np.searchsorted(self._word_starts, self._text_starts)
+        edges = self._text_edges
         chosen = least[ranges(edges[:-1], (np.diff(edges) - 2 * words + 2).clip(0))]
         first = (chosen & 0xFFFFFFFF).astype(np.int64)
         first = first[np.diff(first, prepend=-1) > 0]
@@ -102,17 +111,42 @@ class Shingled:
             trail=self._word_ends.take(last + (words - 1), mode="clip") + 1,
         )
 
+    def _paragraph_bytes(self, min_words: int, whole_below: int) -> tuple[np.ndarray, ...]:
+        """Where each paragraph and whole text starts and ends, and whether it is banded."""
+        cuts, texts = self._line_starts, self._text_starts
+        blank = np.flatnonzero(self._words_between(cuts) == 0)
+        # Short lines are joined up to a blank line first; what is still short, across blank lines.
+        for fixed in (np.concatenate([texts, cuts[blank], cuts[blank + 1]]), texts):
+            long = np.flatnonzero(self._words_between(cuts) >= min_words)
+            cuts = np.unique(np.concatenate([fixed, cuts[long], cuts[long + 1]]))
+
+        parts, words = np.diff(np.searchsorted(cuts, texts)), np.diff(self._text_edges)
+        inner = np.flatnonzero((self._words_between(cuts) >= min_words) & (parts > 1).repeat(parts))
+        whole = np.flatnonzero(words)
+        return (
+            np.append(cuts[inner], texts[whole]),
+            np.append(cuts[inner + 1], texts[whole + 1]),
+            np.append(np.ones(len(inner), bool), ((parts == 1) | (words < whole_below))[whole]),
+        )
+
+    def _words_between(self, cuts: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(self._word_starts, cuts))
+
+    def _shingle_counts(self, words: np.ndarray) -> np.ndarray:
+        return np.maximum(words - self._overhang, words > 0)
+
     def _units(
         self, first: np.ndarray, stop: np.ndarray, buckets: pa.Array, **bounds: np.ndarray
     ) -> dict:
         """Columns for spans: the `row` of their text, bytes within it, and their summed hashes."""
         row = np.searchsorted(self._text_starts, bounds["start"], "right") - 1
         sums = np.append(np.uint64(0), np.cumsum(self.hashes))
+        shingles = self._shingle_counts(stop - first)
         low, high = self._text_starts[row], self._text_starts[row + 1] - 1
         return {
             "row": row,
             **{name: (at.clip(low, high) - low).astype(np.int32) for name, at in bounds.items()},
-            "digest": (sums[stop - self._overhang] - sums[first]).view(np.int64),
+            "digest": (sums[first + shingles] - sums[first]).view(np.int64),
             "buckets": buckets,
         }
 
