@@ -90,6 +90,12 @@ def test_a_piece_takes_the_tightest_gap(spark):
     assert [total for _, total in rows(sequences)] == [99, 99, 99]
 
 
+def test_the_last_pieces_fill_gaps_however_many_sequences_are_open(spark):
+    pieces = spark.createDataFrame(zip([100] * 2000 + [60, 30, 5, 5]), "length int")
+    sequences = packing.pack(pieces, 100).groupBy("sequence_id").sum("length")
+    assert Counter(total for _, total in rows(sequences)) == {100: 2001}
+
+
 def test_sequences_split_back_into_their_pieces(spark):
     rng = random.Random(2)
     given = [(i, prose(rng, rng.randrange(40))) for i in range(30)] * 2

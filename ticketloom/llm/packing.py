@@ -26,14 +26,14 @@ from ticketloom.operators.joins import attach
 _SLICE_SHIFT = 33
 
 
-def pack(pieces: DataFrame, capacity: int, slack: float = 0.0005) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces with a `length` of 1 to `capacity`.
 
     The pieces of a sequence lie gapless from offset 0 and add up to at most `capacity`. Sequences
-    are opened only when the waiting pieces provably need them, or when a share `slack` more of them
-    ends the job. All columns travel through every round and break ties, so leave bulky ones out;
-    columns with the two new names are replaced. Repeated rows are separate pieces. A piece whose
-    length is null or out of range stays unplaced, with both new columns null.
+    are opened only when the waiting pieces provably need them. All columns travel through every
+    round and break ties, so leave bulky ones out; columns with the two new names are replaced.
+    Repeated rows are separate pieces. A piece whose length is null or out of range stays unplaced,
+    with both new columns null.
     """
     pieces = pieces.drop("sequence_id", "offset")
     length = F.col("length").cast("bigint")
@@ -52,7 +52,7 @@ def pack(pieces: DataFrame, capacity: int, slack: float = 0.0005) -> DataFrame:
         line = _range_sorted(line.where("size IS NOT NULL"))
         runs = _runs(line)
         largest = int(runs.loc[runs["waits"], "size"].max())
-        new = _sequences_to_open(runs, capacity, spare=slack * opened)
+        new = _sequences_to_open(runs, capacity)
         fresh = _empty_brackets(line, range(opened, opened + new), capacity, largest)
         brackets = _brackets(line, runs, largest, depth=new * (capacity // largest))
         line = _fill(_sweep(brackets.unionByName(fresh, allowMissingColumns=True)), capacity)
@@ -96,11 +96,10 @@ def _with_slice(line: DataFrame) -> DataFrame:
     return line.withColumn("slice", F.shiftright("rank", _SLICE_SHIFT))
 
 
-def _sequences_to_open(runs: pd.DataFrame, capacity: int, spare: float) -> int:
+def _sequences_to_open(runs: pd.DataFrame, capacity: int) -> int:
     """A lower bound on the new sequences that the pieces over half the largest one need.
 
-    Smaller pieces wait, for they may yet fit the gaps. But if `spare` more sequences give every
-    piece a place in this round, those are opened too.
+    Smaller pieces wait, for they may yet fit the gaps.
     """
     sizes = np.arange(capacity + 1)
     pieces, gaps = (
@@ -119,10 +118,7 @@ def _sequences_to_open(runs: pd.DataFrame, capacity: int, spare: float) -> int:
         -((offering[size::size].sum() - wanting[size]) // (capacity // size))
         for size in np.flatnonzero(large)
     )
-    needed = max(0, by_volume, by_count)
-    unmatched = from_size(pieces - gaps * np.maximum(1, sizes // largest)).max()
-    to_finish = -(-unmatched // (capacity // largest))
-    return int(max(needed, to_finish) if to_finish <= needed + spare else needed)
+    return int(max(0, by_volume, by_count))
 
 
 def _empty_brackets(line: DataFrame, ids: range, capacity: int, largest: int) -> DataFrame:
