@@ -59,7 +59,7 @@ def test_shards_blocks_ties_and_odd_vectors(spark, many_tasks):
         [4e6, -4e6, 3 / 256],
     ]
     usable = dict(enumerate(usable, -20))
-    unusable = enumerate([None, [1.0, None], [math.nan], [-math.inf], [1e30]], 1000)
+    unusable = enumerate([None, [1.0, None], [math.nan], [-math.inf]], 1000)
     given = [*usable.items(), (0, usable[0]), (None, [1.0]), *unusable]
     table = spark.createDataFrame(given, "vec_id bigint, embedding array<float>")
     vectors = top_k.quantize(with_clashes(table), 256)
@@ -67,6 +67,29 @@ def test_shards_blocks_ties_and_odd_vectors(spark, many_tasks):
     assert rows(found) == every_pair({i: quantized(v) for i, v in usable.items()}, usable, 5)
 
 
+def searched(spark, embeddings, queries, k):
+    table = spark.createDataFrame(enumerate(embeddings), "vec_id bigint, embedding array<float>")
+    vectors = top_k.quantize(table, 256)
+    index = top_k.build_index(vectors, page_size=4)
+    return rows(index.search(vectors.where(f"vec_id < {queries}"), k))
+
+
+def test_very_long_vectors_are_queries_and_candidates(spark):
+    given = [[0.0, -1e7], [3e9, 0.5], [-3e9, 0.25], [0.0, 1e14]]
+    given += np.random.default_rng(4).uniform(-1, 1, (150, 2)).tolist()
+    vectors = dict(enumerate(map(quantized, given)))
+    assert searched(spark, given, 30, 5) == every_pair(vectors, range(30), 5)
+
+
+@pytest.mark.parametrize(
+    ("other", "message"),
+    [(1e30, "component of vector 1"), (1e9, "score of 0 and 1"), (-1e9, "score of 0 and 1")],
+)
+def test_a_number_beyond_64_bits_is_an_error(spark, other, message):
+    with pytest.raises(Exception, match=message):
+        searched(spark, [[1e9], [other]], 1, 5)
+
+
 def test_fewer_candidates_than_places(spark):
     vectors = spark.createDataFrame([(1, [2]), (2, [-3])], "vec_id bigint, vector array<bigint>")
     assert rows(top_k.build_index(vectors).search(vectors, 5)) == [(1, 1, 2, -6), (2, 1, 1, -6)]

@@ -16,8 +16,11 @@ import numpy as np
 
 NO_CHILD = -1
 NO_SCORE = np.iinfo(np.int64).min + 1
+# A score that reaches this size, with either sign, is held at it.
+SCORE_LIMIT = np.iinfo(np.int64).max - 1
 
 _EXACT_IN_DOUBLES = 2.0**52
+_EXACT_IN_LONGS = 2.0**62
 
 
 @dataclass(frozen=True)
@@ -75,11 +78,13 @@ class Search:
     ):
         self._tree, self._query_ids = tree, query_ids
         self._edges = np.searchsorted(tree.page, np.arange(tree.page[-1] + 2))
-        self._base = _squares(queries) + _squares(tree.vector).max()
+        squares = _squares(tree.vector)
+        self._base, self._lengths = _squares(queries) + squares.max(), np.sqrt(squares)
         # Bounds are widened by more than rounding can move them, so that ties are never pruned.
         self._margin = 1e-6 * np.sqrt(self._base)
         number = np.float64 if self._base.max() < _EXACT_IN_DOUBLES else np.int64
         self._queries, self._vectors = queries.astype(number), tree.vector.astype(number)
+        self._query_lengths = np.sqrt(_squares(queries))
 
         self._to_beat = np.full(len(queries), to_beat)[:, None]
         self.scores = self._to_beat.repeat(k, axis=1)
@@ -123,15 +128,23 @@ class Search:
         queries, entries = queries[possible.any(axis=1)], entries[possible.any(axis=0)]
         if not len(queries):
             return
-        scores = (self._queries[queries] @ self._vectors[entries].T).astype(np.int64)
+        scores = self._products(queries, entries)
         self.computed += scores.size
         if tree.child[entries[0]] == NO_CHILD:
-            self._offer(queries, tree.vec_id[entries], scores)
+            held = scores.clip(-SCORE_LIMIT, SCORE_LIMIT).astype(np.int64, copy=False)
+            self._offer(queries, tree.vec_id[entries], held)
         else:
             children = np.ix_(queries, tree.child[entries])
             self._to_router[children] = _distance(self._base[queries, None], scores)
             self._queue[children] = self._to_router[children] - tree.radius[entries]
 
+    def _products(self, queries: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """Exact inner products, as unbounded integers where 64 bits might not hold them."""
+        left, right = self._queries[queries], self._vectors[entries].T
+        if self._query_lengths[queries].max() * self._lengths[entries].max() < _EXACT_IN_LONGS:
+            return (left @ right).astype(np.int64)
+        return left.astype(object) @ right.astype(object)
+
     def _offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         scores[self._query_ids[queries, None] == ids] = NO_SCORE
         improving = scores.max(axis=1) >= self.scores[queries, -1]
@@ -170,4 +183,4 @@ def _squares(vectors: np.ndarray) -> np.ndarray:
 
 
 def _distance(base: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    return np.sqrt((base - 2.0 * scores).clip(0))
+    return np.sqrt((base - 2 * scores.astype(np.float64)).clip(0))

@@ -21,10 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ticketloom.llm.batches import lists, matrix, runs_within
 from ticketloom.llm.buckets import block_of
 from ticketloom.llm.corpus import is_finite_vector, store
-from ticketloom.llm.mtree import NO_SCORE, MTree, Search
+from ticketloom.llm.mtree import NO_SCORE, SCORE_LIMIT, MTree, Search
 from ticketloom.operators.joins import attach
 
-_LONGEST_SQUARE = 2.0**62
+_COMPONENT_LIMIT = 2.0**63
 # Either side of a task takes about 32 MB. Larger sides would mean fewer copies of the other.
 _TILE_VALUES = 1 << 22
 _QUEUED_PAGES = 1 << 21
@@ -35,14 +35,21 @@ _FOUND = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 def quantize(vectors: DataFrame, scale: int) -> DataFrame:
     """`vec_id` and `vector`: the floor of `scale` times each component of `embedding`.
 
-    Rows with a null id, or a vector that is null or not all finite, take no part. Nor do vectors
-    that come out longer than 2³¹, whose scores would not fit 64 bits.
+    Rows with a null id, or a vector that is null or not all finite, take no part. A component
+    whose floor does not fit 64 bits raises an error that names its vector.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = is_finite_vector(F.col("embedding")) & (square <= _LONGEST_SQUARE)
+
+    def floored(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        fits = (scaled >= -_COMPONENT_LIMIT) & (scaled < _COMPONENT_LIMIT)
+        message = F.format_string("a component of vector %s does not fit 64 bits", "vec_id")
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error(message))
+
+    usable = is_finite_vector(F.col("embedding"))
+    # Guarded, because a caller's condition on `vector` may be evaluated before the filter.
+    vector = F.when(usable, F.transform("embedding", floored))
     return vectors.where(F.col("vec_id").isNotNull() & usable).select(
-        F.col("vec_id").cast("bigint"), F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+        F.col("vec_id").cast("bigint"), vector.alias("vector")
     )
 
 
@@ -59,7 +66,8 @@ class Index:
         `queries` has `vec_id` and `vector`, and is cut into blocks of about `block_values` numbers.
         Rows with the query's own id are no candidates, and ties go to the smaller id. A shorter
         vector counts as filled with zeros. Queries that share an id share one ranking, in which
-        repeated ones count once.
+        repeated ones count once. A score among the best `k` that is too large for 64 bits (see
+        `SCORE_LIMIT`) raises an error; other products may have any size.
         """
         queries = store(queries.select("vec_id", "vector").distinct(), "queries")
         blocks = math.ceil(_values(queries) / block_values)
@@ -77,7 +85,10 @@ class Index:
             bounded = attach(queries, bounds, ["vec_id"], "left").withColumn("to_beat", to_beat)
             found = self.candidates(bounded, wave, blocks, k)
             best = _ranked(best.drop("rank").unionByName(found), k)
-        return best
+        fits = F.abs("score") < SCORE_LIMIT
+        message = F.format_string("the score of %s and %s overflows 64 bits", "query_id", "vec_id")
+        score = F.when(fits, F.col("score")).otherwise(F.raise_error(message))
+        return best.withColumn("score", score)
 
     def candidates(self, queries: DataFrame, shards: range, blocks: int, k: int) -> DataFrame:
         """From each of these trees, every query's `k` best scores above its `to_beat`."""
