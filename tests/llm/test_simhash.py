@@ -1,12 +1,13 @@
 """SimHash fingerprints and their links against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.helpers import rows
+from tests.helpers import final_plan, rows
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -17,6 +18,7 @@ from tests.llm.corpora import (
     words,
 )
 from ticketloom.llm import jobs, simhash
+from ticketloom.llm.corpus import store
 
 
 def plain_fingerprint(text):
@@ -58,6 +60,14 @@ def test_no_link_is_lost_in_crowded_segments(spark, many_tasks, distance, segmen
     assert smallest_connected(values, links) == plain_components({v: v for v in values}, distance)
 
 
+def test_neither_probes_nor_pages_are_broadcast(spark, monkeypatch):
+    prints = store(spark.createDataFrame([(0,), (7,), (-1,)], "fingerprint bigint"), "prints")
+    monkeypatch.setattr(simhash, "store", lambda table, label: table)
+    links = simhash.hamming_links(prints, 3)
+    assert re.findall(r"(\w+Join) \[probe", final_plan(links)) == ["SortMergeJoin"]
+    assert smallest_connected([0, 7, -1], rows(links)) == {0: 0, 7: 0, -1: -1}
+
+
 def test_odd_long_and_repeated_rows(spark):
     long = prose(random.Random(2), 70_000)
     texts = [*ODD_TEXTS, long, edited(long, 69_999), "a b c d", "A  b\nc D"]

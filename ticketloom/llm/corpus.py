@@ -70,7 +70,9 @@ def fetch_rows(chosen: DataFrame, docs: DataFrame, key: Column, all_keys: DataFr
     rows = boxed(docs, key)
     if not all_keys.groupBy("doc").count().where("count > 1").isEmpty():
         rows = rows.dropDuplicates(["doc"])
-    return attach(chosen, rows, ["doc"])
+    # Both sides grow with the corpus and are far larger in memory than as Parquet, so neither may
+    # be broadcast. Hashing each partition's keys also spares sorting the texts.
+    return attach(chosen.hint("shuffle_hash"), rows, ["doc"])
 
 
 def place(doc: Column | str, start: Column | str, end: Column | str) -> Column:

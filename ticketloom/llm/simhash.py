@@ -103,7 +103,9 @@ def hamming_links(
         return F.bit_count(other.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
 
     near = F.filter("page", is_near).alias("near")
-    matches = probes.join(pages, "probe").select("fingerprint", near)
+    # Spark's size estimates ignore `explode`, so it would take either side for as small as the
+    # fingerprints and build it on the driver. A merge join spills, and splits crowded values.
+    matches = probes.join(pages.hint("merge"), "probe").select("fingerprint", near)
     links = matches.where(F.size("near") > 0).mapInArrow(_forest, "a bigint, b bigint")
     # A retried task may choose another forest, so each task's links are stored whole, unshuffled.
     return store(links.where("a <> b"), "links")
