@@ -68,6 +68,12 @@ def test_neither_probes_nor_pages_are_broadcast(spark, monkeypatch):
     assert smallest_connected([0, 7, -1], rows(links)) == {0: 0, 7: 0, -1: -1}
 
 
+def test_groups_are_named_without_a_broadcast(spark):
+    groups = simhash.near_duplicates(documents(spark, [(1, "a b c"), (2, "A b c"), (3, "d e f")]))
+    assert "Broadcast" not in final_plan(groups)
+    assert rows(groups.select("doc_id", "component_id")) == [(1, 1), (2, 1), (3, 3)]
+
+
 def test_odd_long_and_repeated_rows(spark):
     long = prose(random.Random(2), 70_000)
     texts = [*ODD_TEXTS, long, edited(long, 69_999), "a b c d", "A  b\nc D"]

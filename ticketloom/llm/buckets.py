@@ -64,4 +64,5 @@ def with_group_minimum(rows: DataFrame, node: str, links: DataFrame, **values: s
     grouped = store(with_component(rows, node, links), "components")
     least = (F.min(value).alias(name) for name, value in values.items())
     minima = grouped.groupBy("component").agg(*least)
-    return attach(grouped, minima, ["component"]).drop("component")
+    # Most rows are groups of their own, so neither side is small enough to be broadcast.
+    return attach(grouped, minima.hint("merge"), ["component"]).drop("component")
