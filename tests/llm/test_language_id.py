@@ -1,14 +1,17 @@
 """Language identification by held-out accuracy, and what it rejects."""
 
 import random
+import tracemalloc
+import unicodedata
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, prose, read_rows
+from tests.llm.corpora import ODD_TEXTS, documents, prose, read_rows
 from ticketloom.llm import jobs, language_id, ngrams
 from ticketloom.llm.ngrams import count_ngrams
 
@@ -22,6 +25,19 @@ def identified(spark, model, texts):
     return [row.found for row in found.orderBy("doc_id").collect()]
 
 
+def counted_plainly(text):
+    """The sorted pairs of feature and count of one text, character by character."""
+    padded = f" {text or ''} "
+    codes = [ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else 0 for c in padded]
+    counts = Counter()
+    for before, code, after in zip(codes, codes[1:], codes[2:]):
+        hashed = 1
+        for added in (code, after, before) if code else ():
+            hashed = ((hashed ^ (hashed >> 15)) + added) * 0x9E3779B1 % 2**32
+            counts[hashed * ngrams.FEATURES >> 32] += 1
+    return sorted(counts.items())
+
+
 def test_held_out_documents_are_identified_and_kept(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_dir, "documents")}
     found = jobs.identify_languages(spark, sample_dir).collect()
@@ -81,3 +97,26 @@ def test_counting_in_blocks_changes_nothing(monkeypatch, block, texts):
     whole = counted()
     monkeypatch.setattr(ngrams, "_CHARACTERS_AT_ONCE", block)
     assert counted() == whole
+
+
+@pytest.mark.parametrize("piece", [1, 5, 40, 10_000])
+def test_counting_in_pieces_matches_a_plain_count(monkeypatch, piece):
+    # Made up for the test: odd texts, some of them twice, around ordinary ones.
+    texts = [*ODD_TEXTS, prose(random.Random(2), 60, GREEK), "12 34", "e\u0301 語𠀀", *ODD_TEXTS]
+    monkeypatch.setattr(ngrams, "_CHARACTERS_IN_CACHE", piece)
+    counts, letters = count_ngrams(pa.array(texts))
+    found = [list(zip(*row.values())) for row in pa.table(counts.columns()).to_pylist()]
+    assert found == [counted_plainly(text) for text in texts]
+    assert letters.tolist() == [sum(map(str.isalpha, text or "")) for text in texts]
+
+
+def test_the_ngrams_of_a_batch_are_never_all_in_memory():
+    text = prose(random.Random(3), 500, LATIN)
+    texts = pa.array([text] * 300)
+    tracemalloc.start()
+    try:
+        count_ngrams(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 * len(text) * len(texts)

identify_languages: count n-grams a few texts at a time

Symptom: Language identification spent four fifths of its CPU in Python workers.
Evidence: A profile of scoring put 90% in count_ngrams, which masked, copied and sorted the n-grams of a megabyte of text at once, far outside the processor's cache.
Fix: Hash and sort about 32,000 characters of whole texts at a time, cut word boundaries off after the sort instead of masking four arrays, and count the sorted keys in place. The counts are identical.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 551 -> 314 s, shuffle 2.26 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.42 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3006 -> 1343 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.25 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 263 -> 223 s, shuffle 0.65 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,7 +1,9 @@
 """Texts as sparse vectors of hashed character n-grams, a batch at a time."""
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,9 @@ FEATURES = 1 << _FEATURE_BITS
 _LONGEST_NGRAM = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 21
+_CHARACTERS_IN_CACHE = 1 << 15
 _TEXTS_AT_ONCE = 1 << (32 - _FEATURE_BITS)
+_ASCII = 128
 
 
 @dataclass(frozen=True)
@@ -74,9 +78,8 @@ def count_ngrams(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
     # Counting takes many times the memory of its text, so a very long one goes block by block.
     starts = range(0, len(codes) - 1, _CHARACTERS_AT_ONCE)
     blocks = (slice(start, start + _CHARACTERS_AT_ONCE + 2) for start in starts)
-    found, counts, is_letter = map(
-        np.concatenate, zip(*(_count(codes[b], rows[b]) for b in blocks))
-    )
+    pieces = (piece for block in blocks for piece in _count(codes[block], rows[block]))
+    found, counts, is_letter = map(np.concatenate, zip(*pieces))
     if len(starts) > 1:
         found, places = np.unique(found, return_inverse=True)
         counts = np.bincount(places, counts)
@@ -86,29 +89,53 @@ def count_ngrams(texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
     return SparseRows(lengths, features, counts.astype(np.float32)), letters
 
 
-def _count(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count(codes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """For all characters but the outer two: keys of row and feature, their counts, and the letters.
 
+    They come a few whole texts at a time, so that the arrays stay in the processor's cache.
+    """
+    folded, is_letter = _folded(codes)
+    rows = rows[1:-1]
+    starts = np.unique(np.searchsorted(rows, rows[::_CHARACTERS_IN_CACHE]))
+    for start, stop in pairwise([0, *starts[1:], len(rows)]):
+        piece = codes[start : stop + 2]
+        keys, counts = _run_lengths(_sorted_keys(folded.take(piece), rows[start:stop]))
+        yield keys, counts, is_letter.take(piece[1:-1])
+
+
+def _sorted_keys(codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The key of every n-gram; `codes` reach one character further than `rows` at both ends.
+
     Around each character of a word stand three n-grams: itself, with the next, and with both sides.
     """
-    codes, is_letter = _folded(codes)
-    inside = codes[1:-1] > 0
-    rows = rows[1:-1][inside]
+    boundary = codes[1:-1] == 0
+    # Boundaries get the greatest key: cutting them off after the sort is cheaper than masking.
+    rows = np.maximum(rows, boundary.astype(rows.dtype) * np.iinfo(rows.dtype).max)
     keys = np.empty((_LONGEST_NGRAM, len(rows)), rows.dtype)
     hashes = np.uint32(1)
     for n, added in enumerate((codes[1:-1], codes[2:], codes[:-2])):
-        hashes = ((hashes ^ (hashes >> 15)) + added[inside]) * _MULTIPLIER
-        keys[n] = rows | (hashes >> (32 - _FEATURE_BITS))
-    return *np.unique(keys, return_counts=True), is_letter[1:-1]
+        hashes = ((hashes ^ (hashes >> 15)) + added) * _MULTIPLIER
+        np.bitwise_or(rows, hashes >> (32 - _FEATURE_BITS), out=keys[n])
+    keys = keys.ravel()
+    keys.sort()
+    return keys[: _LONGEST_NGRAM * np.count_nonzero(~boundary)]
+
+
+def _run_lengths(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of sorted `keys` and their counts, without the copies of `np.unique`."""
+    is_edge = np.ones(len(keys) + 1, bool)
+    is_edge[1:-1] = keys[1:] != keys[:-1]
+    edges = np.flatnonzero(is_edge)
+    return keys.take(edges[:-1]), np.diff(edges)
 
 
 def _folded(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Code points in lower case with 0 for boundaries, and which of them are letters."""
-    codes = codes.astype(np.intp)
-    present = np.bincount(codes)
+    """Tables to look these code points up in: lower case with 0 for boundaries, and the letters."""
+    present = np.bincount(codes[codes >= _ASCII], minlength=_ASCII)
+    present[:_ASCII] = 1
     folded, is_letter = np.zeros(len(present), np.uint32), np.zeros(len(present), bool)
     for code in np.flatnonzero(present):
         character = chr(code)
         if unicodedata.category(character)[0] in "LM":
             folded[code], is_letter[code] = ord(character.lower()[0]), character.isalpha()
-    return folded.take(codes), is_letter.take(codes)
+    return folded, is_letter
