@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import final_plan, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, read_rows
 from ticketloom.llm import jobs, language_id, ngrams
 from ticketloom.llm.ngrams import count_ngrams
@@ -80,6 +81,38 @@ def test_nothing_learned_identifies_nothing(spark):
     assert identified(spark, model, ["no label"])[0][:3] == ("und", 0.0, True)
 
 
+def test_the_job_scores_the_texts_in_one_pass(spark, small_dir, monkeypatch):
+    passes, identify = [], language_id.LanguageIdentifier.identify
+
+    def recorded(model, text):
+        passes.append(str(text))
+        return identify(model, text)
+
+    monkeypatch.setattr(language_id.LanguageIdentifier, "identify", recorded)
+    assert "Python" not in final_plan(jobs.identify_languages(spark, small_dir))
+    assert len(passes) == 1
+
+
+@pytest.mark.parametrize("label", ["cd", "und"])
+@pytest.mark.parametrize("chosen", ["doc_id % 4 > 0", "false"])
+def test_scoring_once_equals_fitting_and_then_identifying(spark, label, chosen):
+    # Made up for the test: foreign, mixed and odd texts, with null and repeated ids and labels.
+    rng = random.Random(4)
+    labelled = [(LATIN, "ab"), (OTHER, label), (LATIN, None)] * 40
+    labelled += [(UNKNOWN, None), (LATIN + UNKNOWN, None), (GREEK, "ab")] * 4
+    given = [
+        (i, prose(rng, rng.randint(1, 80), letters), lang)
+        for i, (letters, lang) in enumerate(labelled)
+    ]
+    given += [(i, text, label) for i in (None, 1, 4) for text in (*ODD_TEXTS, "123", "r")]
+    docs, training = documents(spark, given + given[:9]), F.expr(chosen)
+
+    model = language_id.fit_identifier(docs.where(training))
+    expected = rows(docs.select("doc_id", model.identify(F.col("text"))))
+    assert rows(language_id.fit_and_identify(docs, training)) == expected
+    assert any(found.rejected and found.score > 0 for _, found in expected) == (chosen != "false")
+
+
 def test_ngrams_stay_within_words_and_texts():
     counts, letters = count_ngrams(pa.array(["Ab, ab", None, "ab"]))
     assert (letters.tolist(), counts.lengths.tolist()) == ([4, 0, 2], [6, 0, 6])

identify_languages: score every text once

Symptom: Three quarters of the documents were counted and scored twice, once to set the rejection limits and once for the result.
Evidence: The plan had two ArrowEvalPython passes over the texts; the one for the limits took 28 task seconds beside 37 for the result.
Fix: The new fit_and_identify stores one narrow row of scores per document, takes the limits from those rows and applies them in Spark. The model, the scores and the rejections are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 551 -> 314 s, shuffle 2.26 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.42 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3006 -> 1343 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 24.25 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 263 -> 223 s, shuffle 0.65 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.72 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -109,8 +109,7 @@ def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language from centroids learned on three quarters of them."""
     docs, held_out = _documents(spark, data_dir), in_fold(4, 2)
-    found = language_id.fit_identifier(docs.where(~held_out)).identify(F.col("text"))
-    return docs.select("doc_id", found.alias("found")).select(
+    return language_id.fit_and_identify(docs, ~held_out).select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("found.lang").alias("lang_pred"),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.llm.batches import MEGABYTE, byte_lengths, runs_within, text_chunks
+from ticketloom.llm.corpus import store
 from ticketloom.llm.ngrams import FEATURES, SparseRows, count_ngrams
 
 UNDETERMINED = "und"
@@ -24,6 +25,7 @@ _LENGTH_BANDS = 32
 _TEXTS_PER_CENTROID = 25
 _CLUSTERING_ROUNDS = 8
 _LEAST_DEVIATIONS = 3
+_REJECTION_RATIO = 0.5
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ def fit_identifier(
     labelled: DataFrame,
     centroids_per_language: int = 4,
     sample_per_language: int = 1000,
-    rejection_ratio: float = 0.5,
+    rejection_ratio: float = _REJECTION_RATIO,
 ) -> LanguageIdentifier:
     """Learn from the rows whose `lang` is not null and whose `text` has a letter.
 
@@ -85,9 +87,7 @@ def fit_identifier(
     The model is sent to every task, so over `MAX_LANGUAGES` languages raise an error.
     """
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
-    labelled = labelled.select("lang", "text", lot.alias("lot")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
+    labelled = labelled.select("lang", "text", lot.alias("lot")).where(_is_example())
     counted = labelled.groupBy("lang").agg(F.count("*").alias("texts"), F.min("lot").alias("lot"))
     sizes = counted.orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
@@ -104,7 +104,35 @@ def fit_identifier(
     model = LanguageIdentifier(
         languages, idf, centroids, owners, np.zeros((len(languages), _LENGTH_BANDS))
     )
-    return replace(model, least_cosine=_least_cosines(model, labelled, rejection_ratio))
+    if rejection_ratio == 0:
+        # Every limit is 0, whatever the texts score.
+        return model
+    scored = labelled.select("lang", model.identify(F.col("text")).alias("found"))
+    return replace(model, least_cosine=_least_cosines(model, scored, rejection_ratio))
+
+
+def fit_and_identify(
+    docs: DataFrame, training: Column, rejection_ratio: float = _REJECTION_RATIO, **options: int
+) -> DataFrame:
+    """Learn from the `training` rows, and give every row's `doc_id` with what is `found` for it.
+
+    The result is that of `fit_identifier`, which takes the further `options`, and then `identify`.
+    But no text is scored twice: the scores are stored, and the rejection limits come from those.
+    """
+    model = fit_identifier(docs.where(training), rejection_ratio=0, **options)
+    label = F.when(training & _is_example(), F.col("lang")).alias("lang")
+    found = model.identify(F.col("text")).alias("found")
+    scored = store(docs.select("doc_id", label, found), "languages")
+
+    least = _least_cosines(model, scored, rejection_ratio)
+    limits = F.map_from_arrays(F.lit(model.languages), F.lit(least.tolist()))
+    limit = F.try_element_at(limits, "found.lang")[F.col("found.length_band")]
+    rejected = F.col("found.rejected") | (F.col("found.score") <= limit)
+    return scored.select("doc_id", F.col("found").withField("rejected", rejected).alias("found"))
+
+
+def _is_example() -> Column:
+    return F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
 
 
 def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
@@ -168,12 +196,11 @@ def _rightly_labelled(sums: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return (nearest == owners) | np.isin(np.arange(len(owners)), largest)
 
 
-def _least_cosines(model: LanguageIdentifier, labelled: DataFrame, ratio: float) -> np.ndarray:
+def _least_cosines(model: LanguageIdentifier, scored: DataFrame, ratio: float) -> np.ndarray:
     """The limits by language and length, from the rightly identified texts, with gaps filled."""
     mean, spread = F.avg("found.score"), F.stddev_pop("found.score")
     limits = (
-        labelled.select("lang", model.identify(F.col("text")).alias("found"))
-        .where("lang = found.lang")
+        scored.where("lang = found.lang")
         .groupBy("lang", "found.length_band")
         .agg(F.greatest(F.least(ratio * mean, mean - _LEAST_DEVIATIONS * spread), F.lit(0.0)))
         .collect()
