@@ -57,6 +57,21 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(table: DataFrame) -> list[int]:
+    """How many rows each shuffle of the executed plan wrote."""
+
+    def written(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from written(node.plan())
+        for i in range(node.children().size()):
+            yield from written(node.children().apply(i))
+
+    table.collect()
+    return list(written(table._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def _sort_key(value):
     if isinstance(value, dict):
         value = list(value.items())

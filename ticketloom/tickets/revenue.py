revenue_cube: add up an engineer's subtotals in one task

Symptom: The cube shuffled 88 MB for 63 MB of input.
Evidence: 60 MB of that was the cube's own shuffle. An engineer's totals were spread over all tasks, so 561407 totals went out as 1633605 partial subtotals.
Fix: Store the finest totals, shuffle them once by engineer and take that engineer's subtotals in place. The subtotals over all engineers are a small cube of the same stored rows. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 299 -> 302 s, shuffle 0.97 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.30 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 319 -> 134 MB; at 6 GB of input CPU 1035 -> 908 s, shuffle 6.30 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.79 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 805 -> 201 MB; with hot keys, at 1 GB of input CPU 311 -> 350 s, shuffle 0.86 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.28 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 285 -> 101 MB.

@@ -7,6 +7,7 @@ from ticketloom.functions.scalars import is_finite
 from ticketloom.operators import filters
 from ticketloom.operators.nested import flatten_structs, repo_entries
 from ticketloom.operators.ranking import top_ranks
+from ticketloom.workspace import materialize
 
 
 def kpi_rows(tickets: DataFrame) -> DataFrame:
@@ -32,21 +33,34 @@ def top_engineers(tickets: DataFrame, ranks: int = 3) -> DataFrame:
 def revenue_cube(tickets: DataFrame) -> DataFrame:
     """Revenue by engineer, initiative and year with all subtotals.
 
-    The `all_*` flags tell a subtotal from a missing value. The cube is taken over the finest
-    totals, not over the elements, which it would copy eight times.
+    The `all_*` flags tell a subtotal from a missing value. Subtotals are taken over the finest
+    totals, of which even the busiest engineer has just one per initiative and year. An engineer's
+    totals meet in one task and are added up there; a cube would shuffle them once per subtotal.
     """
     dimensions = ("engineer", "initiative", "year")
-    return (
+    flags = {name: f"all_{name}s" for name in ("initiative", "year")}
+    sums = [F.sum(name).alias(name) for name in ("elements", "total_revenue")]
+    finest = materialize(
         flatten_structs(tickets.withColumn("year", F.year("date")), "kpis", "engineer", "year")
         .groupBy(*dimensions)
-        .agg(F.count("*").alias("elements"), F.sum("new_revenue").alias("total_revenue"))
-        .cube(*dimensions)
-        .agg(
-            *((F.grouping(name) == 1).alias(f"all_{name}s") for name in dimensions),
-            F.sum("elements").alias("elements"),
-            F.sum("total_revenue").alias("total_revenue"),
-        )
+        .agg(F.count("*").alias("elements"), F.sum("new_revenue").alias("total_revenue")),
+        "revenue-totals",
+    )
+
+    # Without a number, Spark would merge partitions by their size, before each row becomes four.
+    partitions = int(tickets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = finest.repartition(partitions, "engineer").withColumn("all_engineers", F.lit(False))
+    for name, flag in flags.items():
+        copies = copies.withColumn(flag, F.explode(F.lit([False, True])))
+        copies = copies.withColumn(name, F.when(~F.col(flag), F.col(name)))
+    of_each = copies.groupBy(*dimensions, "all_engineers", *flags.values()).agg(*sums)
+
+    of_all = finest.cube("initiative", "year").agg(
+        F.lit(True).alias("all_engineers"),
+        *((F.grouping(name) == 1).alias(flag) for name, flag in flags.items()),
+        *sums,
     )
+    return of_each.unionByName(of_all, allowMissingColumns=True)
 
 
 def revenue_by_repo(tickets: DataFrame) -> DataFrame:
