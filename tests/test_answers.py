@@ -7,7 +7,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows
+from tests.helpers import rows, shuffled_rows
+from ticketloom import workspace
 from ticketloom.plans import inputs, questions
 from ticketloom.tickets import answers
 from ticketloom.tickets.cleaning import clean_tickets
@@ -87,6 +88,33 @@ def test_revenue_is_sorted_on_both_levels(tickets, keep_null, names_up, kpis_up)
     assert [(name, kpis) for _, name, _, kpis in numbered if kpis is not None] == expected
 
 
+@pytest.mark.parametrize("ascending", BOTH)
+def test_numbered_answers_come_in_order_from_many_slices(raw, as_if_large, ascending):
+    names = [None, "", *(f"E{i:02}" for i in range(40)), "Élodie"]
+    kpis = [None, {"initiative": "x", "new_revenue": 1.5}]
+    records = [{"engineer": name, "num_slack_messages": "3", "kpis": kpis} for name in names]
+    once = clean_tickets(raw(*records, {"engineer": "Ö", "kpis": []}, {"engineer": "Ü"}))
+    expected = [(name, 3, [("x", 3.0), (None, None)]) for name in names]
+    expected = [*expected, ("Ö", None, None), ("Ü", None, None)][:: 1 if ascending else -1]
+
+    numbered = partial(answers.numbered_engineer_answers, engineers_ascending=ascending)
+    assert numbered(once.union(once)).collect() == [(i, *row) for i, row in enumerate(expected, 1)]
+    assert numbered(once.where("false")).collect() == []
+
+
+def test_numbered_answers_take_three_shuffles_of_their_rows(raw, as_if_large, monkeypatch):
+    shuffles, store_table = [], workspace.store_table
+
+    def watched(table, path):
+        shuffles.extend(shuffled_rows(table))
+        return store_table(table, path)
+
+    monkeypatch.setattr(workspace, "store_table", watched)
+    tickets = clean_tickets(raw(*({"engineer": f"e{i}"} for i in range(40))))
+    shuffles.extend(shuffled_rows(answers.numbered_engineer_answers(tickets)))
+    assert [count for count in shuffles if count >= 40] == [40] * 3
+
+
 def test_columns_may_have_other_names(tickets):
     renamed = tickets.select(
         F.col("engineer").alias("who"),

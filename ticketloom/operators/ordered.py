@@ -29,7 +29,7 @@ class Ordering:
     """Window operations on groups `by`, ascending in `order`, which is unique within a group."""
 
     by: Sequence[str]
-    order: Sequence[str]
+    order: Sequence[Column | str]
 
     def with_previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add `value` of the row before; null on a group's first row."""
@@ -52,8 +52,7 @@ class _SlicedOrdering(Ordering):
 
     def cut(self, rows: DataFrame) -> DataFrame:
         # Range bounds come from a sample, so the slices are stored for all readers to agree.
-        ranges = rows.repartitionByRange(*self.by, *self.order)
-        return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
+        return materialize(self._ranges(rows).withColumn(_SLICE, F.spark_partition_id()), "slices")
 
     def with_previous(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         return self._with_neighbour(rows, value, name, F.lag, F.max_by)
@@ -69,8 +68,13 @@ class _SlicedOrdering(Ordering):
             .drop("_weight")
         )
         before = F.col("_offset") + _sum_before(weight, self._window(_SLICE))
-        placed = attach(rows, offsets, [*self.by, _SLICE])
-        return placed.withColumn("before", before).drop("_offset")
+        return self._placed(rows, offsets).withColumn("before", before).drop("_offset")
+
+    def _ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.by, *self.order)
+
+    def _placed(self, rows: DataFrame, offsets: DataFrame) -> DataFrame:
+        return attach(rows, offsets, [*self.by, _SLICE])
 
     def _with_neighbour(
         self, rows: DataFrame, value: Column, name: str, shift: Callable, facing_end: Callable
@@ -93,6 +97,18 @@ class _SlicedOrdering(Ordering):
         return Window.partitionBy(*self.by).orderBy(_SLICE)
 
 
+class _SortedOrdering(_SlicedOrdering):
+    """Slices of a single group that stay in order, so that sorting the totals needs no shuffle."""
+
+    def _ranges(self, rows: DataFrame) -> DataFrame:
+        # Unlike a repartition, a sort leaves rows where they are if they already lie in ranges.
+        return rows.orderBy(*self.order)
+
+    def _placed(self, rows: DataFrame, offsets: DataFrame) -> DataFrame:
+        # A single group has one offset per partition, however many rows there are.
+        return super()._placed(rows, F.broadcast(offsets)).repartitionByRange(_SLICE)
+
+
 def over_ordered_groups(
     rows: DataFrame,
     by: Sequence[str],
@@ -117,16 +133,19 @@ def over_ordered_groups(
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, *, ascending: bool = True
+    rows: DataFrame, order: Sequence[str], name: str, *, ascending: bool = True, sort: bool = False
 ) -> DataFrame:
     """Number all rows from 1 by a unique `order`, slice by slice.
 
-    Nulls come first when ascending and last when descending.
+    Nulls come first when ascending and last when descending. With `sort`, the rows are delivered
+    in the order of their numbers, which is cheaper than sorting them afterwards.
     """
-    sliced = _SlicedOrdering((), order)
-    position = F.col("before") + 1 if ascending else F.col("total") - F.col("before")
+    keys = [F.asc(key) if ascending else F.desc(key) for key in order]
+    sliced = (_SortedOrdering if sort else _SlicedOrdering)((), keys)
     counted = sliced.with_totals(sliced.cut(rows), F.lit(1))
-    return counted.select(position.alias(name), *rows.columns)
+    if sort:
+        counted = counted.orderBy(_SLICE, *keys)
+    return counted.select((F.col("before") + 1).alias(name), *rows.columns)
 
 
 def running_totals(

@@ -17,6 +17,7 @@ from ticketloom.operators.nested import (
 )
 from ticketloom.operators.ordered import number_rows
 from ticketloom.operators.ranking import tied_for_greatest
+from ticketloom.workspace import materialize
 
 # The period and the repo that the standing questions ask about.
 REPORT_START = datetime.date(2023, 6, 1)
@@ -191,7 +192,10 @@ def numbered_engineer_answers(
     """Both per-engineer answers side by side, with each engineer's `position` in name order."""
     if not keep_null_engineers:
         tickets = filters.not_null(tickets, "engineer")
-    figures = engineer_initiative_figures(tickets)
-    both = engineer_answers(figures, initiatives_ascending=initiatives_ascending)
-    numbered = number_rows(both, ["engineer"], "position", ascending=engineers_ascending)
-    return numbered.orderBy("position")
+    # Stored, or sampling the range bounds would read the largest shuffle a second time.
+    figures = materialize(engineer_initiative_figures(tickets), "figures")
+    # One shuffle into ranges of names serves both to fold the figures and to number the engineers.
+    by_name = F.asc("engineer") if engineers_ascending else F.desc("engineer")
+    ranges = figures.repartitionByRange(by_name)
+    both = engineer_answers(ranges, initiatives_ascending=initiatives_ascending)
+    return number_rows(both, ["engineer"], "position", ascending=engineers_ascending, sort=True)
